@@ -1,0 +1,50 @@
+"""Pay rates derived from a yearly salary, weekly hours and days worked in a week.
+
+All of them are exact, and null where a divisor is zero.
+"""
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from crewledger.functions import ColumnOrName, as_column
+from crewledger.functions.numbers import divide_rounded, divide_truncated, truncate_number
+
+FULL_WEEK_HOURS = Decimal("37.5")
+WEEKS_PER_YEAR = 52
+
+_MONEY = DecimalType(18, 2)
+_DAILY_HOURS = DecimalType(10, 2)
+
+
+def contractual_hours(hours: ColumnOrName) -> Column:
+    """Weekly hours rounded to one place."""
+    return as_column(hours).cast(DecimalType(6, 1))
+
+
+def hours_per_day(hours: ColumnOrName, days: ColumnOrName) -> Column:
+    """Average daily hours, rounded to four places and then cut to two. Null hours count as 0."""
+    average = divide_rounded(F.zeroifnull(hours), days, DecimalType(10, 4))
+    return truncate_number(average, _DAILY_HOURS)
+
+
+def holiday_cost_per_day(
+    salary: ColumnOrName, hours: ColumnOrName, days: ColumnOrName, weeks: int = WEEKS_PER_YEAR
+) -> Column:
+    """The hourly rate times the daily hours, which are cut straight to two places.
+
+    A positive cost is rounded to cents and a negative one is cut to cents.
+    """
+    yearly_hours = contractual_hours(hours) * weeks
+    salary_hours = as_column(salary) * divide_truncated(hours, days, _DAILY_HOURS)
+    cost = divide_truncated(salary_hours, yearly_hours, DecimalType(19, 3))
+    return F.when(cost > 0, cost.cast(_MONEY)).otherwise(F.ceil(cost, 2).cast(_MONEY))
+
+
+def fte_salary(
+    salary: ColumnOrName, hours: ColumnOrName, full_week: Decimal = FULL_WEEK_HOURS
+) -> Column:
+    """The salary scaled from the contractual hours to a full week, rounded to cents."""
+    return divide_rounded(as_column(salary) * full_week, contractual_hours(hours), _MONEY)
