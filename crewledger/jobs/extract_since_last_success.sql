@@ -1,0 +1,12 @@
+-- Whom the successful runs deliver when the run at the end of July fails.
+-- uses: documents_by_run
+WITH today AS (SELECT * EXCLUDE (run) FROM documents_by_run WHERE run = 'august'),
+     baseline AS (SELECT * EXCLUDE (run) FROM documents_by_run WHERE run = 'june')
+SELECT 'run_1' AS run_id, Person_Id, 'added' AS change_type, NULL::VARCHAR AS compared_with
+FROM baseline
+UNION ALL
+SELECT 'run_3', Person_Id, if(Person_Id IN (SELECT Person_Id FROM baseline), 'changed', 'added'),
+       'run_1'
+FROM (FROM today EXCEPT FROM baseline)
+UNION ALL
+SELECT 'run_3', Person_Id, 'removed', 'run_1' FROM baseline ANTI JOIN today USING (Person_Id)
