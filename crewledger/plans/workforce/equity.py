@@ -59,6 +59,9 @@ def pay_gap(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> D
         exact_medians(rates, group, "hourly"), rates.groupBy(*group).agg(mean.alias("mean")), group
     )
 
+    # The overall row is there even if nobody is.
+    figures = union_all([figures, spark.range(1).select(F.lit("all").alias("scope"))])
+
     def of(women: bool, figure: str) -> Column:
         return F.max(F.when(F.col("is_woman") == women, F.col(figure)))
 
