@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_IDS = 2_000_000
 MAX_SETUP_VALUES = 10_000
 MAX_ROWS_PER_GROUP = 100_000
 

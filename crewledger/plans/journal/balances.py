@@ -1,6 +1,6 @@
 """Payroll balances: signed sums of the amounts that feed them, accumulated action by action."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +30,6 @@ def balance_feeds(inputs: DataFrame) -> DataFrame:
     return inputs.select("input_value_id", F.inline("balance_feeds"))
 
 
-def fed_amounts(tables: Tables) -> DataFrame:
-    """Each amount once per usable feed of its input, with its ``contribution`` to that balance."""
-    fed = pay.amounts_of(tables, balance_feeds(tables.pay_inputs).dropna())
-    return fed.select(ACTION, "balance_name", (F.col("amount") * F.col("scale")).alias("contribution"))
-
-
 def action_balances(
     tables: Tables, names: Sequence[str] | None = None, to_date: Sequence[str] = ("ptd_value",)
 ) -> DataFrame:
@@ -50,20 +44,13 @@ def action_balances(
         value: [f"{value}_{position}" for position in range(len(names))]
         for value in ("run_value", *to_date)
     }
-    sums = [
-        F.sum(F.when(F.col("balance_name") == name, F.col("contribution"))).alias(column)
-        for name, column in zip(names, columns["run_value"])
-    ]
-    fed = fed_amounts(tables).where(F.col("balance_name").isin(*names))
-    actions = pay.earnings_actions(tables).withColumn("fiscal_year", fiscal_year("end_date"))
-    rows = actions.join(fed.groupBy(ACTION).agg(F.count("*").alias("feeds"), *sums), ACTION, "left")
-    rows = rows.withColumns({column: F.zeroifnull(column) for column in columns["run_value"]})
-
-    split = has_large_group(tables.pay_actions, [RELATIONSHIP])
-    for value, keys in _ACCUMULATED_WITHIN.items():
-        if value in to_date and names:
-            totals = dict(zip(columns[value], columns["run_value"]))
-            rows = running_totals(rows, keys, ["action_sequence"], totals, split)
+    rows = actions = pay.earnings_actions(tables).withColumn("fiscal_year", fiscal_year("end_date"))
+    if names:
+        rows = _with_run_values(actions, tables, dict(zip(columns["run_value"], names)))
+        split = has_large_group(tables.pay_actions, [RELATIONSHIP])
+        for value in sorted(to_date, key=lambda value: len(_ACCUMULATED_WITHIN[value])):
+            keys, totals = _ACCUMULATED_WITHIN[value], zip(columns[value], columns["run_value"])
+            rows = running_totals(rows, keys, ["action_sequence"], dict(totals), split)
 
     balances = F.arrays_zip(
         F.lit(list(names)).cast("array<string>").alias("balance_name"),
@@ -72,6 +59,22 @@ def action_balances(
     return rows.select(*actions.columns, balances.alias("balances"))
 
 
+def _with_run_values(actions: DataFrame, tables: Tables, balances: Mapping[str, str]) -> DataFrame:
+    """Add what each action itself feeds to the balances, which are given by output column."""
+    scales = [
+        F.sum(F.when(F.col("balance_name") == name, F.col("scale"))).cast("int").alias(column)
+        for column, name in balances.items()
+    ]
+    feeds = balance_feeds(tables.pay_inputs).where(F.col("balance_name").isin(*balances.values()))
+    fed = (
+        pay.amounts_of(tables, feeds.groupBy("input_value_id").agg(*scales))
+        .groupBy(ACTION)
+        .agg(*[F.sum(F.col("amount") * F.col(column)).alias(column) for column in balances])
+    )
+    zero_if_unfed = {column: F.zeroifnull(column) for column in balances}
+    return actions.join(fed, ACTION, "left").withColumns(zero_if_unfed)
+
+
 def period_to_date_balance(
     spark: SparkSession, source: Source, balances: Sequence[str] | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_number
@@ -17,12 +17,13 @@ from crewledger.settings import RUN_DATE
 from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.workspace import materialize
 
-_OWN = ["payroll_id", "person_id"]
-_PEERS = ["payroll_id", "position_id"]
-_PAYSLIP = [*PAYSLIP_KEY, "period_name", "payroll_id", "position_id"]
+_PERSON = ("payroll_id", "position_id", "person_id")
+_PAYSLIP = (*_PERSON, PERIOD, "period_name")
+# Whose history is consulted, from the widest circle to the narrowest.
+_CIRCLES = (_PERSON[:1], _PERSON[:2], _PERSON)
 
-# A person's own history weighs as much as their peers' once it has this many payslips.
-_EVEN_WEIGHT_PAYSLIPS = 0.25
+# What the wider circles say counts as much as this many payslips of the narrower one.
+_WIDER_CIRCLE_PAYSLIPS = 0.25
 # Differences below this share of the usual size of a payslip are not worth anyone's time.
 _MATERIALITY = 0.02
 
@@ -32,53 +33,44 @@ def payslip_anomaly_scores(
 ) -> DataFrame:
     """Score and rank the payslips processed in the month of ``run_date``, most unusual first.
 
-    Each element has an expected amount and a spread, learned from the person's earlier payslips
-    and, the fewer those are, from peers in the same position and payroll. ``anomaly_score`` is the
-    length of the vector of deviations measured in spreads; an element that is usually there but
-    missing deviates too. ``review_rank`` counts from 1 in each period, and the ``main_`` columns
-    describe the element that deviates most.
+    Each element has an expected amount and a spread. They are learned from the person's earlier
+    payslips and, the fewer those are, from their position and then their whole payroll.
+    ``anomaly_score`` is the length of the vector of deviations measured in spreads; an element that
+    is usually there but missing deviates too. ``review_rank`` counts from 1 in each period, and the
+    ``main_`` columns describe the element that deviates most.
     """
     lines = materialize(_lines(open_tables(spark, source), run_date, history_months))
     history, current = lines.where(~F.col("is_current")), lines.where("is_current")
-    own_totals, own = _profile(history, _OWN, "own")
-    peer_totals, peers = _profile(history, _PEERS, "peer")
+    amount = F.col("amount")
+    elements = history.groupBy(*_PERSON, "element_name").agg(
+        F.sum(amount).alias("sum"), F.sum(amount * amount).alias("squares")
+    )
+    payslips = history.groupBy(*_PAYSLIP).agg(F.max(F.abs(amount)).alias("largest"))
 
-    usually_there = current.select(_PAYSLIP).distinct().join(own, _OWN)
+    had_before = null_safe_join(current.select(*_PAYSLIP).distinct(), elements, _PERSON)
     compared = (
-        union_all([current, usually_there.select(*_PAYSLIP, "element_name")])
+        union_all([current, had_before])
         .groupBy(*_PAYSLIP, "element_name")
-        .agg(F.zeroifnull(F.sum("amount")).alias("amount"))
-        .join(own, [*_OWN, "element_name"], "left")
-        .join(own_totals, _OWN, "left")
+        .agg(F.zeroifnull(F.sum(amount)).alias("amount"))
+        .withColumns(dict.fromkeys(("expected", "spread", "size"), F.lit(None).cast("double")))
     )
-    compared = null_safe_join(compared, peers, [*_PEERS, "element_name"], "left")
-    compared = null_safe_join(compared, peer_totals, _PEERS, "left")
-
-    payslips = F.zeroifnull("own_payslips")
-    own_weight = payslips / (payslips + _EVEN_WEIGHT_PAYSLIPS)
-
-    def blended(figure: str) -> Column:
-        return own_weight * F.zeroifnull(f"own_{figure}") + (1 - own_weight) * F.zeroifnull(f"peer_{figure}")
-
-    spread = F.sqrt(blended("variance")) + F.greatest(blended("size") * _MATERIALITY, F.lit(1.0))
-    deviation = F.abs(F.col("amount") - F.col("expected")) / spread
-    main = F.max(F.struct("deviation", "element_name", "amount", "expected"))
-    scores = (
-        compared.withColumn("expected", blended("mean"))
-        .withColumn("deviation", deviation)
-        .groupBy(*PAYSLIP_KEY, "period_name")
-        .agg(
-            *named(
-                anomaly_score=F.round(F.sqrt(F.sum(F.col("deviation") ** 2)), 6),
-                main_element=main["element_name"],
-                main_amount=main["amount"],
-                main_expected=F.round(main["expected"], 2),
-            )
+    for circle in _CIRCLES:
+        compared = _refined(compared, elements, payslips, circle)
+
+    tolerance = F.col("spread") + F.greatest(F.col("size") * _MATERIALITY, F.lit(1.0))
+    # On a payroll without any history nothing is expected, and so nothing is unusual.
+    deviation = F.zeroifnull(F.abs(amount - F.col("expected")) / tolerance)
+    main = F.max(F.struct(deviation, "element_name", amount, "expected"))
+    scores = compared.groupBy(*PAYSLIP_KEY, "period_name").agg(
+        *named(
+            anomaly_score=F.round(F.sqrt(F.sum(deviation * deviation)), 6),
+            main_element=main["element_name"],
+            main_amount=main["amount"],
+            main_expected=F.round(main["expected"], 2),
         )
     )
-    return running_totals(
-        scores, [PERIOD], [F.desc("anomaly_score"), "person_id"], {"review_rank": F.lit(1)}
-    )
+    most_unusual_first = [F.desc("anomaly_score"), "person_id"]
+    return running_totals(scores, [PERIOD], most_unusual_first, {"review_rank": F.lit(1)})
 
 
 def _lines(tables: Tables, run_date: date, history_months: int) -> DataFrame:
@@ -88,30 +80,36 @@ def _lines(tables: Tables, run_date: date, history_months: int) -> DataFrame:
     return (
         pay.paid_amounts(tables)
         .where(~pay.is_retroactive() & age.between(0, history_months))
-        .groupBy(*PAYSLIP_KEY, "period_name", "payroll_id", "element_name", (age == 0).alias("is_current"))
+        .withColumn("is_current", age == 0)
+        .groupBy(*PAYSLIP_KEY, "period_name", "payroll_id", "is_current", "element_name")
         .agg(F.sum("amount").cast("double").alias("amount"))
         .join(positions, "person_id", "left")
     )
 
 
-def _profile(history: DataFrame, keys: Sequence[str], prefix: str) -> tuple[DataFrame, DataFrame]:
-    """Per key, the number and mean size of its payslips; and per element, its mean and variance.
+def _refined(
+    compared: DataFrame, elements: DataFrame, payslips: DataFrame, circle: Sequence[str]
+) -> DataFrame:
+    """Move ``expected``, ``spread`` and ``size`` toward what the history of one circle shows.
 
-    A payslip without an element counts as 0 for it.
+    A payslip without an element counts as 0 for it. A payslip's size is its largest line.
     """
-    amount, payslips = F.col("amount"), F.col(f"{prefix}_payslips")
-    totals = (
-        history.groupBy(*_PAYSLIP)
-        .agg(F.max(F.abs(amount)).alias("size"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias(f"{prefix}_payslips"), F.avg("size").alias(f"{prefix}_size"))
-    )
-    sums = history.groupBy(*keys, "element_name").agg(
-        F.sum(amount).alias("sum"), F.sum(amount**2).alias("squares")
+    sums = elements.groupBy(*circle, "element_name").agg(
+        F.sum("sum").alias("sum"), F.sum("squares").alias("squares")
     )
-    mean = F.col("sum") / payslips
-    variance = F.greatest(F.col("squares") / payslips - mean**2, F.lit(0.0))
-    elements = null_safe_join(sums, totals, keys).select(
-        *keys, "element_name", mean.alias(f"{prefix}_mean"), variance.alias(f"{prefix}_variance")
+    counts = payslips.groupBy(*circle).agg(
+        F.count("*").alias("payslips"), F.avg("largest").alias("largest")
     )
-    return totals, elements
+    joined = null_safe_join(compared, sums, [*circle, "element_name"], "left")
+    joined = null_safe_join(joined, counts, circle, "left")
+
+    count = F.col("payslips")
+    mean = F.zeroifnull("sum") / count
+    variance = F.greatest(F.zeroifnull("squares") / count - mean * mean, F.lit(0.0))
+    weight = count / (count + _WIDER_CIRCLE_PAYSLIPS)
+    seen = {"expected": mean, "spread": F.sqrt(variance), "size": F.col("largest")}
+    blended = {
+        name: F.coalesce(weight * value + (1 - weight) * F.col(name), value, name)
+        for name, value in seen.items()
+    }
+    return joined.withColumns(blended).select(compared.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.numbers import AMOUNT, is_amount, total
 from crewledger.operators.joins import wildcard_patterns
-from crewledger.operators.sizing import setup_values
+from crewledger.operators.sizing import MAX_BROADCAST_IDS, setup_values
 from crewledger.operators.temporal import as_spans, temporal_join
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.sources.tables import Tables
@@ -119,15 +119,21 @@ def malformed_amounts(tables: Tables) -> DataFrame:
 def for_periods(tables: Tables, chosen: Column) -> Tables:
     """The tables cut down to the earnings periods that meet ``chosen``, and to their results.
 
-    Reports on a few periods read the results several times. The whole history is therefore scanned
-    once, and the part that they need is stored. Results that are partitioned by period need no scan.
+    Reports on a few periods read the results several times. The history is therefore scanned once
+    and the part that they need is stored, unless it is already partitioned by period.
     """
     tables = tables.replace(pay_periods=earnings_periods(tables).where(chosen))
     if PERIOD in tables.pay_results.columns:
         in_periods = F.col(PERIOD).isin(setup_values(tables.pay_periods, PERIOD))
         return tables.replace(pay_results=tables.pay_results.where(in_periods))
-    needed = results(tables).join(earnings_actions(tables).select(ACTION), ACTION, "semi")
-    return tables.replace(pay_results=materialize(needed))
+
+    actions = earnings_actions(tables).select(ACTION)
+    count, lowest, highest = actions.select(F.count("*"), F.min(ACTION), F.max(ACTION)).first()
+    if count <= MAX_BROADCAST_IDS:
+        actions = F.broadcast(actions)
+    # Ids mostly rise with time, so their range lets the scan skip the files of other periods.
+    in_range = results(tables).where(F.col(ACTION).between(lowest, highest))
+    return tables.replace(pay_results=materialize(in_range.join(actions, ACTION, "semi")))
 
 
 def first_calendar_day(tables: Tables) -> Column:

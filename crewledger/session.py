@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Backfills and streams run plans of several hundred generated classes over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows wide plans down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

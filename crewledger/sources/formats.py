@@ -31,6 +31,8 @@ class FileFormat:
         return replace(self, read_options={**self.read_options, **options})
 
 
+_ISO_DATES = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
 PARQUET = FileFormat("parquet")
 
 # RFC 4180 quoting, with outer spaces kept. An empty field is null, and so is empty text.
@@ -42,9 +44,8 @@ CSV = FileFormat(
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-        "dateFormat": "yyyy-MM-dd",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
         "emptyValue": "",
+        **_ISO_DATES,
     },
     read_options={
         "multiLine": True,
@@ -67,6 +68,6 @@ def xml_format(root_tag: str, row_tag: str) -> FileFormat:
     """Files with one ``row_tag`` element per row under one root. Null fields are left out."""
     return FileFormat(
         "xml",
-        options={"rootTag": root_tag, "rowTag": row_tag, "indent": ""},
+        options={"rootTag": root_tag, "rowTag": row_tag, "indent": "", **_ISO_DATES},
         read_options={"ignoreSurroundingSpaces": False, "mode": "FAILFAST"},
     )

@@ -9,7 +9,7 @@ from crewledger.functions.ledger import debit_credit
 from crewledger.functions.numbers import TOTAL, total
 from crewledger.operators.lookups import in_language
 from crewledger.plans import pay
-from crewledger.plans.journal.balances import fed_amounts
+from crewledger.plans.journal.balances import balance_feeds
 from crewledger.plans.journal.mappings import element_mappings
 from crewledger.settings import LANGUAGE
 from crewledger.sources.schemas import SCHEMAS, TEXT, record
@@ -63,12 +63,14 @@ def year_balances_job(results: DataFrame, tables: Tables, folder: StoragePath) -
     """Keep each relationship's balances per fiscal year. A correction goes to the year it corrects."""
     keys = [pay.RELATIONSHIP, "fiscal_year", "balance_name"]
     actions = pay.completed_actions(tables).withColumn("fiscal_year", fiscal_year("end_date"))
+    feeding_inputs = tables.pay_inputs.where(F.size("balance_feeds") > 0)
     balances = (
-        fed_amounts(tables.replace(pay_results=results))
+        pay.amounts_of(tables.replace(pay_results=results), feeding_inputs)
         .join(actions, pay.ACTION)
+        .join(balance_feeds(tables.pay_inputs).dropna(), "input_value_id")
         .groupBy(*keys)
         .agg(
-            total("contribution").alias("balance_value"),
+            total(F.col("amount") * F.col("scale")).alias("balance_value"),
             F.max("action_sequence").alias("last_action_sequence"),
         )
     )
