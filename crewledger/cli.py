@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -68,6 +69,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. A report is stored as Parquet, or shown in part if it has no output."""
     options = vars(build_parser().parse_args(arguments))
     function, output = options.pop("function"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("crewledger").setLevel(logging.INFO)
     spark = spark or build_session(f"crewledger {function.__name__}")
     if "output" in inspect.signature(function).parameters:
         function(spark, output=output, **options)

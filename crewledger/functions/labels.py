@@ -1,6 +1,6 @@
 """Codes turned into the labels that receiving systems expect."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,14 @@ def case_label(code: ColumnOrName, labels: Mapping[str, str], default: str | Non
     return label.otherwise(default)
 
 
+def conditions_met(conditions: Sequence[Column]) -> Column:
+    """How many of the conditions hold before the first that is false or null."""
+    count = F.lit(0)
+    for condition in reversed(conditions):
+        count = F.when(condition, count + 1).otherwise(0)
+    return count
+
+
 def flag_label(flag: ColumnOrName) -> Column:
     """``TRUE`` for Y, ``FALSE`` for N and null for anything else."""
     return case_label(flag, {"Y": "TRUE", "N": "FALSE"})

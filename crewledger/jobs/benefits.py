@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_start
 from crewledger.plans import pay
@@ -74,12 +73,11 @@ def backfill_benefit_costs(
 def _checked_costs(
     tables: Tables, folder: StoragePath, run_dates: Sequence[date], language: str, dedupe: bool
 ) -> DataFrame:
-    """Quarantine the months' unreadable values, and return their report in the provider's order."""
+    """Quarantine the months' unreadable values, and return their report."""
     tables = processed_in(tables, run_dates)
-    months = pay.earnings_actions(tables).select(pay.ACTION, month_start(pay.PAY_DAY).alias(MONTH))
+    malformed, month = pay.malformed_amounts(tables), month_start(pay.PAY_DAY).alias(MONTH)
     PartitionedTable(folder / "quarantine", MONTH).replace(
-        pay.malformed_amounts(tables).join(months, pay.ACTION),
+        pay.with_earnings_action(malformed, tables).select(*malformed.columns, month),
         [day.replace(day=1) for day in run_dates],
     )
-    costs = monthly_costs(tables, run_dates, language, dedupe)
-    return costs.orderBy(MONTH, F.asc_nulls_last("EmployeeNumber"), "ItemExternalID")
+    return monthly_costs(tables, run_dates, language, dedupe)

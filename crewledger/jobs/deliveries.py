@@ -22,7 +22,8 @@ from crewledger.sources.schemas import ID, TEXT, record
 from crewledger.storage.paths import StoragePath
 
 _STAMP = "%d_%m_%Y_%H_%M_%S"
-_XML = xml_format(root_tag="People", row_tag="Person")
+_ROOT_TAG = "People"
+_XML = xml_format(_ROOT_TAG, row_tag="Person")
 _BY_PERSON = record(Person_Id=ID, document=TEXT, bucket=IntegerType())
 
 
@@ -78,6 +79,9 @@ class XmlDelivery:
         path = folder / f"{self.name}_{run_time:{_STAMP}}.xml"
         elements = shapes.xml_elements(documents.drop("previous"))
         _XML.writer(elements).save(str(path))
+        # Spark's first task writes a file even without rows, and an empty file is not XML.
+        first_file = min(name for name in path.names() if name.endswith(".xml"))
+        (path / first_file).fill_if_empty(f"<{_ROOT_TAG}/>\n")
 
         by_person = (
             elements.select(f"Person_Details.{PERSON_ID}", _as_text(elements))

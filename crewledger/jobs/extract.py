@@ -21,7 +21,6 @@ from crewledger.jobs.extract_runs import ExtractRuns, Run
 from crewledger.operators.changes import CHANGE_TYPE
 from crewledger.operators.joins import union_all
 from crewledger.operators.lookups import named
-from crewledger.plans.extract.documents import as_entered_by
 from crewledger.plans.extract.layout import PERSON_ID
 from crewledger.plans.extract.shapes import with_aligned_jobs
 from crewledger.settings import FIRST_EXTRACT_DATE, LAST_MONTH_END, RUN_DATE
@@ -89,7 +88,7 @@ def record_baseline(
     run_id: str = "run_1",
 ) -> DataFrame:
     """Store the documents as they stood on a day as the baseline, and deliver nothing."""
-    tables = as_entered_by(open_tables(spark, source), day)
+    tables = open_tables(spark, source).as_entered_by(day)
     run = _runs(spark, output).run(tables, run_id, day, baseline_only=True)
     stamp = named(run_id=F.lit(run.run_id), as_of=F.lit(run.as_of))
     return with_aligned_jobs(run.baseline().select(*stamp, "*"))
@@ -150,7 +149,7 @@ def rehearse_failed_run(
     ]
     for number, (day, delivery) in enumerate(drill, start=1):
         with suppress(_DrillFailure):
-            runs.run(as_entered_by(tables, day), f"run_{number}", day, [delivery], changes_only=True)
+            runs.run(tables.as_entered_by(day), f"run_{number}", day, [delivery], changes_only=True)
     return union_all(
         run.changes().select(
             F.lit(run.run_id).alias("run_id"),
@@ -199,5 +198,6 @@ def _deliver_changes(
 ) -> Run:
     tables, runs = open_tables(spark, source), _runs(spark, output)
     if not runs.successes():
-        runs.run(as_entered_by(tables, first_baseline), _new_run_id(), first_baseline, baseline_only=True)
-    return runs.run(as_entered_by(tables, day), _new_run_id(), day, deliveries, changes_only=True)
+        back_then = tables.as_entered_by(first_baseline)
+        runs.run(back_then, _new_run_id(), first_baseline, baseline_only=True)
+    return runs.run(tables.as_entered_by(day), _new_run_id(), day, deliveries, changes_only=True)

@@ -5,6 +5,7 @@ the run log says which attempts succeeded, and success is logged last. So a run
 killed never becomes a baseline, and the next one delivers its changes too.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -22,6 +23,8 @@ from crewledger.sources.tables import Tables
 from crewledger.storage.log import RecordLog
 from crewledger.storage.paths import StoragePath
 
+logger = logging.getLogger(__name__)
+
 STARTED, SUCCEEDED, FAILED = "started", "succeeded", "failed"
 
 _PREVIOUS = StructType([field for field in DOCUMENT if field.name != PERSON_ID])
@@ -113,6 +116,7 @@ class ExtractRuns:
             raise
         entry = {**entry, "status": SUCCEEDED, "delivered": delivered}
         self.log.append(entry)
+        logger.info("run %s wrote %s", run_id, folder)
         return self._as_run(entry)
 
     def _as_run(self, entry: dict) -> Run:

@@ -35,7 +35,7 @@ def post_journal(
     folder = output_folder(spark, output, "journal")
     tables = _checked_periods(open_tables(spark, source), folder, period_names)
     journal = SnapshotTable(folder / "journal", CSV_KEEPING_EMPTY_TEXT)
-    journal.replace(journal_of(tables, run_date, dedupe, layout).orderBy("Header_Memo"))
+    journal.replace(journal_of(tables, run_date, dedupe, layout))
     return journal.read()
 
 
@@ -80,10 +80,12 @@ def backfill_journal(
 
     def journal_by_name(names: Sequence[str]) -> DataFrame:
         chosen = named_periods(tables, names)
-        actions = pay.earnings_actions(chosen).select(pay.ACTION, "period_name")
-        unreadable = pay.malformed_amounts(chosen).join(actions, pay.ACTION)
-        PartitionedTable(folder / "quarantine", "period_name").replace(unreadable, names)
-        return journal_of(chosen, run_date, by=["period_name"]).orderBy("period_name", "Header_Memo")
+        malformed = pay.malformed_amounts(chosen)
+        PartitionedTable(folder / "quarantine", "period_name").replace(
+            pay.with_earnings_action(malformed, chosen).select(*malformed.columns, "period_name"),
+            names,
+        )
+        return journal_of(chosen, run_date, by=["period_name"])
 
     table = PartitionedTable(folder / "journal", "period_name")
     if repost:

@@ -39,4 +39,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
 def latest_then_filter(rows: DataFrame, keys: Sequence[str], order: str, where: Column) -> DataFrame:
     """The latest rows that meet ``where``. An older row never stands in for one that fails it."""
-    return latest_per_key(rows, keys, order).where(where)
+    # Only the keys and the order are read for all rows; `where` still reaches the scan of the rest.
+    latest = rows.groupBy(*keys).agg(F.max(order).alias(order))
+    return rows.where(where).join(latest, [*keys, order], "semi").select(rows.columns)

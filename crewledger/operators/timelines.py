@@ -23,8 +23,10 @@ def resolve_overlaps(spans: DataFrame, keys: Sequence[str], tie_break: Sequence[
 
     A span wins from its start until the next one starts. If it ends sooner while older spans still
     run, it leaves a hole in which those show again, the newest first. Holes are rare, and only they
-    are compared with other spans.
+    are compared with other spans. Spans with a null key are left out.
     """
+    for key in keys:
+        spans = spans.where(F.col(key).isNotNull())
     start, end = F.col(FROM), F.col(TO)
     by_priority = Window.partitionBy(*keys).orderBy(FROM, *tie_break)
     older = by_priority.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,6 +1,6 @@
 """How pay elements, element groups and benefits relate."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import replace_text
@@ -35,10 +35,14 @@ def input_groups(inputs: DataFrame) -> DataFrame:
     )
 
 
+def lists_marked_group() -> Column:
+    """Whether an input lists a group whose name begins with the marker."""
+    return F.exists("element_groups", lambda group: group["group_name"].startswith(GROUP_MARKER))
+
+
 def benefit_elements(inputs: DataFrame) -> DataFrame:
     """The ``element_type_id`` of each input that lists a marked group, for use in semi joins."""
-    marked = F.exists("element_groups", lambda group: group["group_name"].startswith(GROUP_MARKER))
-    return inputs.where(marked).select("element_type_id")
+    return inputs.where(lists_marked_group()).select("element_type_id")
 
 
 def benefit_baskets(entries: DataFrame, inputs: DataFrame) -> DataFrame:

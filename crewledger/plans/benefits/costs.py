@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_start
-from crewledger.functions.numbers import format_minimal
-from crewledger.operators.joins import null_safe_join, wildcard_patterns
+from crewledger.functions.numbers import format_minimal, total
+from crewledger.operators.joins import null_safe_join, union_all, wildcard_patterns
 from crewledger.operators.lookups import in_language, named
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.sizing import broadcast_if_small, setup_values
 from crewledger.operators.temporal import END, START, as_spans, temporal_join, valid_on
 from crewledger.plans import pay
 from crewledger.plans.benefits.catalogue import COST_INPUT, benefit_items, input_groups
-from crewledger.plans.pay import ACTION, JOB_IDS, OWNER_KEY, PAY_DAY, RELATIONSHIP
+from crewledger.plans.pay import JOB_IDS, OWNER_KEY, PAY_DAY, RELATIONSHIP
 from crewledger.plans.staff import LEAVE_DATE, SERVICE_KEY, VERSION_KEY, main_versions
 from crewledger.settings import LANGUAGE, RUN_DATE
 from crewledger.sources.tables import Source, Tables, open_tables
@@ -36,7 +36,7 @@ def benefit_costs(
     language: str = LANGUAGE,
     dedupe: bool = False,
 ) -> DataFrame:
-    """The cost per employee and benefit in the month of ``run_date``.
+    """The cost per employee and benefit in the month of ``run_date``, ordered by employee number.
 
     As the provider receives it, an amount counts once per version of its person, concurrent entry,
     copy of its job version and translation of its benefit. ``dedupe`` counts it once instead.
@@ -55,25 +55,29 @@ def monthly_costs(
     tables: Tables, run_dates: Sequence[date], language: str, dedupe: bool = False
 ) -> DataFrame:
     """The report for several months at once, one run date in each, from ``processed_in`` tables."""
-    every_language = _benefits(tables)
-    one_language = every_language.where(in_language(language, match_source=True))
-    actuals = _with_employee(_actual_costs(tables, dedupe), tables, run_dates, dedupe).join(
-        one_language if dedupe else every_language, "group_key"
+    # An actual names its group. A job stands for a zero in every group in which it has no result.
+    facts = union_all([_actual_costs(tables, dedupe), _jobs_with_results(tables, run_dates)])
+    is_actual = F.col("groups_with_results").isNull()
+    every_group = F.lit(setup_values(input_groups(tables.pay_inputs), "group_key"))
+    groups = F.when(is_actual, F.array("group_key")).otherwise(
+        F.array_except(every_group.cast("array<string>"), "groups_with_results")
     )
+    reported = in_language(language, match_source=True) | (is_actual & F.lit(not dedupe))
 
-    offered = F.lit(setup_values(one_language, "group_key")).cast("array<string>")
-    zeros = (
-        _with_employee(_jobs_with_results(tables, run_dates), tables, run_dates, dedupe)
-        .withColumn("group_key", F.explode(F.array_except(offered, "groups_with_results")))
-        .join(one_language, "group_key")
-    )
-
-    keys = (MONTH, "EmployeeNumber", *_BENEFIT_COLUMNS)
+    # The facts are put in order before the zeros are spelled out. Summing and sorting then happen
+    # in place, and the grid of employees and benefits is never shuffled.
+    order = (F.col(MONTH), F.asc_nulls_last("EmployeeNumber"))
     return (
-        actuals.select(*keys, (F.col("amount") * F.col("person_versions")).alias("cost"))
-        .unionByName(zeros.select(*keys, F.lit(0).alias("cost")))
-        .groupBy(*keys)
+        _with_employee(facts, tables, run_dates, dedupe)
+        .groupBy(MONTH, "EmployeeNumber", "group_key", "groups_with_results")
+        .agg(total(F.col("amount") * F.col("person_versions")).alias("cost"))
+        .repartitionByRange(*order)
+        .withColumn("group_key", F.explode(groups))
+        .join(_benefits(tables), "group_key")
+        .where(reported)
+        .groupBy(MONTH, "EmployeeNumber", *_BENEFIT_COLUMNS)
         .agg(format_minimal(F.sum("cost")).alias("EmployeeCost"))
+        .orderBy(*order, *_BENEFIT_COLUMNS)
     )
 
 
@@ -126,23 +130,22 @@ def _actual_costs(tables: Tables, dedupe: bool) -> DataFrame:
     )
     owners = pay.count_owners(in_service, F.count("*").alias("jobs"), by=("person_id",))
 
-    groups = input_groups(tables.pay_inputs).select("input_value_id", "group_key")
     amounts = (
-        pay.money_amounts(tables)
-        .where(F.col("input_name") == COST_INPUT)
-        .join(groups, "input_value_id")
-        .join(pay.earnings_actions(tables).drop("person_id"), ACTION)
+        pay.earnings_amounts(tables)
+        .where((F.col("input_name") == COST_INPUT) & (F.size("element_groups") > 0))
         .where(valid_on(PAY_DAY))
+        .drop("person_id")
     )
     enrolment = ["person_id", "element_type_id"]
     owned = (
         null_safe_join(amounts, owners, OWNER_KEY)
-        .groupBy(*enrolment, PAY_DAY, "group_key")
+        .groupBy(*enrolment, PAY_DAY, "input_value_id")
         .agg(F.sum(F.col("amount") * F.col("jobs")).alias("amount"))
     )
     entries = as_spans(tables.element_entries, *enrolment)
     enrolled = temporal_join(owned, entries, enrolment, PAY_DAY, "semi" if dedupe else "inner")
-    return enrolled.select(month_start(PAY_DAY).alias(MONTH), "person_id", "group_key", "amount")
+    grouped = enrolled.join(input_groups(tables.pay_inputs), "input_value_id")
+    return grouped.select(month_start(PAY_DAY).alias(MONTH), "person_id", "group_key", "amount")
 
 
 def _jobs_with_results(tables: Tables, run_dates: Sequence[date]) -> DataFrame:
@@ -151,17 +154,17 @@ def _jobs_with_results(tables: Tables, run_dates: Sequence[date]) -> DataFrame:
     jobs = _on_run_dates(main_versions(tables.assignments), run_dates).select(*job).distinct()
 
     claim = (MONTH, RELATIONSHIP, *JOB_IDS)
+    grouped_results = pay.results(tables).join(input_groups(tables.pay_inputs), "input_value_id")
     claimed_groups = (
-        pay.results(tables)
-        .join(input_groups(tables.pay_inputs), "input_value_id")
-        .join(pay.earnings_actions(tables).withColumn(MONTH, month_start(PAY_DAY)), ACTION)
+        pay.with_earnings_action(grouped_results, tables)
+        .withColumn(MONTH, month_start(PAY_DAY))
         .select(*claim, "group_key")
         .distinct()
     )
     patterns = wildcard_patterns(jobs.withColumn("job", F.struct(*job)), JOB_IDS)
     owned_groups = null_safe_join(patterns, claimed_groups, claim)
     return (
-        jobs.unionByName(owned_groups.select("job.*", "group_key"), allowMissingColumns=True)
+        union_all([jobs, owned_groups.select("job.*", "group_key")])
         .groupBy(*job)
-        .agg(F.collect_set("group_key").alias("groups_with_results"))
+        .agg(F.sort_array(F.collect_set("group_key")).alias("groups_with_results"))
     )

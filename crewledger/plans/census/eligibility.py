@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.labels import conditions_met
 from crewledger.operators.temporal import as_of_snapshot, valid_on
 from crewledger.plans.staff import (
     LEAVE_DATE,
@@ -87,7 +88,4 @@ def census_exclusions(
 
 def _most_passed(tests: Sequence[Column]) -> Column:
     """Aggregate: the most tests, taken in order, that any one row passes."""
-    passed = F.lit(0)
-    for test in reversed(tests):
-        passed = F.when(test, passed + 1).otherwise(0)
-    return F.max(passed)
+    return F.max(conditions_met(tests))

@@ -1,5 +1,7 @@
 """The pay rates and labels of a job version, as the census shows them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from crewledger.functions.pay import (
     hours_per_day,
 )
 from crewledger.operators.lookups import named
-from crewledger.operators.temporal import START
+from crewledger.operators.temporal import START, as_of_snapshot
 from crewledger.operators.timelines import as_of_join
 from crewledger.plans.staff import VERSION_KEY, latest_changes, salary_timeline, with_unit_names
-from crewledger.settings import LANGUAGE
+from crewledger.settings import LANGUAGE, RUN_DATE
 from crewledger.sources.tables import Source, open_tables
 
 # The provider's names for a job's units. It calls a department a company.
@@ -75,3 +77,27 @@ def assignment_labels(spark: SparkSession, source: Source, language: str = LANGU
     )
     with_names = with_unit_names(versions, tables.org_units, START, language, **UNIT_COLUMNS)
     return with_names.select(*VERSION_KEY, *UNIT_COLUMNS, *label_columns())
+
+
+def stale_unit_names(
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, language: str = LANGUAGE
+) -> DataFrame:
+    """Units that jobs in force still show under an earlier name, or none, and for how many people.
+
+    A job keeps the names from the day its version began, so a renamed unit reaches the provider
+    under two names until every job in it has changed.
+    """
+    tables = open_tables(spark, source)
+    units = (
+        as_of_snapshot(latest_changes(tables.assignments), run_date)
+        .select("person_id", START, *named(**UNIT_COLUMNS))
+        .unpivot(["person_id", START], list(UNIT_COLUMNS), "census_column", "unit")
+        .withColumn("today", F.lit(run_date))
+    )
+    units = with_unit_names(units, tables.org_units, START, language, shown_name="unit")
+    units = with_unit_names(units, tables.org_units, "today", language, current_name="unit")
+    return (
+        units.where(~F.equal_null("shown_name", "current_name"))
+        .groupBy("census_column", F.col("unit").alias("unit_id"), "shown_name", "current_name")
+        .agg(F.count_distinct("person_id").alias("people"))
+    )

@@ -1,5 +1,6 @@
 """The census: current employees and recent leavers with their job, pay rates and address."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -91,20 +92,46 @@ def employee_census_deduped(
     return _first(_combine(_first(people), jobs, _first(salaries), _first(addresses)))
 
 
+def census_repeats(
+    spark: SparkSession,
+    source: Source,
+    run_date: date = RUN_DATE,
+    employers: Sequence[str] = CENSUS_EMPLOYERS,
+) -> DataFrame:
+    """The people who appear in the census more than once, and which of their records cause it.
+
+    ``census_rows`` is the product of the rows that their person record (versions, types and work
+    emails), jobs (FTE measures and unit names), salaries and addresses each give. It is worked out
+    from counts, so it can be checked before a census with very many repeats is built.
+    """
+    factors = ["person_rows", "job_rows", "salary_rows", "address_rows"]
+    parts = _parts(open_tables(spark, source), run_date, employers, LANGUAGE)
+    people, jobs, salaries, addresses = (
+        part.groupBy("person_id").agg(F.count("*").alias(factor))
+        for part, factor in zip(parts, factors)
+    )
+    counts = _joined(people, jobs, salaries, addresses).fillna(1, factors)
+    rows = math.prod(map(F.col, factors))
+    return counts.withColumn("census_rows", rows).where(F.col("census_rows") > 1)
+
+
 def _first(part: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in CENSUS_COLUMNS if name in part.columns]
     return top_per_key(part, ["person_id"], order)
 
 
-def _combine(
+def _combine(*parts: DataFrame) -> DataFrame:
+    with_rates = _joined(*parts).select("*", *rate_columns("SalaryAmount"))
+    return with_rates.select("person_id", *CENSUS_COLUMNS)
+
+
+def _joined(
     people: DataFrame, jobs: DataFrame, salaries: DataFrame, addresses: DataFrame
 ) -> DataFrame:
     return (
         people.join(jobs, "person_id")
         .join(salaries, "person_id", "left")
         .join(addresses, "person_id", "left")
-        .select("*", *rate_columns("SalaryAmount"))
-        .select("person_id", *CENSUS_COLUMNS)
     )
 
 

@@ -46,14 +46,13 @@ def latest_jobs(tables: Tables, own_versions: DataFrame, effective_date: date) -
         Person_Assignment_Number="assignment_number",
     )
     links = ("person_id", "period_of_service_id", "manager_assignment_id")
-    # A version that has ended can still be the latest, so nothing is filtered before the ranking.
-    jobs = latest_then_filter(
-        main_versions(own_versions).select(*VERSION_KEY, END, "assignment_type", *links, *copied).distinct(),
-        ["person_id"],
-        START,
-        F.col("assignment_type").isin(*WORKER_JOB_TYPES) & (F.col(END) >= effective_date),
-    ).withColumn("day", F.greatest(START, F.lit(effective_date)))
-
+    in_scope = F.col("assignment_type").isin(*WORKER_JOB_TYPES) & (F.col(END) >= effective_date)
+    jobs = (
+        latest_then_filter(main_versions(own_versions), ["person_id"], START, in_scope)
+        .select(*VERSION_KEY, *links, *copied)
+        .distinct()
+        .withColumn("day", F.greatest(START, F.lit(effective_date)))
+    )
     jobs = with_unit_names(
         manager_enrich(jobs, tables, effective_date),
         tables.org_units,

@@ -92,8 +92,8 @@ def unmapped_pay(spark: SparkSession, source: Source) -> DataFrame:
         .fillna(False, ["near_match"])
     )
     return (
-        pay.amounts_of(tables, broadcast_if_small(uncovered))
-        .join(pay.earnings_actions(tables).where(~pay.is_retroactive()), ACTION)
+        pay.with_earnings_action(pay.amounts_of(tables, broadcast_if_small(uncovered)), tables)
+        .where(~pay.is_retroactive())
         .groupBy("period_name", "element_name")
         .agg(
             F.count("*").alias("results"),

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import format_date
-from crewledger.functions.ledger import journal_id, journal_memo
-from crewledger.functions.numbers import format_money
+from crewledger.functions.ledger import DEBIT_TAG, debit_credit, journal_id, journal_memo
+from crewledger.functions.numbers import format_money, to_cents
 from crewledger.operators.joins import union_all
 from crewledger.operators.lookups import named
 from crewledger.plans.journal.lines import (
@@ -18,7 +18,7 @@ from crewledger.plans.journal.lines import (
     element_postings,
     named_periods,
 )
-from crewledger.settings import JOURNAL_PERIODS, RUN_DATE
+from crewledger.settings import CLOSED_PERIODS, JOURNAL_PERIODS, LAST_MONTH_END, RUN_DATE
 from crewledger.sources.tables import Source, Tables, open_tables
 
 
@@ -68,7 +68,7 @@ def payroll_journal(
 ) -> DataFrame:
     """Debit and credit totals of the named periods per period end, account and memo.
 
-    The two sides are summed apart and never netted. ``dedupe`` counts each balance once.
+    Rows are ordered by memo, and the two sides are never netted. ``dedupe`` counts a balance once.
     """
     tables = named_periods(open_tables(spark, source), period_names)
     return journal_of(tables, run_date, dedupe, layout)
@@ -82,11 +82,47 @@ def journal_of(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The journal of all periods in ``tables``. ``by=["period_name"]`` keeps the names apart."""
-    postings = union_all([element_postings(tables), balance_postings(tables, run_date, dedupe)])
-    return debit_credit_totals(postings, [*by, *LINE_KEY]).select(*by, *layout.columns())
+    return _laid_out(_totals(tables, run_date, dedupe, by), layout, by)
+
+
+def journal_adjustments(
+    spark: SparkSession,
+    source: Source,
+    period_names: Sequence[str] = CLOSED_PERIODS,
+    posted_on: date = LAST_MONTH_END,
+    dedupe: bool = False,
+    layout: JournalLayout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """The lines that bring a journal posted on an earlier day up to date with late entries.
+
+    The journal is worked out as it stood on ``posted_on`` and as it stands now. Each line whose net
+    has moved gets that movement as a debit or a credit, so a closed period need not be reposted.
+    """
+    tables = named_periods(open_tables(spark, source), period_names)
+    net = F.zeroifnull(to_cents("debit")) - F.zeroifnull(to_cents("credit"))
+    now = _totals(tables, posted_on, dedupe).withColumn("movement", net)
+    posted = _totals(tables.as_entered_by(posted_on), posted_on, dedupe).withColumn("movement", -net)
+    adjustments = (
+        union_all([now, posted])
+        .groupBy(*LINE_KEY)
+        .agg(F.sum("movement").alias("movement"))
+        .where(F.col("movement") != 0)
+        .select(*LINE_KEY, *debit_credit("movement", F.lit(DEBIT_TAG)))
+    )
+    return _laid_out(adjustments, layout)
 
 
 def debit_credit_totals(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact sum of each side per key, null for a side without values."""
     sides = [F.sum(F.col(side) * F.col("repeats")).alias(side) for side in ("debit", "credit")]
     return postings.groupBy(*keys).agg(*sides)
+
+
+def _totals(tables: Tables, run_date: date, dedupe: bool, by: Sequence[str] = ()) -> DataFrame:
+    postings = union_all([element_postings(tables), balance_postings(tables, run_date, dedupe)])
+    return debit_credit_totals(postings, [*by, *LINE_KEY])
+
+
+def _laid_out(totals: DataFrame, layout: JournalLayout, by: Sequence[str] = ()) -> DataFrame:
+    in_order = totals.orderBy(*by, "header_memo", "period_end", "account", "account_internal_id")
+    return in_order.select(*by, *layout.columns())

@@ -19,8 +19,6 @@ from crewledger.storage.workspace import materialize
 
 _PERSON = ("payroll_id", "position_id", "person_id")
 _PAYSLIP = (*_PERSON, PERIOD, "period_name")
-# Whose history is consulted, from the widest circle to the narrowest.
-_CIRCLES = (_PERSON[:1], _PERSON[:2], _PERSON)
 
 # What the wider circles say counts as much as this many payslips of the narrower one.
 _WIDER_CIRCLE_PAYSLIPS = 0.25
@@ -42,24 +40,24 @@ def payslip_anomaly_scores(
     lines = materialize(_lines(open_tables(spark, source), run_date, history_months))
     history, current = lines.where(~F.col("is_current")), lines.where("is_current")
     amount = F.col("amount")
-    elements = history.groupBy(*_PERSON, "element_name").agg(
-        F.sum(amount).alias("sum"), F.sum(amount * amount).alias("squares")
+    had_before = null_safe_join(
+        current.select(*_PAYSLIP).distinct(),
+        history.select(*_PERSON, "element_name").distinct(),
+        _PERSON,
     )
-    payslips = history.groupBy(*_PAYSLIP).agg(F.max(F.abs(amount)).alias("largest"))
-
-    had_before = null_safe_join(current.select(*_PAYSLIP).distinct(), elements, _PERSON)
     compared = (
         union_all([current, had_before])
         .groupBy(*_PAYSLIP, "element_name")
         .agg(F.zeroifnull(F.sum(amount)).alias("amount"))
         .withColumns(dict.fromkeys(("expected", "spread", "size"), F.lit(None).cast("double")))
     )
-    for circle in _CIRCLES:
-        compared = _refined(compared, elements, payslips, circle)
+    # The widest circle includes this month, so that a payroll's first run is compared with itself.
+    compared = _refined(compared, lines, ["payroll_id"])
+    compared = _refined(compared, history, ["payroll_id", "position_id"])
+    compared = _refined(compared, history, _PERSON)
 
     tolerance = F.col("spread") + F.greatest(F.col("size") * _MATERIALITY, F.lit(1.0))
-    # On a payroll without any history nothing is expected, and so nothing is unusual.
-    deviation = F.zeroifnull(F.abs(amount - F.col("expected")) / tolerance)
+    deviation = F.abs(amount - F.col("expected")) / tolerance
     main = F.max(F.struct(deviation, "element_name", amount, "expected"))
     scores = compared.groupBy(*PAYSLIP_KEY, "period_name").agg(
         *named(
@@ -87,25 +85,27 @@ def _lines(tables: Tables, run_date: date, history_months: int) -> DataFrame:
     )
 
 
-def _refined(
-    compared: DataFrame, elements: DataFrame, payslips: DataFrame, circle: Sequence[str]
-) -> DataFrame:
-    """Move ``expected``, ``spread`` and ``size`` toward what the history of one circle shows.
+def _refined(compared: DataFrame, lines: DataFrame, circle: Sequence[str]) -> DataFrame:
+    """Move ``expected``, ``spread`` and ``size`` toward what the lines of one circle show.
 
     A payslip without an element counts as 0 for it. A payslip's size is its largest line.
     """
-    sums = elements.groupBy(*circle, "element_name").agg(
-        F.sum("sum").alias("sum"), F.sum("squares").alias("squares")
+    amount = F.col("amount")
+    sums = lines.groupBy(*circle, "element_name").agg(
+        F.sum(amount).alias("sum"), F.sum(amount * amount).alias("squares")
     )
-    counts = payslips.groupBy(*circle).agg(
-        F.count("*").alias("payslips"), F.avg("largest").alias("largest")
+    counts = (
+        lines.groupBy(*_PAYSLIP)
+        .agg(F.max(F.abs(amount)).alias("largest"))
+        .groupBy(*circle)
+        .agg(F.count("*").alias("payslips"), F.avg("largest").alias("largest"))
     )
     joined = null_safe_join(compared, sums, [*circle, "element_name"], "left")
     joined = null_safe_join(joined, counts, circle, "left")
 
     count = F.col("payslips")
     mean = F.zeroifnull("sum") / count
-    variance = F.greatest(F.zeroifnull("squares") / count - mean * mean, F.lit(0.0))
+    variance = F.abs(F.zeroifnull("squares") / count - mean * mean)
     weight = count / (count + _WIDER_CIRCLE_PAYSLIPS)
     seen = {"expected": mean, "spread": F.sqrt(variance), "size": F.col("largest")}
     blended = {

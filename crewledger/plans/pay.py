@@ -72,10 +72,21 @@ def earnings_periods(tables: Tables) -> DataFrame:
 
 def earnings_actions(tables: Tables) -> DataFrame:
     """The actions of earnings periods, of any status, with the columns of their period."""
-    actions = tables.pay_actions.withColumnsRenamed(
+    return _actions(tables).join(earnings_periods(tables), PERIOD)
+
+
+def with_earnings_action(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The rows that belong to an earnings action, with the columns of that action and its period.
+
+    The period is added last, so its columns stay out of the shuffle.
+    """
+    return rows.join(_actions(tables), ACTION).join(earnings_periods(tables), PERIOD)
+
+
+def _actions(tables: Tables) -> DataFrame:
+    return tables.pay_actions.withColumnsRenamed(
         {"earn_time_period_id": PERIOD, "creation_date": "action_created"}
     )
-    return actions.join(earnings_periods(tables), PERIOD)
 
 
 def completed_actions(tables: Tables) -> DataFrame:
@@ -97,7 +108,7 @@ def money_amounts(tables: Tables) -> DataFrame:
 
 def earnings_amounts(tables: Tables) -> DataFrame:
     """The money amounts of earnings periods, with the columns of their action and period."""
-    return money_amounts(tables).join(earnings_actions(tables), ACTION)
+    return with_earnings_action(money_amounts(tables), tables)
 
 
 def paid_amounts(tables: Tables) -> DataFrame:

@@ -26,6 +26,7 @@ YEAR_BEFORE_RUN = date(2024, 8, 28)
 LAST_MONTH_END = date(2025, 7, 31)
 FIRST_EXTRACT_DATE = date(2025, 6, 30)
 JOURNAL_PERIODS = ("2025-07", "2025-08")
+CLOSED_PERIODS = ("2025-06", "2025-07")
 STAFF_HISTORY_START = date(2005, 1, 1)
 MOVEMENT_HISTORY_START = date(2015, 1, 1)
 PAYROLL_HISTORY_START = date(2024, 8, 1)

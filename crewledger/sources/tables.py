@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, timedelta
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from crewledger.sources.schemas import SCHEMAS, SETUP_TABLES
+from crewledger.sources.schemas import SCHEMAS, SETUP_TABLES, TIME
 from crewledger.storage.paths import StoragePath
 
 # A setup table whose files are larger than this is joined like any other table.
@@ -22,18 +23,27 @@ class SchemaMismatch(ValueError):
 
 
 class Tables:
-    """The source tables as attributes, such as ``tables.people``, each opened on first use."""
+    """The source tables as attributes, such as ``tables.people``, each opened on first use.
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    ``paths`` says where the tables lie that are read straight from Parquet files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        paths: Mapping[str, StoragePath] | None = None,
+    ):
         self.spark = spark
+        self.paths = dict(paths or {})
         self._load = load
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Tables:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        root = StoragePath(spark, folder)
-        return cls(spark, lambda name: _read_parquet(name, root / f"{name}.parquet"))
+        paths = {name: StoragePath(spark, folder) / f"{name}.parquet" for name in SCHEMAS}
+        return cls(spark, lambda name: _read_parquet(name, paths[name]), paths)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str | None = None) -> Tables:
@@ -48,7 +58,18 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, with the given DataFrames in place of some."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
+        kept = {name: path for name, path in self.paths.items() if name not in frames}
+        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name], kept)
+
+    def as_entered_by(self, day: date) -> Tables:
+        """The tables without the rows that were entered after a day, to repeat an earlier run."""
+        entered = F.col("creation_date") < F.lit(day + timedelta(1)).cast(TIME)
+
+        def load(name: str) -> DataFrame:
+            table = self[name]
+            return table.where(entered) if "creation_date" in SCHEMAS[name].names else table
+
+        return Tables(self.spark, load)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -94,4 +115,10 @@ def _read_parquet(name: str, path: StoragePath) -> DataFrame:
 @lru_cache(maxsize=256)
 def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
     """Reading a footer takes a Spark job, so it is done again only when ``modified`` changes."""
-    return spark.read.parquet(path).schema
+    # Whether Parquet times are inferred with a zone depends on the session, not only on the file.
+    return StructType(
+        [
+            StructField(field.name, TIME) if field.dataType == TimestampType() else field
+            for field in spark.read.parquet(path).schema
+        ]
+    )

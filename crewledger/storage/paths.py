@@ -16,6 +16,9 @@ class StoragePath:
         self.spark = spark
         self._text = str(path).rstrip("/")
 
+    def __repr__(self) -> str:
+        return f"StoragePath({self._text!r})"
+
     def __str__(self) -> str:
         return self._text
 
@@ -53,6 +56,10 @@ class StoragePath:
         """The names of the files and folders directly in this folder."""
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def count(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern."""
+        return len(self._file_system.globStatus((self / pattern)._path) or ())
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._path)
@@ -64,13 +71,21 @@ class StoragePath:
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = StoragePath(self.spark, f"{self._text}.{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft._path, False)
+        draft._write(text)
+        if self.exists() or not self._file_system.rename(draft._path, self._path):
+            raise FileExistsError(self._text)
+
+    def fill_if_empty(self, text: str) -> None:
+        """Put text into this file if it has no content yet."""
+        if self.size() == 0:
+            self._write(text)
+
+    def _write(self, text: str) -> None:
+        stream = self._file_system.create(self._path)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft._path, self._path):
-            raise FileExistsError(self._text)
 
 
 class TemporaryFolder(StoragePath):

@@ -1,5 +1,6 @@
 """Output tables that are replaced as a whole, or one partition at a time."""
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
@@ -11,6 +12,8 @@ from crewledger.sources.formats import PARQUET, FileFormat
 from crewledger.storage.log import RecordLog
 from crewledger.storage.paths import StoragePath
 
+logger = logging.getLogger(__name__)
+
 # Spark's folder name for a partition whose value is empty text.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -34,6 +37,7 @@ class LoggedTable:
             version += 1
         path = self.folder / f"version={version}"
         self._format.writer(rows).save(str(path), partitionBy=list(partition_by) or None)
+        logger.info("wrote %s", path)
         return version
 
     def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
@@ -113,6 +117,11 @@ class PartitionedTable(LoggedTable):
         if not self.exists():
             self.replace(build([]), [])
 
+    def location(self, partition: object) -> StoragePath | None:
+        """The folder that holds a finished partition's current files, None if it has no rows."""
+        folder = self._current()["partitions"][str(partition)]
+        return self.folder / folder if folder else None
+
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The rows of the named partitions, or of all."""
         record = self._current()

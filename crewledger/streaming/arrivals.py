@@ -1,5 +1,7 @@
 """Source tables as streams of files."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources.formats import FileFormat
@@ -10,6 +12,8 @@ from crewledger.storage.versioned import SnapshotTable
 
 REPLAY_BATCHES = 3
 
+_DATA_FILES = "*.parquet"
+
 
 def arriving_rows(spark: SparkSession, table: str, folder: Location, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that land in a folder, with the table's declared schema."""
@@ -18,17 +22,17 @@ def arriving_rows(spark: SparkSession, table: str, folder: Location, files_per_b
 
 
 def replay(tables: Tables, table: str, folder: StoragePath, batches: int) -> DataFrame:
-    """A stored table as a stream of at least ``batches`` batches, if it has that many rows.
+    """A stored table as a stream of about ``batches`` batches.
 
-    Files are the unit of a batch, so the rows are first copied into enough files under ``folder``.
-    A job that is resumed finds that copy again.
+    Files are the unit of a batch. A folder of enough files is read where it lies, so a resumed job
+    also picks up files added since. Any other table is first copied in parts under ``folder``.
     """
     rows = tables[table].select(SCHEMAS[table].names)
-    landing = folder / "arrivals" / table
-    if not SnapshotTable(landing).exists():
-        rows_per_file = -(-rows.count() // batches)
-        in_parts = FileFormat("parquet", {"maxRecordsPerFile": str(rows_per_file)})
-        SnapshotTable(landing, in_parts).replace(rows)
-    location = SnapshotTable(landing).location()
-    files = sum(name.endswith(".parquet") for name in location.names())
-    return arriving_rows(tables.spark, table, location, max(1, files // batches))
+    location, copy = tables.paths.get(table), SnapshotTable(folder / "arrivals" / table)
+    if not copy.exists() and (location is None or location.count(_DATA_FILES) < batches):
+        in_parts = {"maxRecordsPerFile": str(math.ceil(rows.count() / batches))}
+        SnapshotTable(copy.folder, FileFormat("parquet", in_parts)).replace(rows)
+    if copy.exists():
+        location = copy.location()
+    files_per_batch = max(1, location.count(_DATA_FILES) // batches)
+    return arriving_rows(tables.spark, table, location, files_per_batch)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import union_all
-from crewledger.plans.extract.documents import ENTERED_TABLES, person_documents
+from crewledger.plans.extract.documents import person_documents
 from crewledger.plans.extract.layout import DOCUMENT, PERSON_ID
 from crewledger.plans.extract.shapes import with_aligned_jobs
 from crewledger.settings import RUN_DATE
@@ -18,17 +18,19 @@ from crewledger.storage.workspace import materialized, output_folder
 from crewledger.streaming.arrivals import REPLAY_BATCHES, replay
 from crewledger.streaming.job import StreamJob
 
+STREAMED_TABLES = ("people", "assignments", "addresses")
+
 
 def person_documents_job(
     streams: Mapping[str, DataFrame], tables: Tables, folder: StoragePath, effective_date: date
 ) -> StreamJob:
-    """Keep the documents of all rows received from the streams of ``ENTERED_TABLES``.
+    """Keep the documents of all rows received from the streams of ``STREAMED_TABLES``.
 
     Each batch rebuilds only the documents that it can affect. The table's ``changes()`` delivers
     those that were really added, changed or removed, batch by batch.
     """
     # One stream of all three kinds of row, each in a column named for its table.
-    rows = union_all(streams[name].select(F.struct("*").alias(name)) for name in ENTERED_TABLES)
+    rows = union_all(streams[name].select(F.struct("*").alias(name)) for name in STREAMED_TABLES)
     received = AppendTable(folder / "received", rows.schema)
     table = KeyedTable(folder / "documents", DOCUMENT, [PERSON_ID])
 
@@ -36,7 +38,7 @@ def person_documents_job(
         return tables.replace(
             **{
                 name: mixed.select(f"{name}.*").where(F.col("person_id").isNotNull())
-                for name in ENTERED_TABLES
+                for name in STREAMED_TABLES
             }
         )
 
@@ -59,7 +61,7 @@ def person_extract_stream(
 ) -> DataFrame:
     """Stream people, jobs and addresses into a stored table of person documents."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "person-documents")
-    streams = {name: replay(tables, name, folder, batches) for name in ENTERED_TABLES}
+    streams = {name: replay(tables, name, folder, batches) for name in STREAMED_TABLES}
     return with_aligned_jobs(person_documents_job(streams, tables, folder, effective_date).catch_up())
 
 
@@ -72,5 +74,5 @@ def _affected_people(arrived: Tables, so_far: Tables) -> DataFrame:
     )
     reports = so_far.assignments.join(changed_jobs.distinct(), "manager_assignment_id", "semi")
     contacts = arrived.people.select(F.col("contact_person_id").alias("person_id")).dropna()
-    everyone = [reports, contacts, *(arrived[name] for name in ENTERED_TABLES)]
+    everyone = [reports, contacts, *(arrived[name] for name in STREAMED_TABLES)]
     return union_all(people.select("person_id") for people in everyone).distinct()

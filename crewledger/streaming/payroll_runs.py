@@ -47,22 +47,30 @@ def run_progress_stream(
 
 
 def net_pay_watch_job(
-    tables: Tables, folder: StoragePath, deadline: timedelta = NET_PAY_DEADLINE
+    actions: DataFrame,
+    results: DataFrame,
+    tables: Tables,
+    folder: StoragePath,
+    deadline: timedelta = NET_PAY_DEADLINE,
 ) -> StreamJob:
-    """Match the streams ``pay_actions`` and ``pay_results`` of ``tables``, in whatever order.
+    """Match the streams of actions and of results, whichever arrives first.
 
     The table holds only what is still open: completed actions without a net pay amount created by
     their ``deadline``, and net pay amounts that found no open action. Matched rows leave it.
     """
-    actions = tables.pay_actions.where(pay.is_completed()).select(
+    completed = actions.where(pay.is_completed()).select(
         ACTION,
         "creation_date",
         "payroll_action_id",
         "person_id",
         *named(is_action=F.lit(True), deadline=F.col("creation_date") + deadline),
     )
-    payments = pay.money_amounts(tables).where(pay.is_net_pay())
-    events = union_all([actions, payments.select(ACTION, "creation_date", *named(is_action=F.lit(False)))])
+    payments = (
+        pay.money_amounts(tables.replace(pay_results=results))
+        .where(pay.is_net_pay())
+        .select(ACTION, "creation_date", F.lit(False).alias("is_action"))
+    )
+    events = union_all([completed, payments])
     table = KeyedTable(folder, events.schema, [ACTION, "is_action", "creation_date"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -86,6 +94,8 @@ def missing_net_pay_stream(
 ) -> DataFrame:
     """Stream actions and results, and list completed actions with no net pay within the hour."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "missing-net-pay")
-    streams = {name: replay(tables, name, folder, batches) for name in ("pay_actions", "pay_results")}
-    still_open = net_pay_watch_job(tables.replace(**streams), folder / "open").catch_up()
-    return still_open.where("is_action").select(ACTION, "payroll_action_id", "person_id", "deadline")
+    actions = replay(tables, "pay_actions", folder, batches)
+    results = replay(tables, "pay_results", folder, batches)
+    still_open = net_pay_watch_job(actions, results, tables, folder / "open").catch_up()
+    unsettled = still_open.where("is_action")
+    return unsettled.select(ACTION, "payroll_action_id", "person_id", "deadline")

@@ -12,7 +12,8 @@ from tests.support.rows import write_tables
 # Reports and streams that have the name of their definition.
 REPORTS = """
     employee_census_deduped census_exclusions pay_rates assignment_labels
-    benefit_uptake enrolment_reconciliation benefit_bundles
+    census_repeats stale_unit_names
+    benefit_uptake enrolment_reconciliation benefit_bundles unreported_benefit_costs
     journal_balance_lines period_to_date_balance journal_trial_balance unmapped_pay
     result_attribution period_endpoint_coverage
     person_extract extract_assignment_block

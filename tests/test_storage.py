@@ -56,7 +56,8 @@ def test_partitions_are_replaced_one_by_one(frame, output):
     table.replace(frame(*enumerate(names)), names)
     table.replace(frame((9, "007")), ["007", "emptied"])
     assert values(table.read()) == [(0, names[0]), (1, ""), (9, "007")]
-    assert values(table.read(["emptied"])) == []
+    assert values(table.read(["emptied"])) == [] and table.location("emptied") is None
+    assert str(table.location("007")) == f"{output}/version=2/name=007"
     with pytest.raises(ValueError, match="outside the named partitions"):
         table.replace(frame((5, "stray")), ["007"])
     assert values(table.read(["007"])) == [(9, "007")]
