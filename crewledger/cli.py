@@ -38,14 +38,18 @@ _FROM_TEXT = {
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions that begin with ``(spark, source)``, by their name with hyphens."""
-    found = {}
-    for package in (plans, jobs, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if parameters[:2] == ["spark", "source"] and function.__module__ == module.name:
-                    found[name.replace("_", "-")] = function
-    return {name: found[name] for name in sorted(found) if not name.startswith("-")}
+    modules = [
+        import_module(found.name)
+        for package in (jobs, streaming, plans)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name.replace("_", "-"): function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -58,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         parameters = inspect.signature(function).parameters
         command.add_argument("--source", required=True, help="the folder to read")
-        command.add_argument("--output", required="output" in parameters, help="the folder to write")
+        command.add_argument("--output", required="output" in parameters, help="where to write")
         for parameter in parameters.values():
             if parameter.name not in ("spark", "source", "output"):
                 _add_option(command, parameter)
@@ -83,7 +87,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind, default = f"--{parameter.name.replace('_', '-')}", parameter.annotation, parameter.default
+    flag = "--" + parameter.name.replace("_", "-")
+    kind, default = parameter.annotation, parameter.default
     if kind is bool:
         command.add_argument(flag, action="store_true")
         return

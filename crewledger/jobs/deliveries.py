@@ -16,6 +16,7 @@ from crewledger.functions.text import empty_to_null
 from crewledger.operators.changes import CHANGE_TYPE, UNCHANGED
 from crewledger.operators.lookups import named
 from crewledger.plans.extract import shapes
+from crewledger.plans.extract.fields import FIELD_CHANGE, field_changes
 from crewledger.plans.extract.layout import PERSON_ID
 from crewledger.sources.formats import CSV, CSV_KEEPING_EMPTY_TEXT, PARQUET, xml_format
 from crewledger.sources.schemas import ID, TEXT, record
@@ -95,7 +96,8 @@ class XmlDelivery:
     def read(self, path: StoragePath, changes_only: bool = False) -> DataFrame:
         """Each person's ``document`` as parsed from the files, with the number of its blocks."""
         marker = record(**{f"_{CHANGE_TYPE}": TEXT}) if changes_only else []
-        elements = _XML.reader(path.spark, StructType([*marker, *shapes.XML_PERSON])).load(str(path))
+        schema = StructType([*marker, *shapes.XML_PERSON])
+        elements = _XML.reader(path.spark, schema).load(str(path))
 
         def count(blocks: Column | str) -> Column:
             return F.zeroifnull(F.array_size(blocks))
@@ -117,8 +119,8 @@ class XmlDelivery:
         """One person's document, read from their bucket alone; None if it was not delivered."""
         documents = PARQUET.reader(path.spark, _BY_PERSON).load(f"{path}.by_person")
         wanted = F.lit(person_id).cast(ID)
-        found = documents.where((F.col("bucket") == self._bucket(wanted)) & (F.col(PERSON_ID) == wanted))
-        row = found.first()
+        bucket = documents.where(F.col("bucket") == self._bucket(wanted))
+        row = bucket.where(F.col(PERSON_ID) == wanted).first()
         return row["document"] if row else None
 
     def _bucket(self, person_id: Column) -> Column:
@@ -152,7 +154,7 @@ class FieldDelivery:
         """Write the fields of the changed documents."""
         if CHANGE_TYPE not in documents.columns:
             raise ValueError("single fields can only be delivered by a changes-only run")
-        fields, differs = shapes.field_changes(documents), F.col("field_change") != UNCHANGED
+        fields, differs = field_changes(documents), F.col("field_change") != UNCHANGED
         with_old_value = differs & F.lit(self.mode == FieldMode.MARKED_WITH_OLD_VALUES)
         fields = fields.withColumn("old_value", F.when(with_old_value, F.col("old_value")))
         if self.mode == FieldMode.CHANGED_FIELDS:
@@ -163,7 +165,7 @@ class FieldDelivery:
 
     def read(self, path: StoragePath, changes_only: bool = True) -> DataFrame:
         """The fields as written."""
-        return CSV_KEEPING_EMPTY_TEXT.reader(path.spark, shapes.FIELD_CHANGE).load(str(path))
+        return CSV_KEEPING_EMPTY_TEXT.reader(path.spark, FIELD_CHANGE).load(str(path))
 
 
 STANDARD_DELIVERIES = (CsvDelivery(), XmlDelivery())

@@ -67,14 +67,20 @@ def run_extract(
 
 
 def deliver_csv(
-    spark: SparkSession, source: Source, output: Location | None = None, effective_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    effective_date: date = RUN_DATE,
 ) -> DataFrame:
     """Deliver the whole extract as flat CSV under a time-stamped name."""
     return _deliver(spark, source, output, effective_date, CsvDelivery())
 
 
 def deliver_xml(
-    spark: SparkSession, source: Source, output: Location | None = None, effective_date: date = RUN_DATE
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    effective_date: date = RUN_DATE,
 ) -> DataFrame:
     """Deliver the whole extract as XML, with each person's document also stored on its own."""
     return _deliver(spark, source, output, effective_date, XmlDelivery())

@@ -8,7 +8,8 @@ SELECT nullif(COLUMNS('^(Person_Number|Title|First_Name|Last_Name|Middle_Name)$'
        person.Person_Id,
        nullif(COLUMNS('^(Preferred_.*|Business_Function|Position_Name|Department_Name)$'), ''),
        Department_ID, nullif(Location_Name, '') AS Location_Name, Position_ID, Location_ID,
-       nullif(COLUMNS('^(Manager_(Email_Address|Name|Number)|Person_Assignment_.*|Contact_.*)$'), ''),
+       nullif(COLUMNS('^(Manager_(Email_Address|Name|Number)|Person_Assignment_.*|Contact_.*)$'),
+              ''),
        Effective_Start_Date, nullif(Manager_Assignment_Number, '') AS Manager_Assignment_Number,
        Hire_Date, Termination_Date, Last_day_in_the_office,
        nullif(COLUMNS('^(Personal_Postal_Code|Work_Email_Address|Person_Type)$'), '')

@@ -56,7 +56,7 @@ def merge_assignment_history(
     output: Location | None = None,
     batch_starts: Sequence[date] = HISTORY_LOAD_DATES,
 ) -> DataFrame:
-    """Merge all job changes into the stored history, in batches cut by the day they were entered."""
+    """Merge all job changes into the stored history, in batches cut by their day of entry."""
     assignments = open_tables(spark, source).assignments
     history = assignment_history(output_folder(spark, output, "assignment-history"))
     for day in sorted(batch_starts):
@@ -84,7 +84,7 @@ def store_month_end_snapshots(
 def approx_rolling_recipients(
     spark: SparkSession, source: Source, output: Location | None = None, months: int = 12
 ) -> DataFrame:
-    """Store a sketch of each element's recipients per month, and count trailing months from those."""
+    """Store a sketch of each element's recipients per month, and count trailing months by them."""
     summaries = SnapshotTable(output_folder(spark, output, "recipient-sketches"))
     summaries.replace(monthly_recipients(open_tables(spark, source)))
     return rolling_recipients(summaries.read(), months)

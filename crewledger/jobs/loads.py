@@ -24,7 +24,9 @@ DESTINATION, LOADED, QUARANTINE = "destination", "loaded", "quarantine"
 _LOADABLE = ("text", "missing", "amount")
 
 
-def load_pay_results(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
+def load_pay_results(
+    spark: SparkSession, source: Source, output: Location | None = None
+) -> DataFrame:
     """Store the payroll results by pay period with an exact ``amount``, and count each outcome.
 
     Results with an unknown action, period or input, or with a money value that is not an amount,

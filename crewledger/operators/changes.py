@@ -9,6 +9,16 @@ CHANGE_TYPE = "change_type"
 ADDED, CHANGED, REMOVED, UNCHANGED = "added", "changed", "removed", "unchanged"
 
 
+def change_between(new: Column, old: Column) -> Column:
+    """How one struct became another, a null struct standing for something that is not there."""
+    return (
+        F.when(old.isNull(), ADDED)
+        .when(new.isNull(), REMOVED)
+        .when(new == old, UNCHANGED)
+        .otherwise(CHANGED)
+    )
+
+
 def compare(current: DataFrame, baseline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either state, with its ``change_type``. Keys must be unique and not null.
 
@@ -21,14 +31,8 @@ def compare(current: DataFrame, baseline: DataFrame, keys: Sequence[str]) -> Dat
     both = current.select(*keys, F.struct(*values).alias("_current")).join(
         baseline.select(*keys, F.struct(*values).alias("previous")), list(keys), "full"
     )
-    change_type = (
-        F.when(old.isNull(), ADDED)
-        .when(new.isNull(), REMOVED)
-        .when(new == old, UNCHANGED)
-        .otherwise(CHANGED)
-    )
-    labelled = both.select(
-        *keys, change_type.alias(CHANGE_TYPE), F.coalesce(new, old).alias("_shown"), old
+    labelled = both.withColumns(
+        {CHANGE_TYPE: change_between(new, old), "_shown": F.coalesce(new, old)}
     )
     columns = [name if name in keys else f"_shown.{name}" for name in baseline.columns]
     return labelled.select(CHANGE_TYPE, *columns, old)

@@ -14,11 +14,13 @@ from crewledger.operators.joins import union_all
 from crewledger.storage.workspace import materialize
 
 
-def follow_links(links: DataFrame, inherited: Sequence[str] = (), with_path: bool = False) -> DataFrame:
+def follow_links(
+    links: DataFrame, inherited: Sequence[str] = (), with_path: bool = False
+) -> DataFrame:
     """Follow links from every node until one arrives or the way runs into a loop.
 
     ``links`` has one row per ``node`` with the node ``reached`` from it, the ``steps`` that this
-    takes, and whether the way has ``arrived`` there. If not, ``reached`` must have a row of its own.
+    takes, and whether the way has ``arrived`` there. If not, ``reached`` must have a row too.
 
     For a way that arrives, the result has the final ``reached``, the total ``steps``, the
     ``inherited`` columns of the last link and, if asked for, the ``path`` of nodes reached. For
@@ -75,12 +77,10 @@ def _extend(open_ways: DataFrame, all_ways: DataFrame, inherited: Sequence[str])
 
 
 def _mark_loop_members(ways: DataFrame) -> DataFrame:
-    """All ways have followed equally many links and are on their loop, so they reach each member."""
+    """The ways have all followed equally many links onto their loop, so they reach each member."""
     members = ways.select(F.col("reached").alias("node"), F.lit(True).alias("_member")).distinct()
-    marked = ways.join(members, "node", "left")
-    return marked.withColumn("loop_steps", F.when(F.col("_member"), F.col("_lowest.steps"))).drop(
-        "_member"
-    )
+    loop_steps = F.when(F.col("_member"), F.col("_lowest.steps"))
+    return ways.join(members, "node", "left").withColumn("loop_steps", loop_steps).drop("_member")
 
 
 def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -44,5 +44,8 @@ def repeat_rows(rows: DataFrame, count: str, block: int = 4096) -> DataFrame:
     """
     starts = F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(block)))
     size = F.least(F.col(count) - F.col("_start"), F.lit(block)).cast("int")
-    copies = F.explode(F.array_repeat(F.lit(True), size))
-    return rows.withColumn("_start", starts).withColumn("_copy", copies).drop(count, "_start", "_copy")
+    return (
+        rows.withColumn("_start", starts)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+        .drop(count, "_start", "_copy")
+    )

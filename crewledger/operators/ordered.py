@@ -24,11 +24,15 @@ def running_totals(
     totals: Mapping[str, ColumnOrName],
     split: bool = True,
 ) -> DataFrame:
-    """Add, for each entry of ``totals``, the sum of its non-null values up to and including a row.
+    """Add, for each entry of ``totals``, the sum of its values up to and including a row.
 
-    Rows that tie in ``order`` include each other.
+    Values must not be null. Rows that tie in ``order`` include each other.
     """
-    return _running(rows, keys, order, totals, split, F.sum, lambda own, rest: own + F.zeroifnull(rest))
+
+    def added(own: Column, earlier: Column) -> Column:
+        return own + F.zeroifnull(earlier)
+
+    return _running(rows, keys, order, totals, split, F.sum, added)
 
 
 def running_maxima(
@@ -85,7 +89,8 @@ def exact_medians(positions: DataFrame, keys: Sequence[str], value: str) -> Data
     """
     sizes = positions.groupBy(*keys).agg(F.sum("count").alias("size"))
     after, before = F.col("last_position"), F.col("last_position") - F.col("count")
-    middle = null_safe_join(positions, sizes, keys).where(F.col("size").between(before * 2, after * 2))
+    touches_middle = F.col("size").between(before * 2, after * 2)
+    middle = null_safe_join(positions, sizes, keys).where(touches_middle)
     return middle.groupBy(*keys, "size").agg(F.avg(value).alias("median"))
 
 

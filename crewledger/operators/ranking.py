@@ -37,7 +37,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def latest_then_filter(rows: DataFrame, keys: Sequence[str], order: str, where: Column) -> DataFrame:
+def latest_then_filter(
+    rows: DataFrame, keys: Sequence[str], order: str, where: Column
+) -> DataFrame:
     """The latest rows that meet ``where``. An older row never stands in for one that fails it."""
     # Only the keys and the order are read for all rows; `where` still reaches the scan of the rest.
     latest = rows.groupBy(*keys).agg(F.max(order).alias(order))

@@ -17,7 +17,9 @@ START, END = "effective_start_date", "effective_end_date"
 FROM, TO = "valid_from", "valid_to"
 
 
-def valid_on(day: date | ColumnOrName, start: ColumnOrName = START, end: ColumnOrName = END) -> Column:
+def valid_on(
+    day: date | ColumnOrName, start: ColumnOrName = START, end: ColumnOrName = END
+) -> Column:
     """Whether a row is valid on a fixed day, or on the day in a column."""
     day = F.lit(day) if isinstance(day, date) else as_column(day)
     return day.between(as_column(start), as_column(end))
@@ -33,7 +35,9 @@ def not_ended(rows: DataFrame, day: date, end: str = END) -> DataFrame:
     return rows.where(F.col(end) >= F.lit(day))
 
 
-def as_spans(rows: DataFrame, *columns: ColumnOrName, start: str = START, end: str = END) -> DataFrame:
+def as_spans(
+    rows: DataFrame, *columns: ColumnOrName, start: str = START, end: str = END
+) -> DataFrame:
     """The given columns with ``valid_from`` and ``valid_to``, for rows valid on at least one day.
 
     This is the form in which the joins here and the timeline operators take a history.

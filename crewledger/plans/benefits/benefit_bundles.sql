@@ -13,7 +13,8 @@ WITH RECURSIVE held AS (
 ), subsets AS (
     SELECT person_id, baskets, [element] AS ids, element_holders / baskets AS by_chance FROM shares
     UNION ALL
-    SELECT s.person_id, s.baskets, list_append(ids, element), by_chance * element_holders / s.baskets
+    SELECT s.person_id, s.baskets, list_append(ids, element),
+           by_chance * element_holders / s.baskets
     FROM subsets s JOIN shares h ON h.person_id = s.person_id AND element > ids[-1]
 )
 SELECT ids AS element_type_ids, count(*) AS holders, count(*) / baskets AS support,

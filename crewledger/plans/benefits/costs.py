@@ -113,9 +113,12 @@ def _with_employee(
 def _on_run_dates(history: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """The rows once for each report month on whose run date they are valid."""
     days = F.lit(list(run_dates)).cast("array<date>")
-    in_range = history.where((F.col(START) <= F.array_max(days)) & (F.col(END) >= F.array_min(days)))
-    valid = in_range.withColumn("run_date", F.explode(days)).where(valid_on("run_date"))
-    return valid.withColumn(MONTH, month_start("run_date"))
+    return (
+        history.where((F.col(START) <= F.array_max(days)) & (F.col(END) >= F.array_min(days)))
+        .withColumn("run_date", F.explode(days))
+        .where(valid_on("run_date"))
+        .withColumn(MONTH, month_start("run_date"))
+    )
 
 
 def _actual_costs(tables: Tables, dedupe: bool) -> DataFrame:

@@ -81,7 +81,7 @@ def enrolment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .join(payslips, list(PAYSLIP_KEY), "semi")
     )
     cases = (
-        union_all([enrolled.select(*case, F.lit(1).alias("entry")), deducted.select(*case, "amount")])
+        union_all([enrolled.withColumn("entry", F.lit(1)), deducted.select(*case, "amount")])
         .groupBy(*case)
         .agg(F.count("entry").alias("entries"), F.sum("amount").cast(TOTAL).alias("paid"))
     )

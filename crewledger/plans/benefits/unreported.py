@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.labels import conditions_met
 from crewledger.operators.joins import null_safe_join
+from crewledger.operators.lookups import named
 from crewledger.operators.sizing import broadcast_if_small
 from crewledger.operators.temporal import as_spans, temporal_join, valid_on
 from crewledger.operators.timelines import merge_spans
@@ -48,7 +49,7 @@ def unreported_benefit_costs(
     owned = null_safe_join(amounts, _holders(tables), OWNER_KEY, "left")
 
     enrolment = ["holder_id", "element_type_id"]
-    entries = as_spans(tables.element_entries.withColumnRenamed("person_id", "holder_id"), *enrolment)
+    entries = as_spans(tables.element_entries, *named(holder_id="person_id"), "element_type_id")
     enrolments = merge_spans(entries, enrolment).withColumn("enrolled", F.lit(True))
     tests = [
         F.col("known_benefit"),

@@ -10,7 +10,8 @@ WITH names AS (
 SELECT DISTINCT assignment_id, effective_start_date, effective_sequence,
        post.name AS JobTitle, department.name AS Company, place.name AS Location,
        EmploymentType, EmployeeStatus,
-       CASE place.name = 'Dublin' WHEN true THEN 'IRL' WHEN false THEN 'GBR' END AS CountryIdentifier,
+       CASE place.name = 'Dublin' WHEN true THEN 'IRL' WHEN false THEN 'GBR' END
+           AS CountryIdentifier,
        PMIBenefitsDay1, DentalBenefitsDay1
 FROM labelled_versions v
 LEFT JOIN names post ON post.unit_id = position_id AND post.day = effective_start_date

@@ -40,7 +40,8 @@ SELECT p.run_date,
        salary_amount AS SalaryAmount, r.* EXCLUDE (terms),
        address_line_1 AS Address1, address_line_2 AS Address2, town_or_city AS City,
        region_2 AS County, nation.meaning AS Country, postal_code AS Postcode,
-       CASE place.name = 'Dublin' WHEN true THEN 'IRL' WHEN false THEN 'GBR' END AS CountryIdentifier,
+       CASE place.name = 'Dublin' WHEN true THEN 'IRL' WHEN false THEN 'GBR' END
+           AS CountryIdentifier,
        PMIBenefitsDay1, DentalBenefitsDay1,
        strftime(leaves, '%d/%m/%Y') AS LeaveDate, measure.value AS FTE
 FROM employees p
@@ -62,4 +63,5 @@ LEFT JOIN org_units place
 LEFT JOIN meanings sex ON sex.lookup_type = 'SEX' AND sex.lookup_code = p.sex
 LEFT JOIN meanings nation ON nation.lookup_type = 'COUNTRY' AND nation.lookup_code = a.country
 JOIN rate_table r
-  ON r.terms IS NOT DISTINCT FROM (full_part_time, normal_hours, ass_attribute_number1, salary_amount)
+  ON r.terms IS NOT DISTINCT FROM
+      (full_part_time, normal_hours, ass_attribute_number1, salary_amount)

@@ -11,4 +11,5 @@ WITH versions AS (
 SELECT assignment_id, effective_start_date, effective_sequence, SalaryAmount, r.* EXCLUDE (terms)
 FROM versions
 JOIN rate_table r
-  ON r.terms IS NOT DISTINCT FROM (full_part_time, normal_hours, ass_attribute_number1, SalaryAmount)
+  ON r.terms IS NOT DISTINCT FROM
+      (full_part_time, normal_hours, ass_attribute_number1, SalaryAmount)

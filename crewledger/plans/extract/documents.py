@@ -20,7 +20,9 @@ from crewledger.sources.tables import Source, Tables, open_tables
 WORKER_TYPES = ("EMP", "CWK", "PWK", "EX_EMP")
 
 
-def person_extract(spark: SparkSession, source: Source, effective_date: date = RUN_DATE) -> DataFrame:
+def person_extract(
+    spark: SparkSession, source: Source, effective_date: date = RUN_DATE
+) -> DataFrame:
     """Every current, former and future worker with their job, postal code, emails and types."""
     return with_aligned_jobs(person_documents(open_tables(spark, source), effective_date))
 
@@ -37,7 +39,9 @@ def person_documents(
     def own(table: DataFrame) -> DataFrame:
         return table if only is None else table.join(only, "person_id", "semi")
 
-    contacts = tables.people.select(F.col("contact_person_id").alias("person_id")).dropna().distinct()
+    contacts = (
+        tables.people.select(F.col("contact_person_id").alias("person_id")).dropna().distinct()
+    )
     fields = named(
         Person_Number="person_number",
         Title="title",

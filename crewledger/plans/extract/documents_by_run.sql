@@ -12,7 +12,8 @@ WITH versions AS (
 ), jobs AS (
     SELECT run, person_id,
            list_sort(list(struct_pack(*COLUMNS(
-               * EXCLUDE (run, person_id, assignment_id, effective_sequence)))), 'ASC', 'NULLS FIRST')
+               * EXCLUDE (run, person_id, assignment_id, effective_sequence)))),
+               'ASC', 'NULLS FIRST')
                AS items
     FROM job_blocks_by_run
     GROUP BY run, person_id

@@ -1,4 +1,4 @@
-"""Person documents reshaped for their receivers: narrow lists, flat rows, XML and single fields."""
+"""Person documents reshaped for their receivers: narrow lists, flat rows and XML elements."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from crewledger.operators.changes import ADDED, CHANGE_TYPE, CHANGED, REMOVED, UNCHANGED
-from crewledger.plans.extract.layout import DOCUMENT, HIRE, JOB, PERSON, PERSON_ID, VALUE_BLOCKS
-from crewledger.sources.schemas import ID, TEXT, record
+from crewledger.plans.extract.layout import DOCUMENT, HIRE, JOB, PERSON, VALUE_BLOCKS
+from crewledger.sources.schemas import TEXT, record
 
 _ALIGNED_JOB_LISTS = {
     "Asg": (
@@ -48,10 +47,6 @@ XML_PERSON = record(
     },
 )
 
-FIELD_CHANGE = record(
-    change_type=TEXT, Person_Id=ID, field=TEXT, field_change=TEXT, new_value=TEXT, old_value=TEXT
-)
-
 
 def with_aligned_jobs(documents: DataFrame) -> DataFrame:
     """Split ``Asg`` into four narrower lists that line up by index, for use as a SQL table."""
@@ -62,7 +57,9 @@ def with_aligned_jobs(documents: DataFrame) -> DataFrame:
     def narrowed(items: Column | str, fields: Sequence[str]) -> Column:
         return F.transform(items, lambda item: lower_case(item, fields))
 
-    hires = F.transform("Asg", lambda job: F.struct(narrowed(job["Hire"], HIRE.names).alias("hire")))
+    hires = F.transform(
+        "Asg", lambda job: F.struct(narrowed(job["Hire"], HIRE.names).alias("hire"))
+    )
     return documents.select(
         *_further_columns(documents),
         *PERSON.names,
@@ -87,7 +84,7 @@ def xml_elements(documents: DataFrame) -> DataFrame:
     """
 
     def text(value: Column) -> Column:
-        return F.regexp_replace(value, _NOT_ALLOWED_IN_XML, "�")
+        return F.regexp_replace(value, _NOT_ALLOWED_IN_XML, "\ufffd")
 
     def fields(item: Column, schema: StructType) -> Column:
         return F.struct(
@@ -103,7 +100,9 @@ def xml_elements(documents: DataFrame) -> DataFrame:
 
     def value_blocks(block: str) -> Column:
         field, tag = VALUE_BLOCKS[block], _XML_RECORDS[block]
-        return F.transform(block, lambda value: F.struct(F.struct(text(value).alias(field)).alias(tag)))
+        return F.transform(
+            block, lambda value: F.struct(F.struct(text(value).alias(field)).alias(tag))
+        )
 
     return documents.select(
         *[F.col(name).alias(f"_{name}") for name in _further_columns(documents)],
@@ -113,61 +112,5 @@ def xml_elements(documents: DataFrame) -> DataFrame:
     )
 
 
-def field_changes(changes: DataFrame) -> DataFrame:
-    """A ``FIELD_CHANGE`` for every field of the old or new version of each changed document.
-
-    ``changes`` comes from ``changes_only``. A field is named by its path, such as ``Last_Name`` or
-    ``Asg[0].Hire[0].Termination_Date``, and is added or removed with the list item that holds it.
-    """
-    current = F.when(F.col(CHANGE_TYPE) != REMOVED, F.struct(*DOCUMENT.names))
-
-    def outcome(_: Column, new: Column, old: Column) -> Column:
-        field_change = (
-            F.when(old.isNull(), ADDED)
-            .when(new.isNull(), REMOVED)
-            .when(new == old, UNCHANGED)
-            .otherwise(CHANGED)
-        )
-        return F.struct(
-            field_change.alias("field_change"),
-            new["text"].alias("new_value"),
-            old["text"].alias("old_value"),
-        )
-
-    outcomes = F.map_zip_with(_by_path(F.col("current")), _by_path(F.col("previous")), outcome)
-    return (
-        changes.withColumn("current", current)
-        .select(CHANGE_TYPE, PERSON_ID, F.explode(outcomes).alias("field", "outcome"))
-        .select(CHANGE_TYPE, PERSON_ID, "field", "outcome.*")
-    )
-
-
-def _by_path(document: Column) -> Column:
-    """A map from the path of each field to a struct with its ``text``; empty for no document."""
-
-    def entry(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), F.struct(value.cast("string").alias("text")).alias("value"))
-
-    def entries(item: Column, names: Sequence[str], prefix: str = "", *indexes: Column) -> Column:
-        return F.array(*[entry(F.format_string(prefix + name, *indexes), item[name]) for name in names])
-
-    def job_entries(job: Column, index: Column) -> Column:
-        hires = F.transform(
-            job["Hire"], lambda hire, inner: entries(hire, HIRE.names, "Asg[%d].Hire[%d].", index, inner)
-        )
-        return F.concat(entries(job, JOB.names, "Asg[%d].", index), F.flatten(hires))
-
-    def value_entries(block: str) -> Column:
-        path = f"{block}[%d].{VALUE_BLOCKS[block]}"
-        return F.transform(document[block], lambda value, index: entry(F.format_string(path, index), value))
-
-    everything = F.concat(
-        entries(document, [name for name in PERSON.names if name != PERSON_ID]),
-        F.flatten(F.transform(document["Asg"], job_entries)),
-        *map(value_entries, VALUE_BLOCKS),
-    )
-    return F.map_from_entries(F.coalesce(everything, F.array()))
-
-
 def _further_columns(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name not in DOCUMENT.names]

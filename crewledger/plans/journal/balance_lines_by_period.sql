@@ -6,7 +6,8 @@ WITH qualifying AS (
     JOIN people p
       ON p.person_id = a.person_id
      AND DATE '2025-08-28' BETWEEN p.effective_start_date AND p.effective_end_date
-    JOIN main_versions v ON v.person_id = a.person_id AND active_employee AND legislation_code = 'GB'
+    JOIN main_versions v ON v.person_id = a.person_id
+        AND active_employee AND legislation_code = 'GB'
     SEMI JOIN people known
       ON known.person_id = a.person_id
      AND a.end_date BETWEEN known.effective_start_date AND known.effective_end_date

@@ -79,7 +79,8 @@ def period_to_date_balance(
     spark: SparkSession, source: Source, balances: Sequence[str] | None = None
 ) -> DataFrame:
     """Every balance after every action, accumulated from the start of the action's period."""
-    return action_balances(open_tables(spark, source), balances).select(ACTION, F.inline("balances"))
+    actions = action_balances(open_tables(spark, source), balances)
+    return actions.select(ACTION, F.inline("balances"))
 
 
 def balance_dimensions(

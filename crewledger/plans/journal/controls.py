@@ -158,9 +158,8 @@ def period_endpoint_coverage(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(first <= last).alias("overlap_versions"),
         )
     )
-    earlier = (
-        Window.partitionBy(*PAYSLIP_KEY).orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy(*PAYSLIP_KEY).orderBy("first_day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     first_new_day = F.greatest("first_day", F.max("last_day").over(earlier) + 1)
     figures = ["endpoint_versions", "overlap_versions", "covered_days"]
     coverage = (

@@ -19,7 +19,15 @@ from crewledger.operators.temporal import as_spans, period_endpoint_join, tempor
 from crewledger.plans import pay
 from crewledger.plans.journal.balances import action_balances
 from crewledger.plans.journal.mappings import balance_mappings, element_mappings
-from crewledger.plans.pay import ACTION, OWNER_KEY, PAY_DAY, PAYSLIP_KEY, PERIOD, RELATIONSHIP
+from crewledger.plans.pay import (
+    ACTION,
+    OWNER_KEY,
+    PAY_DAY,
+    PAYSLIP_KEY,
+    PERIOD,
+    RELATIONSHIP,
+    RESULT_KEY,
+)
 from crewledger.plans.staff import is_active_employee, main_versions
 from crewledger.settings import JOURNAL_PERIODS, LEGISLATION, RUN_DATE
 from crewledger.sources.tables import Source, Tables, open_tables
@@ -70,7 +78,7 @@ def element_postings(tables: Tables) -> DataFrame:
         null_safe_join(amounts, owners, OWNER_KEY)
         .join(element_mappings(tables.lookup_values), "element_name")
         .withColumnRenamed("end_date", "period_end")
-        .select(*pay.RESULT_KEY, "period_name", *LINE_KEY, *debit_credit("amount", "tag"), "repeats")
+        .select(*RESULT_KEY, "period_name", *LINE_KEY, *debit_credit("amount", "tag"), "repeats")
     )
 
 
@@ -93,12 +101,13 @@ def balance_postings(tables: Tables, run_date: date, dedupe: bool = False) -> Da
         actions = greatest_per_key(actions, [RELATIONSHIP, PERIOD], ["action_sequence", ACTION])
     repeats = F.lit(1) if dedupe else F.col("versions") * F.col("namesakes")
     namesakes = F.count("*").over(Window.partitionBy("balance_name"))
+    sides = debit_credit("balance", "tag")
     return (
         actions.select("*", F.inline("balances"))
         .join(mappings.withColumn("namesakes", namesakes), "balance_name")
         .withColumns({"balance": to_cents(F.nullifzero("ptd_value")), "repeats": repeats})
         .withColumnRenamed("end_date", "period_end")
-        .select(ACTION, "period_name", *LINE_KEY, "balance", *debit_credit("balance", "tag"), "repeats")
+        .select(ACTION, "period_name", *LINE_KEY, "balance", *sides, "repeats")
     )
 
 
@@ -113,7 +122,9 @@ def _version_counts(tables: Tables, run_date: date) -> DataFrame:
 
     People who have no version on the period's last day are left out.
     """
-    payslips = pay.completed_actions(tables).select(*PAYSLIP_KEY, "start_date", "end_date").distinct()
+    payslips = (
+        pay.completed_actions(tables).select(*PAYSLIP_KEY, "start_date", "end_date").distinct()
+    )
     jobs = period_endpoint_join(
         payslips, posted_jobs(tables.assignments), ["person_id"], "start_date", "end_date"
     )

@@ -100,10 +100,10 @@ def journal_adjustments(
     """
     tables = named_periods(open_tables(spark, source), period_names)
     net = F.zeroifnull(to_cents("debit")) - F.zeroifnull(to_cents("credit"))
-    now = _totals(tables, posted_on, dedupe).withColumn("movement", net)
-    posted = _totals(tables.as_entered_by(posted_on), posted_on, dedupe).withColumn("movement", -net)
+    now = _totals(tables, posted_on, dedupe)
+    posted = _totals(tables.as_entered_by(posted_on), posted_on, dedupe)
     adjustments = (
-        union_all([now, posted])
+        union_all([now.withColumn("movement", net), posted.withColumn("movement", -net)])
         .groupBy(*LINE_KEY)
         .agg(F.sum("movement").alias("movement"))
         .where(F.col("movement") != 0)

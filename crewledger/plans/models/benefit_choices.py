@@ -1,20 +1,24 @@
-"""Patterns in the benefits that people choose."""
+"""Patterns in the benefits that people choose.
 
-import json
+Both models work on the distinct baskets, each weighted by the people who hold it. There are far
+fewer of those than people, and everyone with the same basket gets the same answer.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.lookups import named
+from crewledger.operators.ranking import top_per_key
 from crewledger.operators.sizing import setup_values
 from crewledger.operators.temporal import START, as_of_snapshot
 from crewledger.plans.benefits.catalogue import benefit_baskets
-from crewledger.plans.models.features import basket_vector
 from crewledger.settings import RUN_DATE, YEAR_BEFORE_RUN
 from crewledger.sources.tables import Source, open_tables
 from crewledger.storage.workspace import materialize
@@ -42,19 +46,18 @@ def benefit_segments(
     if not elements:
         return people.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)}).select(*columns)
 
-    # People with the same basket are one weighted point, so the passes of k-means stay small.
-    points = materialize(
-        people.groupBy("basket").count().orderBy("basket").withColumn("features", basket_vector(elements))
-    )
-    models = (KMeans(k=segments, weightCol="count", seed=seed).fit(points) for seed in range(attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    assigned = best.transform(points).withColumnRenamed("prediction", "segment")
+    # In a fixed order, so that the seeds choose the same starting points in every run.
+    points = materialize(_weighted_baskets(people, elements).orderBy("basket"))
+    k_means = KMeans(k=segments, weightCol="people", predictionCol="segment")
+    models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
-    mean = Summarizer.mean(F.col("features"), F.col("count").cast("double"))
+    mean = Summarizer.mean(F.col("features"), F.col("people"))
     centres = assigned.groupBy("segment").agg(vector_to_array(mean).alias("centre"))
-    squares = F.zip_with(vector_to_array(F.col("features")), "centre", lambda a, b: (a - b) ** 2)
-    distances = assigned.join(centres, "segment").withColumn("distance", _sum_of(squares))
-    return people.join(distances, "basket").select(*columns)
+    offsets = F.zip_with(vector_to_array(F.col("features")), "centre", lambda a, b: a - b)
+    distance = F.aggregate(offsets, F.lit(0.0), lambda so_far, offset: so_far + offset * offset)
+    measured = assigned.join(centres, "segment").withColumn("distance", distance)
+    return people.join(measured, "basket").select(*columns)
 
 
 def benefit_suggestions(
@@ -68,51 +71,49 @@ def benefit_suggestions(
 
     Holding each element is predicted from holding the others by ridge regression, all at once in
     closed form (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). ``shrinkage``
-    is the penalty per person. Spark sums how often elements are held together and scores each
-    person where they lie; only the small element-by-element matrix is inverted locally.
+    is the penalty per person.
     """
     tables = open_tables(spark, source)
     taken = tables.element_entries.where(F.col(START) <= cut_off)
     people = materialize(benefit_baskets(taken, tables.pay_inputs))
     elements = _elements_held(people)
+    holdings = _weighted_baskets(people, elements).withColumn("held", F.explode("basket"))
 
-    together = np.zeros((len(elements), len(elements)))
-    if elements:
-        rows = (
-            people.groupBy("basket")
-            .agg(F.count("*").cast("double").alias("people"))
-            .select("people", basket_vector(elements).alias("held"), F.explode("basket").alias("element"))
-            .groupBy("element")
-            .agg(Summarizer.sum(F.col("held"), F.col("people")))
-            .collect()
-        )
-        for element, counts in rows:
-            together[elements.index(element)] = counts.toArray().round()
-    precision = np.linalg.inv(together + np.eye(len(elements)) * shrinkage * people.count())
-    weights = -precision / np.diag(precision)[:, None]
-
-    model = [
-        {"element": element, "weights": dict(zip(elements, row.tolist()))}
-        for element, row in zip(elements, weights)
-    ]
-    candidates = F.filter(
-        F.from_json(F.lit(json.dumps(model)), "array<struct<element:long,weights:map<string,double>>>"),
-        lambda candidate: ~F.array_contains("basket", candidate["element"]),
+    scores = (
+        holdings.join(_fit_weights(holdings, elements, shrinkage * people.count()), "held")
+        .where(~F.array_contains("basket", F.col("element_type_id")))
+        .groupBy("basket", "element_type_id")
+        .agg(F.sum("weight").alias("score"))
     )
+    best_first = [F.desc("score"), "element_type_id"]
+    best = top_per_key(scores, ["basket"], best_first, count, "suggestion_rank")
+    return people.join(best, "basket").select("person_id", "suggestion_rank", "element_type_id")
+
 
-    def scored(candidate: Column) -> Column:
-        score = _sum_of(F.transform("basket", lambda held: candidate["weights"][held.cast("string")]))
-        return F.struct(*named(lowest_first=-score, element=candidate["element"]))
+def _elements_held(people: DataFrame) -> list[int]:
+    return setup_values(people.select(F.explode("basket").alias("held")), "held", MAX_ELEMENTS)
 
-    best = F.slice(F.sort_array(F.transform(candidates, scored)), 1, count)["element"]
-    suggestions = people.select("person_id", F.posexplode(best).alias("place", "element_type_id"))
-    rank = (F.col("place") + 1).alias("suggestion_rank")
-    return suggestions.select("person_id", rank, "element_type_id")
 
+def _weighted_baskets(people: DataFrame, elements: Sequence[int]) -> DataFrame:
+    """Each distinct basket with its number of ``people``, and as 0/1 ``features`` per element."""
+    listed = F.lit(list(elements)).cast("array<long>")
+    held = F.transform(listed, lambda element: F.array_contains("basket", element).cast("double"))
+    baskets = people.groupBy("basket").agg(F.count("*").cast("double").alias("people"))
+    return baskets.withColumn("features", array_to_vector(held))
 
-def _elements_held(people: DataFrame) -> list[int]:
-    return setup_values(people.select(F.explode("basket").alias("element")), "element", MAX_ELEMENTS)
 
+def _fit_weights(holdings: DataFrame, elements: Sequence[int], penalty: float) -> DataFrame:
+    """The ``weight`` that each ``held`` element lends to each ``element_type_id``.
 
-def _sum_of(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+    Spark sums how often elements are held together; only that small matrix is inverted locally.
+    """
+    together = np.zeros((len(elements), len(elements)))
+    sums = holdings.groupBy("held").agg(Summarizer.sum(F.col("features"), F.col("people")))
+    for element, counts in sums.collect():
+        together[elements.index(element)] = counts.toArray().round()
+    precision = np.linalg.inv(together + penalty * np.eye(len(elements)))
+    # As whole numbers, weights add up to the same score in any order.
+    weights = (-precision / np.diag(precision) * 1e9).round().astype("int64").ravel()
+    held, other = np.meshgrid(*[np.array(elements, "int64")] * 2, indexing="ij")
+    table = pa.table({"held": held.ravel(), "element_type_id": other.ravel(), "weight": weights})
+    return holdings.sparkSession.createDataFrame(table)

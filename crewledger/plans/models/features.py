@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +30,3 @@ def fit_encoder(rows: DataFrame, numbers: Sequence[str]) -> PipelineModel:
     )
     assembler = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features")
     return Pipeline(stages=[indicators, assembler]).fit(rows)
-
-
-def basket_vector(elements: Sequence[int]) -> Column:
-    """A vector with 1 for each of the elements that is in the row's ``basket``, else 0."""
-    listed = F.lit(list(elements)).cast("array<long>")
-    return array_to_vector(
-        F.transform(listed, lambda element: F.array_contains("basket", element).cast("double"))
-    )

@@ -49,13 +49,13 @@ def payroll_cost_forecast(
         .withColumn("actual", F.zeroifnull(F.try_element_at("costs", offset)).cast(TOTAL))
     )
 
+    # By now an element has one row per month, so its window is small.
     element = Window.partitionBy("element_name")
     known = F.when(offset < 0, F.col("actual").cast("double"))
     deviation, usual = F.col("deviation"), F.col("usual")
     is_usual = deviation <= F.median(deviation).over(element) * _ONE_OFF_DEVIATIONS
-    trend = (
-        F.regr_intercept(usual, offset).over(element) + F.regr_slope(usual, offset).over(element) * offset
-    )
+    slope = F.regr_slope(usual, offset).over(element)
+    trend = F.regr_intercept(usual, offset).over(element) + slope * offset
     has_trend = F.count(usual).over(element) >= _MIN_MONTHS_FOR_TREND
     return (
         series.withColumn("deviation", F.abs(known - F.median(known).over(element)))

@@ -24,6 +24,7 @@ from crewledger.settings import STAND_IN_BIRTH_DATE, YEAR_BEFORE_RUN
 from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.workspace import materialize
 
+_TRAITS = ("grade", "age_band", "ass_attribute1", "full_part_time", "legal_entity_id")
 _NUMBERS = ("log_service", "log_time_in_post")
 
 
@@ -35,7 +36,8 @@ def leaver_risk(
     A logistic regression learns from the staff on the same day of earlier years, whose following
     year was over by the cut-off. Nothing that happened after the cut-off informs a risk.
     """
-    staff = materialize(_staff_by_year(open_tables(spark, source), cut_off, range(training_years + 1)))
+    tables = open_tables(spark, source)
+    staff = materialize(_staff_by_year(tables, cut_off, range(training_years + 1)))
     past, present = staff.where(F.col("years_back") > 0), staff.where(F.col("years_back") == 0)
 
     examples, leavers = past.select(F.count("*"), F.count_if("has_left")).first()
@@ -68,7 +70,8 @@ def _staff_by_year(tables: Tables, cut_off: date, years_back: Sequence[int]) ->
         .where(F.col(LEAVE_DATE).isNull() | (F.col(LEAVE_DATE) > day))
     )
     born = F.col("date_of_birth")
-    described = with_unit_names(employees, tables.org_units, "day", title="position_id").withColumns(
+    employees = with_unit_names(employees, tables.org_units, "day", title="position_id")
+    described = employees.withColumns(
         {
             # Position titles begin with their grade, such as Trainee or Senior.
             "grade": F.substring_index("title", " ", 1),
@@ -80,7 +83,7 @@ def _staff_by_year(tables: Tables, cut_off: date, years_back: Sequence[int]) ->
         "years_back",
         *named(
             has_left=F.coalesce(F.col(LEAVE_DATE) <= F.add_months(day, 12), F.lit(False)),
-            traits=traits("grade", "age_band", "ass_attribute1", "full_part_time", "legal_entity_id"),
+            traits=traits(*_TRAITS),
             log_service=F.log1p(years_since("date_start", day)),
             log_time_in_post=F.log1p(years_since(START, day)),
         ),

@@ -31,8 +31,8 @@ def expected_salary_model(
     The staff is divided into ``folds``, and each is predicted by a ridge regression on the log
     salaries of the others, so nobody's own salary shapes their estimate.
     """
-    fold = F.pmod(F.xxhash64("person_id"), F.lit(folds))
-    staff = materialize(_described_staff(open_tables(spark, source), run_date).withColumn("fold", fold))
+    staff = _described_staff(open_tables(spark, source), run_date)
+    staff = materialize(staff.withColumn("fold", F.pmod(F.xxhash64("person_id"), F.lit(folds))))
     if staff.isEmpty():
         return staff.select("person_id", "full_time_salary", F.lit(0.0).alias("predicted_salary"))
     encoded = fit_encoder(staff, _NUMBERS).transform(staff)

@@ -123,8 +123,12 @@ def action_totals(tables: Tables, where: Column) -> DataFrame:
 
 def malformed_amounts(tables: Tables) -> DataFrame:
     """The results of money inputs whose value is neither null nor an amount, unchanged."""
-    money = results(tables).join(tables.pay_inputs.where(is_money_input()), "input_value_id", "semi")
-    return money.where(~is_amount("result_value")).select(SCHEMAS["pay_results"].names)
+    return (
+        results(tables)
+        .join(tables.pay_inputs.where(is_money_input()), "input_value_id", "semi")
+        .where(~is_amount("result_value"))
+        .select(SCHEMAS["pay_results"].names)
+    )
 
 
 def for_periods(tables: Tables, chosen: Column) -> Tables:
@@ -154,7 +158,9 @@ def first_calendar_day(tables: Tables) -> Column:
 
 def versions_on_pay_days(tables: Tables, versions: DataFrame, *columns: str) -> DataFrame:
     """The job versions valid on the processing date of each period that their relationship has."""
-    pay_days = earnings_actions(tables).select(RELATIONSHIP, PERIOD, "start_date", PAY_DAY).distinct()
+    pay_days = (
+        earnings_actions(tables).select(RELATIONSHIP, PERIOD, "start_date", PAY_DAY).distinct()
+    )
     spans = as_spans(versions, RELATIONSHIP, *JOB_IDS, *columns)
     return temporal_join(pay_days, spans, [RELATIONSHIP], PAY_DAY)
 

@@ -22,7 +22,10 @@ def monthly_recipients(tables: Tables) -> DataFrame:
     return (
         pay.paid_amounts(tables)
         .groupBy("element_name", month_start("end_date").alias("pay_month"))
-        .agg(F.count("*").alias("results"), F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("results"),
+            F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("sketch"),
+        )
     )
 
 

@@ -1,7 +1,8 @@
 -- Amounts more than ten median absolute deviations from the median of their payroll and element.
 -- uses: paid_amounts
 WITH centred AS (
-    SELECT *, median(amount::DECIMAL(24, 6)) OVER (PARTITION BY payroll_id, element_type_id) AS centre
+    SELECT *, median(amount::DECIMAL(24, 6)) OVER (PARTITION BY payroll_id, element_type_id)
+               AS centre
     FROM paid_amounts
 ), measured AS (
     SELECT *, median(abs(amount - centre)) OVER peers AS deviation, count(*) OVER peers AS size

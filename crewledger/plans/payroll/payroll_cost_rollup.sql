@@ -8,7 +8,8 @@ WITH placed AS (
            ON v.person_id = p.person_id
           AND process_sub_date BETWEEN v.effective_start_date AND v.effective_end_date
     WHERE classification IN ('Earnings', 'Employer Charges')
-    QUALIFY row_number() OVER (PARTITION BY run_result_id, input_value_id ORDER BY priority DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY run_result_id, input_value_id
+        ORDER BY priority DESC) = 1
 )
 SELECT 4 - bit_count(grouping(fiscal_year, legal_entity_id, organization_id, element_name))::INT
            AS detail_level,

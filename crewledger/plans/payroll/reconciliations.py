@@ -58,7 +58,7 @@ def pay_variance(
 
 
 def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
-    """Equal earnings of one element paid to a person more than once in a period, net of reversals."""
+    """The same earnings paid to a person more than once in a period, and not reversed."""
     amount, surplus = F.col("amount"), F.col("payments") - F.col("reversals") - 1
     case = (*PAYSLIP_KEY, "element_type_id")
     cases = (
@@ -73,7 +73,8 @@ def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
         .withColumnRenamed("size", "amount")
     )
     excess = (amount * surplus).cast(TOTAL).alias("excess")
-    return cases.where(surplus > 0).select(*case, amount, "payments", "reversals", excess, "action_ids")
+    repeated = cases.where(surplus > 0)
+    return repeated.select(*case, amount, "payments", "reversals", excess, "action_ids")
 
 
 def payments_after_leaving(spark: SparkSession, source: Source) -> DataFrame:

@@ -39,7 +39,9 @@ def gross_to_net(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*sums)
         .join(pay.completed_actions(tables), ACTION)
         .groupBy(*PAYSLIP_KEY)
-        .agg(F.count("*").alias("actions"), *[total(name).alias(name) for name in _REGISTER_COLUMNS])
+        .agg(
+            F.count("*").alias("actions"), *[total(name).alias(name) for name in _REGISTER_COLUMNS]
+        )
         .withColumn("difference", difference)
         .withColumn("balanced", F.abs("difference") <= F.col("actions") * _TOLERANCE_PER_ACTION)
     )

@@ -43,7 +43,9 @@ def duplicate_people(
         [
             links_within_groups(emails, ["email"], "person_id"),
             links_within_groups(names, [*_NAMESAKES, "surname"], "person_id"),
-            links_within_groups(_surname_patterns(names), [*_NAMESAKES, "gap", "rest"], "person_id"),
+            links_within_groups(
+                _surname_patterns(names), [*_NAMESAKES, "gap", "rest"], "person_id"
+            ),
         ]
     )
     clusters = connected_components(links).select(*named(person_id="node", cluster_id="component"))

@@ -46,7 +46,9 @@ def history_defects(spark: SparkSession, source: Source, run_date: date = RUN_DA
     in_days = (
         stack_spans(rows.where(well_dated), _ENTITY, {"depth": F.lit(1)})
         .where(depth != 1)
-        .select(*_ENTITY, *named(gap_days=days_where(depth == 0), overlap_days=days_where(depth > 1)))
+        .select(
+            *_ENTITY, *named(gap_days=days_where(depth == 0), overlap_days=days_where(depth > 1))
+        )
     )
     return (
         union_all([in_rows, in_days])

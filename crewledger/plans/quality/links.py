@@ -50,7 +50,11 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
         for table, column in ID_COLUMNS.items()
     )
     used = union_all(_ids_in_use(tables, table) for table in LINKS)
-    checked = used.groupBy("link", "target", "id").count().join(known.distinct(), ["target", "id"], "left")
+    checked = (
+        used.groupBy("link", "target", "id")
+        .count()
+        .join(known.distinct(), ["target", "id"], "left")
+    )
     # An empty table still has its links reported.
     names = [f"{table}.{column}" for table, links in LINKS.items() for column in links]
     every_link = spark.range(1).select(F.explode(F.lit(names)).alias("link"))
@@ -82,7 +86,9 @@ def lookup_decode(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     code = ["lookup_type", "lookup_code"]
     in_use = union_all(
-        tables[table].select("person_id", *named(lookup_type=F.lit(lookup_type), lookup_code=column))
+        tables[table].select(
+            "person_id", *named(lookup_type=F.lit(lookup_type), lookup_code=column)
+        )
         for lookup_type, (table, column) in CODED_COLUMNS.items()
     )
     usage = in_use.groupBy(*code).agg(

@@ -127,7 +127,9 @@ def with_unit_names(
     Among several names the one that started last counts, so no row is repeated or dropped.
     """
     newest_first = F.sort_array(F.collect_list(F.struct(START, END, "name")), asc=False)
-    names = org_units.where(in_language(language)).groupBy("unit_id").agg(newest_first.alias("_names"))
+    names = (
+        org_units.where(in_language(language)).groupBy("unit_id").agg(newest_first.alias("_names"))
+    )
     in_force = F.filter("_names", lambda name: valid_on(day, name[START], name[END]))
     for output, id_column in id_columns.items():
         rows = rows.join(names.withColumnRenamed("unit_id", id_column), id_column, "left")

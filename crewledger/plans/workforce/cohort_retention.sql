@@ -5,7 +5,8 @@ WITH hires AS (
     WHERE coalesce(actual_termination_date >= date_start, true)
 )
 SELECT year(date_start)::INT AS hire_year, years_after, count(*) AS observed,
-       count(*) FILTER (coalesce(actual_termination_date >= date_start + to_years(years_after), true))
+       count(*) FILTER (
+           coalesce(actual_termination_date >= date_start + to_years(years_after), true))
            AS retained,
        retained / observed AS retention
 FROM hires

@@ -16,6 +16,7 @@ WITH versions AS (
     FROM (SELECT DISTINCT location_id FROM versions)
 )
 SELECT location_id, calendar_day, count(DISTINCT person_id) AS headcount,
-       headcount - lag(headcount) OVER (PARTITION BY location_id ORDER BY calendar_day) AS net_change
+       headcount - lag(headcount) OVER (PARTITION BY location_id ORDER BY calendar_day)
+           AS net_change
 FROM grid LEFT JOIN present USING (location_id, calendar_day)
 GROUP BY location_id, calendar_day

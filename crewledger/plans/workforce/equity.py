@@ -21,7 +21,11 @@ def salary_benchmarks(spark: SparkSession, source: Source, run_date: date = RUN_
     """Each employee's full-time salary against the exact median of their position, and its rank."""
     employees = materialize(
         salaried_employees(open_tables(spark, source), run_date)
-        .select("person_id", "position_id", *named(fte_salary=fte_salary("salary_amount", "normal_hours")))
+        .select(
+            "person_id",
+            "position_id",
+            *named(fte_salary=fte_salary("salary_amount", "normal_hours")),
+        )
         .dropna()
     )
     pay_level = ["position_id", "fte_salary"]

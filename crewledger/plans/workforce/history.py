@@ -42,7 +42,9 @@ AUDITED_FIELDS = (
 )
 
 
-def posts_with_salaries(tables: Tables, *columns: ColumnOrName, since: date | None = None) -> DataFrame:
+def posts_with_salaries(
+    tables: Tables, *columns: ColumnOrName, since: date | None = None
+) -> DataFrame:
     """The timeline of each person's post with their ``salary_amount``, exact from ``since`` on."""
     assignments, salaries = tables.assignments, positive_salaries(tables.salaries)
     if since is not None:
@@ -78,7 +80,13 @@ def month_end_snapshots(
     last_month: date = RUN_DATE,
 ) -> DataFrame:
     """Everyone's post, FTE and salary at the end of each month."""
-    job = ("assignment_type", "assignment_status_type", "organization_id", "position_id", "location_id")
+    job = (
+        "assignment_type",
+        "assignment_status_type",
+        "organization_id",
+        "position_id",
+        "location_id",
+    )
     timeline = posts_with_salaries(
         open_tables(spark, source), *job, highest_fte().alias("fte"), since=first_month
     )
@@ -125,13 +133,12 @@ def salary_changes(spark: SparkSession, source: Source) -> DataFrame:
     ``unknown`` if the person had no post on that day or the day before.
     """
     tables = open_tables(spark, source)
+    in_order = Window.partitionBy("person_id").orderBy("date_from")
     changes = (
         positive_salaries(tables.salaries)
         .groupBy("person_id", "date_from")
         .agg(F.max("salary_amount").alias("new_amount"))
-        .withColumn(
-            "old_amount", F.lag("new_amount").over(Window.partitionBy("person_id").orderBy("date_from"))
-        )
+        .withColumn("old_amount", F.lag("new_amount").over(in_order))
         .where(F.col("old_amount") != F.col("new_amount"))
     )
 
@@ -146,8 +153,8 @@ def salary_changes(spark: SparkSession, source: Source) -> DataFrame:
         "person_id", FROM, TO, *named(post_began=FROM, what_changed=what_changed)
     )
 
-    began = F.col("post_began")
-    on_the_day = F.when(began.isNull(), "unknown").when(began == F.col("date_from"), F.col("what_changed"))
+    same_day = F.col("post_began") == F.col("date_from")
+    on_the_day = F.when(same_day.isNull(), "unknown").when(same_day, F.col("what_changed"))
     figures = named(
         change_ratio=F.col("new_amount").cast("double") / F.col("old_amount").cast("double") - 1,
         cause=F.coalesce(on_the_day, F.lit("review")),

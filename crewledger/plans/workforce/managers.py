@@ -88,7 +88,7 @@ def manager_rollup(spark: SparkSession, source: Source, run_date: date = RUN_DAT
         fte="own_fte",
     )
     trees = subtree_totals(jobs.select("node", *without_loop_links), ["people", "fte"])
-    trees = trees.join(jobs.select("node", "own_people", "own_fte", "loop_id", "loop_steps"), "node")
+    trees = trees.join(jobs, "node")
     totals = trees.where(~on_loop).unionByName(_around_loops(trees.where(on_loop)))
 
     direct = jobs.where(counts & (F.col("parent") != F.col("node")))
@@ -104,17 +104,21 @@ def manager_rollup(spark: SparkSession, source: Source, run_date: date = RUN_DAT
 
 
 def _jobs_with_managers(tables: Tables, run_date: date, *columns: ColumnOrName) -> DataFrame:
-    """Each job in force as ``node``, with the same columns of its ``manager`` if that is in force."""
+    """Each job in force as ``node``, with the same columns of its ``manager`` if in force too."""
     versions = as_of_snapshot(latest_changes(tables.assignments), run_date)
     newest = greatest_per_key(versions, ["assignment_id"], [START, "effective_sequence"])
     jobs = newest.select(F.col("assignment_id").alias("node"), "manager_assignment_id", *columns)
-    managers = jobs.select(F.col("node").alias("manager_assignment_id"), F.struct("*").alias("manager"))
+    managers = jobs.select(
+        F.col("node").alias("manager_assignment_id"), F.struct("*").alias("manager")
+    )
     return jobs.join(managers, "manager_assignment_id", "left")
 
 
 def _links_to_top(jobs: DataFrame, *columns: ColumnOrName) -> DataFrame:
     at_top = F.col("manager.node").isNull()
-    link = named(reached=F.coalesce("manager.node", "node"), steps=(~at_top).cast("long"), arrived=at_top)
+    link = named(
+        reached=F.coalesce("manager.node", "node"), steps=(~at_top).cast("long"), arrived=at_top
+    )
     return jobs.select("node", *link, *columns)
 
 

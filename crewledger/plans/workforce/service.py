@@ -64,7 +64,8 @@ def tenure_survival(spark: SparkSession, source: Source, run_date: date = RUN_DA
     )
     # The windows see one row per day of the longest career, however many people there are.
     at_risk = F.sum("periods").over(Window.orderBy(F.desc("tenure_days")))
-    survival = F.product(1 - F.col("leavers") / F.col("at_risk")).over(Window.orderBy("tenure_days"))
+    share_staying = 1 - F.col("leavers") / F.col("at_risk")
+    survival = F.product(share_staying).over(Window.orderBy("tenure_days"))
     return (
         per_tenure.withColumn("at_risk", at_risk)
         .where(F.col("leavers") > 0)

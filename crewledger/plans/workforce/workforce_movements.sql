@@ -19,7 +19,8 @@ WITH active AS (
     SELECT month_end, organization_id,
            count(*) FILTER (opens) AS opening,
            count(*) FILTER (was_present IS NULL) AS joiners,
-           count(*) FILTER (NOT opens AND was_present AND was_in IS DISTINCT FROM is_in) AS moved_in,
+           count(*) FILTER (NOT opens AND was_present AND was_in IS DISTINCT FROM is_in)
+               AS moved_in,
            count(*) FILTER (opens AND is_present AND was_in IS DISTINCT FROM is_in) AS moved_out,
            count(*) FILTER (is_present IS NULL) AS leavers,
            count(*) FILTER (NOT opens) AS closing

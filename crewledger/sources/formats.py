@@ -60,7 +60,7 @@ CSV = FileFormat(
 CSV_KEEPING_EMPTY_TEXT = FileFormat(
     "csv",
     options={**CSV.options, "emptyValue": '""'},
-    read_options={**CSV.read_options, "emptyValue": "", "nullValue": "￿"},
+    read_options={**CSV.read_options, "emptyValue": "", "nullValue": "\uffff"},
 )
 
 

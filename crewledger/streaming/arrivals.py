@@ -15,7 +15,9 @@ REPLAY_BATCHES = 3
 _DATA_FILES = "*.parquet"
 
 
-def arriving_rows(spark: SparkSession, table: str, folder: Location, files_per_batch: int) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, table: str, folder: Location, files_per_batch: int
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder, with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))

@@ -62,11 +62,12 @@ def person_extract_stream(
     """Stream people, jobs and addresses into a stored table of person documents."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "person-documents")
     streams = {name: replay(tables, name, folder, batches) for name in STREAMED_TABLES}
-    return with_aligned_jobs(person_documents_job(streams, tables, folder, effective_date).catch_up())
+    documents = person_documents_job(streams, tables, folder, effective_date).catch_up()
+    return with_aligned_jobs(documents)
 
 
 def _affected_people(arrived: Tables, so_far: Tables) -> DataFrame:
-    """Everyone with a new row, newly named as a contact, or reporting to a changed job or person."""
+    """Everyone who has a new row, is newly named as a contact, or whose manager has a new row."""
     jobs_of_changed_people = so_far.assignments.join(arrived.people, "person_id", "semi")
     changed_jobs = union_all(
         jobs.select(F.col("assignment_id").alias("manager_assignment_id"))

@@ -50,7 +50,10 @@ def newest_version_job(assignments: DataFrame, folder: StoragePath) -> StreamJob
 
 
 def assignment_change_stream(
-    spark: SparkSession, source: Source, output: Location | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the job changes into a table of each job's newest version."""
     folder = output_folder(spark, output, "newest-versions")
@@ -92,7 +95,10 @@ def edit_sessions_job(
 
 
 def edit_sessions_stream(
-    spark: SparkSession, source: Source, output: Location | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the job changes into bursts of edits per person, so that each needs one notice."""
     folder = output_folder(spark, output, "edit-sessions")
@@ -110,7 +116,9 @@ def backdating_alerts_job(assignments: DataFrame, tables: Tables, folder: Storag
         .agg(F.min("action_created").alias("paid_at"))
     )
     paid_periods = materialize(
-        as_spans(first_paid, "person_id", "start_date", "paid_at", start="start_date", end="end_date")
+        as_spans(
+            first_paid, "person_id", "start_date", "paid_at", start="start_date", end="end_date"
+        )
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -119,7 +127,10 @@ def backdating_alerts_job(assignments: DataFrame, tables: Tables, folder: Storag
             overlap_join(batch.distinct(), paid_periods, ["person_id"], START, END)
             .where(F.col("paid_at") < F.col("creation_date"))
             .groupBy(*VERSION_KEY, "person_id", days_late)
-            .agg(F.count("*").alias("periods_affected"), F.min("start_date").alias("first_period_start"))
+            .agg(
+                F.count("*").alias("periods_affected"),
+                F.min("start_date").alias("first_period_start"),
+            )
         )
         # A copy that arrives later gives an equal alert, which is no change and is not written.
         with materialized(alerts, folder.spark) as raised:
@@ -130,7 +141,10 @@ def backdating_alerts_job(assignments: DataFrame, tables: Tables, folder: Storag
 
 
 def backdated_changes_stream(
-    spark: SparkSession, source: Source, output: Location | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the job changes and alert on those that reach back into periods already paid."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "backdated-changes")

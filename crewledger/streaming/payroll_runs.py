@@ -20,7 +20,9 @@ from crewledger.streaming.job import StreamJob
 NET_PAY_DEADLINE = timedelta(hours=1)
 
 
-def run_progress_job(actions: DataFrame, folder: StoragePath, window: str = "15 minutes") -> StreamJob:
+def run_progress_job(
+    actions: DataFrame, folder: StoragePath, window: str = "15 minutes"
+) -> StreamJob:
     """Count each run's actions by outcome in windows of the clock, however late they arrive."""
     counts = (
         actions.groupBy("payroll_action_id", F.window("creation_date", window))
@@ -38,7 +40,10 @@ def run_progress_job(actions: DataFrame, folder: StoragePath, window: str = "15
 
 
 def run_progress_stream(
-    spark: SparkSession, source: Source, output: Location | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the actions into each run's throughput and failures per quarter of an hour."""
     folder = output_folder(spark, output, "run-progress")
@@ -90,7 +95,10 @@ def net_pay_watch_job(
 
 
 def missing_net_pay_stream(
-    spark: SparkSession, source: Source, output: Location | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream actions and results, and list completed actions with no net pay within the hour."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "missing-net-pay")

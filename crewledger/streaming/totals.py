@@ -20,7 +20,9 @@ from crewledger.storage.workspace import output_folder
 from crewledger.streaming.arrivals import REPLAY_BATCHES, replay
 from crewledger.streaming.job import StreamJob
 
-_LEDGER_TOTAL = record(period_name=TEXT, lookup_code=TEXT, results=LongType(), debit=TOTAL, credit=TOTAL)
+_LEDGER_TOTAL = record(
+    period_name=TEXT, lookup_code=TEXT, results=LongType(), debit=TOTAL, credit=TOTAL
+)
 
 
 def ledger_totals_job(
@@ -51,7 +53,10 @@ def ledger_totals_job(
 
 
 def ledger_totals_stream(
-    spark: SparkSession, source: Source, output: Location | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the payroll results into debit and credit totals per period and element mapping."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "ledger-totals")
@@ -60,7 +65,7 @@ def ledger_totals_stream(
 
 
 def year_balances_job(results: DataFrame, tables: Tables, folder: StoragePath) -> StreamJob:
-    """Keep each relationship's balances per fiscal year. A correction goes to the year it corrects."""
+    """Keep each relationship's fiscal-year balances. A correction goes to the year it corrects."""
     keys = [pay.RELATIONSHIP, "fiscal_year", "balance_name"]
     actions = pay.completed_actions(tables).withColumn("fiscal_year", fiscal_year("end_date"))
     feeding_inputs = tables.pay_inputs.where(F.size("balance_feeds") > 0)
@@ -79,7 +84,10 @@ def year_balances_job(results: DataFrame, tables: Tables, folder: StoragePath) -
 
 
 def year_balances_stream(
-    spark: SparkSession, source: Source, output: Location | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the payroll results into each payroll relationship's fiscal-year balances."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "year-balances")

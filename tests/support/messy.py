@@ -14,13 +14,58 @@ from tests.support import rows
 
 PEOPLE = 60
 
-_TEXTS = ["", " ", " x ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "<&>", "é", "é", "😀", "\\", "#"]
+_TEXTS = [
+    "",
+    " ",
+    " x ",
+    "a,b",
+    'say "hi"',
+    "two\nlines",
+    "cr\r\nlf",
+    "<&>",
+    "é",
+    "é",
+    "😀",
+    "\\",
+    "#",
+]
 _SURNAMES = ["Smith", " SMITH", "Smyth", "Smithe", "Smit", "Msith", "Smïth", "Sm😀th", "S", "T", ""]
-_AMOUNTS = ["12.5", "+12.5000", " 12.50 ", "-12.5", "0", "-0.004", ".005", "7.", "25000", "60000.0001"]
-_NOT_AMOUNTS = ["1,250.00", "n/a", "NaN", "", "  ", "1e3", "1.00001", "1234567890123", "5\n", "\t5", "."]
+_AMOUNTS = [
+    "12.5",
+    "+12.5000",
+    " 12.50 ",
+    "-12.5",
+    "0",
+    "-0.004",
+    ".005",
+    "7.",
+    "25000",
+    "60000.0001",
+]
+_NOT_AMOUNTS = [
+    "1,250.00",
+    "n/a",
+    "NaN",
+    "",
+    "  ",
+    "1e3",
+    "1.00001",
+    "1234567890123",
+    "5\n",
+    "\t5",
+    ".",
+]
 _BOUNDARY_OFFSETS = [-59, -31, -30, -28, -27, -1, 0, 1, 3, 180, 181]
 _ELEMENTS = ["Basic Salary", "Bonus", "Tax", "Net", "Gym", "Dental", "Levy", "Car"]
-_CLASSES = ["Earnings", "Earnings", "Deductions", "Payments", *["Deductions"] * 2, "Employer Charges", "Earnings"]
+_CLASSES = [
+    "Earnings",
+    "Earnings",
+    "Deductions",
+    "Payments",
+    *["Deductions"] * 2,
+    "Employer Charges",
+    "Earnings",
+]
 _GROUPS = ["Benefit_GYM", "Benefit_Benefit_DENTAL", "GYM", "BenefitXGYM", "Benefit_CAR", "Other"]
 _BALANCES = ["Gross", "Net Due", "Tax Payable"]
 
@@ -28,7 +73,12 @@ _BALANCES = ["Gross", "Net Due", "Tax Payable"]
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     """All source tables, the same for the same seed."""
     dice = _Dice(seed)
-    jobs = _unique((_job(dice) for _ in range(330)), "assignment_id", "effective_start_date", "effective_sequence")
+    jobs = _unique(
+        (_job(dice) for _ in range(330)),
+        "assignment_id",
+        "effective_start_date",
+        "effective_sequence",
+    )
     people = (_person(dice) for _ in range(150))
     return {
         "people": _unique(people, "person_id", "effective_start_date"),
@@ -40,7 +90,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             [rows.entry(dice.person(), dice.randrange(9), *dice.span()) for _ in range(600)]
         ),
         "pay_actions": [_action(dice, number) for number in range(420)],
-        "pay_results": _unique((_result(dice) for _ in range(5000)), "run_result_id", "input_value_id"),
+        "pay_results": _unique(
+            (_result(dice) for _ in range(5000)), "run_result_id", "input_value_id"
+        ),
         "pay_periods": _periods(),
         "pay_inputs": [_input(dice, number) for number in range(16)],
         "org_units": _units(dice),
@@ -59,7 +111,9 @@ class _Dice(random.Random):
         return None if self.random() < 0.08 else value
 
     def items(self, make, most=3):
-        return self.maybe([self.maybe(make()) for _ in range(self.mostly(self.randint(1, most), 0))])
+        return self.maybe(
+            [self.maybe(make()) for _ in range(self.mostly(self.randint(1, most), 0))]
+        )
 
     def with_copies(self, table):
         return self.sample(table + self.choices(table, k=len(table) // 8), k=len(table) * 9 // 8)
@@ -72,7 +126,9 @@ class _Dice(random.Random):
 
     def day(self):
         offsets = (self.choice(_BOUNDARY_OFFSETS), self.randint(-120, 10), self.randint(-1500, 0))
-        return self.mostly(RUN_DATE + timedelta(self.choice(offsets)), date(2004, 2, 29), date(2020, 2, 29))
+        return self.mostly(
+            RUN_DATE + timedelta(self.choice(offsets)), date(2004, 2, 29), date(2020, 2, 29)
+        )
 
     def span(self):
         first, last = sorted([self.day(), self.day()])
@@ -80,7 +136,9 @@ class _Dice(random.Random):
 
     def moment(self, day=None):
         minutes = self.pick(0, 15, 30, 60, 61, 90, 1439)
-        start = datetime.combine(day or self.pick(self.day(), date(2025, 6, 30)), datetime.min.time())
+        start = datetime.combine(
+            day or self.pick(self.day(), date(2025, 6, 30)), datetime.min.time()
+        )
         return start + timedelta(minutes=minutes, microseconds=self.mostly(0, 1))
 
 
@@ -91,10 +149,14 @@ def _unique(table, *key):
 def _person(dice):
     def person_type():
         code = dice.mostly(dice.pick("EMP", "EMP", "EX_EMP"), "CWK", "PWK", "CON", None)
-        return rows.person_type(code, *dice.pick((rows.HIRED, OPEN_END), map(dice.maybe, dice.span())))
+        return rows.person_type(
+            code, *dice.pick((rows.HIRED, OPEN_END), map(dice.maybe, dice.span()))
+        )
 
     def email():
-        address = dice.mostly(f"{dice.pick('a', ' A')}{dice.randrange(60)}@example.org", "", STAND_IN_EMAIL)
+        address = dice.mostly(
+            f"{dice.pick('a', ' A')}{dice.randrange(60)}@example.org", "", STAND_IN_EMAIL
+        )
         return rows.email(dice.maybe(address), dice.maybe(dice.pick("W1", "H1")))
 
     return rows.person(
@@ -166,8 +228,12 @@ def _job(dice):
         organization_id=dice.maybe(dice.randrange(5)),
         position_id=dice.maybe(dice.randrange(3)),
         location_id=dice.maybe(dice.randrange(3, 6)),
-        manager_assignment_id=dice.mostly(assignment + 1, assignment - 3, assignment, person, person + PEOPLE, None),
-        full_part_time=dice.pick("PART_TIME", "PART_TIME", "FIXED-TERM_FULL_TIME", "2ND_émploi", "", None),
+        manager_assignment_id=dice.mostly(
+            assignment + 1, assignment - 3, assignment, person, person + PEOPLE, None
+        ),
+        full_part_time=dice.pick(
+            "PART_TIME", "PART_TIME", "FIXED-TERM_FULL_TIME", "2ND_émploi", "", None
+        ),
         normal_hours=dice.maybe(Decimal(hours)),
         ass_attribute_number1=dice.maybe(Decimal(dice.pick("3", "5", "2.33", "0", "0.01", "-4"))),
         ass_attribute1=dice.text(),
@@ -207,7 +273,9 @@ def _result(dice):
     ordinary = str(Decimal(dice.randint(-50_000, 900_000)) / 10_000)
     return rows.result(
         dice.randrange(4000),
-        dice.mostly(dice.pick(ordinary, dice.choice(_AMOUNTS)), None, "999999999999.9999", *_NOT_AMOUNTS),
+        dice.mostly(
+            dice.pick(ordinary, dice.choice(_AMOUNTS)), None, "999999999999.9999", *_NOT_AMOUNTS
+        ),
         dice.randrange(10, 430),
         input_id,
         element_type_id=input_id % 8,
@@ -233,10 +301,16 @@ def _periods():
 
 def _input(dice, number):
     def group():
-        return {"group_name": dice.maybe(dice.choice(_GROUPS)), "description": dice.mostly("Net", None, "")}
+        return {
+            "group_name": dice.maybe(dice.choice(_GROUPS)),
+            "description": dice.mostly("Net", None, ""),
+        }
 
     def feed():
-        return {"balance_name": dice.maybe(dice.choice(_BALANCES)), "scale": dice.maybe(dice.pick(1, -1))}
+        return {
+            "balance_name": dice.maybe(dice.choice(_BALANCES)),
+            "scale": dice.maybe(dice.pick(1, -1)),
+        }
 
     element = number % 8
     money_name = "Net Pay" if _ELEMENTS[element] == "Net" else "Pay Value"
@@ -260,7 +334,12 @@ def _units(dice):
         rows.unit(rows.EMPLOYER + 1, "Quorvane Ireland", language="F"),
     ]
     others = (
-        rows.unit(dice.randrange(5), dice.pick("Dublin", "dublin", *_TEXTS[:4]), *dice.span(), language=dice.mostly("US", "F"))
+        rows.unit(
+            dice.randrange(5),
+            dice.pick("Dublin", "dublin", *_TEXTS[:4]),
+            *dice.span(),
+            language=dice.mostly("US", "F"),
+        )
         for _ in range(16)
     )
     return employers + _unique(others, "unit_id", "language", "effective_start_date")

@@ -11,7 +11,17 @@ from crewledger.plans.benefits.costs import benefit_costs
 from crewledger.storage.versioned import PartitionedTable
 from tests.support.compare import values
 from tests.support.failures import stopped_at
-from tests.support.rows import action, entry, job, lookup, pay_input, period, person, result, service
+from tests.support.rows import (
+    action,
+    entry,
+    job,
+    lookup,
+    pay_input,
+    period,
+    person,
+    result,
+    service,
+)
 
 JULY, AUGUST = date(2025, 7, 1), date(2025, 8, 1)
 
@@ -73,7 +83,9 @@ def test_published_report_is_ordered_as_text_and_sets_bad_values_aside(spark, sc
     )
     publish_benefit_costs(spark, folder, output)
     files = sorted(Path(str(output / "costs")).rglob("*.parquet"))
-    written = [n for file in files for n in pq.ParquetFile(file).read()["EmployeeNumber"].to_pylist()]
+    written = [
+        n for file in files for n in pq.ParquetFile(file).read()["EmployeeNumber"].to_pylist()
+    ]
     assert written == ["10", "10", "9", "9", None, None]
     quarantine = PartitionedTable(output / "quarantine", "report_month").read()
     assert values(quarantine, "report_month", "result_value") == [(AUGUST, "1,250.00")]

@@ -54,7 +54,10 @@ def test_each_test_of_the_census_is_named_as_a_reason(spark, source):
         org_units=[unit()],
     )
     reasons = "no_person_version not_employee no_assignment no_fte other_employer leaver_window"
-    assert values(census_exclusions(spark, folder)) == [*enumerate(reasons.split()), (6, "included")]
+    assert values(census_exclusions(spark, folder)) == [
+        *enumerate(reasons.split()),
+        (6, "included"),
+    ]
     assert values(employee_census(spark, folder), "EmployeeNumber", "Email") == [("6", None)]
 
 

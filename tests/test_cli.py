@@ -21,7 +21,9 @@ def test_every_command_has_help(capsys):
 
 def test_options_take_the_types_of_the_arguments():
     line = "run-extract --source a --output b --effective-date 2025-01-31 --changes-only"
-    options = cli.build_parser().parse_args([*line.split(), "--deliveries", "csv", "changed_fields"])
+    options = cli.build_parser().parse_args(
+        [*line.split(), "--deliveries", "csv", "changed_fields"]
+    )
     assert (options.effective_date, options.changes_only) == (date(2025, 1, 31), True)
     assert options.deliveries == [CsvDelivery(), FieldDelivery(FieldMode.CHANGED_FIELDS)]
 

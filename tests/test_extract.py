@@ -117,14 +117,17 @@ def test_xml_stays_well_formed_with_control_characters_and_markup(spark, source,
     # A corrupted name, made up for the test.
     folder = source(people=[person(last_name="a\x01b</Person><Person>")])
     [row] = deliver_xml(spark, folder, output).collect()
-    assert parsed(ElementTree.fromstring(row.document))["Last_Name"] == "a�b</Person><Person>"
+    assert parsed(ElementTree.fromstring(row.document))["Last_Name"] == "a\ufffdb</Person><Person>"
 
 
 def test_both_deliveries_receive_the_same_people(spark, messy, output):
     people = run_sql(messy, sql_definition("person_extract")).num_rows
     flat_rows = run_sql(messy, sql_definition("extract_csv_delivery")).num_rows
     receipts = run_extract(spark, messy, output).drop("output_path")
-    assert values(receipts) == [("Employee", "TEXT", flat_rows, people), ("emp", "XML", people, people)]
+    assert values(receipts) == [
+        ("Employee", "TEXT", flat_rows, people),
+        ("emp", "XML", people, people),
+    ]
 
 
 def test_an_empty_extract_is_delivered_as_well_formed_files(spark, source, output):
@@ -164,7 +167,9 @@ def test_failed_and_killed_runs_lose_no_change(staff, output):
     delivered = values(run.received_by(CsvDelivery()), "Person_Id", "change_type")
     assert delivered == [(1, "removed"), (2, "changed"), (3, "added")]
     documents = values(run.received_by(XmlDelivery()), "Person_Id", "document")
-    assert [(n, ElementTree.fromstring(xml).get("change_type")) for n, xml in documents] == delivered
+    assert [
+        (n, ElementTree.fromstring(xml).get("change_type")) for n, xml in documents
+    ] == delivered
     assert runs.run(later, "second", RUN_DATE, changes_only=True).folder.name == run.folder.name
     statuses = "started succeeded started failed started started succeeded"
     assert [entry["status"] for entry in runs.log] == statuses.split()
@@ -192,4 +197,6 @@ def test_changed_fields_turn_the_baseline_into_the_current_extract(spark, sample
 
 def test_fields_can_only_be_delivered_as_changes(staff, output):
     with pytest.raises(ValueError, match="changes-only"):
-        ExtractRuns(output).run(staff(), "whole", RUN_DATE, [FieldDelivery(FieldMode.CHANGED_FIELDS)])
+        ExtractRuns(output).run(
+            staff(), "whole", RUN_DATE, [FieldDelivery(FieldMode.CHANGED_FIELDS)]
+        )

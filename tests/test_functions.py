@@ -41,7 +41,12 @@ def test_codes_become_labels(check):
 
 def test_flags_and_defaults_keep_null(check):
     columns = [labels.flag_label("code"), labels.case_label("code", {"Y": "yes"}, "other")]
-    cases = [("Y", "TRUE", "yes"), ("N", "FALSE", "other"), ("y", None, "other"), (None, None, None)]
+    cases = [
+        ("Y", "TRUE", "yes"),
+        ("N", "FALSE", "other"),
+        ("y", None, "other"),
+        (None, None, None),
+    ]
     check("code string", columns, cases)
 
 
@@ -53,7 +58,20 @@ def test_text_functions_give_null_for_empty_text(check):
 
 def test_only_plain_decimals_are_amounts(check):
     # Malformed values, made up for the test.
-    rejected = ["1,250.00", "n/a", "NaN", "", " ", ".", "1e3", "1.00001", "1" * 13, "5\n", "\t5", "٣"]
+    rejected = [
+        "1,250.00",
+        "n/a",
+        "NaN",
+        "",
+        " ",
+        ".",
+        "1e3",
+        "1.00001",
+        "1" * 13,
+        "5\n",
+        "\t5",
+        "٣",
+    ]
     accepted = [" +12.5 ", "-.0001", "7.", "999999999999.9999", "000"]
     cases = [(value, None) for value in [*rejected, None]] + [(v, Decimal(v)) for v in accepted]
     check("value string", [numbers.parse_amount("value")], cases)

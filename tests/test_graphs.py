@@ -41,7 +41,9 @@ def tangled(tmp_path_factory):
 
 @pytest.mark.parametrize("name", ["reporting_chains", "manager_rollup", "acting_managers"])
 def test_doubling_equals_walking_step_by_step(spark, tangled, name):
-    assert_same_rows(getattr(managers, name)(spark, tangled), run_sql(tangled, sql_definition(name)))
+    assert_same_rows(
+        getattr(managers, name)(spark, tangled), run_sql(tangled, sql_definition(name))
+    )
 
 
 def test_components_equal_union_find(spark):

@@ -52,7 +52,9 @@ def test_every_result_is_loaded_or_quarantined_once(spark, source, output):
 
 def test_the_journal_reads_only_its_own_periods_of_loaded_results(spark, messy, output):
     loads.load_pay_results(spark, messy, output)
-    journal = payroll_journal(spark, loads.with_loaded_results(Tables.from_folder(spark, messy), output))
+    journal = payroll_journal(
+        spark, loads.with_loaded_results(Tables.from_folder(spark, messy), output)
+    )
     assert "PartitionFilters: [time_period_id" in plan_of(journal)
     assert_same_rows(journal, run_sql(messy, sql_definition("payroll_journal")))
 
@@ -88,7 +90,9 @@ def test_an_export_with_other_columns_stops_the_load(spark, tmp_path, output):
 def test_history_is_the_same_however_batches_are_cut_repeated_or_stopped(spark, source, output):
     rows = messy_tables(seed=2)["assignments"]
     random.Random(0).shuffle(rows)
-    first, second = (Tables.from_folder(spark, source(assignments=rows[n::2])).assignments for n in (0, 1))
+    first, second = (
+        Tables.from_folder(spark, source(assignments=rows[n::2])).assignments for n in (0, 1)
+    )
     history, definition = assignment_history(output), sql_definition("assignment_history_merge")
 
     merge_job_changes(history, first)

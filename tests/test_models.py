@@ -1,4 +1,4 @@
-"""Models must be accurate on outcomes that they never saw, and must not depend on those outcomes."""
+"""Models must be accurate on outcomes that they never saw, and must not depend on them."""
 
 import random
 from datetime import date
@@ -63,7 +63,9 @@ def test_a_model_copes_with_no_data_one_person_and_dirty_data(spark, source, mes
 def test_leaver_risk_ranks_and_counts_next_years_leavers(spark, large):
     scored = leaver_risk(spark, large).toArrow().to_pandas()
     left, stayed = scored.has_left.sum(), (~scored.has_left).sum()
-    area_under_curve = (scored.risk.rank()[scored.has_left].sum() - left * (left + 1) / 2) / left / stayed
+    area_under_curve = (
+        (scored.risk.rank()[scored.has_left].sum() - left * (left + 1) / 2) / left / stayed
+    )
     assert left >= 300 and area_under_curve >= 0.6
     assert 1 / 1.5 <= scored.risk.mean() / scored.has_left.mean() <= 1.5
     assert scored.risk.between(0, 1).all()
@@ -81,7 +83,9 @@ def test_leaver_risk_scores_everyone_in_service(spark, messy):
 
 
 def test_leaver_risk_knows_nothing_after_the_cut_off(spark, sample_data):
-    def as_known(history, start="effective_start_date", end="effective_end_date", open_end=OPEN_END):
+    def as_known(
+        history, start="effective_start_date", end="effective_end_date", open_end=OPEN_END
+    ):
         known_end = F.when(F.col(end) > YEAR_BEFORE_RUN, F.lit(open_end)).otherwise(F.col(end))
         return history.where(F.col(start) <= YEAR_BEFORE_RUN).withColumn(end, known_end)
 
@@ -93,7 +97,9 @@ def test_leaver_risk_knows_nothing_after_the_cut_off(spark, sample_data):
         org_units=as_known(tables.org_units),
         service_periods=service.drop("attribute1", "last_working_date"),
     )
-    with_future, without = (dict(values(leaver_risk(spark, t), "person_id", "risk")) for t in (tables, known))
+    with_future, without = (
+        dict(values(leaver_risk(spark, t), "person_id", "risk")) for t in (tables, known)
+    )
     assert with_future == pytest.approx(without, abs=1e-9)
 
 
@@ -125,13 +131,19 @@ def test_expected_salary_covers_everyone_and_ignores_their_own_pay(spark, messy)
 
 
 def test_segments_explain_a_fifth_of_the_variation(spark, large):
-    held = benefit_entries(large, "'2025-08-28' BETWEEN effective_start_date AND effective_end_date")
+    held = benefit_entries(
+        large, "'2025-08-28' BETWEEN effective_start_date AND effective_end_date"
+    )
     vectors = pd.crosstab(held.person_id, held.element_type_id)
-    people = benefit_segments(spark, large).toArrow().to_pandas().set_index("person_id").sort_index()
+    people = (
+        benefit_segments(spark, large).toArrow().to_pandas().set_index("person_id").sort_index()
+    )
 
     centres = vectors.groupby(people.segment).transform("mean")
     assert people.benefits_held.tolist() == vectors.sum(axis=1).tolist()
-    assert people.distance.tolist() == pytest.approx(((vectors - centres) ** 2).sum(axis=1).tolist())
+    assert people.distance.tolist() == pytest.approx(
+        ((vectors - centres) ** 2).sum(axis=1).tolist()
+    )
     assert people.distance.sum() <= 0.8 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
     assert set(people.segment) == set(range(5))
     assert people.segment.groupby(vectors.apply(tuple, axis=1)).nunique().max() == 1
@@ -149,7 +161,9 @@ def test_suggestions_beat_the_most_popular_benefits(spark, large):
         .explode()
         .reset_index()
     )
-    hits, popular_hits = (picks.merge(later).person_id.nunique() for picks in (suggested, most_popular))
+    hits, popular_hits = (
+        picks.merge(later).person_id.nunique() for picks in (suggested, most_popular)
+    )
     assert hits >= 1.2 * popular_hits
     assert suggested.merge(taken).empty
     assert len(suggested.drop_duplicates(["person_id", "element_type_id"])) == len(most_popular)
@@ -164,7 +178,9 @@ def test_suggestions_know_nothing_after_the_cut_off(spark, messy):
 
 def test_forecast_is_within_eight_percent(spark, large):
     months = payroll_cost_forecast(spark, large)
-    error, actual = months.select(F.sum(F.abs(F.col("forecast") - F.col("actual"))), F.sum(F.abs("actual"))).first()
+    error, actual = months.select(
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))), F.sum(F.abs("actual"))
+    ).first()
     assert error <= 0.08 * float(actual)
 
 
@@ -200,7 +216,9 @@ def test_planted_errors_are_reviewed_first(spark, source):
             for element, amount in usual.items():
                 factor = planted.get((person, element)) if month == 8 else None
                 if amount := amount * (element != 4 if factor is None else factor):
-                    results.append(rows.result(len(results), str(amount), len(actions) - 1, element))
+                    results.append(
+                        rows.result(len(results), str(amount), len(actions) - 1, element)
+                    )
     folder = source(
         assignments=[rows.job(person, position_id=person // 33) for person in range(100)],
         pay_inputs=[rows.pay_input(number, name) for number, name in elements.items()],
@@ -208,6 +226,10 @@ def test_planted_errors_are_reviewed_first(spark, source):
         pay_actions=actions,
         pay_results=results,
     )
-    ranked = values(payslip_anomaly_scores(spark, folder), "review_rank", "person_id", "main_element")
+    ranked = values(
+        payslip_anomaly_scores(spark, folder), "review_rank", "person_id", "main_element"
+    )
     assert [row[0] for row in ranked] == list(range(1, 101))
-    assert {row[1:] for row in ranked[:4]} == {(person, elements[element]) for person, element in planted}
+    assert {row[1:] for row in ranked[:4]} == {
+        (person, elements[element]) for person, element in planted
+    }

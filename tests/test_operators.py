@@ -23,8 +23,12 @@ def test_latest_rows_keep_ties_and_are_filtered_afterwards(spark):
 def test_null_in_a_fact_matches_any_target_that_has_all_keys(spark):
     targets = [(1, 1, "x"), (2, 1, "y"), (1, None, "incomplete")]
     facts = [(None, None, "any"), (1, None, "job"), (None, 1, "term"), (2, 2, "none")]
-    patterns = joins.wildcard_patterns(spark.createDataFrame(targets, "a int, b int, t string"), "ab")
-    joined = joins.null_safe_join(spark.createDataFrame(facts, "a int, b int, f string"), patterns, "ab")
+    patterns = joins.wildcard_patterns(
+        spark.createDataFrame(targets, "a int, b int, t string"), "ab"
+    )
+    joined = joins.null_safe_join(
+        spark.createDataFrame(facts, "a int, b int, f string"), patterns, "ab"
+    )
     matches = [("any", "x"), ("any", "y"), ("job", "x"), ("term", "x"), ("term", "y")]
     assert values(joined, "f", "t") == matches
 
@@ -73,7 +77,9 @@ def test_comparison_tells_null_from_empty_and_from_a_swap(spark):
 def test_only_small_tables_are_broadcast(many_partitions):
     facts, small = many_partitions.range(100), many_partitions.range(10)
     assert "Broadcast" in plan_of(facts.join(sizing.broadcast_if_small(small, max_rows=10), "id"))
-    assert "Broadcast" not in plan_of(facts.join(sizing.broadcast_if_small(small, max_rows=9), "id"))
+    assert "Broadcast" not in plan_of(
+        facts.join(sizing.broadcast_if_small(small, max_rows=9), "id")
+    )
 
 
 def test_size_checks(spark):

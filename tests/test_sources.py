@@ -13,7 +13,22 @@ from tests.support.plans import plan_of
 from tests.support.rows import period, service
 
 # Text that tends to break file formats, made up for the test.
-AWKWARD = [" ", " x ", "a,b", '"', 'a"b""', "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "é😀", "<&]]>", "null"]
+AWKWARD = [
+    " ",
+    " x ",
+    "a,b",
+    '"',
+    'a"b""',
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "\\",
+    '\\"',
+    "#",
+    "é😀",
+    "<&]]>",
+    "null",
+]
 
 
 @pytest.mark.parametrize(
@@ -50,7 +65,9 @@ def test_a_setup_table_is_broadcast_only_while_it_is_small(many_partitions, sour
 
     def plan():
         periods = Tables.from_folder(many_partitions, folder).pay_periods
-        return plan_of(many_partitions.range(9).toDF("time_period_id").join(periods, "time_period_id"))
+        return plan_of(
+            many_partitions.range(9).toDF("time_period_id").join(periods, "time_period_id")
+        )
 
     assert "Broadcast" in plan()
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 10)

@@ -64,7 +64,9 @@ def results(request, spark, folders):
     def compute(name, data):
         return functions[JOBS.get(name, name)](spark, folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

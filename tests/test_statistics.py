@@ -24,7 +24,10 @@ def over_paid_amounts(folder, sql):
     amounts = f"""
         SELECT *, date_trunc('month', end_date)::DATE AS pay_month
         FROM ({sql_definition("paid_amounts")})"""
-    return [tuple(row.values()) for row in run_sql(folder, f"WITH paid AS ({amounts}) {sql}").to_pylist()]
+    return [
+        tuple(row.values())
+        for row in run_sql(folder, f"WITH paid AS ({amounts}) {sql}").to_pylist()
+    ]
 
 
 def assert_close_counts(estimated, exact):
@@ -59,7 +62,11 @@ def test_quantiles_are_paid_amounts_of_nearly_the_right_rank(spark, folder):
     assert sorted(row.element_name for row in found) == sorted(paid)
     for row in found:
         amounts = paid[row.element_name]
-        assert (row.results, row.min_amount, row.max_amount) == (len(amounts), amounts[0], amounts[-1])
+        assert (row.results, row.min_amount, row.max_amount) == (
+            len(amounts),
+            amounts[0],
+            amounts[-1],
+        )
         for name, share in estimates.QUANTILES.items():
             first, last = bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name])
             slack = 0.001 * len(amounts) + 1
@@ -81,7 +88,9 @@ def test_quantiles_keep_the_last_digit_of_the_largest_amounts(spark, source):
 def least_squares_gaps(folder):
     staff = run_sql(folder, sql_definition("women_and_men")).to_pandas(integer_object_nulls=True)
     gaps = {}
-    for employer, group in staff.fillna({"legal_entity_id": "none"}).groupby("legal_entity_id", sort=False):
+    for employer, group in staff.fillna({"legal_entity_id": "none"}).groupby(
+        "legal_entity_id", sort=False
+    ):
         woman, log_pay = (group.sex == "F").to_numpy(), np.log(group.hourly.to_numpy())
         controls = pd.get_dummies(group[["position_id", "location_id"]].map(str)).to_numpy(float)
         design = np.column_stack([woman, controls])

@@ -31,7 +31,9 @@ class Landing:
     def deliver(self, stream_job, **tables):
         """Let rows arrive, run the job until it has caught up, and return its table."""
         for table, arriving in tables.items():
-            rows.write_rows(self._folder / table / f"{next(self._numbers)}.parquet", table, arriving)
+            rows.write_rows(
+                self._folder / table / f"{next(self._numbers)}.parquet", table, arriving
+            )
         return stream_job.catch_up()
 
 
@@ -53,7 +55,9 @@ def landing(spark, tmp_path):
         (payroll_runs.missing_net_pay_stream, "open"),
     ],
 )
-def test_a_stop_just_before_or_after_a_write_loses_and_doubles_nothing(spark, messy, output, stream, table):
+def test_a_stop_just_before_or_after_a_write_loses_and_doubles_nothing(
+    spark, messy, output, stream, table
+):
     for after in (False, True):
         with stopped_at(f"{table}/_log/00000000.json", after):
             stream(spark, messy, output, batches=2)
@@ -67,7 +71,9 @@ def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, tmp_path, ou
         rows.write_rows(file, "pay_actions", [action(number)])
 
     def actions_counted():
-        return values(payroll_runs.run_progress_stream(spark, tmp_path / "exports", output), "actions")
+        return values(
+            payroll_runs.run_progress_stream(spark, tmp_path / "exports", output), "actions"
+        )
 
     for number in range(3):
         export(number)
@@ -79,7 +85,9 @@ def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, tmp_path, ou
 
 def test_only_real_differences_of_a_job_are_emitted(landing, output):
     versions = job_changes.newest_version_job(landing.stream("assignments"), output)
-    old, current, new = (job(start=date(year, 1, 1), position_id=year) for year in (2020, 2021, 2030))
+    old, current, new = (
+        job(start=date(year, 1, 1), position_id=year) for year in (2020, 2021, 2030)
+    )
     landing.deliver(versions, assignments=[current, job(2)])
     landing.deliver(versions, assignments=[old, current])
     assert values(landing.deliver(versions, assignments=[new]), "position_id") == [None, 2030]
@@ -98,7 +106,9 @@ def test_a_late_edit_joins_two_sessions_and_a_copy_counts_once(landing, output):
     assert values(joined, "first_edit", "edits") == [(ENTERED, 3), (edit(91)["creation_date"], 1)]
 
 
-def test_a_backdated_change_raises_one_alert_however_often_it_arrives(spark, source, landing, output):
+def test_a_backdated_change_raises_one_alert_however_often_it_arrives(
+    spark, source, landing, output
+):
     paid = Tables.from_folder(spark, source(pay_periods=[rows.period()], pay_actions=[action()]))
     alerts = job_changes.backdating_alerts_job(landing.stream("assignments"), paid, output)
     backdated = job(start=date(2025, 8, 20), creation_date=PAID + timedelta(days=1))
@@ -116,7 +126,9 @@ def test_net_pay_settles_an_action_whichever_arrives_first(spark, source, landin
     def net_pay(action_id, seconds):
         return result(action_id, "0", action_id, creation_date=PAID + timedelta(seconds=seconds))
 
-    landing.deliver(watch, pay_actions=[action(2), action(3)], pay_results=[net_pay(1, 0), net_pay(4, -1)])
+    landing.deliver(
+        watch, pay_actions=[action(2), action(3)], pay_results=[net_pay(1, 0), net_pay(4, -1)]
+    )
     still_open = landing.deliver(
         watch, pay_actions=[action(1), action(4)], pay_results=[net_pay(2, 3600), net_pay(3, 3601)]
     )
@@ -135,7 +147,9 @@ def test_a_repeated_batch_is_quarantined_once(spark, source, output):
 
 def test_changes_to_others_reach_a_document(spark, source, landing, output):
     streams = {table: landing.stream(table) for table in documents.STREAMED_TABLES}
-    extract = documents.person_documents_job(streams, Tables.from_folder(spark, source()), output, RUN_DATE)
+    extract = documents.person_documents_job(
+        streams, Tables.from_folder(spark, source()), output, RUN_DATE
+    )
     landing.deliver(
         extract,
         people=[person(1), person(2), person(3), person(4)],

@@ -61,7 +61,9 @@ def test_merged_spans_cover_the_same_days_and_never_touch(spark, spans):
 def test_stacked_spans_count_each_day(spark, spans):
     stacked = timelines.stack_spans(spark.createDataFrame(spans, SPAN), ["key"], {"n": F.lit(1)})
     days = by_day(stacked.select("key", "valid_from", "valid_to", "n").collect())
-    assert {(key, day): n for key, day, n in days if n} == Counter(cell[:2] for cell in by_day(spans))
+    assert {(key, day): n for key, day, n in days if n} == Counter(
+        cell[:2] for cell in by_day(spans)
+    )
     assert any(n == 0 for *_, n in days)
 
 
@@ -84,8 +86,16 @@ def test_as_of_join_keeps_every_fact(spark, spans):
 
 def test_snapshot_includes_both_ends_and_no_null_or_reversed_row(spark):
     day, before, after = date(2025, 8, 28), date(2025, 8, 27), date(2025, 8, 29)
-    rows = [(1, day, after), (2, before, day), (3, before, before), (4, before, None), (5, after, before)]
-    history = spark.createDataFrame(rows, "id int, effective_start_date date, effective_end_date date")
+    rows = [
+        (1, day, after),
+        (2, before, day),
+        (3, before, before),
+        (4, before, None),
+        (5, after, before),
+    ]
+    history = spark.createDataFrame(
+        rows, "id int, effective_start_date date, effective_end_date date"
+    )
     assert values(temporal.as_of_snapshot(history, day), "id") == [1, 2]
     assert values(temporal.not_ended(history, after), "id") == [1]
 
