@@ -19,8 +19,12 @@ def debit_credit(amount: ColumnOrName, tag: ColumnOrName) -> tuple[Column, Colum
     a tag other than ``+`` and ``-``, goes to neither.
     """
     amount, tag = as_column(amount), as_column(tag)
-    signed = F.when(tag == DEBIT_TAG, amount).when(tag == CREDIT_TAG, -amount)
-    return F.when(signed > 0, signed).alias("debit"), F.when(signed < 0, -signed).alias("credit")
+    return sides_of(F.when(tag == DEBIT_TAG, amount).when(tag == CREDIT_TAG, -amount))
+
+
+def sides_of(net: Column) -> tuple[Column, Column]:
+    """A positive net as the column ``debit``, a negative one without its sign as ``credit``."""
+    return F.when(net > 0, net).alias("debit"), F.when(net < 0, -net).alias("credit")
 
 
 def split_account(description: ColumnOrName) -> tuple[Column, Column]:

@@ -4,13 +4,13 @@ The output holds two tables divided by ``report_month``: ``costs``, and ``quaran
 money values of that month that could not be read as amounts.
 """
 
-import calendar
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.functions.dates import month_start
+from crewledger.months import last_day_of, month_starts
 from crewledger.plans import pay
 from crewledger.plans.benefits.costs import MONTH, monthly_costs, processed_in
 from crewledger.settings import LANGUAGE, PAYROLL_HISTORY_START, RUN_DATE
@@ -60,11 +60,10 @@ def backfill_benefit_costs(
     tables, folder = open_tables(spark, source), output_folder(spark, output, "benefit-costs")
 
     def costs_of(months: Sequence[date]) -> DataFrame:
-        last_days = [day.replace(day=calendar.monthrange(day.year, day.month)[1]) for day in months]
+        last_days = [last_day_of(month) for month in months]
         return _checked_costs(tables, folder, last_days, language, dedupe=False)
 
-    first, last = (day.year * 12 + day.month - 1 for day in (first_month, last_month))
-    months = [date(number // 12, number % 12 + 1, 1) for number in range(first, last + 1)]
+    months = month_starts(first_month, last_month)
     table = PartitionedTable(folder / "costs", MONTH)
     table.backfill(months, costs_of, months_per_pass)
     return table.read(months)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from crewledger.months import last_day_of, month_starts
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.temporal import START
 from crewledger.plans.payroll.estimates import monthly_recipients, rolling_recipients
@@ -17,7 +18,7 @@ from crewledger.sources.schemas import DAY, columns_of, record
 from crewledger.sources.tables import Source, open_tables
 from crewledger.storage.incremental import KeyedTable
 from crewledger.storage.paths import Location, StoragePath
-from crewledger.storage.versioned import SnapshotTable
+from crewledger.storage.versioned import PartitionedTable, SnapshotTable
 from crewledger.storage.workspace import output_folder
 
 _HISTORY = StructType(
@@ -74,11 +75,12 @@ def store_month_end_snapshots(
     first_month: date = PAYROLL_HISTORY_START,
     last_month: date = RUN_DATE,
 ) -> DataFrame:
-    """Store everyone's job and salary at each month end, divided by that day."""
-    table = SnapshotTable(output_folder(spark, output, "month-ends"))
+    """Store everyone's job and salary at each month end, replacing only these months."""
+    table = PartitionedTable(output_folder(spark, output, "month-ends"), "month_end")
+    month_ends = [last_day_of(month) for month in month_starts(first_month, last_month)]
     snapshots = month_end_snapshots(spark, source, first_month, last_month)
-    table.replace(snapshots.hint("rebalance", "month_end"), partition_by=["month_end"])
-    return table.read()
+    table.replace(snapshots.hint("rebalance", "month_end"), month_ends)
+    return table.read(month_ends)
 
 
 def approx_rolling_recipients(

@@ -88,13 +88,14 @@ def latest_valid_join(
     spans: DataFrame,
     keys: Sequence[str],
     day: str,
+    how: str = "inner",
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """Attach the latest-starting span valid on each fact's ``day``, or nulls without one.
+    """Attach the latest-starting span valid on each fact's ``day``.
 
     ``fact_keys`` identify a fact. Among spans with one start, the greatest ``tie_break`` wins.
     """
-    candidates = _join_where(facts, spans, keys, valid_on(day, FROM, TO), "left")
+    candidates = _join_where(facts, spans, keys, valid_on(day, FROM, TO), how)
     return greatest_per_key(candidates, fact_keys, [FROM, *tie_break]).drop(FROM, TO, *tie_break)
 
 

@@ -18,6 +18,7 @@ from crewledger.operators.lookups import in_language, named
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.sizing import broadcast_if_small, setup_values
 from crewledger.operators.temporal import END, START, as_spans, temporal_join, valid_on
+from crewledger.operators.timelines import merge_spans
 from crewledger.plans import pay
 from crewledger.plans.benefits.catalogue import COST_INPUT, benefit_items, input_groups
 from crewledger.plans.pay import JOB_IDS, OWNER_KEY, PAY_DAY, RELATIONSHIP
@@ -146,7 +147,9 @@ def _actual_costs(tables: Tables, dedupe: bool) -> DataFrame:
         .agg(F.sum(F.col("amount") * F.col("jobs")).alias("amount"))
     )
     entries = as_spans(tables.element_entries, *enrolment)
-    enrolled = temporal_join(owned, entries, enrolment, PAY_DAY, "semi" if dedupe else "inner")
+    if dedupe:
+        entries = merge_spans(entries, enrolment)
+    enrolled = temporal_join(owned, entries, enrolment, PAY_DAY)
     grouped = enrolled.join(input_groups(tables.pay_inputs), "input_value_id")
     return grouped.select(month_start(PAY_DAY).alias(MONTH), "person_id", "group_key", "amount")
 

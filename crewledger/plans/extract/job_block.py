@@ -102,9 +102,15 @@ def manager_enrich(jobs: DataFrame, tables: Tables, earliest_day: date) -> DataF
             Manager_Email_Address=F.array_min(email_addresses("W1")),
         ),
     )
-    managers = jobs.select(wanted).distinct()
+    with_job = latest_valid_join(
+        jobs.select(wanted).distinct(),
+        wanted,
+        manager_jobs,
+        ["manager_assignment_id"],
+        "day",
+        tie_break=["effective_sequence"],
+    )
     managers = latest_valid_join(
-        managers, wanted, manager_jobs, ["manager_assignment_id"], "day", ["effective_sequence"]
+        with_job, wanted, manager_people, ["manager_person_id"], "day", "left"
     )
-    managers = latest_valid_join(managers, wanted, manager_people, ["manager_person_id"], "day")
     return jobs.join(managers, wanted, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import format_date
-from crewledger.functions.ledger import DEBIT_TAG, debit_credit, journal_id, journal_memo
+from crewledger.functions.ledger import journal_id, journal_memo, sides_of
 from crewledger.functions.numbers import format_money, to_cents
 from crewledger.operators.joins import union_all
 from crewledger.operators.lookups import named
@@ -107,7 +107,7 @@ def journal_adjustments(
         .groupBy(*LINE_KEY)
         .agg(F.sum("movement").alias("movement"))
         .where(F.col("movement") != 0)
-        .select(*LINE_KEY, *debit_credit("movement", F.lit(DEBIT_TAG)))
+        .select(*LINE_KEY, *sides_of(F.col("movement")))
     )
     return _laid_out(adjustments, layout)
 

@@ -1,8 +1,8 @@
 """Output tables that grow batch by batch. A write costs only the size of its batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -10,6 +10,7 @@ from crewledger.operators.changes import CHANGE_TYPE, CHANGED, REMOVED, changes_
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.storage.paths import StoragePath
 from crewledger.storage.versioned import LoggedTable
+from crewledger.storage.workspace import materialized
 
 
 class IncrementalTable(LoggedTable):
@@ -96,6 +97,20 @@ class KeyedTable(IncrementalTable):
         """Insert or update the rows without comparing them with the stored ones."""
         self.apply(rows.withColumn(CHANGE_TYPE, F.lit(CHANGED)), batch_id)
 
+    def accumulate(
+        self, rows: DataFrame, combine: Mapping[str, Callable[[str], Column]], batch_id: int
+    ) -> None:
+        """Fold rows into the stored row of their key, each column by its aggregate in ``combine``.
+
+        The aggregates must be ones that can be applied in stages, such as ``F.sum`` or ``F.max``.
+        """
+        combined = [
+            how(name).cast(self.schema[name].dataType).alias(name) for name, how in combine.items()
+        ]
+        with materialized(rows.groupBy(*self.keys).agg(*combined), self.folder.spark) as new:
+            with_stored = new.unionByName(self.read(new.select(self.keys)))
+            self.upsert(with_stored.groupBy(*self.keys).agg(*combined), batch_id)
+
     def merge(
         self, rows: DataFrame, scope: DataFrame | None = None, batch_id: int | None = None
     ) -> None:

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
 from crewledger.functions.dates import fiscal_year
 from crewledger.functions.ledger import debit_credit
-from crewledger.functions.numbers import TOTAL, total
-from crewledger.operators.lookups import in_language
+from crewledger.functions.numbers import TOTAL
+from crewledger.operators.lookups import in_language, named
 from crewledger.plans import pay
 from crewledger.plans.journal.balances import balance_feeds
 from crewledger.plans.journal.mappings import element_mappings
 from crewledger.settings import LANGUAGE
-from crewledger.sources.schemas import SCHEMAS, TEXT, record
+from crewledger.sources.schemas import ID, SCHEMAS, TEXT, record
 from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.incremental import AppendTable, KeyedTable
 from crewledger.storage.paths import Location, StoragePath
@@ -23,6 +23,13 @@ from crewledger.streaming.job import StreamJob
 _LEDGER_TOTAL = record(
     period_name=TEXT, lookup_code=TEXT, results=LongType(), debit=TOTAL, credit=TOTAL
 )
+_YEAR_BALANCE = record(
+    payroll_relationship_id=ID,
+    fiscal_year=IntegerType(),
+    balance_name=TEXT,
+    balance_value=TOTAL,
+    last_action_sequence=LongType(),
+)
 
 
 def ledger_totals_job(
@@ -45,9 +52,7 @@ def ledger_totals_job(
             .join(mappings, "element_name")
             .select(*table.keys, F.lit(1).alias("results"), *debit_credit("amount", "tag"))
         )
-        sides = [F.sum(side).cast(TOTAL).alias(side) for side in ("debit", "credit")]
-        totals = lines.unionByName(table.read()).groupBy(*table.keys)
-        table.merge(totals.agg(F.sum("results").alias("results"), *sides), batch_id=batch_id)
+        table.accumulate(lines, dict.fromkeys(("results", "debit", "credit"), F.sum), batch_id)
 
     return StreamJob(results, table, store)
 
@@ -66,21 +71,25 @@ def ledger_totals_stream(
 
 def year_balances_job(results: DataFrame, tables: Tables, folder: StoragePath) -> StreamJob:
     """Keep each relationship's fiscal-year balances. A correction goes to the year it corrects."""
-    keys = [pay.RELATIONSHIP, "fiscal_year", "balance_name"]
-    actions = pay.completed_actions(tables).withColumn("fiscal_year", fiscal_year("end_date"))
+    table = KeyedTable(folder, _YEAR_BALANCE, [pay.RELATIONSHIP, "fiscal_year", "balance_name"])
     feeding_inputs = tables.pay_inputs.where(F.size("balance_feeds") > 0)
-    balances = (
-        pay.amounts_of(tables.replace(pay_results=results), feeding_inputs)
-        .join(actions, pay.ACTION)
-        .join(balance_feeds(tables.pay_inputs).dropna(), "input_value_id")
-        .groupBy(*keys)
-        .agg(
-            total(F.col("amount") * F.col("scale")).alias("balance_value"),
-            F.max("action_sequence").alias("last_action_sequence"),
-        )
+    columns = named(
+        fiscal_year=fiscal_year("end_date"),
+        balance_value=F.col("amount") * F.col("scale"),
+        last_action_sequence="action_sequence",
     )
-    table = KeyedTable(folder, balances.schema, keys)
-    return StreamJob(balances, table, table.upsert, output_mode="update")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        amounts = pay.amounts_of(tables.replace(pay_results=batch), feeding_inputs)
+        fed = (
+            pay.with_earnings_action(amounts, tables)
+            .where(pay.is_completed())
+            .join(balance_feeds(tables.pay_inputs).dropna(), "input_value_id")
+            .select(pay.RELATIONSHIP, "balance_name", *columns)
+        )
+        table.accumulate(fed, {"balance_value": F.sum, "last_action_sequence": F.max}, batch_id)
+
+    return StreamJob(results, table, store)
 
 
 def year_balances_stream(
