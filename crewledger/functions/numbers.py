@@ -32,6 +32,18 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(chosen)).cast(TOTAL)
 
 
+def total_of_multiples(amount: ColumnOrName, factor: ColumnOrName) -> Column:
+    """Aggregate: the exact sum of amounts times small whole factors; null if there are none.
+
+    For every row, Spark unpacks and repacks each decimal sum of an aggregation. This one is kept as
+    two whole numbers instead, which is much faster where many sums are taken side by side.
+    """
+    amount, factor, unit = as_column(amount), as_column(factor), _last_place(AMOUNT)
+    whole = amount.cast("long")
+    fraction = (amount * int(1 / unit)).cast("long") % int(1 / unit)
+    return (F.sum(whole * factor) + F.sum(fraction * factor) * unit).cast(TOTAL)
+
+
 def to_cents(amount: ColumnOrName) -> Column:
     """Round to two places, halves away from zero."""
     return as_column(amount).cast(CENTS)

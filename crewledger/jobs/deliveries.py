@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from crewledger.functions import named
 from crewledger.functions.text import empty_to_null
 from crewledger.operators.changes import CHANGE_TYPE, UNCHANGED
-from crewledger.operators.lookups import named
 from crewledger.plans.extract import shapes
 from crewledger.plans.extract.fields import FIELD_CHANGE, field_changes
 from crewledger.plans.extract.layout import PERSON_ID

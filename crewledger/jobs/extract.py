@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.jobs.deliveries import (
     STANDARD_DELIVERIES,
     CsvDelivery,
@@ -20,7 +21,6 @@ from crewledger.jobs.deliveries import (
 from crewledger.jobs.extract_runs import ExtractRuns, Run
 from crewledger.operators.changes import CHANGE_TYPE
 from crewledger.operators.joins import union_all
-from crewledger.operators.lookups import named
 from crewledger.plans.extract.layout import PERSON_ID
 from crewledger.plans.extract.shapes import with_aligned_jobs
 from crewledger.settings import FIRST_EXTRACT_DATE, LAST_MONTH_END, RUN_DATE

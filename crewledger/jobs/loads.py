@@ -51,6 +51,23 @@ def with_loaded_results(tables: Tables, output: Location) -> Tables:
     return tables.replace(pay_results=SnapshotTable(StoragePath(tables.spark, output)).read())
 
 
+def with_colocated_payroll(
+    tables: Tables, output: Location, buckets: int, prefix: str = "colocated_"
+) -> Tables:
+    """The tables with results and actions stored in matching buckets, as two new catalog tables.
+
+    Reports over all periods then join the two without shuffling the results. That pays off when
+    several of them run on one export.
+    """
+    stored = {}
+    for name in ("pay_results", "pay_actions"):
+        in_buckets = tables[name].repartition(buckets, ACTION).write.bucketBy(buckets, ACTION)
+        path = StoragePath(tables.spark, output) / name
+        in_buckets.sortBy(ACTION).saveAsTable(prefix + name, format="parquet", path=str(path))
+        stored[name] = tables.spark.table(prefix + name)
+    return tables.replace(**stored)
+
+
 def read_delimited(spark: SparkSession, table: str, files: Location) -> DataFrame:
     """The records of a CSV export of a source table without lists. Empty text becomes null.
 

@@ -1,15 +1,8 @@
-"""The generic code table, translations and columns that go by other names."""
+"""The generic code table, and rows that exist in several languages."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions import ColumnOrName, as_column
-
-
-def named(**columns: ColumnOrName) -> list[Column]:
-    """Columns under their output names: ``select(*named(Department="ass_attribute1"))``."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
-
 
 def in_language(language: str, match_source: bool = False) -> Column:
     """Whether a row is in a language. ``match_source`` also rules out untranslated copies."""

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.text import replace_text
-from crewledger.operators.lookups import lookup_rows, named
+from crewledger.operators.lookups import lookup_rows
+from crewledger.settings import BENEFIT_LOOKUP, GROUP_MARKER
 
-# A benefit's element group is named by the benefit's lookup code, usually behind this marker.
-GROUP_MARKER = "Benefit_"
-BENEFIT_LOOKUP = "BENEFIT_ITEM"
 # The input that holds what an employee pays for a benefit.
 COST_INPUT = "Pay Value"
 

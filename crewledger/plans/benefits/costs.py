@@ -1,8 +1,8 @@
 """The monthly cost of each benefit to each employee.
 
-The provider takes a missing row as "no news" and a zero as "nothing was deducted". So everyone in
-a job gets a zero for each benefit without any payroll result, while a result that cannot be
-reported, such as one without an enrolment, gives no row at all.
+A zero says that nothing was deducted. So everyone in a job gets a zero for each benefit without any
+payroll result, while a result that cannot be reported, such as one without an enrolment, gives no
+row at all. ``unreported_benefit_costs`` lists those.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import month_start
 from crewledger.functions.numbers import format_minimal, total
 from crewledger.operators.joins import null_safe_join, union_all, wildcard_patterns
-from crewledger.operators.lookups import in_language, named
+from crewledger.operators.lookups import in_language
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.sizing import broadcast_if_small, setup_values
 from crewledger.operators.temporal import END, START, as_spans, temporal_join, valid_on

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.labels import conditions_met
 from crewledger.operators.joins import null_safe_join
-from crewledger.operators.lookups import named
 from crewledger.operators.sizing import broadcast_if_small
 from crewledger.operators.temporal import as_spans, temporal_join, valid_on
 from crewledger.operators.timelines import merge_spans

@@ -5,28 +5,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.labels import case_label, flag_label, humanize_code
-from crewledger.functions.pay import (
+from crewledger.functions.rates import (
     contractual_hours,
     fte_salary,
     holiday_cost_per_day,
     hours_per_day,
 )
-from crewledger.operators.lookups import named
 from crewledger.operators.temporal import START, as_of_snapshot
 from crewledger.operators.timelines import as_of_join
 from crewledger.plans.staff import VERSION_KEY, latest_changes, salary_timeline, with_unit_names
-from crewledger.settings import LANGUAGE, RUN_DATE
+from crewledger.settings import HOME_COUNTRY, LANGUAGE, OFFICE_COUNTRIES, RUN_DATE
 from crewledger.sources.tables import Source, open_tables
 
 # The provider's names for a job's units. It calls a department a company.
 UNIT_COLUMNS = {"JobTitle": "position_id", "Company": "organization_id", "Location": "location_id"}
 
-# The country of each office abroad, and of all the others.
-OFFICE_COUNTRIES = {"Dublin": "IRL"}
-HOME_COUNTRY = "GBR"
-
 _HOURS, _DAYS = "normal_hours", "ass_attribute_number1"
+RATE_INPUTS = ("full_part_time", _HOURS, _DAYS)
 
 
 def rate_columns(salary: str) -> list[Column]:
@@ -55,13 +52,9 @@ def label_columns() -> list[Column]:
 def pay_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Hours and pay rates of every job version, from the salary in force when it began."""
     tables = open_tables(spark, source)
-    versions = (
-        latest_changes(tables.assignments)
-        .select(*VERSION_KEY, "person_id", "full_part_time", _HOURS, _DAYS)
-        .distinct()
-    )
+    versions = latest_changes(tables.assignments).select(*VERSION_KEY, "person_id", *RATE_INPUTS)
     salaries = salary_timeline(tables.salaries.dropna(subset=["salary_amount"]))
-    return as_of_join(versions, salaries, ["person_id"], START).select(
+    return as_of_join(versions.distinct(), salaries, ["person_id"], START).select(
         *VERSION_KEY, *named(SalaryAmount="salary_amount"), *rate_columns("salary_amount")
     )
 

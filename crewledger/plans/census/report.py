@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import format_date
-from crewledger.operators.lookups import decoded, in_language, named
+from crewledger.operators.lookups import decoded, in_language
 from crewledger.operators.ranking import top_per_key
 from crewledger.operators.temporal import START, as_of_snapshot, as_spans, temporal_join
 from crewledger.plans.census.eligibility import (
@@ -17,9 +18,9 @@ from crewledger.plans.census.eligibility import (
     employer_ids,
     leaver_window,
 )
-from crewledger.plans.census.job_terms import UNIT_COLUMNS, label_columns, rate_columns
+from crewledger.plans.census.job_terms import RATE_INPUTS, UNIT_COLUMNS, label_columns, rate_columns
 from crewledger.plans.staff import LEAVE_DATE, email_addresses, fte_measures, person_types
-from crewledger.settings import CENSUS_EMPLOYERS, LANGUAGE, RUN_DATE
+from crewledger.settings import CENSUS_EMPLOYERS, COUNTRY_LOOKUP, LANGUAGE, RUN_DATE, SEX_LOOKUP
 from crewledger.sources.tables import Source, Tables, open_tables
 
 # The columns of the provider's file, in its order.
@@ -89,7 +90,7 @@ def employee_census_deduped(
     people, jobs, salaries, addresses = _parts(tables, run_date, employers, language)
     # The parts vary independently, so the first combination is made of the first of each part and
     # the others need not be built. Jobs wait for the salary, on which their rates depend.
-    return _first(_combine(_first(people), jobs, _first(salaries), _first(addresses)))
+    return _first(_combine(_first(people), jobs.distinct(), _first(salaries), _first(addresses)))
 
 
 def census_repeats(
@@ -154,7 +155,7 @@ def _people(tables: Tables, run_date: date, language: str) -> DataFrame:
         FirstName="first_name",
         Surname="last_name",
         PreferredName="nam_information15",
-        Gender=decoded("sex", tables.lookup_values, "SEX", language),
+        Gender=decoded("sex", tables.lookup_values, SEX_LOOKUP, language),
         Birthdate=format_date("date_of_birth"),
     )
     return (
@@ -181,7 +182,7 @@ def _jobs(tables: Tables, run_date: date, employers: Sequence[str]) -> DataFrame
         LeaveDate=format_date(LEAVE_DATE),
         Department="ass_attribute1",
     )
-    return jobs.select("*", *columns, *label_columns())
+    return jobs.select("person_id", "FTE", *UNIT_COLUMNS, *RATE_INPUTS, *columns, *label_columns())
 
 
 def _addresses(tables: Tables, run_date: date, language: str) -> DataFrame:
@@ -190,7 +191,7 @@ def _addresses(tables: Tables, run_date: date, language: str) -> DataFrame:
         Address2="address_line_2",
         City="town_or_city",
         County="region_2",
-        Country=decoded("country", tables.lookup_values, "COUNTRY", language),
+        Country=decoded("country", tables.lookup_values, COUNTRY_LOOKUP, language),
         Postcode="postal_code",
     )
     return as_of_snapshot(tables.addresses, run_date).select("person_id", *columns)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.lookups import named
+from crewledger.functions import named
 from crewledger.operators.nesting import nest_children, sorted_list
 from crewledger.operators.ranking import latest_per_key, top_per_key
 from crewledger.operators.temporal import START, not_ended

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.operators.changes import CHANGE_TYPE, REMOVED, change_between
-from crewledger.operators.lookups import named
 from crewledger.plans.extract.layout import DOCUMENT, HIRE, JOB, PERSON, PERSON_ID, VALUE_BLOCKS
 from crewledger.sources.schemas import ID, TEXT, record
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.lookups import named
+from crewledger.functions import named
 from crewledger.operators.ranking import latest_then_filter
 from crewledger.operators.temporal import END, START, as_spans, latest_valid_join, not_ended
 from crewledger.plans.extract.layout import HIRE, JOB

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from crewledger.functions.dates import fiscal_year
-from crewledger.functions.numbers import TOTAL
+from crewledger.functions.numbers import TOTAL, total_of_multiples
 from crewledger.operators.ordered import running_totals
 from crewledger.operators.sizing import has_large_group, setup_values
 from crewledger.plans import pay
@@ -18,7 +18,7 @@ from crewledger.sources.tables import Source, Tables, open_tables
 DIMENSIONS = {"run_value": "_REL_RUN", "ptd_value": "_REL_PTD", "ytd_value": "_REL_YTD"}
 
 # What the actions that are accumulated together have in common. A period lies in one fiscal year,
-# so naming the year in both lets one shuffle serve both.
+# so naming the year in both lets the period's totals reuse the shuffle made for the year's.
 _ACCUMULATED_WITHIN = {
     "ytd_value": (RELATIONSHIP, "fiscal_year"),
     "ptd_value": (RELATIONSHIP, "fiscal_year", PERIOD),
@@ -48,7 +48,7 @@ def action_balances(
     if names:
         rows = _with_run_values(actions, tables, dict(zip(columns["run_value"], names)))
         split = has_large_group(tables.pay_actions, [RELATIONSHIP])
-        for value in sorted(to_date, key=lambda value: len(_ACCUMULATED_WITHIN[value])):
+        for value in to_date:
             keys, totals = _ACCUMULATED_WITHIN[value], zip(columns[value], columns["run_value"])
             rows = running_totals(rows, keys, ["action_sequence"], dict(totals), split)
 
@@ -62,14 +62,14 @@ def action_balances(
 def _with_run_values(actions: DataFrame, tables: Tables, balances: Mapping[str, str]) -> DataFrame:
     """Add what each action itself feeds to the balances, which are given by output column."""
     scales = [
-        F.sum(F.when(F.col("balance_name") == name, F.col("scale"))).cast("int").alias(column)
+        F.sum(F.when(F.col("balance_name") == name, F.col("scale"))).alias(column)
         for column, name in balances.items()
     ]
     feeds = balance_feeds(tables.pay_inputs).where(F.col("balance_name").isin(*balances.values()))
     fed = (
         pay.amounts_of(tables, feeds.groupBy("input_value_id").agg(*scales))
         .groupBy(ACTION)
-        .agg(*[F.sum(F.col("amount") * F.col(column)).alias(column) for column in balances])
+        .agg(*[total_of_multiples("amount", column).alias(column) for column in balances])
     )
     zero_if_unfed = {column: F.zeroifnull(column) for column in balances}
     return actions.join(fed, ACTION, "left").withColumns(zero_if_unfed)
@@ -87,7 +87,7 @@ def balance_dimensions(
     spark: SparkSession, source: Source, balances: Sequence[str] | None = None
 ) -> DataFrame:
     """The balances that are not zero, by action and dimension, with the action's period."""
-    actions = action_balances(open_tables(spark, source), balances, ("ptd_value", "ytd_value"))
+    actions = action_balances(open_tables(spark, source), balances, ("ytd_value", "ptd_value"))
     keys = [PERIOD, ACTION, "balance_name"]
     return (
         actions.hint("rebalance", PERIOD)

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import days_spanned
 from crewledger.functions.ledger import CREDIT_TAG, DEBIT_TAG
 from crewledger.functions.numbers import to_cents, total
 from crewledger.functions.text import fold_text
 from crewledger.operators.joins import null_safe_join, union_all
-from crewledger.operators.lookups import named
 from crewledger.operators.sizing import broadcast_if_small
 from crewledger.operators.temporal import FROM, TO, valid_on
 from crewledger.plans import pay

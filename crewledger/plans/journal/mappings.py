@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.ledger import split_account
 from crewledger.operators.lookups import lookup_rows
-
-LEDGER_LOOKUP = "LEDGER"
-# The codes of balance mappings. The underscore is a wildcard, so BALANCE matches and BAL does not.
-BALANCE_CODES = "BAL_%"
+from crewledger.settings import BALANCE_CODES, LEDGER_LOOKUP
 
 
 def ledger_mappings(lookups: DataFrame) -> DataFrame:

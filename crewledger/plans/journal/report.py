@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import format_date
 from crewledger.functions.ledger import journal_id, journal_memo, sides_of
 from crewledger.functions.numbers import format_money, to_cents
 from crewledger.operators.joins import union_all
-from crewledger.operators.lookups import named
 from crewledger.plans.journal.lines import (
     LINE_KEY,
     balance_postings,

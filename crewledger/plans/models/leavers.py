@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.lookups import named
+from crewledger.functions import named
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.temporal import START, valid_on
 from crewledger.plans.models.features import fit_encoder, traits, years_since

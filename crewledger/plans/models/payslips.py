@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import month_number
 from crewledger.operators.joins import null_safe_join, union_all
-from crewledger.operators.lookups import named
 from crewledger.operators.ordered import running_totals
 from crewledger.plans import pay
 from crewledger.plans.pay import PAYSLIP_KEY, PERIOD
@@ -38,12 +38,11 @@ def payslip_anomaly_scores(
     ``main_`` columns describe the element that deviates most.
     """
     lines = materialize(_lines(open_tables(spark, source), run_date, history_months))
-    history, current = lines.where(~F.col("is_current")), lines.where("is_current")
+    profiles = materialize(_profiles(lines))
+    history, current = profiles.where(~F.col("is_current")), lines.where("is_current")
     amount = F.col("amount")
     had_before = null_safe_join(
-        current.select(*_PAYSLIP).distinct(),
-        history.select(*_PERSON, "element_name").distinct(),
-        _PERSON,
+        current.select(*_PAYSLIP).distinct(), history.dropna(subset=["element_name"]), _PERSON
     )
     compared = (
         union_all([current, had_before])
@@ -52,7 +51,7 @@ def payslip_anomaly_scores(
         .withColumns(dict.fromkeys(("expected", "spread", "size"), F.lit(None).cast("double")))
     )
     # The widest circle includes this month, so that a payroll's first run is compared with itself.
-    compared = _refined(compared, lines, ["payroll_id"])
+    compared = _refined(compared, profiles, ["payroll_id"])
     compared = _refined(compared, history, ["payroll_id", "position_id"])
     compared = _refined(compared, history, _PERSON)
 
@@ -85,20 +84,27 @@ def _lines(tables: Tables, run_date: date, history_months: int) -> DataFrame:
     )
 
 
-def _refined(compared: DataFrame, lines: DataFrame, circle: Sequence[str]) -> DataFrame:
-    """Move ``expected``, ``spread`` and ``size`` toward what the lines of one circle show.
+def _profiles(lines: DataFrame) -> DataFrame:
+    """Each person's ``count``, ``sum`` and sum of ``squares`` per element, now and before.
 
-    A payslip without an element counts as 0 for it. A payslip's size is its largest line.
+    Under a null element stands the size of their payslips, which is that of the largest line.
     """
     amount = F.col("amount")
-    sums = lines.groupBy(*circle, "element_name").agg(
-        F.sum(amount).alias("sum"), F.sum(amount * amount).alias("squares")
+    sizes = lines.groupBy(*_PAYSLIP, "is_current").agg(F.max(F.abs(amount)).alias("amount"))
+    moments = named(count=F.count("*"), sum=F.sum(amount), squares=F.sum(amount * amount))
+    return union_all([lines, sizes]).groupBy(*_PERSON, "is_current", "element_name").agg(*moments)
+
+
+def _refined(compared: DataFrame, profiles: DataFrame, circle: Sequence[str]) -> DataFrame:
+    """Move ``expected``, ``spread`` and ``size`` toward what the profiles of one circle show.
+
+    A payslip without an element counts as 0 for it.
+    """
+    sums = profiles.groupBy(*circle, "element_name").agg(
+        *[F.sum(name).alias(name) for name in ("count", "sum", "squares")]
     )
-    counts = (
-        lines.groupBy(*_PAYSLIP)
-        .agg(F.max(F.abs(amount)).alias("largest"))
-        .groupBy(*circle)
-        .agg(F.count("*").alias("payslips"), F.avg("largest").alias("largest"))
+    counts = sums.where(F.col("element_name").isNull()).select(
+        *circle, *named(payslips="count", largest=F.col("sum") / F.col("count"))
     )
     joined = null_safe_join(compared, sums, [*circle, "element_name"], "left")
     joined = null_safe_join(joined, counts, circle, "left")

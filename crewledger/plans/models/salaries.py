@@ -7,9 +7,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.pay import FULL_WEEK_HOURS
+from crewledger.functions import named
+from crewledger.functions.rates import FULL_WEEK_HOURS
 from crewledger.operators.joins import union_all
-from crewledger.operators.lookups import named
 from crewledger.plans.models.features import fit_encoder, traits, years_since
 from crewledger.plans.staff import SERVICE_KEY, salaried_employees, with_unit_names
 from crewledger.settings import RUN_DATE

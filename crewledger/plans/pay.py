@@ -96,9 +96,16 @@ def completed_actions(tables: Tables) -> DataFrame:
 
 def amounts_of(tables: Tables, inputs: DataFrame) -> DataFrame:
     """The results of the given inputs whose value is an ``amount``, with the inputs' columns."""
-    matched = results(tables).join(inputs.drop("element_type_id"), "input_value_id")
+    wanted = inputs.drop("element_type_id").withColumn("_wanted", F.isnotnull("input_value_id"))
     value = F.col("result_value")
-    return matched.where(is_amount(value)).withColumn("amount", value.try_cast(AMOUNT))
+    return (
+        results(tables)
+        .join(wanted, "input_value_id")
+        # On its own, the pattern test would move before the join and run on every result.
+        .where(F.when(F.col("_wanted"), is_amount(value)))
+        .withColumn("amount", value.try_cast(AMOUNT))
+        .drop("_wanted")
+    )
 
 
 def money_amounts(tables: Tables) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from crewledger.functions import named
 from crewledger.functions.dates import days_spanned, month_start
 from crewledger.functions.numbers import TOTAL, divide_rounded, total
-from crewledger.functions.pay import WEEKS_PER_YEAR
-from crewledger.operators.lookups import named
+from crewledger.functions.rates import WEEKS_PER_YEAR
 from crewledger.operators.temporal import overlap_join
 from crewledger.plans import pay
 from crewledger.plans.pay import ACTION, PAY_DAY, PAYSLIP_KEY

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_number
-from crewledger.functions.numbers import TOTAL, total
+from crewledger.functions.numbers import TOTAL, total, total_of_multiples
 from crewledger.operators.nesting import sorted_list
 from crewledger.operators.ordered import running_totals
 from crewledger.plans import pay
@@ -29,8 +29,8 @@ def gross_to_net(spark: SparkSession, source: Source) -> DataFrame:
     """The payroll register per person and period, and whether gross less deductions is net pay."""
     tables = open_tables(spark, source)
     sums = [
-        total("amount", F.col("classification") == classification).alias(name)
-        for name, classification in _REGISTER_COLUMNS.items()
+        total_of_multiples("amount", (F.col("classification") == summed).cast("int")).alias(name)
+        for name, summed in _REGISTER_COLUMNS.items()
     ]
     difference = (F.col("gross") - F.col("deductions") - F.col("net_paid")).cast(TOTAL)
     return (

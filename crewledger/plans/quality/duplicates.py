@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.text import empty_to_null, fold_text
 from crewledger.operators.components import connected_components, links_within_groups
 from crewledger.operators.joins import union_all
-from crewledger.operators.lookups import named
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.temporal import START
 from crewledger.plans.staff import email_addresses

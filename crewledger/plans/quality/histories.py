@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import days_spanned
 from crewledger.operators.joins import union_all
-from crewledger.operators.lookups import named
 from crewledger.operators.temporal import END, FROM, START, TO
 from crewledger.operators.timelines import stack_spans
 from crewledger.plans.staff import latest_changes

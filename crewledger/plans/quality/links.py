@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.operators.joins import union_all
-from crewledger.operators.lookups import is_enabled, named
+from crewledger.operators.lookups import is_enabled
+from crewledger.settings import COUNTRY_LOOKUP, SEX_LOOKUP
 from crewledger.sources.tables import Source, Tables, open_tables
 
 # For each table, its columns that refer to a row of another table.
@@ -36,7 +38,7 @@ ID_COLUMNS = {
 }
 
 # For each lookup type, the table and column that use its codes.
-CODED_COLUMNS = {"SEX": ("people", "sex"), "COUNTRY": ("addresses", "country")}
+CODED_COLUMNS = {SEX_LOOKUP: ("people", "sex"), COUNTRY_LOOKUP: ("addresses", "country")}
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.pay import WEEKS_PER_YEAR, fte_salary
+from crewledger.functions import named
+from crewledger.functions.rates import WEEKS_PER_YEAR, fte_salary
 from crewledger.operators.joins import null_safe_join, union_all
-from crewledger.operators.lookups import named
 from crewledger.operators.ordered import exact_medians, value_positions
 from crewledger.plans.staff import people_on, salaried_employees
 from crewledger.settings import RUN_DATE

@@ -9,8 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import month_number, numbered_month_end
-from crewledger.operators.lookups import named
 from crewledger.operators.temporal import END, FROM, START, TO, as_spans, not_ended
 from crewledger.operators.timelines import expand_spans, merge_spans, month_end_spans, stack_spans
 from crewledger.plans.staff import (

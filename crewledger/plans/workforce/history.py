@@ -6,9 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions import ColumnOrName
+from crewledger.functions import ColumnOrName, named
 from crewledger.functions.dates import numbered_month_end
-from crewledger.operators.lookups import named
 from crewledger.operators.ordered import with_previous
 from crewledger.operators.sizing import has_large_group
 from crewledger.operators.temporal import FROM, START, TO, not_ended

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions import ColumnOrName
+from crewledger.functions import ColumnOrName, named
 from crewledger.operators.hierarchy import follow_links, subtree_totals
-from crewledger.operators.lookups import named
 from crewledger.operators.ordered import running_maxima
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.sizing import has_large_group

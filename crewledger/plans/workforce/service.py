@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import days_spanned, full_years
-from crewledger.operators.lookups import named
 from crewledger.operators.temporal import FROM, TO, as_spans
 from crewledger.operators.timelines import merge_spans
 from crewledger.plans.staff import LEAVE_DATE

@@ -1,7 +1,4 @@
-"""Site values and the default reporting calendar.
-
-Reports take these as arguments; the values here apply when a caller passes none.
-"""
+"""The values that differ from one site to another, and the default reporting calendar."""
 
 from datetime import date
 
@@ -15,11 +12,27 @@ FISCAL_YEAR_FIRST_MONTH = 8
 # The employers whose staff are sent to the benefits provider.
 CENSUS_EMPLOYERS = ("Quorvane UK", "Quorvane Ireland")
 
+# The country of each office abroad, and of all the others.
+OFFICE_COUNTRIES = {"Dublin": "IRL"}
+HOME_COUNTRY = "GBR"
+
+# The types under which lookup_values holds each list of codes.
+SEX_LOOKUP = "SEX"
+COUNTRY_LOOKUP = "COUNTRY"
+BENEFIT_LOOKUP = "BENEFIT_ITEM"
+LEDGER_LOOKUP = "LEDGER"
+
+# A benefit's element group is named by the benefit's lookup code, usually behind this marker.
+GROUP_MARKER = "Benefit_"
+
+# The ledger codes that map balances. The underscore is a wildcard: BALANCE matches, BAL does not.
+BALANCE_CODES = "BAL_%"
+
 # Values that clerks enter when they do not know the real one.
 STAND_IN_BIRTH_DATE = date(1951, 1, 1)
 STAND_IN_EMAIL = "none@unknown.example"
 
-# The reporting calendar.
+# The reporting calendar. Reports take these as arguments; they apply when a caller passes none.
 RUN_DATE = date(2025, 8, 28)
 RUN_MONTH_START = date(2025, 8, 1)
 YEAR_BEFORE_RUN = date(2024, 8, 28)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
-from crewledger.operators.lookups import named
+from crewledger.functions import named
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.temporal import END, FROM, START, TO, as_spans, overlap_join
 from crewledger.operators.timelines import merge_spans

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.operators.joins import union_all
-from crewledger.operators.lookups import named
 from crewledger.operators.temporal import FROM, TO, temporal_join
 from crewledger.plans import pay
 from crewledger.plans.pay import ACTION

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from crewledger.functions import named
 from crewledger.functions.dates import fiscal_year
 from crewledger.functions.ledger import debit_credit
 from crewledger.functions.numbers import TOTAL
-from crewledger.operators.lookups import in_language, named
+from crewledger.operators.lookups import in_language
 from crewledger.plans import pay
 from crewledger.plans.journal.balances import balance_feeds
 from crewledger.plans.journal.mappings import element_mappings

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql.types import DecimalType
 
-from crewledger.functions import dates, labels, ledger, numbers, pay, text
+from crewledger.functions import dates, labels, ledger, numbers, rates, text
 
 
 @pytest.fixture
@@ -77,6 +77,13 @@ def test_only_plain_decimals_are_amounts(check):
     check("value string", [numbers.parse_amount("value")], cases)
 
 
+def test_total_of_multiples_is_exact_beyond_the_range_of_one_whole_number(spark):
+    terms = decimals(*[("999999999999.9999", "2")] * 1000, ("-0.0001", "1"), ("-7.5", "-1"))
+    table = spark.createDataFrame([(a, int(f)) for a, f in terms], "a decimal(18,4), f int")
+    found = table.select(numbers.total_of_multiples("a", "f")).first()[0]
+    assert found == sum(amount * factor for amount, factor in terms)
+
+
 def test_money_formats(check):
     cases = [
         (Decimal("0"), "0.00", "0"),
@@ -107,9 +114,9 @@ RATES = "salary decimal(14,2), hours decimal(7,3), days decimal(5,2)"
 
 def rate_columns():
     return [
-        pay.hours_per_day("hours", "days"),
-        pay.holiday_cost_per_day("salary", "hours", "days"),
-        pay.fte_salary("salary", "hours"),
+        rates.hours_per_day("hours", "days"),
+        rates.holiday_cost_per_day("salary", "hours", "days"),
+        rates.fte_salary("salary", "hours"),
     ]
 
 

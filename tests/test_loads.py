@@ -10,6 +10,7 @@ from crewledger import Tables
 from crewledger.jobs import loads
 from crewledger.jobs.history import assignment_history, merge_job_changes
 from crewledger.plans.journal.report import payroll_journal
+from crewledger.plans.payroll.registers import gross_to_net
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.sql_definitions import sql_definition
 from crewledger.storage.versioned import SnapshotTable
@@ -59,6 +60,15 @@ def test_the_journal_reads_only_its_own_periods_of_loaded_results(spark, messy,
     assert_same_rows(journal, run_sql(messy, sql_definition("payroll_journal")))
 
 
+def test_colocated_results_meet_their_actions_without_a_shuffle(many_partitions, messy, output):
+    tables = Tables.from_folder(many_partitions, messy)
+    register = gross_to_net(many_partitions, loads.with_colocated_payroll(tables, output, 4))
+    by_action = "hashpartitioning(payroll_rel_action_id"
+    assert by_action in plan_of(gross_to_net(many_partitions, tables))
+    assert by_action not in plan_of(register)
+    assert_same_rows(register, run_sql(messy, sql_definition("gross_to_net")))
+
+
 def test_a_malformed_record_is_quarantined_with_its_text(spark, tmp_path, output):
     # Addresses made up for the test. The second has an impossible date, the third is cut short.
     good = '1,HOME, 1 Road ,"",Town,,GB,A1,2020-01-01,4712-12-31,2020-01-01T09:00:00'

@@ -55,6 +55,7 @@ def test_the_register_reads_three_columns_of_results_and_broadcasts_only_setup(p
     [scan] = [scan for scan in steps(register, "Scan parquet") if "/pay_results.parquet" in scan]
     assert "struct<input_value_id:bigint,payroll_rel_action_id:bigint,result_value:string>" in scan
     assert len(steps(register, "BroadcastExchange")) == 2
+    assert not any("RLIKE" in step for step in steps(register, "Filter"))
     assert not any("result_value" in shuffle for shuffle in steps(register, "Exchange"))
 
 
