@@ -30,7 +30,7 @@ def as_of_snapshot(rows: DataFrame, day: date, start: str = START, end: str = EN
     return rows.where(valid_on(day, start, end))
 
 
-def not_ended(rows: DataFrame, day: date, end: str = END) -> DataFrame:
+def not_ended(rows: DataFrame, day: date | Column, end: str = END) -> DataFrame:
     """The rows that are in force on a day or still to come."""
     return rows.where(F.col(end) >= F.lit(day))
 
@@ -46,6 +46,14 @@ def as_spans(
     return valid.select(*columns, F.col(start).alias(FROM), F.col(end).alias(TO))
 
 
+def counted_spans(rows: DataFrame, *columns: str) -> DataFrame:
+    """``as_spans`` with equal spans folded into one, and their number in ``copies``.
+
+    They are folded before the shuffle, so however often a row is repeated it is joined only once.
+    """
+    return as_spans(rows, *columns).groupBy(*columns, FROM, TO).agg(F.count("*").alias("copies"))
+
+
 def temporal_join(
     facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, how: str = "inner"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from crewledger.operators.joins import null_safe_join, union_all, wildcard_patte
 from crewledger.operators.lookups import in_language
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.sizing import broadcast_if_small, setup_values
-from crewledger.operators.temporal import END, START, as_spans, temporal_join, valid_on
+from crewledger.operators.temporal import END, START, counted_spans, temporal_join, valid_on
 from crewledger.operators.timelines import merge_spans
 from crewledger.plans import pay
 from crewledger.plans.benefits.catalogue import COST_INPUT, benefit_items, input_groups
@@ -125,15 +125,14 @@ def _on_run_dates(history: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 def _actual_costs(tables: Tables, dedupe: bool) -> DataFrame:
     """The ``amount`` per month, person and group, for people in service who are enrolled."""
-    versions = main_versions(tables.assignments)
-    if dedupe:
-        versions = versions.dropDuplicates(list(VERSION_KEY))
+    versions = main_versions(tables.assignments).withColumn("version", F.struct(*VERSION_KEY))
     in_service = (
-        pay.versions_on_pay_days(tables, versions, *SERVICE_KEY)
+        pay.versions_on_pay_days(tables, versions, "version", *SERVICE_KEY)
         .join(tables.service_periods, list(SERVICE_KEY))
         .where(active_or_left_in_period())
     )
-    owners = pay.count_owners(in_service, F.count("*").alias("jobs"), by=("person_id",))
+    jobs = F.count("*") if dedupe else F.sum("copies")
+    owners = pay.count_owners(in_service, jobs.alias("jobs"), by=("person_id",))
 
     amounts = (
         pay.earnings_amounts(tables)
@@ -147,12 +146,15 @@ def _actual_costs(tables: Tables, dedupe: bool) -> DataFrame:
         .groupBy(*enrolment, PAY_DAY, "input_value_id")
         .agg(F.sum(F.col("amount") * F.col("jobs")).alias("amount"))
     )
-    entries = as_spans(tables.element_entries, *enrolment)
+    entries = counted_spans(pay.since_first_period(tables, tables.element_entries), *enrolment)
     if dedupe:
-        entries = merge_spans(entries, enrolment)
-    enrolled = temporal_join(owned, entries, enrolment, PAY_DAY)
-    grouped = enrolled.join(input_groups(tables.pay_inputs), "input_value_id")
-    return grouped.select(month_start(PAY_DAY).alias(MONTH), "person_id", "group_key", "amount")
+        entries = merge_spans(entries, enrolment).withColumn("copies", F.lit(1))
+    return (
+        temporal_join(owned, entries, enrolment, PAY_DAY)
+        .join(input_groups(tables.pay_inputs), "input_value_id")
+        .withColumns({MONTH: month_start(PAY_DAY), "amount": F.col("amount") * F.col("copies")})
+        .select(MONTH, "person_id", "group_key", "amount")
+    )
 
 
 def _jobs_with_results(tables: Tables, run_dates: Sequence[date]) -> DataFrame:

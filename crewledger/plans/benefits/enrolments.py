@@ -5,11 +5,19 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions import named
 from crewledger.functions.dates import month_number, numbered_month_end
 from crewledger.functions.numbers import TOTAL
 from crewledger.operators.joins import union_all
 from crewledger.operators.sizing import broadcast_if_small
-from crewledger.operators.temporal import FROM, TO, as_spans, not_ended, temporal_join
+from crewledger.operators.temporal import (
+    FROM,
+    TO,
+    as_spans,
+    counted_spans,
+    not_ended,
+    temporal_join,
+)
 from crewledger.operators.timelines import merge_spans, month_end_spans
 from crewledger.plans import pay
 from crewledger.plans.benefits.catalogue import (
@@ -71,19 +79,18 @@ def enrolment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     payslips = regular_actions.select(*PAYSLIP_KEY, PAY_DAY).distinct()
 
     case = (*PAYSLIP_KEY, "element_type_id")
-    entries = as_spans(tables.element_entries, "person_id", "element_type_id")
-    enrolled = temporal_join(
-        payslips, entries.join(elements, "element_type_id", "semi"), ["person_id"], PAY_DAY
-    )
+    entries = tables.element_entries.join(elements, "element_type_id", "semi")
+    entries = counted_spans(pay.since_first_period(tables, entries), "person_id", "element_type_id")
+    enrolled = temporal_join(payslips, entries, ["person_id"], PAY_DAY)
     deducted = (
         pay.paid_amounts(tables)
         .join(elements, "element_type_id", "semi")
         .join(payslips, list(PAYSLIP_KEY), "semi")
     )
     cases = (
-        union_all([enrolled.withColumn("entry", F.lit(1)), deducted.select(*case, "amount")])
+        union_all([enrolled, deducted.select(*case, "amount")])
         .groupBy(*case)
-        .agg(F.count("entry").alias("entries"), F.sum("amount").cast(TOTAL).alias("paid"))
+        .agg(*named(entries=F.zeroifnull(F.sum("copies")), paid=F.sum("amount").cast(TOTAL)))
     )
     finding = (
         F.when(F.col("paid").isNull(), "not_deducted")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions import named
@@ -115,7 +115,7 @@ def result_attribution(spark: SparkSession, source: Source) -> DataFrame:
     owners = pay.count_owners(
         versions,
         F.count_distinct("assignment_id").alias("assignment_matches"),
-        F.count_if(F.col("primary_flag") == "Y").alias("main_matches"),
+        _copies_where(F.col("primary_flag") == "Y").alias("main_matches"),
     )
     per_action = (
         pay.money_amounts(tables)
@@ -149,13 +149,13 @@ def period_endpoint_coverage(spark: SparkSession, source: Source) -> DataFrame:
     at_endpoint = valid_on("start_date", FROM, TO) | valid_on("end_date", FROM, TO)
     first, last = F.greatest("start_date", FROM), F.least("end_date", TO)
     by_first_day = (
-        payslips.join(posted_jobs(tables.assignments), "person_id")
+        payslips.join(posted_jobs(tables), "person_id")
         .where(at_endpoint | (first <= last))
         .groupBy(*PAYSLIP_KEY, first.alias("first_day"))
         .agg(
             F.max(last).alias("last_day"),
-            F.count_if(at_endpoint).alias("endpoint_versions"),
-            F.count_if(first <= last).alias("overlap_versions"),
+            _copies_where(at_endpoint).alias("endpoint_versions"),
+            _copies_where(first <= last).alias("overlap_versions"),
         )
     )
     in_order = Window.partitionBy(*PAYSLIP_KEY).orderBy("first_day")
@@ -173,3 +173,7 @@ def period_endpoint_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("endpoint_versions") != 1)
         .select(ACTION, "person_id", "period_name", *figures)
     )
+
+
+def _copies_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))

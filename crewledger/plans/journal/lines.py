@@ -15,7 +15,13 @@ from crewledger.functions.numbers import to_cents
 from crewledger.operators.joins import null_safe_join, repeat_rows
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.sizing import setup_values
-from crewledger.operators.temporal import as_spans, period_endpoint_join, temporal_join, valid_on
+from crewledger.operators.temporal import (
+    as_spans,
+    counted_spans,
+    period_endpoint_join,
+    temporal_join,
+    valid_on,
+)
 from crewledger.plans import pay
 from crewledger.plans.journal.balances import action_balances
 from crewledger.plans.journal.mappings import balance_mappings, element_mappings
@@ -67,12 +73,12 @@ def element_postings(tables: Tables) -> DataFrame:
     """Postings of the amounts whose input, main job and person are valid on the processing date."""
     jobs = pay.versions_on_pay_days(tables, main_versions(tables.assignments), "person_id")
     held = temporal_join(
-        jobs.groupBy(*OWNER_KEY, PAY_DAY, "person_id").count(),
+        jobs.groupBy(*OWNER_KEY, PAY_DAY, "person_id").agg(F.sum("copies").alias("jobs")),
         as_spans(tables.people, "person_id"),
         ["person_id"],
         PAY_DAY,
     )
-    owners = pay.count_owners(held, F.sum("count").alias("repeats"))
+    owners = pay.count_owners(held, F.sum("jobs").alias("repeats"))
     amounts = pay.earnings_amounts(tables).where(~pay.is_retroactive() & valid_on(PAY_DAY))
     return (
         null_safe_join(amounts, owners, OWNER_KEY)
@@ -111,10 +117,11 @@ def balance_postings(tables: Tables, run_date: date, dedupe: bool = False) -> Da
     )
 
 
-def posted_jobs(assignments: DataFrame, legislation: str = LEGISLATION) -> DataFrame:
-    """The spans in which a person's balances are posted: those of active main employee jobs."""
+def posted_jobs(tables: Tables, legislation: str = LEGISLATION) -> DataFrame:
+    """The ``counted_spans`` in which a person's balances are posted: active main employee jobs."""
     in_scope = is_active_employee() & (F.col("legislation_code") == legislation)
-    return as_spans(main_versions(assignments).where(in_scope), "person_id")
+    versions = pay.since_first_period(tables, main_versions(tables.assignments))
+    return counted_spans(versions.where(in_scope), "person_id")
 
 
 def _version_counts(tables: Tables, run_date: date) -> DataFrame:
@@ -126,15 +133,15 @@ def _version_counts(tables: Tables, run_date: date) -> DataFrame:
         pay.completed_actions(tables).select(*PAYSLIP_KEY, "start_date", "end_date").distinct()
     )
     jobs = period_endpoint_join(
-        payslips, posted_jobs(tables.assignments), ["person_id"], "start_date", "end_date"
+        payslips, posted_jobs(tables), ["person_id"], "start_date", "end_date"
     )
     return (
         jobs.groupBy(*PAYSLIP_KEY, "end_date")
-        .count()
+        .agg(F.sum("copies").alias("jobs"))
         .join(tables.people, "person_id")
         .groupBy(*PAYSLIP_KEY)
         .agg(
-            F.sum(F.when(valid_on(run_date), F.col("count"))).alias("versions"),
+            F.sum(F.when(valid_on(run_date), F.col("jobs"))).alias("versions"),
             F.bool_or(valid_on("end_date")).alias("known_at_period_end"),
         )
         .where(F.col("versions").isNotNull() & F.col("known_at_period_end"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.numbers import AMOUNT, is_amount, total
 from crewledger.operators.joins import wildcard_patterns
 from crewledger.operators.sizing import MAX_BROADCAST_IDS, setup_values
-from crewledger.operators.temporal import as_spans, temporal_join
+from crewledger.operators.temporal import END, counted_spans, not_ended, temporal_join
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.sources.tables import Tables
 from crewledger.storage.workspace import materialize
@@ -158,17 +158,21 @@ def for_periods(tables: Tables, chosen: Column) -> Tables:
     return tables.replace(pay_results=materialize(in_range.join(actions, ACTION, "semi")))
 
 
-def first_calendar_day(tables: Tables) -> Column:
-    """The first day of the payroll calendar. History that ended before it cannot affect pay."""
-    return earnings_periods(tables).select(F.min(F.least("start_date", PAY_DAY))).scalar()
+def since_first_period(tables: Tables, history: DataFrame, end: str = END) -> DataFrame:
+    """A history without the rows that ended before all periods, and so cannot affect pay."""
+    first_day = earnings_periods(tables).select(F.min(F.least("start_date", "end_date", PAY_DAY)))
+    return not_ended(history, first_day.scalar(), end)
 
 
 def versions_on_pay_days(tables: Tables, versions: DataFrame, *columns: str) -> DataFrame:
-    """The job versions valid on the processing date of each period that their relationship has."""
+    """The job versions valid on the processing date of each period that their relationship has.
+
+    Versions that agree in their payroll ids, dates and ``columns`` are one row, with ``copies``.
+    """
     pay_days = (
         earnings_actions(tables).select(RELATIONSHIP, PERIOD, "start_date", PAY_DAY).distinct()
     )
-    spans = as_spans(versions, RELATIONSHIP, *JOB_IDS, *columns)
+    spans = counted_spans(since_first_period(tables, versions), RELATIONSHIP, *JOB_IDS, *columns)
     return temporal_join(pay_days, spans, [RELATIONSHIP], PAY_DAY)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import days_spanned, fiscal_year
 from crewledger.functions.numbers import CENTS, divide_truncated, to_cents, total
-from crewledger.operators.temporal import END, overlap_join, temporal_join
+from crewledger.operators.temporal import overlap_join, temporal_join
 from crewledger.plans import pay
 from crewledger.plans.pay import ACTION, PAY_DAY, PAYSLIP_KEY
 from crewledger.plans.staff import post_timeline
@@ -84,5 +84,4 @@ def cost_allocation_by_day(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _posts(tables: Tables, *columns: str) -> DataFrame:
-    recent = tables.assignments.where(F.col(END) >= pay.first_calendar_day(tables))
-    return post_timeline(recent, *columns)
+    return post_timeline(pay.since_first_period(tables, tables.assignments), *columns)

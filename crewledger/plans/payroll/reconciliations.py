@@ -91,8 +91,9 @@ def payments_after_leaving(spark: SparkSession, source: Source) -> DataFrame:
     in_service = F.greatest("date_start", "start_date") <= F.least(LEAVE_DATE, "end_date")
     left_before = F.when(F.col(LEAVE_DATE) < F.col("start_date"), F.col(LEAVE_DATE))
     days_after = F.datediff("start_date", "leave_date").alias("days_after")
+    service = tables.service_periods.select("person_id", "date_start", LEAVE_DATE).distinct()
     return (
-        payslips.join(tables.service_periods, "person_id")
+        payslips.join(service, "person_id")
         .groupBy(*payslips.columns)
         .agg(F.bool_or(in_service).alias("in_service"), F.max(left_before).alias("leave_date"))
         .where(~F.col("in_service") & F.col("leave_date").isNotNull())
@@ -118,7 +119,7 @@ def salary_pay_reconciliation(
         .groupBy(*PAYSLIP_KEY, "start_date", "end_date")
         .agg(total("amount").alias("paid"))
     )
-    recent = tables.salaries.where(F.col("date_to") >= pay.first_calendar_day(tables))
+    recent = pay.since_first_period(tables, tables.salaries, "date_to")
     salaries = salary_timeline(positive_salaries(recent))
 
     days = days_spanned("start_date", "end_date")
