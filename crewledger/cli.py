@@ -5,10 +5,10 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from importlib import import_module
-from types import NoneType
+from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,19 @@ from crewledger.session import build_session
 from crewledger.storage.paths import StoragePath
 from crewledger.storage.versioned import SnapshotTable
 
+_DELIVERY_OPTIONS = {
+    CsvDelivery(): "csv",
+    XmlDelivery(): "xml",
+    **{FieldDelivery(mode): mode.value for mode in FieldMode},
+}
+
 
-def delivery(name: str) -> Delivery:
+def delivery(option: str) -> Delivery:
     """The delivery that an option names: ``csv``, ``xml`` or a field mode."""
-    return {"csv": CsvDelivery(), "xml": XmlDelivery()}.get(name) or FieldDelivery(FieldMode(name))
+    for known, name in _DELIVERY_OPTIONS.items():
+        if name == option:
+            return known
+    raise argparse.ArgumentTypeError(f"choose from {', '.join(_DELIVERY_OPTIONS.values())}")
 
 
 _FROM_TEXT = {
@@ -31,6 +40,7 @@ _FROM_TEXT = {
     float: float,
     Decimal: Decimal,
     date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
     FieldMode: FieldMode,
     Delivery: delivery,
 }
@@ -63,6 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(function).parameters
         command.add_argument("--source", required=True, help="the folder to read")
         command.add_argument("--output", required="output" in parameters, help="where to write")
+        if "output" in parameters:
+            command.add_argument("--show", action="store_true", help="also print the first rows")
         for parameter in parameters.values():
             if parameter.name not in ("spark", "source", "output"):
                 _add_option(command, parameter)
@@ -73,11 +85,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. A report is stored as Parquet, or shown in part if it has no output."""
     options = vars(build_parser().parse_args(arguments))
     function, output = options.pop("function"), options.pop("output")
+    show = options.pop("show", False)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("crewledger").setLevel(logging.INFO)
     spark = spark or build_session(f"crewledger {function.__name__}")
     if "output" in inspect.signature(function).parameters:
-        function(spark, output=output, **options)
+        rows = function(spark, output=output, **options)
+        if show:
+            rows.show()
     elif output is None:
         function(spark, **options).show()
     else:
@@ -92,10 +107,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind is bool:
         command.add_argument(flag, action="store_true")
         return
+    if get_origin(kind) is UnionType:
+        [kind] = [option for option in get_args(kind) if option is not NoneType]
     several = get_origin(kind) is Sequence
-    item = next((option for option in get_args(kind) if option is not NoneType), kind)
+    item = get_args(kind)[0] if several else kind
     if item in _FROM_TEXT:
-        shown = ", ".join(str(getattr(one, "name", one)) for one in default) if several else default
+        defaults = [] if default is None else default if several else [default]
+        shown = ", ".join(_DELIVERY_OPTIONS.get(value, str(value)) for value in defaults)
         command.add_argument(
             flag,
             type=_FROM_TEXT[item],

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from crewledger.functions.dates import month_start
 from crewledger.months import last_day_of, month_starts
 from crewledger.operators.ranking import greatest_per_key
+from crewledger.operators.sizing import setup_values
 from crewledger.operators.temporal import START
+from crewledger.plans import pay
 from crewledger.plans.payroll.estimates import monthly_recipients, rolling_recipients
 from crewledger.plans.staff import PLACEMENT, VERSION_KEY
 from crewledger.plans.workforce.history import month_end_snapshots
@@ -18,7 +21,7 @@ from crewledger.sources.schemas import DAY, columns_of, record
 from crewledger.sources.tables import Source, open_tables
 from crewledger.storage.incremental import KeyedTable
 from crewledger.storage.paths import Location, StoragePath
-from crewledger.storage.versioned import PartitionedTable, SnapshotTable
+from crewledger.storage.versioned import PartitionedTable
 from crewledger.storage.workspace import output_folder
 
 _HISTORY = StructType(
@@ -84,9 +87,20 @@ def store_month_end_snapshots(
 
 
 def approx_rolling_recipients(
-    spark: SparkSession, source: Source, output: Location | None = None, months: int = 12
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    months: int = 12,
+    refresh_from: date | None = None,
 ) -> DataFrame:
-    """Store a sketch of each element's recipients per month, and count trailing months by them."""
-    summaries = SnapshotTable(output_folder(spark, output, "recipient-sketches"))
-    summaries.replace(monthly_recipients(open_tables(spark, source)))
+    """Store a sketch of each element's recipients per month, and count trailing months by them.
+
+    With ``refresh_from``, the months before it keep their stored sketches and are not read again.
+    """
+    tables, month = open_tables(spark, source), month_start("end_date")
+    if refresh_from is not None:
+        tables = pay.for_periods(tables, month >= refresh_from.replace(day=1))
+    calendar = pay.earnings_periods(tables).withColumn("pay_month", month)
+    summaries = PartitionedTable(output_folder(spark, output, "recipient-sketches"), "pay_month")
+    summaries.replace(monthly_recipients(tables), setup_values(calendar, "pay_month"))
     return rolling_recipients(summaries.read(), months)

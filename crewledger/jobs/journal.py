@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.functions.dates import fiscal_year
 from crewledger.operators.sizing import setup_values
 from crewledger.plans import pay
 from crewledger.plans.journal.balances import balance_dimensions
@@ -96,11 +97,21 @@ def backfill_journal(
 
 
 def store_balance_dimensions(
-    spark: SparkSession, source: Source, output: Location | None = None
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    fiscal_years: Sequence[int] = (),
 ) -> DataFrame:
-    """Store every action's run, period and fiscal-year balances, divided by pay period."""
-    table = SnapshotTable(output_folder(spark, output, "balances"))
-    table.replace(balance_dimensions(spark, source), partition_by=[pay.PERIOD])
+    """Store every action's run, period and fiscal-year balances, divided by pay period.
+
+    If ``fiscal_years`` are named, only their periods are worked out again.
+    """
+    tables = open_tables(spark, source)
+    if fiscal_years:
+        tables = pay.for_periods(tables, fiscal_year("end_date").isin(*fiscal_years))
+    periods = setup_values(pay.earnings_periods(tables), pay.PERIOD)
+    table = PartitionedTable(output_folder(spark, output, "balances"), pay.PERIOD)
+    table.replace(balance_dimensions(spark, tables), periods)
     return table.read().drop(pay.PERIOD)
 
 

@@ -105,7 +105,7 @@ def check_schema(name: str, found: StructType) -> None:
 
 def _read_parquet(name: str, path: StoragePath) -> DataFrame:
     # Spark would read a missing column as nulls, so the stored schema is compared first.
-    check_schema(name, _stored_schema(path.spark, str(path), path.modified()))
+    check_schema(name, _stored_schema(path.spark, str(path), path.stamp()))
     table = path.spark.read.schema(SCHEMAS[name]).parquet(str(path))
     if name in SETUP_TABLES and path.size() <= MAX_BROADCAST_BYTES:
         return F.broadcast(table)
@@ -113,8 +113,8 @@ def _read_parquet(name: str, path: StoragePath) -> DataFrame:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
-    """Reading a footer takes a Spark job, so it is done again only when ``modified`` changes."""
+def _stored_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """Reading a footer takes a Spark job, so it is done again only when the ``stamp`` changes."""
     # Whether Parquet times are inferred with a zone depends on the session, not only on the file.
     return StructType(
         [

@@ -46,11 +46,12 @@ class StoragePath:
         """The bytes of this file, or of all files under this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def modified(self) -> int:
-        """The time of the last change, in milliseconds since 1970."""
+    def stamp(self) -> tuple[int, int]:
+        """The time of the last change and the length, which tell a rewritten file from the old."""
         if not self.exists():
             raise FileNotFoundError(self._text)
-        return self._file_system.getFileStatus(self._path).getModificationTime()
+        status = self._file_system.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
 
     def names(self) -> list[str]:
         """The names of the files and folders directly in this folder."""

@@ -19,8 +19,9 @@ def arriving_rows(
     spark: SparkSession, table: str, folder: Location, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    # By default Spark passes over a new file that is a week older than the newest it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(str(folder))
 
 
 def replay(tables: Tables, table: str, folder: StoragePath, batches: int) -> DataFrame:

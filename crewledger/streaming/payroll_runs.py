@@ -1,6 +1,6 @@
 """Streams that watch payroll runs while they are under way."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from crewledger.operators.joins import union_all
 from crewledger.operators.temporal import FROM, TO, temporal_join
 from crewledger.plans import pay
 from crewledger.plans.pay import ACTION
+from crewledger.sources.schemas import TIME
 from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.incremental import KeyedTable
 from crewledger.storage.paths import Location, StoragePath
@@ -99,11 +100,17 @@ def missing_net_pay_stream(
     source: Source,
     output: Location | None = None,
     batches: int = REPLAY_BATCHES,
+    due_by: datetime | None = None,
 ) -> DataFrame:
-    """Stream actions and results, and list completed actions with no net pay within the hour."""
+    """Stream actions and results, and list completed actions with no net pay within the hour.
+
+    While a run is still under way, ``due_by`` leaves out the actions that have time left.
+    """
     tables, folder = open_tables(spark, source), output_folder(spark, output, "missing-net-pay")
     actions = replay(tables, "pay_actions", folder, batches)
     results = replay(tables, "pay_results", folder, batches)
     still_open = net_pay_watch_job(actions, results, tables, folder / "open").catch_up()
     unsettled = still_open.where("is_action")
+    if due_by is not None:
+        unsettled = unsettled.where(F.col("deadline") < F.lit(due_by.isoformat()).cast(TIME))
     return unsettled.select(ACTION, "payroll_action_id", "person_id", "deadline")

@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.crossJoin.enabled": "false",
+        # Both only cut the fixed cost of the many tiny stages.
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -1,5 +1,6 @@
 """The command line."""
 
+import inspect
 from datetime import date
 
 import pytest
@@ -28,6 +29,13 @@ def test_options_take_the_types_of_the_arguments():
     assert options.deliveries == [CsvDelivery(), FieldDelivery(FieldMode.CHANGED_FIELDS)]
 
 
+def test_every_argument_but_the_journal_layout_is_an_option():
+    parser = cli.build_parser()
+    for name, function in cli.commands().items():
+        options = vars(parser.parse_args([name, "--source", "a", "--output", "b"]))
+        assert set(inspect.signature(function).parameters) - set(options) <= {"spark", "layout"}
+
+
 def test_a_job_writes_to_its_output(spark, source, output):
     folder = source(people=[person()], assignments=[job()], org_units=[unit(name="Other Ltd")])
     line = f"publish-census --source {folder} --output {output} --run-date 2024-02-29"

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from crewledger.jobs.journal import backfill_journal, post_journal
+from crewledger.jobs.journal import backfill_journal, post_journal, store_balance_dimensions
 from crewledger.plans.journal import balances
 from crewledger.plans.journal.lines import journal_element_lines
 from crewledger.plans.journal.report import journal_adjustments, payroll_journal
@@ -93,6 +93,17 @@ def test_balances_are_the_same_when_large_groups_are_split(many_partitions, mess
     assert_same_rows(split, run_sql(messy, sql_definition("balance_dimensions")))
 
 
+def test_stored_balances_are_refreshed_one_fiscal_year_at_a_time(spark, payroll, output):
+    def year_to_date(value, **options):
+        results = [result(1, value), result(2, value, action_id=2)]
+        folder = payroll(pay_actions=[action(1, month=7), action(2, month=8)], pay_results=results)
+        stored = store_balance_dimensions(spark, folder, output, **options)
+        return values(stored.where("dimension = '_REL_YTD'"), "balance_value")
+
+    assert year_to_date("1") == [1, 1]
+    assert year_to_date("5", fiscal_years=[2025]) == [1, 5]
+
+
 def test_adjustments_turn_the_posted_journal_into_the_current_one(spark, source):
     def net(journal):
         amounts = Counter()

@@ -10,9 +10,10 @@ import pytest
 from crewledger.jobs.history import approx_rolling_recipients
 from crewledger.plans.payroll import estimates
 from crewledger.plans.workforce.equity import adjusted_pay_gap
+from crewledger.settings import RUN_DATE
 from crewledger.sql_definitions import sql_definition
 from tests.support import rows
-from tests.support.compare import run_sql
+from tests.support.compare import run_sql, values
 
 
 @pytest.fixture(scope="module", params=["sample", "messy"])
@@ -55,6 +56,20 @@ def test_rolling_recipients(spark, folder, output):
     assert_close_counts(estimated, over_paid_amounts(folder, sql))
 
 
+def test_earlier_months_are_answered_from_their_stored_sketches(spark, source, output):
+    def paying(month, people):
+        return source(
+            pay_periods=[rows.period(7), rows.period(8)],
+            pay_inputs=[rows.pay_input()],
+            pay_actions=[rows.action(person, person, month) for person in people],
+            pay_results=[rows.result(person, action_id=person) for person in people],
+        )
+
+    approx_rolling_recipients(spark, paying(7, [1, 2]), output)
+    both = approx_rolling_recipients(spark, paying(8, [2, 3]), output, refresh_from=RUN_DATE)
+    assert values(both, "months_present", "recipients") == [(1, 2), (2, 3)]
+
+
 def test_quantiles_are_paid_amounts_of_nearly_the_right_rank(spark, folder):
     sql = "SELECT element_name, list(amount ORDER BY amount) FROM paid GROUP BY ALL"
     paid = dict(over_paid_amounts(folder, sql))

@@ -1,6 +1,7 @@
 """Streams fed one batch at a time, with late rows, repeats and stops in between."""
 
 import itertools
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -69,6 +70,7 @@ def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, tmp_path, ou
     def export(number):
         file = tmp_path / "exports" / "pay_actions.parquet" / f"{number}.parquet"
         rows.write_rows(file, "pay_actions", [action(number)])
+        return file
 
     def actions_counted():
         return values(
@@ -78,7 +80,8 @@ def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, tmp_path, ou
     for number in range(3):
         export(number)
     assert actions_counted() == [3]
-    export(3)
+    # A file that is moved in keeps the time at which it was written.
+    os.utime(export(3), (0, 0))
     assert actions_counted() == [4]
     assert not (output / "arrivals").exists()
 
@@ -135,6 +138,13 @@ def test_net_pay_settles_an_action_whichever_arrives_first(spark, source, landin
     assert values(still_open, "payroll_rel_action_id", "is_action") == [(3, True), (4, True)]
 
 
+def test_an_action_with_time_left_is_not_overdue(spark, source, output):
+    hour = timedelta(hours=1)
+    folder = source(pay_actions=[action(1), action(2, creation_date=PAID + hour)])
+    overdue = payroll_runs.missing_net_pay_stream(spark, folder, output, 1, PAID + 2 * hour)
+    assert values(overdue, "payroll_rel_action_id") == [1]
+
+
 def test_a_repeated_batch_is_quarantined_once(spark, source, output):
     # A malformed value, made up for the test.
     folder = source(pay_inputs=[rows.pay_input()], pay_results=[result(value="n/a")])
