@@ -169,6 +169,18 @@ def month_end_spans(spans: DataFrame, first: date, last: date) -> DataFrame:
     return months.where(F.col(FROM) <= F.col(TO))
 
 
+def by_month(spans: DataFrame, first: date | None, last: date | None, name: str) -> DataFrame:
+    """Each span once per month that it touches from ``first`` to ``last``; none without those.
+
+    With that ``month_number`` as a further join key, a fact meets only the spans of its own month,
+    and a key with very many spans is spread over as many tasks as there are months.
+    """
+    shared_from, shared_to = F.greatest(FROM, F.lit(first)), F.least(TO, F.lit(last))
+    months = F.sequence(month_number(shared_from), month_number(shared_to))
+    touching = spans.where((F.col(FROM) <= F.lit(last)) & (F.col(TO) >= F.lit(first)))
+    return touching.withColumn(name, F.explode(months))
+
+
 def expand_spans(spans: DataFrame, name: str) -> DataFrame:
     """One row per day or number of each span, in the column ``name``."""
     return spans.withColumn(name, F.explode(F.sequence(FROM, TO))).drop(FROM, TO)

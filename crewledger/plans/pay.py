@@ -7,10 +7,12 @@ it meets the actions, and that join is the only one in which all its amounts are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.dates import month_number
 from crewledger.functions.numbers import AMOUNT, is_amount, total
 from crewledger.operators.joins import wildcard_patterns
 from crewledger.operators.sizing import MAX_BROADCAST_IDS, setup_values
 from crewledger.operators.temporal import END, counted_spans, not_ended, temporal_join
+from crewledger.operators.timelines import by_month
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.sources.tables import Tables
 from crewledger.storage.workspace import materialize
@@ -170,10 +172,14 @@ def versions_on_pay_days(tables: Tables, versions: DataFrame, *columns: str) ->
     Versions that agree in their payroll ids, dates and ``columns`` are one row, with ``copies``.
     """
     pay_days = (
-        earnings_actions(tables).select(RELATIONSHIP, PERIOD, "start_date", PAY_DAY).distinct()
+        earnings_actions(tables)
+        .select(RELATIONSHIP, PERIOD, "start_date", PAY_DAY, month_number(PAY_DAY).alias("_month"))
+        .distinct()
     )
-    spans = counted_spans(since_first_period(tables, versions), RELATIONSHIP, *JOB_IDS, *columns)
-    return temporal_join(pay_days, spans, [RELATIONSHIP], PAY_DAY)
+    first, last = earnings_periods(tables).select(F.min(PAY_DAY), F.max(PAY_DAY)).first()
+    spans = counted_spans(versions, RELATIONSHIP, *JOB_IDS, *columns)
+    monthly = by_month(spans, first, last, "_month")
+    return temporal_join(pay_days, monthly, [RELATIONSHIP, "_month"], PAY_DAY).drop("_month")
 
 
 def count_owners(versions: DataFrame, *counts: Column, by: tuple[str, ...] = ()) -> DataFrame:

@@ -100,6 +100,17 @@ def test_snapshot_includes_both_ends_and_no_null_or_reversed_row(spark):
     assert values(temporal.not_ended(history, after), "id") == [1]
 
 
+def test_repeated_spans_are_counted_and_listed_by_the_months_they_touch(spark):
+    long, short = (date(1960, 1, 1), date(4712, 12, 31)), (date(1970, 2, 28), date(1970, 3, 1))
+    rows = [(1, *long), (1, *long), (2, *short), (3, *short[::-1]), (4, long[0], date(1970, 1, 9))]
+    history = spark.createDataFrame(rows, f"id int, {temporal.START} date, {temporal.END} date")
+    counted = temporal.counted_spans(history, "id")
+    monthly = timelines.by_month(counted, date(1970, 1, 10), date(1970, 3, 1), "month")
+    expected = [(1, 2, 0), (1, 2, 1), (1, 2, 2), (2, 1, 1), (2, 1, 2)]
+    assert values(monthly, "id", "copies", "month") == expected
+    assert timelines.by_month(counted, None, None, "month").isEmpty()
+
+
 def test_period_joins_differ_on_a_span_inside_the_period(spark):
     periods = spark.createDataFrame([(1, 10, 20), (2, 10, 20)], "key int, first int, last int")
     rows = [(1, 0, 10, 1), (1, 12, 15, 2), (1, 0, 99, 3), (1, 21, 30, 4)]
