@@ -1,8 +1,8 @@
 """Connected components, without ever listing the pairs within a group.
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). A node's neighbours are only ever reduced to their minimum, so a
-node with millions of them is aggregated in parts like any other key.
+in MapReduce and Beyond" (2014). A node's neighbours are only ever reduced to their minimum, which
+is handed back to them by salted joins, so a node with millions of them is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.storage.workspace import materialize
+from crewledger.operators.skew import salted_join, with_group_values
+from crewledger.storage.workspace import Passes
 
 
 def links_within_groups(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Links ``(node, other)`` that connect each group: one from every member to the smallest."""
-    groups = members.groupBy(*keys).agg(F.min(node).alias("other"), F.max(node).alias("_largest"))
-    shared = groups.where(F.col("other") < F.col("_largest"))
-    return members.join(shared, list(keys)).select(F.col(node).alias("node"), "other")
+    ends = {"_smallest": F.min(node), "_largest": F.max(node)}
+    shared = F.col("_smallest") < F.col("_largest")
+    keyed = members.select(*keys, node).dropna()
+    return with_group_values(keyed, keys, ends, [node], shared).select(
+        F.col(node).alias("node"), F.col("_smallest").alias("other")
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,28 +30,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.where(node != other).select(
         F.greatest(node, other).alias("node"), F.least(node, other).alias("other")
     )
-    downward = materialize(downward.distinct())
+    passes = Passes()
+    downward = passes.store(downward.distinct())
     while not _forms_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = passes.store(_small_star(_large_star(downward)))
     centres = downward.select(other.alias("node"), other).distinct()
     return downward.union(centres).withColumnRenamed("other", "component")
 
 
-def _smallest_neighbours(downward: DataFrame) -> DataFrame:
-    return downward.groupBy("node").agg(F.min("other").alias("_smallest"))
-
-
 def _large_star(downward: DataFrame) -> DataFrame:
     """Move the lower end of each link to that end's smallest neighbour."""
-    smallest = _smallest_neighbours(downward).withColumnRenamed("node", "other")
-    moved = downward.join(smallest, "other", "left")
+    smallest = downward.groupBy("node").agg(F.min("other")).toDF("other", "_smallest")
+    moved = salted_join(downward, smallest, ["other"], ["node"], "left")
     return moved.select("node", F.coalesce("_smallest", "other").alias("other"))
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     upper = F.when(F.col("other") == F.col("_smallest"), F.col("node")).otherwise(F.col("other"))
-    joined = downward.join(_smallest_neighbours(downward), "node")
+    joined = with_group_values(downward, ["node"], {"_smallest": F.min("other")}, ["other"])
     return joined.select(upper.alias("node"), F.col("_smallest").alias("other")).distinct()
 
 

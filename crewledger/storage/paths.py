@@ -38,6 +38,10 @@ class StoragePath:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -70,21 +74,25 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """``create`` a small UTF-8 file."""
+        self.create(text.encode("utf-8"))
+
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = StoragePath(self.spark, f"{self._text}.{uuid.uuid4().hex}.draft")
-        draft._write(text)
+        draft._write(content)
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
     def fill_if_empty(self, text: str) -> None:
         """Put text into this file if it has no content yet."""
         if self.size() == 0:
-            self._write(text)
+            self._write(text.encode("utf-8"))
 
-    def _write(self, text: str) -> None:
+    def _write(self, content: bytes) -> None:
         stream = self._file_system.create(self._path)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

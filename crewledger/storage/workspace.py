@@ -48,6 +48,21 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
         folder.remove()
 
 
+class Passes:
+    """The state of an iterative job, of which only the newest pass is kept in the shared folder."""
+
+    def __init__(self) -> None:
+        self._newest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next pass. The one before it can no longer be read afterwards."""
+        superseded, self._newest = self._newest, TemporaryFolder(shared_folder(rows.sparkSession))
+        stored = _written(rows, self._newest)
+        if superseded:
+            superseded.remove()
+        return stored
+
+
 def _written(rows: DataFrame, folder: StoragePath) -> DataFrame:
     path = str(folder / "rows")
     rows.write.parquet(path)
