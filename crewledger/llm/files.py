@@ -1,0 +1,61 @@
+"""Binary files that tasks write and read themselves, in a folder that all executors share.
+
+PyArrow does the access, so the folder can be on a shared mount, HDFS or an object store.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+
+from crewledger.storage.paths import Location, StoragePath
+
+
+def new_folder(spark: SparkSession, folder: Location) -> str:
+    """Create an output folder and return its address for tasks. It must not hold anything yet."""
+    path = StoragePath(spark, folder)
+    if path.exists() and path.names():
+        raise FileExistsError(f"{path} is not empty")
+    file_system, location = _resolve(path.qualified())
+    file_system.create_dir(location)
+    return path.qualified()
+
+
+def task_file_names(suffix: str) -> Iterator[str]:
+    """Names for the running task's files. They sort in partition order, and a retry reuses them."""
+    partition = TaskContext.get().partitionId()
+    return (f"part-{partition:07d}-{number:07d}{suffix}" for number in count())
+
+
+@contextmanager
+def created(address: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and give it its own only once it is complete."""
+    file_system, location = _resolve(address)
+    draft = posixpath.join(posixpath.dirname(location), f".draft-{uuid.uuid4().hex}")
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    file_system.move(draft, location)
+
+
+def opened(address: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    file_system, location = _resolve(address)
+    return file_system.open_input_file(location)
+
+
+def list_files(spark: SparkSession, folder: Location, pattern: str) -> DataFrame:
+    """The ``path`` of each matching file under a folder, dealt into partitions by file size."""
+    reader = spark.read.format("binaryFile")
+    return reader.load(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True).select("path")
+
+
+def _resolve(address: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = address.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
