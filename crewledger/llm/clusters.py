@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from crewledger.llm.tasks import Batches, bounded_lists, map_batches
 from crewledger.operators.components import connected_components
+from crewledger.storage.workspace import materialize
 
 LINKS_PER_TASK = 500_000
 
@@ -15,7 +16,7 @@ _LINKS = pa.schema({"node": pa.int64(), "other": pa.int64()})
 
 
 def cluster_links(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each linked ``doc_id`` with its ``component_id``, from stored links ``(doc_id, other_id)``.
+    """From stored links ``(doc_id, other_id)``, each ``doc_id`` with a smaller ``component_id``.
 
     Tasks first contract ``links_per_task`` links at a time into stars. That keeps the components as
     they are, and saves passes of the distributed method that finishes the job.
@@ -28,7 +29,8 @@ def cluster_links(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
 
     blocks = links.coalesce(max(1, math.ceil(links.count() / links_per_task)))
     stars = map_batches(blocks.select("doc_id", "other_id"), contract, _LINKS)
-    return connected_components(stars).toDF("doc_id", "component_id")
+    components = connected_components(stars).toDF("doc_id", "component_id")
+    return materialize(components.where("component_id < doc_id"))
 
 
 def _stars(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

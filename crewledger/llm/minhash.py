@@ -14,8 +14,8 @@ from itertools import accumulate
 import numpy as np
 import xxhash
 
-from crewledger.llm.arrays import offsets_of, ranges
-from crewledger.llm.words import WHITE_SPACE, split_words, window_counts
+from crewledger.llm.arrays import binary_array, offsets_of, ranges
+from crewledger.llm.words import WHITE_SPACE, Words, split_words, window_counts
 
 BAND_BYTES = 6
 
@@ -68,12 +68,7 @@ class Similarity:
         agreement = self.threshold + (1 - self.threshold) / 256
         return [_least_matches(n, agreement, self.miss_probability / len(looks)) for n in looks]
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The full set of a text."""
-        words = text.lower().split()
-        return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-
-    def reached(self, part, whole):
+    def reached(self, part: int | np.ndarray, whole: int | np.ndarray) -> bool | np.ndarray:
         """Whether ``part / whole`` is at least the threshold, in whole numbers."""
         return (part * self._fraction.denominator >= whole * self._fraction.numerator) & (whole > 0)
 
@@ -81,7 +76,7 @@ class Similarity:
         """The size of each text's set, and its signature as one row of bytes."""
         hashes, counts = self._shingle_hashes(texts)
         bounds = offsets_of(counts)
-        sizes = np.array([_count_distinct(part) for part in np.split(hashes, bounds[1:-1])])
+        sizes = np.array([len(_distinct(part)) for part in np.split(hashes, bounds[1:-1])])
         values, starts = (hashes >> 32).astype(np.uint32) | 1, bounds[:-1][counts > 0]
         permuted = np.empty_like(values)
         minima = np.empty((self.signature_bytes, len(starts)), np.uint32)
@@ -134,17 +129,48 @@ class Similarity:
 
     def _shingle_hashes(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, WHITE_SPACE)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[words.codes]
-        counts = window_counts(words.counts, self.shingle_words)
-        at, stop = ranges(words.first_word[:-1], counts), np.repeat(words.first_word[1:], counts)
-        hashes = np.zeros(len(at), np.uint64)
-        for _ in range(self.shingle_words):
-            hashes = _mixed(hashes + word_hashes.take(at, mode="clip") * (at < stop))
-            at += 1
+        vocabulary = [b"", *words.vocabulary.to_numpy(zero_copy_only=False)]
+        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
+        columns, counts = _shingle_words(words, self.shingle_words)
+        hashes = np.zeros(counts.sum(), np.uint64)
+        for column in columns:
+            hashes = _mixed(hashes + word_hashes[column])
         return hashes, counts
 
 
+class ShingleSets:
+    """The full sets of some texts. Shingles are numbered by their words, so no hash can mislead."""
+
+    def __init__(self, similarity: Similarity, texts: list[bytes]):
+        columns, counts = _shingle_words(split_words(texts, WHITE_SPACE), similarity.shingle_words)
+        spelled = np.column_stack(columns)
+        bounds = np.arange(len(spelled) + 1) * spelled.itemsize * len(columns)
+        numbered = binary_array(spelled.tobytes(), bounds).dictionary_encode()
+        lists = np.split(numbered.indices.to_numpy(), offsets_of(counts)[1:-1])
+        self._sets = list(map(_distinct, lists))
+        self._marked = np.zeros(len(numbered.dictionary), bool)
+        self._similarity = similarity
+
+    def similar(self, one: int, other: int) -> bool:
+        """Whether the sets of the texts at two places reach the threshold."""
+        first, second = self._sets[one], self._sets[other]
+        self._marked[first] = True
+        shared = np.count_nonzero(self._marked[second])
+        self._marked[first] = False
+        return self._similarity.reached(shared, len(first) + len(second) - shared)
+
+
+def _shingle_words(words: Words, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each place in a shingle, one more than the code of its word there, or 0 if it has none.
+
+    The second array says how many of the shingles belong to each text.
+    """
+    counts = window_counts(words.counts, width)
+    at, stop = ranges(words.first_word[:-1], counts), np.repeat(words.first_word[1:], counts)
+    places = (at + skipped for skipped in range(width))
+    return [(words.codes.take(place, mode="clip") + 1) * (place < stop) for place in places], counts
+
+
 def _least_matches(compared: int, agreement: float, risk: float) -> int:
     """The fewest matches after which a rate of ``agreement`` or more has probability ``risk``.
 
@@ -169,6 +195,6 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _count_distinct(values: np.ndarray) -> int:
+def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
-    return len(ordered) - np.count_nonzero(ordered[1:] == ordered[:-1])
+    return np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))

@@ -1,87 +1,67 @@
 """Groups of near duplicates: banded MinHash, a sequential test of signatures, exact verification.
 
 The groups are the connected components of all similar pairs, but a pair that is already connected
-adds nothing and is never looked at. Candidates are therefore taken in three waves:
+adds nothing and need not be looked at. Candidates are therefore taken in two waves:
 
-1. every member of a bucket with its smallest member, which joins a large group in linear time;
-2. within buckets that still have several components, each member with its few best partners;
-3. wherever that left surviving pairs untried, all of those that still lie in different components.
+1. every member of a bucket with one pivot, which joins even a huge group in linear time;
+2. in buckets that still have several components, all pairs other than those within the largest.
 
-Only the texts of surviving pairs are ever shuffled. Each step is stored in the shared folder.
+Each step is stored in the shared folder.
 """
 
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import begins_run, byte_rows
+from crewledger.llm.arrays import begins_run, byte_rows, run_starts
 from crewledger.llm.clusters import LINKS_PER_TASK, cluster_links
 from crewledger.llm.minhash import Similarity
-from crewledger.llm.tasks import Batches, map_batches, map_texts, rows_of, utf8
-from crewledger.llm.texts import filter_by_id, with_both_texts, with_id_values
-from crewledger.llm.tiles import propose_pairs
+from crewledger.llm.tasks import Batches, map_batches, map_texts, utf8
+from crewledger.llm.texts import filter_by_id, with_id_values
+from crewledger.llm.tiles import TileLinker
 from crewledger.operators.ranking import top_per_key
-from crewledger.operators.skew import salted_join, with_group_values
+from crewledger.operators.skew import salted_join
 from crewledger.storage.workspace import materialize
 
-_PAIR = ["doc_id", "other_id"]
-_PAIRS = pa.schema(dict.fromkeys(_PAIR, pa.int64()))
-_MEMBERS = pa.schema({"bucket": pa.int64(), "doc_id": pa.int64()})
+# In a block, a text weighs one more for every so many shingles, which bounds the block's memory.
+_SHINGLES_PER_WEIGHT = 2000
+
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "signature": pa.binary()})
+_FOLDED = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), *_SKETCH])
+_MEMBERS = pa.schema(dict.fromkeys(("bucket", "doc_id", "weight"), pa.int64()))
 
 
 def near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
     block_size: int = 512,
-    first_partners: int = 4,
     links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     ``component_id`` is the smallest id reachable over similar pairs, and that document is kept. The
-    three sizes divide the work and never change the result.
+    two sizes divide the work and never change the result.
 
     A null or empty text, like any without words, is linked with nothing. Nor is a row with a null
-    id, which is kept. Rows that share an id are one document, linked through any of their texts. An
-    empty table gives an empty result.
+    id, which is kept. Rows that share an id are one document, linked through any of their texts.
+    Texts of any length are compared whole. An empty table gives an empty result.
     """
     sketches = materialize(_sketch(documents, similarity))
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    originals = materialize(top_per_key(linkable, ["digest"], ["doc_id"]))
-    members = materialize(_shared_buckets(originals, similarity))
-
-    tried = materialize(_test_signatures(members.select(_PAIR), originals, similarity))
-    links = materialize(_verify(tried, documents, similarity))
-    components = cluster_links(links, links_per_task)
-    for max_partners in (first_partners, None):
-        labelled = materialize(_with_components(members.select("bucket", "doc_id"), components))
-        proposals = materialize(
-            propose_pairs(labelled, originals, similarity, block_size, max_partners)
-        )
-        untried = materialize(proposals.select(_PAIR).join(tried, _PAIR, "anti"))
-        found = materialize(_verify(untried, documents, similarity))
-        if not found.isEmpty():
-            links = links.union(found)
-            components = cluster_links(links, links_per_task)
-        unfinished = proposals.select(F.col("unfinished_bucket").alias("bucket")).dropna()
-        if unfinished.isEmpty():
-            break
-        members = salted_join(members, unfinished.distinct(), ["bucket"], ["doc_id"], "semi")
-        tried = tried.union(untried)
-
-    copies = salted_join(
-        linkable.select("digest", "doc_id"),
-        originals.select("digest", F.col("doc_id").alias("other_id")),
-        ["digest"],
-        ["doc_id"],
-    ).where(F.col("doc_id") != F.col("other_id"))
-    all_links = materialize(copies.select(_PAIR)).union(components)
+    folded = materialize(_fold_copies(sketches))
+    originals = folded.where(F.col("other_id").isNull())
+    members = materialize(_bucket_members(originals, similarity, block_size))
+
+    first = TileLinker(similarity, banded=False).links(_pivot_tiles(members), originals, documents)
+    labelled = _with_components(members, cluster_links(first, links_per_task))
+    tiles = _bucket_tiles(labelled, block_size)
+    second = TileLinker(similarity, banded=True).links(tiles, originals, documents)
+
+    links = folded.select("doc_id", "other_id").dropna().union(first).union(second)
     rows = sketches.select("doc_id", "n_shingles")
-    placed = _with_components(rows, cluster_links(all_links, links_per_task))
+    placed = _with_components(rows, cluster_links(links, links_per_task))
     return placed.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -110,70 +90,105 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     ).select("doc_id", "digest", "sketch.*")
 
 
-def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows ``(bucket, doc_id)`` of buckets with several members, whose smallest is ``other_id``."""
+def _in_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """The rows sorted by a key. Ranges that include the id spread a hot key over many tasks."""
+    return rows.repartitionByRange(key, "doc_id").sortWithinPartitions(key, "doc_id")
 
-    def in_buckets(batches: Batches) -> Batches:
-        for batch in batches:
-            buckets = similarity.buckets(byte_rows(batch["signature"], similarity.signature_bytes))
-            ids = np.repeat(batch["doc_id"].to_numpy(), similarity.bands)
-            yield pa.record_batch([buckets.ravel(), ids], schema=_MEMBERS)
 
-    members = map_batches(sketches.select("doc_id", "signature"), in_buckets, _MEMBERS)
-    # Ranges that include the id spread even the largest bucket over many tasks.
-    ordered = members.repartitionByRange("bucket", "doc_id").sortWithinPartitions("bucket")
-    crowded = materialize(map_batches(ordered, _drop_lone_members, _MEMBERS))
-    summary = {"other_id": F.min("doc_id"), "size": F.count("*")}
-    shared = with_group_values(crowded, ["bucket"], summary, ["doc_id"], F.col("size") > 1)
-    return shared.drop("size")
+def _fold_copies(sketches: DataFrame) -> DataFrame:
+    """The sketches, in which a copy of an earlier text has its ``other_id`` and no signature.
 
+    A huge group keeps one signature per batch, and those find each other like any near duplicates.
+    """
 
-def _drop_lone_members(batches: Batches) -> Batches:
-    """Most buckets have one member. Those at the edge of a batch may go on elsewhere, and stay."""
-    for batch in filter(len, batches):
-        begins = begins_run(batch["bucket"].to_numpy())
-        alone = np.zeros(len(batch), bool)
-        alone[1:-1] = begins[1:-1] & begins[2:]
-        yield batch.filter(~alone)
+    def fold(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            first = run_starts(batch["digest"].to_numpy(zero_copy_only=False))
+            is_copy = first != np.arange(len(batch))
+            other_ids = batch["doc_id"].take(pa.array(first, mask=~is_copy))
+            signatures = batch["signature"].take(pa.array(first, mask=is_copy))
+            columns = [batch["doc_id"], other_ids, batch["n_shingles"], signatures]
+            yield pa.record_batch(columns, schema=_FOLDED)
 
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    return map_batches(_in_ranges(linkable, "digest"), fold, _FOLDED)
 
-def _test_signatures(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of different documents that survive the sequential test."""
 
-    def test(batches: Batches) -> Batches:
+def _bucket_members(sketches: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Rows ``(bucket, doc_id, weight, pivot)`` for all buckets that may have several members."""
+
+    def in_buckets(batches: Batches) -> Batches:
         for batch in batches:
-            signatures = pa.concat_arrays([batch["signature"], batch["other_signature"]])
-            alive, _ = similarity.survivors(
-                byte_rows(signatures, similarity.signature_bytes),
-                np.concatenate((batch["n_shingles"], batch["other_n_shingles"])),
-                *np.arange(2 * len(batch)).reshape(2, -1),
-            )
-            yield batch.select(_PAIR).take(alive)
+            buckets = similarity.buckets(byte_rows(batch["signature"], similarity.signature_bytes))
+            weights = 1 + batch["n_shingles"].to_numpy() // _SHINGLES_PER_WEIGHT
+            own = np.repeat([batch["doc_id"].to_numpy(), weights], similarity.bands, axis=1)
+            yield pa.record_batch([buckets.ravel(), *own], schema=_MEMBERS)
+
+    ordered = _in_ranges(map_batches(sketches, in_buckets, _MEMBERS), "bucket")
+    with_pivot = _MEMBERS.append(pa.field("pivot", pa.int64()))
+    return map_batches(ordered, partial(_choose_pivots, block_size), with_pivot)
+
+
+def _choose_pivots(block_size: int, batches: Batches) -> Batches:
+    """Make the first member of each stretch of a bucket the pivot of that stretch.
 
-    own = sketches.select("doc_id", "n_shingles", "signature")
-    others = own.toDF("other_id", "other_n_shingles", "other_signature")
-    distinct = pairs.where(F.col("doc_id") != F.col("other_id")).distinct()
-    paired = salted_join(distinct, others, ["other_id"], ["doc_id"]).join(own, "doc_id")
-    return map_batches(paired, test, _PAIRS)
+    The stretches of a large group are cut at other places in every band, and so link each other.
+    """
+    for batch in filter(len, batches):
+        buckets, stretches = batch["bucket"].to_numpy(), np.cumsum(batch["weight"]) // block_size
+        pivots = batch["doc_id"].take(run_starts(buckets, stretches))
+        # Most buckets have one member. Those at the edge of a batch may go on elsewhere, and stay.
+        begins, alone = begins_run(buckets), np.zeros(len(batch), bool)
+        alone[1:-1] = begins[1:-1] & begins[2:]
+        yield batch.append_column("pivot", pivots).filter(~alone)
 
 
-def _verify(pairs: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets, made of the words themselves, are similar."""
+def _pivot_tiles(members: DataFrame) -> DataFrame:
+    """One tile per pivot, in which it meets each of its members once, however many bands agree."""
+    pivots = members.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
+    tile = {
+        "block": (F.col("doc_id") == F.col("bucket")).cast("int"),
+        "low_block": F.lit(0),
+        "high_block": F.lit(1),
+        "component_id": F.col("doc_id"),
+    }
+    return pivots.select("doc_id", F.explode("pivots").alias("bucket")).withColumns(tile)
 
-    def verify(batches: Batches) -> Batches:
-        shingles = lru_cache(maxsize=4)(similarity.shingles)
 
-        def similar(row: dict) -> bool:
-            own, other = shingles(row["text"]), shingles(row["other_text"])
-            shared = len(own & other)
-            return similarity.reached(shared, len(own) + len(other) - shared)
+def _bucket_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """The tiles of buckets with several components.
 
-        for batch in filter(len, batches):
-            yield batch.select(_PAIR).filter([similar(row) for row in rows_of([batch], at_once=16)])
+    The largest component of a bucket has *inner* blocks, which never meet each other. So a huge
+    group of near copies costs work in proportion to its size and not to its square.
+    """
 
-    return map_batches(with_both_texts(pairs, documents), verify, _PAIRS)
+    def blocks_for(weight: Column) -> Column:
+        return F.ceil(weight / block_size).cast("int")
+
+    mixed = (
+        members.groupBy("bucket", "component_id")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
+            blocks_for(F.max("weight")).alias("n_inner"),
+            blocks_for(F.sum("weight") - F.max("weight")).alias("n_outer"),
+        )
+        .where(F.col("n_outer") > 0)
+    )
+    inner, outer, lot = F.col("n_inner"), F.col("n_outer"), F.hash("doc_id")
+    in_largest = F.col("component_id") == F.col("largest")
+    block = F.when(in_largest, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
+    ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    return (
+        salted_join(members, mixed, ["bucket"], ["doc_id"])
+        .withColumns({"block": block, "partner": F.explode(partners)})
+        .withColumns(ends)
+        .select("doc_id", "bucket", "block", *ends, "component_id")
+    )
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components, "doc_id", "left")
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    return with_id_values(rows, components, "left").select("row.*", component)

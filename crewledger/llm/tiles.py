@@ -1,129 +1,120 @@
-"""Comparing the signatures within MinHash buckets, in tiles of bounded size.
+"""Comparing candidates inside tasks, in tiles of bounded size, so that no pair is ever a row.
 
-The members of a bucket are dealt into blocks, and a tile holds one block or two. Those in the
-bucket's largest known component have blocks of their own that never meet each other, so a huge
-group of near copies costs work in proportion to its size and not to its square.
+A tile is named by ``(bucket, low_block, high_block)``, and each of its rows has a ``doc_id``, its
+``block`` and its ``component_id`` so far. With one block, all rows of a tile are candidates for
+each other; with two, those of one block are candidates for those of the other.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.llm.arrays import begins_run, byte_rows, ranges, run_starts
-from crewledger.llm.minhash import Similarity
-from crewledger.llm.tasks import Batches, map_batches
-from crewledger.operators.skew import salted_join
+from crewledger.llm.minhash import ShingleSets, Similarity
+from crewledger.llm.tasks import Batches, map_batches, utf8
+from crewledger.llm.texts import filter_by_id
+from crewledger.storage.workspace import materialize
 
 _TILE = ("bucket", "low_block", "high_block")
 _PAIRS_AT_ONCE = 100_000
-_PROPOSALS = pa.schema(
-    {"doc_id": pa.int64(), "other_id": pa.int64(), "unfinished_bucket": pa.int64()}
-)
-
-
-def propose_pairs(
-    members: DataFrame,
-    sketches: DataFrame,
-    similarity: Similarity,
-    block_size: int,
-    max_partners: int | None,
-) -> DataFrame:
-    """Pairs ``(doc_id, other_id)`` of different components that survive the signature test.
-
-    ``members`` has rows ``(bucket, doc_id, component_id)``. A pair is proposed only in the first
-    bucket that it shares. With ``max_partners``, a member gets just its most promising partners in
-    each tile, and ``unfinished_bucket`` names the bucket if there were more.
+_SIGNATURES_AT_ONCE, _TEXTS_AT_ONCE = 8192, 256
+_LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
+
+
+@dataclass(frozen=True)
+class TileLinker:
+    """Finds links that connect all similar candidates of each tile.
+
+    If ``banded``, buckets are those of the bands, and a pair counts only in its first shared one.
     """
-    tiles = (
-        _blocks(members, block_size)
-        .join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
-        .withColumn("partner", F.explode("partners"))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
-        .drop("partner", "partners")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, F.desc("block"), "doc_id")
-    )
-    return map_batches(tiles, partial(_compare_tiles, similarity, max_partners), _PROPOSALS)
-
-
-def _blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """The members of buckets with several components, each with its block and those it meets."""
-
-    def blocks_for(size: Column) -> Column:
-        return F.ceil(size / block_size).cast("int")
-
-    mixed = (
-        members.groupBy("bucket", "component_id")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-            blocks_for(F.max("count")).alias("n_inner"),
-            blocks_for(F.sum("count") - F.max("count")).alias("n_outer"),
-        )
-        .where(F.col("n_outer") > 0)
-    )
-    inner, outer, lot = F.col("n_inner"), F.col("n_outer"), F.hash("doc_id")
-    in_largest = F.col("component_id") == F.col("largest")
-    block = F.when(in_largest, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
-    return salted_join(members, mixed, ["bucket"], ["doc_id"]).select(
-        *members.columns, block.alias("block"), partners.alias("partners")
-    )
-
-
-def _compare_tiles(similarity: Similarity, max_partners: int | None, batches: Batches) -> Batches:
-    for rows in _whole_tiles(batches):
+
+    similarity: Similarity
+    banded: bool
+
+    def links(self, tiles: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
+        """Verified links ``(doc_id, other_id)``. Only texts that survive the test are shuffled."""
+        signed = tiles.join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id")
+        suspects = materialize(_by_tile(signed, self._prune, to_arrow_schema(signed.schema)))
+        texts = filter_by_id(documents.select("doc_id", utf8("text").alias("text")), suspects)
+        return materialize(_by_tile(suspects.join(texts, "doc_id"), self._verify, _LINKS))
+
+    def _prune(self, batches: Batches) -> Batches:
+        """The rows that have a candidate left after the sequential test."""
+        for rows in _whole_tiles(batches, _SIGNATURES_AT_ONCE):
+            suspect = np.zeros(len(rows), bool)
+            for left, right in self._survivors(rows):
+                suspect[left] = suspect[right] = True
+            yield rows.filter(suspect)
+
+    def _verify(self, batches: Batches) -> Batches:
+        """Compare the full sets of surviving pairs, unless earlier links already connect them."""
+        for rows in _whole_tiles(batches, _TEXTS_AT_ONCE):
+            sets, groups = ShingleSets(self.similarity, rows["text"].to_pylist()), _Groups()
+            ids, components = rows["doc_id"].to_pylist(), rows["component_id"].to_pylist()
+            links = []
+            for left, right in self._survivors(rows):
+                for one, other in zip(left.tolist(), right.tolist()):
+                    roots = groups.root(components[one]), groups.root(components[other])
+                    if roots[0] != roots[1] and sets.similar(one, other):
+                        groups[max(roots)] = min(roots)
+                        links.append({"doc_id": ids[one], "other_id": ids[other]})
+            yield pa.RecordBatch.from_pylist(links, _LINKS)
+
+    def _survivors(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Candidates of different components that pass the test, in portions, the best first."""
         tile = [rows[name].to_numpy() for name in _TILE]
-        ids, components, sizes, blocks = (
-            rows[name].to_numpy() for name in ("doc_id", "component_id", "n_shingles", "block")
-        )
-        signatures = byte_rows(rows["signature"], similarity.signature_bytes)
+        components, sizes = rows["component_id"].to_numpy(), rows["n_shingles"].to_numpy()
+        signatures = byte_rows(rows["signature"], self.similarity.signature_bytes)
         # A row meets the rows before it: of its own block if the tile has one, else of the other.
-        first = run_starts(*tile)
-        stop = np.where(tile[1] == tile[2], np.arange(len(ids)), run_starts(*tile, blocks))
-        for left, right in _pairs(first, stop - first):
-            apart = components[left] != components[right]
-            left, right = left[apart], right[apart]
-            alive, matches = similarity.survivors(signatures, sizes, left, right)
-            left, right = left[alive], right[alive]
-            here = similarity.is_first_shared(tile[0][left], signatures[left], signatures[right])
-            left, right, cut = _best(left[here], right[here], matches[here], max_partners)
-            unfinished = pa.array(tile[0][left], mask=~cut)
-            yield pa.record_batch([ids[left], ids[right], unfinished], schema=_PROPOSALS)
-
-
-def _whole_tiles(batches: Batches) -> Batches:
-    """The same sorted rows in batches that end where a tile does."""
+        first, own_block = run_starts(*tile), run_starts(*tile, rows["block"].to_numpy())
+        stop = np.where(tile[1] == tile[2], np.arange(len(rows)), own_block)
+        for pairs in _pairs(first, stop - first):
+            pairs = pairs[:, components[pairs[0]] != components[pairs[1]]]
+            alive, matches = self.similarity.survivors(signatures, sizes, *pairs)
+            pairs = pairs[:, alive[np.argsort(-matches, kind="stable")]]
+            if self.banded:
+                here = self.similarity.is_first_shared(tile[0][pairs[0]], *signatures[pairs])
+                pairs = pairs[:, here]
+            yield pairs
+
+
+class _Groups(dict):
+    """Disjoint sets, as the parent of each element that is not a root."""
+
+    def root(self, element: int) -> int:
+        """The root of an element's set. The way there is halved for the next time."""
+        while element in self:
+            parent = self[element]
+            self[element] = self.get(parent, parent)
+            element = self[element]
+        return element
+
+
+def _by_tile(rows: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
+    ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("block"), "doc_id")
+    return map_batches(ordered, work, schema)
+
+
+def _whole_tiles(batches: Batches, at_once: int) -> Batches:
+    """The same sorted rows, about ``at_once`` at a time, in batches that end where a tile does."""
     waiting = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*waiting, batch])
-        last_tile = run_starts(*(rows[name].to_numpy() for name in _TILE))[-1]
-        if last_tile:
-            yield rows.slice(0, last_tile)
-        waiting = [rows.slice(last_tile)]
+    for batch in batches:
+        for start in range(0, len(batch), at_once):
+            rows = pa.concat_batches([*waiting, batch.slice(start, at_once)])
+            last_tile = run_starts(*(rows[name].to_numpy() for name in _TILE))[-1]
+            if last_tile:
+                yield rows.slice(0, last_tile)
+            waiting = [rows.slice(last_tile)]
     yield from waiting
 
 
-def _pairs(first: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairs(first: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
     """Each row with its ``counts`` rows from ``first`` on, a bounded number at a time."""
     steps = np.flatnonzero(begins_run(np.cumsum(counts) // _PAIRS_AT_ONCE))
     for rows in np.split(np.arange(len(counts)), steps[1:]):
-        yield np.repeat(rows, counts[rows]), ranges(first[rows], counts[rows])
-
-
-def _best(
-    left: np.ndarray, right: np.ndarray, matches: np.ndarray, limit: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each left row's ``limit`` pairs of most matches, and whether that row had further pairs."""
-    if limit is None:
-        return left, right, np.zeros(len(left), bool)
-    order = np.lexsort((-matches, left))
-    left, right = left[order], right[order]
-    kept = np.arange(len(left)) - run_starts(left) < limit
-    return left[kept], right[kept], np.isin(left[kept], left[~kept])
+        yield np.array([np.repeat(rows, counts[rows]), ranges(first[rows], counts[rows])])

@@ -7,12 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from crewledger.llm import near_duplicates as module
 from crewledger.llm.clusters import cluster_links
 from crewledger.llm.minhash import Similarity
 from crewledger.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from crewledger.llm.queries import near_duplicate_groups
 from crewledger.llm.reference_sql import NEAR_DUPLICATE_GROUPS_SQL
+from crewledger.llm.tiles import TileLinker
 from tests.llm.support import ODD_TEXTS, assert_equals_sql, documents, prose
 
 
@@ -38,7 +38,7 @@ def edited(text, changes, rng):
 
 
 @pytest.mark.parametrize(
-    "width, sizes", [(5, {}), (2, {"block_size": 6, "first_partners": 1, "links_per_task": 9})]
+    "width, sizes", [(5, {}), (2, {"block_size": 6, "links_per_task": 9})]
 )
 def test_equals_all_pairs_on_texts_around_the_threshold(many_partitions, width, sizes):
     rng = random.Random(width)
@@ -62,17 +62,17 @@ def test_exactly_the_threshold_links_and_odd_ids_are_defined(spark):
 
 
 def test_a_large_group_is_verified_in_linear_work(spark, monkeypatch):
-    rng, verified, verify = random.Random(1), [], module._verify
+    rng, tile_rows, links = random.Random(1), [], TileLinker.links
 
-    def count_and_verify(pairs, *rest):
-        verified.append(pairs.count())
-        return verify(pairs, *rest)
+    def count_and_link(linker, tiles, *rest):
+        tile_rows.append(tiles.count())
+        return links(linker, tiles, *rest)
 
-    monkeypatch.setattr(module, "_verify", count_and_verify)
+    monkeypatch.setattr(TileLinker, "links", count_and_link)
     table = documents(spark, [(n, edited(prose(0, 300), 1, rng)) for n in range(3000)])
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns and [row.doc_id for row in kept.collect()] == [0]
-    assert sum(verified) < 10 * 3000
+    assert tile_rows[0] <= Similarity().bands * 3000 and tile_rows[1] == 0
 
 
 def test_empty_table(spark):
