@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import union_all
-from crewledger.storage.workspace import materialize
+from crewledger.storage.workspace import Passes, materialize
 
 
 def follow_links(
@@ -89,7 +89,8 @@ def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
     The links must hold no loop. ``height`` comes in as 0 for nodes that count toward heights and
     null for others; it goes out as the steps down to the farthest node that counts.
     """
-    totals = materialize(forest.select("node", F.col("parent").alias("_far"), "height", *measures))
+    passes, far = Passes(), F.col("parent").alias("_far")
+    totals = passes.store(forest.select("node", far, "height", *measures))
     distance = 1
     # Each node holds the totals of all that lie fewer than `distance` steps below it, and _far is
     # its ancestor exactly `distance` steps up.
@@ -102,7 +103,7 @@ def subtree_totals(forest: DataFrame, measures: Sequence[str]) -> DataFrame:
             .join(linked.select(F.col("node").alias("_halfway"), "_far"), "_halfway")
             .drop("_halfway")
         )
-        totals = materialize(
+        totals = passes.store(
             union_all([totals.drop("_far"), handed_up, twice_as_far])
             .groupBy("node")
             .agg(

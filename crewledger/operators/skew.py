@@ -5,7 +5,7 @@ key. These joins add a salt to the key instead. The other side is repeated only
 occur with each key, so an ordinary key costs next to nothing and no list of hot keys is needed.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,21 @@ def salted_join(
 
     ``lookup`` should have few rows per key. Null keys match nothing, and are dealt out too.
     """
+    return salted_lookup(rows, keys, spread, lambda wanted: wanted.join(lookup, list(keys)), how)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[ColumnOrName],
+    look_up: Callable[[DataFrame], DataFrame],
+    how: str = "inner",
+) -> DataFrame:
+    """``salted_join`` with what ``look_up`` adds to the distinct keys. It must drop nothing."""
     salted = _salted(rows, spread)
-    wanted = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
-    return salted.join(wanted, [*keys, _SALT], how).drop(_SALT)
+    wanted = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
+    found = look_up(wanted).withColumn(_SALT, F.explode(_SALT))
+    return salted.join(found, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_group_values(

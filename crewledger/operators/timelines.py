@@ -1,6 +1,6 @@
 """Operators on spans: rows with ``valid_from`` and ``valid_to``, both included.
 
-A timeline is a set of spans that do not overlap within a key. The bounds are dates or whole
+A timeline is a set of spans that do not overlap within a key. The bounds are dates or 32-bit
 numbers. No operator expands a span into days in order to compare it, and each first reduces its
 input to one row per key and boundary. So the rows that a window sees for one key are limited by
 the calendar, however many source rows that key has.
@@ -11,55 +11,99 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from crewledger.functions.dates import month_number
 from crewledger.operators.joins import union_all
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.temporal import FROM, TO
 
+# The powers of two that reach any date, and any 32-bit number.
+_DATE_LEVELS, _NUMBER_LEVELS = 22, 32
+
 
 def resolve_overlaps(spans: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
     """The timeline of the span that wins each day: the latest start, then greatest ``tie_break``.
 
     A span wins from its start until the next one starts. If it ends sooner while older spans still
-    run, it leaves a hole in which those show again, the newest first. Holes are rare, and only they
-    are compared with other spans. Spans with a null key are left out.
+    run, it leaves a hole in which those show again, the newest first. Holes are rare, and only keys
+    that have one take further work. Spans with a null key are left out.
     """
     for key in keys:
         spans = spans.where(F.col(key).isNotNull())
-    start, end = F.col(FROM), F.col(TO)
-    by_priority = Window.partitionBy(*keys).orderBy(FROM, *tie_break)
+    priority, end = [FROM, *tie_break, TO], F.col(TO)
+    by_priority = Window.partitionBy(*keys).orderBy(*priority)
     older = by_priority.rowsBetween(Window.unboundedPreceding, -1)
     ranked = greatest_per_key(spans, [*keys, FROM, TO], tie_break).withColumns(
         {
             "_before_next": F.lead(FROM).over(by_priority) - 1,
-            "_next_end": F.lead(TO).over(by_priority),
-            "_older_end": F.max(TO).over(older),
+            "_is_outlasted": end < F.max(TO).over(older),
         }
     )
-    on_top = ranked.withColumn(TO, F.least(TO, "_before_next"))
+    on_top = ranked.withColumn(TO, F.least(TO, "_before_next")).where(F.col(FROM) <= end)
 
-    holes = (
-        ranked.where(F.col("_older_end") > end)
-        .select(
-            *keys,
-            (end + 1).alias("_hole_from"),
-            F.least("_older_end", "_before_next").alias("_hole_to"),
-        )
-        .where(F.col("_hole_from") <= F.col("_hole_to"))
+    leaves_hole = F.col("_is_outlasted") & F.coalesce(end < F.col("_before_next"), F.lit(True))
+    whole_key = by_priority.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    with_holes = ranked.withColumn("_holed", F.bool_or(leaves_hole).over(whole_key)).where("_holed")
+    span = F.struct(*priority, *[name for name in spans.columns if name not in (*keys, *priority)])
+    showing_again = _showing_again(_tree_entries(with_holes, keys, span), keys)
+    return union_all(part.select(spans.columns) for part in (on_top, showing_again))
+
+
+def _tree_entries(ranked: DataFrame, keys: Sequence[str], span: Column) -> DataFrame:
+    """Enter spans in a segment tree, whose nodes are aligned blocks of 1, 2, 4 and more days.
+
+    Every span is entered in the few nodes that together cover it. The ``_day`` after a span that
+    may uncover another is entered in every node that holds that day. So a day meets exactly the
+    spans that cover it, and no span is paired with another. Each start is a ``_day`` in no node.
+    """
+    is_date = ranked.schema[FROM].dataType == DateType()
+    first, last = (
+        (F.unix_date(bound) if is_date else F.col(bound)).cast("long") for bound in (FROM, TO)
     )
-    outlasting = ranked.where(end > F.col("_next_end"))
-    beneath = outlasting.join(holes, list(keys)).where(F.col("_hole_from").between(start, end))
-    newer = (
-        Window.partitionBy(*keys, "_hole_from")
-        .orderBy(*[F.desc(name) for name in (FROM, *tie_break)])
-        .rowsBetween(Window.unboundedPreceding, -1)
+    levels = _DATE_LEVELS if is_date else _NUMBER_LEVELS
+    size, role = F.col("_size"), F.col("_role")
+    low, high = F.ceil(first / size), F.floor((last + 1) / size)
+    covers = low < high
+    uncovers = F.col("_is_outlasted") & ~F.equal_null(TO, "_before_next")
+    nodes = F.array(
+        F.when(uncovers, high),
+        F.when(covers & (low % 2 != 0), low),
+        F.when(covers & (high % 2 != 0), high - 1),
     )
-    showing_again = beneath.withColumns(
-        {FROM: F.greatest("_hole_from", F.max(TO).over(newer) + 1), TO: F.least(TO, "_hole_to")}
+    is_start = size.isNull() & (role == 0)
+    day = F.when(is_start, F.col(FROM)).when(role == 0, F.col(TO) + 1)
+    return (
+        ranked.withColumn("_size", F.explode(F.expr(_block_sizes(levels))))
+        .select("*", F.posexplode(nodes).alias("_role", "_node"))
+        .where(is_start | F.col("_node").isNotNull())
+        .select(*keys, size, "_node", day.alias("_day"), span.alias("_span"))
+    )
+
+
+def _block_sizes(levels: int) -> str:
+    return f"array(NULL, {', '.join(f'{2**level}L' for level in range(levels))})"
+
+
+def _showing_again(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The best span on each day after a better one ended, until it ends or another starts."""
+    day, is_start = F.col("_day"), F.col("_is_start")
+    in_node = Window.partitionBy(*keys, "_size", "_node")
+    from_then_on = Window.partitionBy(*keys).orderBy(day.desc())
+    return (
+        entries.withColumn("_best", F.max(F.when(day.isNull(), F.col("_span"))).over(in_node))
+        .where(day.isNotNull())
+        .groupBy(*keys, day)
+        .agg(
+            F.max("_best").alias("_best"),
+            F.max("_span").alias("_ended"),
+            F.bool_or(F.col("_size").isNull()).alias("_is_start"),
+        )
+        .withColumn("_before_next", F.min(F.when(is_start, day)).over(from_then_on) - 1)
+        .where(~is_start & (F.col("_best") < F.col("_ended")))
+        .select(*keys, "_best.*", day, "_before_next")
+        .withColumns({FROM: day, TO: F.least(TO, "_before_next")})
     )
-    pieces = union_all(part.select(spans.columns) for part in (on_top, showing_again))
-    return pieces.where(start <= end)
 
 
 def merge_spans(

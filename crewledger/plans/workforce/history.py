@@ -10,6 +10,7 @@ from crewledger.functions import ColumnOrName, named
 from crewledger.functions.dates import numbered_month_end
 from crewledger.operators.ordered import with_previous
 from crewledger.operators.sizing import has_large_group
+from crewledger.operators.skew import salted_join
 from crewledger.operators.temporal import FROM, START, TO, not_ended
 from crewledger.operators.timelines import (
     as_of_join,
@@ -61,7 +62,8 @@ def current_and_future(spark: SparkSession, source: Source, run_date: date = RUN
         days_until=F.greatest(F.datediff(START, F.lit(run_date)), F.lit(0)),
     )
     remaining = not_ended(versions, run_date).select(*columns).distinct()
-    return remaining.join(starters, "person_id").select(*columns, *timing, "new_starter")
+    described = salted_join(remaining, starters, ["person_id"], VERSION_KEY)
+    return described.select(*columns, *timing, "new_starter")
 
 
 def job_salary_timeline(spark: SparkSession, source: Source) -> DataFrame:

@@ -49,6 +49,20 @@ def test_older_spans_show_again_newest_first(spark):
     assert values(timeline(spark, nested).drop("key")) == pieces
 
 
+def test_work_on_alternating_open_and_short_spans_grows_linearly(spark, monkeypatch):
+    counted, showing_again = [], timelines._showing_again
+
+    def count_entries(entries, keys):
+        counted.append(entries.count())
+        return showing_again(entries, keys)
+
+    monkeypatch.setattr(timelines, "_showing_again", count_entries)
+    for size in (2000, 8000):
+        rows = [(1, 3 * n - 99, 3 * n - 99 if n % 2 else 10**6, n) for n in range(size)]
+        assert timeline(spark, rows).count() == 1.5 * size
+    assert counted[1] < 4.2 * counted[0]
+
+
 def test_merged_spans_cover_the_same_days_and_never_touch(spark, spans):
     merged = timelines.merge_spans(spark.createDataFrame(spans, SPAN), ["key"], {"value": F.sum})
     rows = merged.collect()
