@@ -1,5 +1,5 @@
 """Output tables and intermediate results on plain files.
 
-No job overwrites or deletes earlier output. Each write goes to a new folder and counts only once
+No job deletes earlier output. Each write goes to a new folder and counts only once
 it is logged, so a job that stops halfway leaves readers with the previous state.
 """

@@ -1,6 +1,8 @@
 """Output tables that grow batch by batch. A write costs only the size of its batch."""
 
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,14 @@ from crewledger.storage.paths import StoragePath
 from crewledger.storage.versioned import LoggedTable
 from crewledger.storage.workspace import materialized
 
+# The Spark setting that says into how many parts a new keyed table is divided.
+PARTS_SETTING = "spark.crewledger.keyedTable.parts"
+
+_PART = "key_part"
+
 
 class IncrementalTable(LoggedTable):
-    """A table made of several versions, which are folded into one after ``compact_after`` writes.
+    """A table made of several versions, which are folded together after ``compact_after`` writes.
 
     A stream's batch id is logged in the same step as its rows, so a replay can be recognised.
     """
@@ -29,44 +36,43 @@ class IncrementalTable(LoggedTable):
         stored = self._log.latest().get("batch_id")
         return stored is not None and batch_id <= stored
 
-    def _add(self, rows: DataFrame, batch_id: int | None) -> None:
-        record = self._log.latest()
-        live = record.get("live", [])
-        version = self._write_version(rows.select(self._stored.names), max(live, default=0))
-        live = [*live, version]
-        if len(live) > self._compact_after:
-            folded = self._fold(self._read_versions(live)).select(self._stored.names)
-            live = [self._write_version(folded, version)]
-        batch_id = record.get("batch_id") if batch_id is None else batch_id
-        self._log.append({"added": version, "live": live, "batch_id": batch_id})
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that still matter."""
-        return rows
-
-    def _live_versions(self) -> list[int]:
-        return self._log.latest().get("live", [])
-
-    def _read_versions(self, versions: Sequence[int]) -> DataFrame:
+    def _read_versions(self, folders: Iterable[StoragePath]) -> DataFrame:
         schema = StructType([StructField("version", IntegerType()), *self._stored])
-        return self._read_folders([f"version={version}" for version in versions], schema)
+        return self._read_folders(folders, schema)
 
 
 class AppendTable(IncrementalTable):
-    """A table to which rows are only added."""
+    """A table to which rows are only added. Each row is rewritten at most once."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it is already there."""
-        if not self.has_batch(batch_id):
-            self._add(rows, batch_id)
+        if self.has_batch(batch_id):
+            return
+        record = self._log.latest()
+        folded, recent = record.get("folded", []), record.get("recent", [])
+        last = max([*folded, *recent], default=0)
+        recent.append(self._write_version(rows.select(self._stored.names), last))
+        if len(recent) > self._compact_after:
+            folded.append(self._write_version(self._rows_of(recent), recent[-1]))
+            recent = []
+        self._log.append({"folded": folded, "recent": recent, "batch_id": batch_id})
 
     def read(self) -> DataFrame:
         """All rows added so far."""
-        return self._read_versions(self._live_versions()).drop("version")
+        record = self._log.latest()
+        return self._rows_of([*record.get("folded", []), *record.get("recent", [])])
+
+    def _rows_of(self, versions: Sequence[int]) -> DataFrame:
+        return self._read_versions(map(self._version_folder, versions)).drop("version")
 
 
 class KeyedTable(IncrementalTable):
-    """One row per non-null key, stored as inserts, updates and deletes that double as a feed."""
+    """One row per non-null key, stored as inserts, updates and deletes that double as a feed.
+
+    Rows are divided into parts by a hash of the first key, and a batch reads and folds only the
+    parts that it touches. Their number is fixed by the first write: ``PARTS_SETTING``, or else the
+    cluster's default parallelism.
+    """
 
     def __init__(
         self, folder: StoragePath, schema: StructType, keys: Sequence[str], compact_after: int = 16
@@ -77,21 +83,41 @@ class KeyedTable(IncrementalTable):
         self.keys = list(keys)
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of ``scope``, which holds key columns."""
-        versions = self._live_versions()
-        changes = self._read_versions(versions)
+        """The current rows, or those that match a row of ``scope``, which holds leading keys."""
+        record = self._log.latest()
+        live = record.get("live", {})
+        if scope is not None and live:
+            touched = scope.select(self._part(record["parts"])).distinct().collect()
+            live = {name: live.get(name, []) for name in (f"{_PART}={n}" for [n] in touched)}
+        changes = self._read_parts(live)
         if scope is not None:
             changes = changes.join(scope, scope.columns, "semi")
-        current = self._fold(changes) if len(versions) > 1 else _without_removed(changes)
+        layered = any(len(versions) > 1 for versions in live.values())
+        current = self._fold(changes) if layered else _without_removed(changes)
         return current.select(self.schema.names)
 
-    def changes(self) -> DataFrame:
-        """Every change ever written, with its ``change_type`` and an ascending ``version``."""
-        return self._read_versions([record["added"] for record in self._log])
+    def changes(self, since: int = 0) -> DataFrame:
+        """The changes after version ``since``, with ``change_type`` and an ascending ``version``.
+
+        Earlier versions are not opened, so they may have been expired.
+        """
+        first = bisect_right(self._log, since, key=itemgetter("added"))
+        added = (self._log[position]["added"] for position in range(first, len(self._log)))
+        return self._read_versions(map(self._version_folder, added))
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store rows that carry a ``change_type``, at most one per key, in one step."""
-        self._add(changes, batch_id)
+        record = self._log.latest() or {"parts": self._configured_parts(), "live": {}, "last": 0}
+        live = record["live"]
+        added, names = self._write_parts(changes, record["parts"], record["last"])
+        live |= {name: [*live.get(name, []), added] for name in names}
+        last = added
+        if crowded := [name for name in names if len(live[name]) > self._compact_after]:
+            folded = self._fold(self._read_parts({name: live.pop(name) for name in crowded}))
+            last, names = self._write_parts(folded, record["parts"], added)
+            live |= dict.fromkeys(names, [last])
+        batch = {} if batch_id is None else {"batch_id": batch_id}
+        self._log.append({**record, **batch, "added": added, "last": last})
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update the rows without comparing them with the stored ones."""
@@ -117,6 +143,25 @@ class KeyedTable(IncrementalTable):
         """Make the table, or its part within ``scope``, equal to ``rows``."""
         self.apply(changes_only(rows, self.read(scope), self.keys), batch_id)
 
+    def _configured_parts(self) -> int:
+        spark = self.folder.spark
+        return int(spark.conf.get(PARTS_SETTING, None) or spark.sparkContext.defaultParallelism)
+
+    def _part(self, parts: int) -> Column:
+        key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(parts)).alias(_PART)
+
+    def _write_parts(self, rows: DataFrame, parts: int, after: int) -> tuple[int, list[str]]:
+        divided = rows.select(*self._stored.names, self._part(parts)).hint("rebalance", _PART)
+        version = self._write_version(divided, after, [_PART])
+        names = self._version_folder(version).names()
+        return version, [name for name in names if name.startswith(_PART)]
+
+    def _read_parts(self, live: Mapping[str, Sequence[int]]) -> DataFrame:
+        return self._read_versions(
+            self._version_folder(version) / name for name in live for version in live[name]
+        )
+
     def _fold(self, rows: DataFrame) -> DataFrame:
         return _without_removed(greatest_per_key(rows, self.keys, ["version"]))
 

@@ -46,6 +46,10 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._file_system.isDirectory(self._path)
+
     def size(self) -> int:
         """The bytes of this file, or of all files under this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
@@ -61,9 +65,12 @@ class StoragePath:
         """The names of the files and folders directly in this folder."""
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
-    def count(self, pattern: str) -> int:
-        """How many entries of this folder match a glob pattern."""
-        return len(self._file_system.globStatus((self / pattern)._path) or ())
+    def move_into(self, folder: StoragePath) -> None:
+        """Move this file or folder, under its own name, into a folder where that name is free."""
+        target = folder / self.name
+        self._file_system.mkdirs(folder._path)
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

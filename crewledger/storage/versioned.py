@@ -14,12 +14,13 @@ from crewledger.storage.paths import StoragePath
 
 logger = logging.getLogger(__name__)
 
-# Spark's folder name for a partition whose value is empty text.
+# Spark's folder name for a partition whose value is empty text, and its mark of a finished write.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SUCCESS = "_SUCCESS"
 
 
 class LoggedTable:
-    """A folder of ``version=N`` subfolders, with a log that says which of them count."""
+    """Numbered writes in folders ``version=N``, with a log that says which of them count."""
 
     def __init__(self, folder: StoragePath, file_format: FileFormat = PARQUET):
         self.folder = folder
@@ -30,76 +31,103 @@ class LoggedTable:
         """Whether any write has finished."""
         return len(self._log) > 0
 
+    def _version_folder(self, version: int) -> StoragePath:
+        return self.folder / f"version={version}"
+
     def _write_version(self, rows: DataFrame, after: int, partition_by: Sequence[str] = ()) -> int:
         """Write to the next free version, passing over any that a stopped job left behind."""
         version = after + 1
-        while (self.folder / f"version={version}").exists():
+        while (path := self._version_folder(version)).exists():
             version += 1
-        path = self.folder / f"version={version}"
         self._format.writer(rows).save(str(path), partitionBy=list(partition_by) or None)
-        logger.info("wrote %s", path)
+        logger.info("wrote version %d of %s", version, self.folder)
         return version
 
-    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+    def _read_folders(self, folders: Iterable[StoragePath], schema: StructType) -> DataFrame:
         reader = self._format.reader(self.folder.spark, schema)
-        paths = [str(self.folder / name) for name in folders]
+        paths = list(map(str, folders))
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.folder.spark.range(1).select(nulls).limit(0)
         return reader.option("basePath", str(self.folder)).load(paths).select(schema.names)
 
-    def _current(self) -> dict:
-        if record := self._log.latest():
+
+class _HandedOverTable(LoggedTable):
+    """A table whose folder shows only its current files, so that any program can read it.
+
+    A write goes to the hidden folder ``_history`` and is logged. Its files then change places with
+    those that they replace, which are kept there. The next write finishes an interrupted exchange.
+    """
+
+    def _version_folder(self, version: int) -> StoragePath:
+        return self.folder / "_history" / f"version={version}"
+
+    def _hand_over(self) -> dict:
+        """Make the folder agree with the newest log record, and return that record."""
+        record = self._log.latest()
+        if not record or not (incoming := self._version_folder(record["version"]).names()):
             return record
-        raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        replaced = self.folder / "_history" / f"replaced-by={record['version']}"
+        if record["replaces"] and not (replaced / "_COMPLETE").exists():
+            for name in sorted(record["replaces"], key=_SUCCESS.__ne__):
+                if (self.folder / name).exists():
+                    (self.folder / name).move_into(replaced)
+            (replaced / "_COMPLETE").create(b"")
+        for name in sorted(incoming, key=_SUCCESS.__eq__):
+            (self._version_folder(record["version"]) / name).move_into(self.folder)
+        return record
+
+    def _publish(self, version: int, rows: DataFrame, replaces: Iterable[str], **content) -> None:
+        described = {"version": version, "schema": rows.schema.jsonValue()}
+        self._log.append({**described, "replaces": list(replaces), **content})
+        self._hand_over()
+
+    def _current(self) -> dict:
+        if not (record := self._log.latest()):
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        if self._version_folder(record["version"]).names():
+            raise RuntimeError(f"a write to {self.folder} is unfinished; run its job again")
+        return record
 
 
-class SnapshotTable(LoggedTable):
+class SnapshotTable(_HandedOverTable):
     """A table that each write replaces as a whole."""
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make these rows the table's content. Their order is kept in the files."""
-        version = self._write_version(rows, self._log.latest().get("version", 0), partition_by)
-        self._log.append({"version": version, "schema": rows.schema.jsonValue()})
-
-    def location(self) -> StoragePath:
-        """The folder that holds the current files."""
-        return self.folder / f"version={self._current()['version']}"
+        record = self._hand_over()
+        version = self._write_version(rows, record.get("version", 0), partition_by)
+        names = self._version_folder(version).names()
+        self._publish(version, rows, record.get("names", []), names=names)
 
     def read(self) -> DataFrame:
         """The rows of the last finished write."""
-        record = self._current()
-        schema = StructType.fromJson(record["schema"])
-        return self._read_folders([f"version={record['version']}"], schema)
+        return self._read_folders([self.folder], StructType.fromJson(self._current()["schema"]))
 
 
-class PartitionedTable(LoggedTable):
+class PartitionedTable(_HandedOverTable):
     """A table divided by one column that is never null. A write replaces chosen partitions."""
 
-    def __init__(self, folder: StoragePath, column: str):
-        super().__init__(folder)
+    def __init__(self, folder: StoragePath, column: str, file_format: FileFormat = PARQUET):
+        super().__init__(folder, file_format)
         self.column = column
 
     def replace(self, rows: DataFrame, partitions: Sequence) -> None:
-        """Replace the named partitions in one step. One without rows is finished and empty."""
-        record = self._log.latest()
+        """Replace the named partitions together. One without rows is finished and empty."""
+        record = self._hand_over()
         version = self._write_version(rows, record.get("version", 0), [self.column])
         folders = dict.fromkeys(map(str, partitions))
-        for name in (self.folder / f"version={version}").names():
+        for name in self._version_folder(version).names():
             column, _, text = name.partition("=")
             if column != self.column:
                 continue
             value = "" if text == _EMPTY_PARTITION else unquote(text)
             if value not in folders:
                 raise ValueError(f"rows with {column} {value!r} lie outside the named partitions")
-            folders[value] = f"version={version}/{name}"
-        self._log.append(
-            {
-                "version": version,
-                "schema": rows.schema.jsonValue(),
-                "partitions": record.get("partitions", {}) | folders,
-            }
-        )
+            folders[value] = name
+        earlier = record.get("partitions", {})
+        replaces = filter(None, [record and _SUCCESS, *map(earlier.get, folders)])
+        self._publish(version, rows, replaces, partitions=earlier | folders)
 
     def backfill(
         self, partitions: Sequence, build: Callable[[Sequence], DataFrame], per_pass: int
@@ -109,7 +137,7 @@ class PartitionedTable(LoggedTable):
         Each pass reads the sources once and is logged on its own, so larger passes read less and
         smaller ones lose less when the job is stopped.
         """
-        finished = self._log.latest().get("partitions", {})
+        finished = self._hand_over().get("partitions", {})
         missing = [value for value in partitions if str(value) not in finished]
         for first in range(0, len(missing), per_pass):
             chosen = missing[first : first + per_pass]
@@ -117,17 +145,13 @@ class PartitionedTable(LoggedTable):
         if not self.exists():
             self.replace(build([]), [])
 
-    def location(self, partition: object) -> StoragePath | None:
-        """The folder that holds a finished partition's current files, None if it has no rows."""
-        folder = self._current()["partitions"][str(partition)]
-        return self.folder / folder if folder else None
-
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The rows of the named partitions, or of all."""
         record = self._current()
         folders, schema = record["partitions"], StructType.fromJson(record["schema"])
-        values = folders if partitions is None else map(str, partitions)
-        rows = self._read_folders(filter(None, (folders[value] for value in values)), schema)
+        values = folders if partitions is None else dict.fromkeys(map(str, partitions))
+        names = filter(None, (folders[value] for value in values))
+        rows = self._read_folders((self.folder / name for name in names), schema)
         if "" in folders and schema[self.column].dataType == StringType():
             return rows.fillna("", [self.column])
         return rows

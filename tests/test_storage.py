@@ -9,8 +9,9 @@ import pytest
 from crewledger.sources.schemas import ID, TEXT, record
 from crewledger.storage.incremental import AppendTable, KeyedTable
 from crewledger.storage.log import RecordLog
+from crewledger.storage.paths import StoragePath
 from crewledger.storage.versioned import PartitionedTable, SnapshotTable
-from crewledger.storage.workspace import materialized, shared_folder
+from crewledger.storage.workspace import Passes, materialized, shared_folder
 from tests.support.compare import values
 from tests.support.failures import stopped_at
 
@@ -56,13 +57,35 @@ def test_partitions_are_replaced_one_by_one(frame, output):
     table.replace(frame(*enumerate(names)), names)
     table.replace(frame((9, "007")), ["007", "emptied"])
     assert values(table.read()) == [(0, names[0]), (1, ""), (9, "007")]
-    assert values(table.read(["emptied"])) == [] and table.location("emptied") is None
-    assert str(table.location("007")) == f"{output}/version=2/name=007"
+    assert values(table.read(["emptied"])) == []
+    assert values(output.spark.read.parquet(str(output)), "id") == [0, 1, 9]
     with pytest.raises(ValueError, match="outside the named partitions"):
         table.replace(frame((5, "stray")), ["007"])
     assert values(table.read(["007"])) == [(9, "007")]
 
 
+@pytest.mark.parametrize("moves", range(4))
+def test_an_interrupted_hand_over_is_finished_by_the_next_write(frame, output, monkeypatch, moves):
+    table, move_into, allowed = PartitionedTable(output, "name"), StoragePath.move_into, [0] * moves
+    table.replace(frame((1, "a")), ["a"])
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(StoragePath, "move_into", lambda *paths: allowed.pop() or move_into(*paths))
+        table.replace(frame((2, "a")), ["a"])
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.read()
+    table.replace(frame((3, "b")), ["b"])
+    assert values(output.spark.read.parquet(str(output))) == [(2, "a"), (3, "b")]
+
+
+def test_replaced_files_are_kept_and_foreign_ones_left_alone(spark, frame, output):
+    (output / "_note").create_text("not the table's")
+    for number in (1, 2):
+        SnapshotTable(output).replace(frame((number, "x")))
+    assert values(spark.read.parquet(str(output)), "id") == [2]
+    assert values(spark.read.parquet(f"{output}/_history/replaced-by=2"), "id") == [1]
+    assert (output / "_note").exists() and (output / "_SUCCESS").exists()
+
+
 def test_backfill_skips_finished_partitions_and_redoes_the_rest(frame, output):
     table, built = PartitionedTable(output, "name"), []
 
@@ -94,6 +117,28 @@ def test_merge_leaves_rows_outside_its_scope(frame, output):
     assert values(table.read()) == [(1, "a"), (2, "new")]
 
 
+def test_a_batch_reads_and_folds_only_its_own_part(spark, frame, output):
+    table = KeyedTable(output, SCHEMA, ["id"], compact_after=2)
+    table.upsert(frame(*[(n, "first") for n in range(100)]))
+    one_key = frame((7, None)).select("id")
+    assert len(table.read(one_key).inputFiles()) == 1 < len(table.read().inputFiles())
+    for name in ("second", "third"):
+        table.merge(frame((7, name)), one_key)
+    assert len([file for file in table.read().inputFiles() if "version=1" not in file]) == 1
+    assert values(table.read(one_key)) == [(7, "third")] and table.read().count() == 100
+
+    recent = table.changes(since=2)
+    assert values(recent, "version", "name") == [(3, "third")] and len(recent.inputFiles()) == 1
+
+
+def test_only_the_newest_pass_is_kept(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert not file.exists()
+
+
 def test_a_repeated_batch_is_appended_once(frame, output):
     table = AppendTable(output, SCHEMA, compact_after=2)
     for batch_id in (0, 0, 1, 2, 1, 3):
