@@ -14,48 +14,85 @@ FIELD_CHANGE = record(
     change_type=TEXT, Person_Id=ID, field=TEXT, field_change=TEXT, new_value=TEXT, old_value=TEXT
 )
 
+_LISTS = ("Asg", *VALUE_BLOCKS)
+
 
 def field_changes(changes: DataFrame) -> DataFrame:
     """A ``FIELD_CHANGE`` for every field of the old or new version of each changed document.
 
     ``changes`` comes from ``changes_only``. A field is named by its path, such as ``Last_Name`` or
     ``Asg[0].Hire[0].Termination_Date``, and is added or removed with the list item that holds it.
+
+    An index is a place in the old list. An item that is in both lists keeps its place. A new item
+    takes the place of one that has gone, or else the next after the end.
     """
 
     def outcome(_: Column, new: Column, old: Column) -> Column:
         texts = named(new_value=new["text"], old_value=old["text"])
         return F.struct(change_between(new, old).alias("field_change"), *texts)
 
+    new, old = F.col("current"), F.col("previous")
     current = F.when(F.col(CHANGE_TYPE) != REMOVED, F.struct(*DOCUMENT.names))
-    outcomes = F.map_zip_with(_by_path(F.col("current")), _by_path(F.col("previous")), outcome)
+    numbered = {
+        f"{side}_{name}": _numbered(document[name])
+        for side, document in (("new", new), ("old", old))
+        for name in _LISTS
+    }
+    placed = {f"new_{name}": _in_old_places(f"new_{name}", f"old_{name}") for name in _LISTS}
+    outcomes = F.map_zip_with(_by_path(new, "new"), _by_path(old, "old"), outcome)
     return (
         changes.withColumn("current", current)
+        .withColumns(numbered)
+        .withColumns(placed)
         .select(CHANGE_TYPE, PERSON_ID, F.explode(outcomes).alias("field", "outcome"))
         .select(CHANGE_TYPE, PERSON_ID, "field", "outcome.*")
     )
 
 
-def _by_path(document: Column) -> Column:
+def _numbered(items: Column) -> Column:
+    """Each ``item`` with the number of equal ones before it, which tells repeats apart."""
+
+    def numbered(item: Column, index: Column) -> Column:
+        equal_before = F.filter(F.slice(items, 1, index), lambda other: other.eqNullSafe(item))
+        return F.struct(*named(item=item, repeat=F.size(equal_before)))
+
+    return F.coalesce(F.transform(items, numbered), F.array())
+
+
+def _in_old_places(new: str, old: str) -> Column:
+    """The new items arranged like the old ones, with null in a place that is left empty."""
+    gone, come = F.array_except(old, new), F.array_except(new, old)
+
+    def successor(item: Column) -> Column:
+        turn = F.array_position(gone, item).cast("int")
+        return F.when(turn == 0, item).otherwise(F.get(come, turn - 1))
+
+    return F.concat(F.transform(old, successor), F.slice(come, F.size(gone) + 1, F.size(come)))
+
+
+def _by_path(document: Column, side: str) -> Column:
     """A map from the path of each field to a struct with its ``text``; empty for no document."""
-    entries = F.concat(
-        _record_entries(document, [name for name in PERSON.names if name != PERSON_ID], ""),
-        F.flatten(F.transform(document["Asg"], _job_entries)),
-        *[_value_entries(document, block) for block in VALUE_BLOCKS],
-    )
-    return F.map_from_entries(F.coalesce(entries, F.array()))
 
+    def list_entries(name: str) -> Column:
+        def entries(place: Column, index: Column) -> Column:
+            return F.when(place.isNotNull(), _item_entries(name, place["item"], index))
 
-def _job_entries(job: Column, index: Column) -> Column:
-    def hire_entries(hire: Column, hire_index: Column) -> Column:
-        return _record_entries(hire, HIRE.names, "Asg[%d].Hire[%d].", index, hire_index)
+        return F.flatten(F.array_compact(F.transform(f"{side}_{name}", entries)))
 
-    hires = F.flatten(F.transform(job["Hire"], hire_entries))
-    return F.concat(_record_entries(job, JOB.names, "Asg[%d].", index), hires)
+    own = _record_entries(document, [name for name in PERSON.names if name != PERSON_ID], "")
+    everything = F.concat(own, *map(list_entries, _LISTS))
+    return F.map_from_entries(F.when(document.isNotNull(), everything).otherwise(F.array()))
 
 
-def _value_entries(document: Column, block: str) -> Column:
-    path = f"{block}[%d].{VALUE_BLOCKS[block]}"
-    return F.transform(document[block], lambda value, index: _entry(value, path, index))
+def _item_entries(name: str, item: Column, index: Column) -> Column:
+    if name in VALUE_BLOCKS:
+        return F.array(_entry(item, f"{name}[%d].{VALUE_BLOCKS[name]}", index))
+
+    def hire_entries(hire: Column, hire_index: Column) -> Column:
+        return _record_entries(hire, HIRE.names, "Asg[%d].Hire[%d].", index, hire_index)
+
+    hires = F.flatten(F.transform(item["Hire"], hire_entries))
+    return F.concat(_record_entries(item, JOB.names, "Asg[%d].", index), hires)
 
 
 def _record_entries(item: Column, names: Sequence[str], prefix: str, *indexes: Column) -> Column:
