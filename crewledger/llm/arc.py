@@ -13,7 +13,6 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.llm import files
 from crewledger.llm.archive_streams import (
     MalformedArchive,
     read_archives,
@@ -21,6 +20,7 @@ from crewledger.llm.archive_streams import (
     sha1_base32,
     split_http,
 )
+from crewledger.storage import files
 from crewledger.storage.paths import Location
 
 CAPTURES = pa.schema(

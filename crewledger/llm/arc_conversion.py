@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName, as_column
-from crewledger.llm import files
 from crewledger.llm.arc import read_arc
-from crewledger.llm.tasks import Batches, map_batches, rows_of
+from crewledger.llm.slices import rows_of
 from crewledger.llm.warc import HTTP_RESPONSE, format_record
 from crewledger.operators.skew import with_group_values
+from crewledger.storage import files
 from crewledger.storage.paths import Location
 from crewledger.storage.workspace import materialize
+from crewledger.tasks import Batches, map_batches
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="

@@ -11,8 +11,9 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crewledger.llm import files
-from crewledger.llm.tasks import Batches, bounded_lists, map_batches, rows_of
+from crewledger.llm.slices import bounded_lists, rows_of
+from crewledger.storage import files
+from crewledger.tasks import Batches, map_batches
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crewledger.llm.tasks import Batches, bounded_lists, map_batches
+from crewledger.llm.slices import bounded_lists
 from crewledger.operators.components import connected_components
 from crewledger.storage.workspace import materialize
+from crewledger.tasks import Batches, map_batches
 
 LINKS_PER_TASK = 500_000
 

@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName, as_column
-from crewledger.llm import files
 from crewledger.llm.arrays import offsets_of, owners, ranges
 from crewledger.llm.fm_index import FmIndex
-from crewledger.llm.tasks import Batches, bounded_lists, map_batches, map_texts, rows_of, utf8
+from crewledger.llm.slices import bounded_lists, map_texts, rows_of, utf8
 from crewledger.llm.words import NON_ALPHANUMERIC, Words, split_words, window_counts
+from crewledger.storage import files
 from crewledger.storage.paths import TemporaryFolder
 from crewledger.storage.workspace import shared_folder
+from crewledger.tasks import Batches, map_batches
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _OVERLAP = pa.struct(

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger.llm.arrays import begins_run
-from crewledger.llm.tasks import Batches, map_batches, rows_of, utf8
+from crewledger.llm.slices import rows_of, utf8
 from crewledger.llm.texts import with_both_texts
 from crewledger.operators.skew import salted_join
 from crewledger.storage.workspace import materialize
+from crewledger.tasks import Batches, map_batches
 
 # A key is the SHA-256 of a text followed by its length and an independent 64-bit hash, so two
 # entries are merged only when all three agree.

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.tasks import map_texts, utf8
+from crewledger.llm.slices import map_texts, utf8
 from crewledger.operators.ranking import top_per_key
 
 UNDETERMINED = "und"

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from crewledger.llm.arrays import begins_run, byte_rows, run_starts
 from crewledger.llm.clusters import LINKS_PER_TASK, cluster_links
 from crewledger.llm.minhash import Similarity
-from crewledger.llm.tasks import Batches, map_batches, map_texts, utf8
+from crewledger.llm.slices import map_texts, utf8
 from crewledger.llm.texts import filter_by_id, with_id_values
 from crewledger.llm.tiles import TileLinker
 from crewledger.operators.ranking import top_per_key
 from crewledger.operators.skew import salted_join
 from crewledger.storage.workspace import materialize
+from crewledger.tasks import Batches, map_batches
 
 # In a block, a text weighs one more for every so many shingles, which bounds the block's memory.
 _SHINGLES_PER_WEIGHT = 2000

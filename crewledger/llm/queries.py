@@ -19,7 +19,7 @@ from crewledger.llm.minhash import Similarity
 from crewledger.llm.mixing import MixTarget, Mixture, plan_mixture
 from crewledger.llm.near_duplicates import near_duplicates
 from crewledger.llm.sharding import assign_shards
-from crewledger.llm.tasks import utf8
+from crewledger.llm.slices import utf8
 from crewledger.llm.token_counts import count_tokens, token_count
 from crewledger.llm.token_files import read_token_files, write_token_files
 from crewledger.llm.toxicity import score_toxicity, train_toxicity_model

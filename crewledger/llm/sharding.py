@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName, as_column
-from crewledger.llm.tasks import utf8
+from crewledger.llm.slices import utf8
 from crewledger.operators.joins import null_safe_join
 from crewledger.operators.ordered import running_totals
 from crewledger.operators.sizing import MAX_BROADCAST_ROWS, MAX_ROWS_PER_GROUP

@@ -1,41 +1,23 @@
-"""Running this package's array code inside Spark tasks, on bounded slices of Arrow batches."""
+"""Taking the texts and rows of a task in slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 from typing import TypeVar
-from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from crewledger.functions import ColumnOrName
-from crewledger.storage.paths import TemporaryFolder
-from crewledger.storage.workspace import shared_folder
+from crewledger.tasks import Batches, map_column
 
-Batches = Iterator[pa.RecordBatch]
 Item = TypeVar("Item")
 
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
-
 
 def utf8(text: ColumnOrName) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
-) -> DataFrame:
-    """``mapInArrow`` for a function that uses this library."""
-    _ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
-
-
 def map_texts(
     spark: SparkSession,
     text: ColumnOrName,
@@ -52,8 +34,7 @@ def map_texts(
         slices = bounded_lists((item.as_py() for item in texts), len, slice_bytes)
         return pa.chunked_array([function(part) for part in slices], result).combine_chunks()
 
-    _ship_library(spark)
-    return F.arrow_udf(apply, from_arrow_type(result))(utf8(text))
+    return map_column(spark, utf8(text), apply, result)
 
 
 def bounded_lists(
@@ -76,19 +57,3 @@ def rows_of(batches: Batches, at_once: int = 256) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, batch.num_rows, at_once):
             yield from batch.slice(start, at_once).to_pylist()
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, so that it need not be installed there."""
-    if spark.sparkContext in _SUPPLIED:
-        return
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = TemporaryFolder(shared_folder(spark))
-    path = folder / f"{package.name}-{folder.name}.zip"
-    path.create(content.getvalue())
-    spark.sparkContext.addPyFile(path.qualified())
-    _SUPPLIED.add(spark.sparkContext)

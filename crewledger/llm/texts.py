@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.tasks import utf8
+from crewledger.llm.slices import utf8
 from crewledger.operators.sizing import MAX_BROADCAST_IDS, broadcast_if_small
 from crewledger.operators.skew import salted_join
 

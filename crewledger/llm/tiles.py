@@ -16,9 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.llm.arrays import begins_run, byte_rows, ranges, run_starts
 from crewledger.llm.minhash import ShingleSets, Similarity
-from crewledger.llm.tasks import Batches, map_batches, utf8
+from crewledger.llm.slices import utf8
 from crewledger.llm.texts import filter_by_id
 from crewledger.storage.workspace import materialize
+from crewledger.tasks import Batches, map_batches
 
 _TILE = ("bucket", "low_block", "high_block")
 _PAIRS_AT_ONCE = 100_000

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
-from crewledger.llm.tasks import map_texts, utf8
+from crewledger.llm.slices import map_texts, utf8
 from crewledger.llm.tokenizing import Encoder, load_encoder, share_tokenizer
 
 # How many words at the end of a chunk can be cut differently once more text follows, as in "'l|l".

@@ -23,14 +23,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.llm import files
 from crewledger.llm.arrays import offsets_of
 from crewledger.llm.pfor import BLOCK, decode_blocks, encode_blocks
-from crewledger.llm.tasks import Batches, bounded_lists, map_batches, rows_of, utf8
+from crewledger.llm.slices import bounded_lists, rows_of, utf8
 from crewledger.llm.tokenizing import load_encoder, share_tokenizer
 from crewledger.operators.ordered import running_totals
+from crewledger.storage import files
 from crewledger.storage.paths import Location, StoragePath
 from crewledger.storage.workspace import materialized
+from crewledger.tasks import Batches, map_batches
 
 MAGIC = b"PFORIDS1"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crewledger.functions import ColumnOrName
 from crewledger.llm.arrays import begins_run, owners
 from crewledger.llm.noisy_or import Bags, chances, fit_noisy_or, hazards
-from crewledger.llm.tasks import map_texts, utf8
+from crewledger.llm.slices import map_texts, utf8
 from crewledger.llm.words import NON_ALPHANUMERIC, split_words
 from crewledger.operators.joins import union_all
 from crewledger.storage.workspace import materialized

@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.llm import files
 from crewledger.llm.archive_streams import (
     MalformedArchive,
     read_archives,
@@ -16,6 +15,7 @@ from crewledger.llm.archive_streams import (
     split_http,
 )
 from crewledger.operators.skew import salted_join
+from crewledger.storage import files
 from crewledger.storage.paths import Location
 
 HTTP_RESPONSE = "application/http; msgtype=response"
