@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger import jobs, plans, streaming
 from crewledger.jobs.deliveries import CsvDelivery, Delivery, FieldDelivery, FieldMode, XmlDelivery
+from crewledger.jobs.loads import with_loaded_results
 from crewledger.session import build_session
+from crewledger.settings import RETENTION_CUT_OFF, calendar_on
+from crewledger.sites import Site
+from crewledger.sources.tables import Source, Tables
 from crewledger.storage.paths import StoragePath
 from crewledger.storage.versioned import SnapshotTable
 
@@ -62,8 +66,9 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per entry of ``commands``."""
+def build_parser(today: date | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per entry of ``commands``, whose default dates follow today."""
+    calendar = calendar_on(today or date.today())
     parser = argparse.ArgumentParser("crewledger", description="Workforce and payroll reporting.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands().items():
@@ -75,9 +80,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required="output" in parameters, help="where to write")
         if "output" in parameters:
             command.add_argument("--show", action="store_true", help="also print the first rows")
+        if parameters["source"].annotation == Source:
+            command.add_argument("--site", type=Site.from_file, default=Site(), help="a TOML file")
+            command.add_argument("--loaded-results", help="the output of load-pay-results")
         for parameter in parameters.values():
             if parameter.name not in ("spark", "source", "output"):
-                _add_option(command, parameter)
+                _add_option(command, parameter, calendar.get(parameter.default, parameter.default))
     return parser
 
 
@@ -89,6 +97,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("crewledger").setLevel(logging.INFO)
     spark = spark or build_session(f"crewledger {function.__name__}")
+    if "site" in options:
+        tables = Tables.from_folder(spark, options["source"]).for_site(options.pop("site"))
+        loaded = options.pop("loaded_results")
+        options["source"] = with_loaded_results(tables, loaded) if loaded else tables
     if "output" in inspect.signature(function).parameters:
         rows = function(spark, output=output, **options)
         if show:
@@ -96,14 +108,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     elif output is None:
         function(spark, **options).show()
     else:
-        table = SnapshotTable(StoragePath(spark, output))
-        table.replace(function(spark, **options))
-        print(table.location())
+        SnapshotTable(StoragePath(spark, output)).replace(function(spark, **options))
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
-    kind, default = parameter.annotation, parameter.default
+def _add_option(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, default: object
+) -> None:
+    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+    if default == RETENTION_CUT_OFF:
+        # How long people must be kept is a legal matter, which no default can settle.
+        command.add_argument(flag, type=date.fromisoformat, required=True)
+        return
     if kind is bool:
         command.add_argument(flag, action="store_true")
         return

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from crewledger.functions import ColumnOrName, as_column
 from crewledger.settings import FISCAL_YEAR_FIRST_MONTH
 
+DAY_FIRST = "dd/MM/yyyy"
 
-def format_date(day: ColumnOrName, pattern: str = "dd/MM/yyyy") -> Column:
+
+def format_date(day: ColumnOrName, pattern: str = DAY_FIRST) -> Column:
     """A date as text, day first unless another pattern is given."""
     return F.date_format(day, pattern)
 

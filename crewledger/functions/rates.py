@@ -11,8 +11,8 @@ from pyspark.sql.types import DecimalType
 
 from crewledger.functions import ColumnOrName, as_column
 from crewledger.functions.numbers import divide_rounded, divide_truncated, truncate_number
+from crewledger.settings import FULL_WEEK_HOURS
 
-FULL_WEEK_HOURS = Decimal("37.5")
 WEEKS_PER_YEAR = 52
 
 _MONEY = DecimalType(18, 2)
@@ -44,7 +44,7 @@ def holiday_cost_per_day(
 
 
 def fte_salary(
-    salary: ColumnOrName, hours: ColumnOrName, full_week: Decimal = FULL_WEEK_HOURS
+    salary: ColumnOrName, hours: ColumnOrName, full_week: Decimal | int = FULL_WEEK_HOURS
 ) -> Column:
     """The salary scaled from the contractual hours to a full week, rounded to cents."""
-    return divide_rounded(as_column(salary) * full_week, contractual_hours(hours), _MONEY)
+    return divide_rounded(as_column(salary) * Decimal(full_week), contractual_hours(hours), _MONEY)

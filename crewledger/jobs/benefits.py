@@ -13,7 +13,7 @@ from crewledger.functions.dates import month_start
 from crewledger.months import last_day_of, month_starts
 from crewledger.plans import pay
 from crewledger.plans.benefits.costs import MONTH, monthly_costs, processed_in
-from crewledger.settings import LANGUAGE, PAYROLL_HISTORY_START, RUN_DATE
+from crewledger.settings import PAYROLL_HISTORY_START, RUN_DATE
 from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.paths import Location, StoragePath
 from crewledger.storage.versioned import PartitionedTable
@@ -25,14 +25,14 @@ def publish_benefit_costs(
     source: Source,
     output: Location | None = None,
     run_date: date = RUN_DATE,
-    language: str = LANGUAGE,
+    language: str | None = None,
     dedupe: bool = False,
 ) -> DataFrame:
     """Write the month's cost per employee and benefit, replacing only that month."""
     folder = output_folder(spark, output, "benefit-costs")
     table, month = PartitionedTable(folder / "costs", MONTH), run_date.replace(day=1)
-    costs = _checked_costs(open_tables(spark, source), folder, [run_date], language, dedupe)
-    table.replace(costs, [month])
+    tables = open_tables(spark, source, language=language)
+    table.replace(_checked_costs(tables, folder, [run_date], dedupe), [month])
     return table.read([month]).drop(MONTH)
 
 
@@ -41,7 +41,7 @@ def publish_deduped_benefit_costs(
     source: Source,
     output: Location | None = None,
     run_date: date = RUN_DATE,
-    language: str = LANGUAGE,
+    language: str | None = None,
 ) -> DataFrame:
     """Write the month's benefit costs with no amount multiplied by repeated source rows."""
     return publish_benefit_costs(spark, source, output, run_date, language, dedupe=True)
@@ -53,15 +53,16 @@ def backfill_benefit_costs(
     output: Location | None = None,
     first_month: date = PAYROLL_HISTORY_START,
     last_month: date = RUN_DATE,
-    language: str = LANGUAGE,
+    language: str | None = None,
     months_per_pass: int = 12,
 ) -> DataFrame:
     """Write the benefit costs of every month that is not finished yet, each as of its last day."""
-    tables, folder = open_tables(spark, source), output_folder(spark, output, "benefit-costs")
+    tables = open_tables(spark, source, language=language)
+    folder = output_folder(spark, output, "benefit-costs")
 
     def costs_of(months: Sequence[date]) -> DataFrame:
         last_days = [last_day_of(month) for month in months]
-        return _checked_costs(tables, folder, last_days, language, dedupe=False)
+        return _checked_costs(tables, folder, last_days, dedupe=False)
 
     months = month_starts(first_month, last_month)
     table = PartitionedTable(folder / "costs", MONTH)
@@ -70,13 +71,13 @@ def backfill_benefit_costs(
 
 
 def _checked_costs(
-    tables: Tables, folder: StoragePath, run_dates: Sequence[date], language: str, dedupe: bool
+    tables: Tables, folder: StoragePath, run_dates: Sequence[date], dedupe: bool
 ) -> DataFrame:
     """Quarantine the months' unreadable values, and return their report."""
     tables = processed_in(tables, run_dates)
-    malformed, month = pay.malformed_amounts(tables), month_start(pay.PAY_DAY).alias(MONTH)
+    costs = monthly_costs(tables, run_dates, dedupe)
     PartitionedTable(folder / "quarantine", MONTH).replace(
-        pay.with_earnings_action(malformed, tables).select(*malformed.columns, month),
+        pay.malformed_amounts(tables, month_start(pay.PAY_DAY).alias(MONTH)),
         [day.replace(day=1) for day in run_dates],
     )
-    return monthly_costs(tables, run_dates, language, dedupe)
+    return costs

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.changes import CHANGE_TYPE, changed_columns, changes_only
 from crewledger.plans.census.report import CENSUS_COLUMNS, employee_census, employee_census_deduped
-from crewledger.settings import CENSUS_EMPLOYERS, RUN_DATE, RUN_MONTH_START
+from crewledger.settings import RUN_DATE, RUN_MONTH_START
 from crewledger.sources.tables import Source, open_tables
 from crewledger.storage.incremental import KeyedTable
 from crewledger.storage.paths import Location
@@ -21,7 +21,7 @@ def publish_census(
     source: Source,
     output: Location | None = None,
     run_date: date = RUN_DATE,
-    employers: Sequence[str] = CENSUS_EMPLOYERS,
+    employers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write the census for the benefits provider under its run date, replacing only that date."""
     table = PartitionedTable(output_folder(spark, output, "census"), "run_date")
@@ -35,7 +35,7 @@ def upsert_census(
     source: Source,
     output: Location | None = None,
     run_date: date = RUN_MONTH_START,
-    employers: Sequence[str] = CENSUS_EMPLOYERS,
+    employers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Bring the stored one-row-per-person census up to ``run_date``, and list who differs.
 

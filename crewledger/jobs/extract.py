@@ -2,9 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from contextlib import suppress
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +17,12 @@ from crewledger.jobs.deliveries import (
     XmlDelivery,
 )
 from crewledger.jobs.extract_runs import ExtractRuns, Run
-from crewledger.operators.changes import CHANGE_TYPE
 from crewledger.operators.joins import union_all
 from crewledger.plans.extract.layout import PERSON_ID
 from crewledger.plans.extract.shapes import with_aligned_jobs
 from crewledger.settings import FIRST_EXTRACT_DATE, LAST_MONTH_END, RUN_DATE
 from crewledger.sources.tables import Source, open_tables
-from crewledger.storage.paths import Location, StoragePath
+from crewledger.storage.paths import Location
 from crewledger.storage.workspace import output_folder
 
 _RECEIPT = "delivery string, output_type string, records long, persons long, output_path string"
@@ -91,11 +88,14 @@ def record_baseline(
     source: Source,
     output: Location | None = None,
     day: date = FIRST_EXTRACT_DATE,
-    run_id: str = "run_1",
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Store the documents as they stood on a day as the baseline, and deliver nothing."""
-    tables = open_tables(spark, source).as_entered_by(day)
-    run = _runs(spark, output).run(tables, run_id, day, baseline_only=True)
+    """Store the documents as they stood on a day as the baseline, and deliver nothing.
+
+    Without a ``run_id``, runs are numbered ``run_1``, ``run_2`` and so on.
+    """
+    tables, runs = open_tables(spark, source).as_entered_by(day), _runs(spark, output)
+    run = runs.run(tables, run_id or runs.next_run_id(), day, baseline_only=True)
     stamp = named(run_id=F.lit(run.run_id), as_of=F.lit(run.as_of))
     return with_aligned_jobs(run.baseline().select(*stamp, "*"))
 
@@ -133,52 +133,6 @@ def deliver_changed_fields(
     )
 
 
-def rehearse_failed_run(
-    spark: SparkSession,
-    source: Source,
-    output: Location | None = None,
-    first_day: date = FIRST_EXTRACT_DATE,
-    failing_day: date = LAST_MONTH_END,
-    recovery_day: date = RUN_DATE,
-) -> DataFrame:
-    """A recovery drill: four changes-only runs, of which the second cannot reach its receiver.
-
-    It lists whom each successful run delivered and which run it compared with. The third must make
-    up for the second, and the fourth, on the same day, must find nothing.
-    """
-    tables, runs = open_tables(spark, source), _runs(spark, output)
-    drill = [
-        (first_day, CsvDelivery()),
-        (failing_day, _BrokenOffDelivery()),
-        (recovery_day, CsvDelivery()),
-        (recovery_day, CsvDelivery()),
-    ]
-    for number, (day, delivery) in enumerate(drill, start=1):
-        with suppress(_DrillFailure):
-            runs.run(tables.as_entered_by(day), f"run_{number}", day, [delivery], changes_only=True)
-    return union_all(
-        run.changes().select(
-            F.lit(run.run_id).alias("run_id"),
-            PERSON_ID,
-            CHANGE_TYPE,
-            F.lit(run.compared_with).cast("string").alias("compared_with"),
-        )
-        for run in runs.successes()
-    )
-
-
-class _DrillFailure(ConnectionError):
-    """The failure that the recovery drill brings about."""
-
-
-@dataclass(frozen=True)
-class _BrokenOffDelivery(CsvDelivery):
-    """Leaves its files behind and then fails, like a transfer that is never acknowledged."""
-
-    def write(self, documents: DataFrame, folder: StoragePath, run_time: datetime) -> StoragePath:
-        raise _DrillFailure(super().write(documents, folder, run_time))
-
-
 def _runs(spark: SparkSession, output: Location | None) -> ExtractRuns:
     return ExtractRuns(output_folder(spark, output, "extract"))
 

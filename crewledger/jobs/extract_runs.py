@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -66,6 +67,11 @@ class ExtractRuns:
         """The successful runs, oldest first."""
         return [self._as_run(entry) for entry in self.log if entry["status"] == SUCCEEDED]
 
+    def next_run_id(self) -> str:
+        """The first of ``run_1``, ``run_2`` and so on that has not succeeded yet."""
+        used = {run.run_id for run in self.successes()}
+        return next(name for number in count(1) if (name := f"run_{number}") not in used)
+
     def run(
         self,
         tables: Tables,

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StructType
 from crewledger.functions.dates import month_start
 from crewledger.months import last_day_of, month_starts
 from crewledger.operators.ranking import greatest_per_key
-from crewledger.operators.sizing import setup_values
+from crewledger.operators.sizing import partition_names
 from crewledger.operators.temporal import START
 from crewledger.plans import pay
 from crewledger.plans.payroll.estimates import monthly_recipients, rolling_recipients
@@ -102,5 +102,5 @@ def approx_rolling_recipients(
         tables = pay.for_periods(tables, month >= refresh_from.replace(day=1))
     calendar = pay.earnings_periods(tables).withColumn("pay_month", month)
     summaries = PartitionedTable(output_folder(spark, output, "recipient-sketches"), "pay_month")
-    summaries.replace(monthly_recipients(tables), setup_values(calendar, "pay_month"))
+    summaries.replace(monthly_recipients(tables), partition_names(calendar, "pay_month"))
     return rolling_recipients(summaries.read(), months)

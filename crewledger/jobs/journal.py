@@ -6,15 +6,18 @@ not be read as amounts, and are therefore missing from the ledger.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger.functions.dates import fiscal_year
-from crewledger.operators.sizing import setup_values
+from crewledger.operators.sizing import partition_names
 from crewledger.plans import pay
 from crewledger.plans.journal.balances import balance_dimensions
 from crewledger.plans.journal.lines import element_lines, named_periods
-from crewledger.plans.journal.report import STANDARD_LAYOUT, JournalLayout, journal_of
+from crewledger.plans.journal.report import journal_of
+from crewledger.plans.journal.tie_out import tie_out
 from crewledger.settings import JOURNAL_PERIODS, RUN_DATE
 from crewledger.sources.formats import CSV_KEEPING_EMPTY_TEXT
 from crewledger.sources.tables import Source, Tables, open_tables
@@ -30,14 +33,11 @@ def post_journal(
     period_names: Sequence[str] = JOURNAL_PERIODS,
     run_date: date = RUN_DATE,
     dedupe: bool = False,
-    layout: JournalLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Write the ledger's CSV import file for the named periods, in place of any earlier one."""
     folder = output_folder(spark, output, "journal")
-    tables = _checked_periods(open_tables(spark, source), folder, period_names)
-    journal = SnapshotTable(folder / "journal", CSV_KEEPING_EMPTY_TEXT)
-    journal.replace(journal_of(tables, run_date, dedupe, layout))
-    return journal.read()
+    tables = named_periods(open_tables(spark, source), period_names)
+    return _post(tables, folder, journal_of(tables, run_date, dedupe))
 
 
 def post_deduped_journal(
@@ -59,12 +59,27 @@ def publish_element_lines(
 ) -> DataFrame:
     """Write the journal's detail lines from payroll results, to trace its totals back."""
     folder = output_folder(spark, output, "element-lines")
-    tables = _checked_periods(open_tables(spark, source), folder, period_names)
+    tables = named_periods(open_tables(spark, source), period_names)
+    SnapshotTable(folder / "quarantine").replace(pay.malformed_amounts(tables))
     lines = SnapshotTable(folder / "lines")
     lines.replace(element_lines(tables))
     return lines.read()
 
 
+def post_journal_by_period(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    period_names: Sequence[str] = JOURNAL_PERIODS,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Write one import file for each named period, leaving those of other periods untouched."""
+    tables, folder = open_tables(spark, source), output_folder(spark, output, "journal")
+    table = PartitionedTable(folder / "journal", "period_name", CSV_KEEPING_EMPTY_TEXT)
+    table.replace(_journal_by_name(tables, folder, run_date, period_names), period_names)
+    return table.read(period_names)
+
+
 def backfill_journal(
     spark: SparkSession,
     source: Source,
@@ -78,24 +93,42 @@ def backfill_journal(
     The names in ``repost`` are posted again even if finished; all others stay untouched.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output, "journal-history")
-
-    def journal_by_name(names: Sequence[str]) -> DataFrame:
-        chosen = named_periods(tables, names)
-        malformed = pay.malformed_amounts(chosen)
-        PartitionedTable(folder / "quarantine", "period_name").replace(
-            pay.with_earnings_action(malformed, chosen).select(*malformed.columns, "period_name"),
-            names,
-        )
-        return journal_of(chosen, run_date, by=["period_name"])
-
+    journal_by_name = partial(_journal_by_name, tables, folder, run_date)
     table = PartitionedTable(folder / "journal", "period_name")
     if repost:
         table.replace(journal_by_name(repost), repost)
-    every_name = setup_values(pay.earnings_periods(tables), "period_name")
+    every_name = partition_names(pay.earnings_periods(tables), "period_name")
     table.backfill(every_name, journal_by_name, names_per_pass)
     return table.read()
 
 
+def close_payroll(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    period_names: Sequence[str] = JOURNAL_PERIODS,
+    run_date: date = RUN_DATE,
+    balances: str | None = None,
+) -> DataFrame:
+    """Post the journal from stored balances, and tie each of its lines to what was really paid.
+
+    ``balances`` is the Parquet folder of a table like that of ``store_balance_dimensions``, and is
+    posted as it stands. Without one, the balances are first stored in the output's ``balances``.
+    The other tables written are ``journal`` and ``reconciliation``.
+    """
+    tables, folder = open_tables(spark, source), output_folder(spark, output, "payroll-close")
+    chosen = named_periods(tables, period_names)
+    if balances is None:
+        balances = folder / "balances"
+        years = partition_names(chosen.pay_periods.select(_fiscal_year(tables)), "fiscal_year")
+        store_balance_dimensions(spark, tables, balances, years)
+    stored = _balances_of(chosen, balances)
+    journal = _post(chosen, folder, journal_of(chosen, run_date, balances=stored))
+    reconciliation = SnapshotTable(folder / "reconciliation")
+    reconciliation.replace(tie_out(journal, chosen, stored))
+    return reconciliation.read()
+
+
 def store_balance_dimensions(
     spark: SparkSession,
     source: Source,
@@ -108,14 +141,40 @@ def store_balance_dimensions(
     """
     tables = open_tables(spark, source)
     if fiscal_years:
-        tables = pay.for_periods(tables, fiscal_year("end_date").isin(*fiscal_years))
-    periods = setup_values(pay.earnings_periods(tables), pay.PERIOD)
+        in_years = _fiscal_year(tables).isin(*fiscal_years)
+        tables = pay.for_periods(tables, in_years, F.size("balance_feeds") > 0)
+    periods = partition_names(pay.earnings_periods(tables), pay.PERIOD)
     table = PartitionedTable(output_folder(spark, output, "balances"), pay.PERIOD)
     table.replace(balance_dimensions(spark, tables), periods)
     return table.read().drop(pay.PERIOD)
 
 
-def _checked_periods(tables: Tables, folder: StoragePath, period_names: Sequence[str]) -> Tables:
-    chosen = named_periods(tables, period_names)
-    SnapshotTable(folder / "quarantine").replace(pay.malformed_amounts(chosen))
-    return chosen
+def _fiscal_year(tables: Tables) -> Column:
+    return fiscal_year("end_date", tables.site.fiscal_year_first_month).alias("fiscal_year")
+
+
+def _balances_of(tables: Tables, location: Location) -> DataFrame:
+    """Stored balances, of which only these periods are read if they are divided by period."""
+    table = PartitionedTable(StoragePath(tables.spark, location), pay.PERIOD)
+    stored = table.read() if table.exists() else tables.spark.read.parquet(str(location))
+    if pay.PERIOD not in stored.columns:
+        return stored
+    return stored.join(tables.pay_periods, pay.PERIOD, "semi")
+
+
+def _post(tables: Tables, folder: StoragePath, journal: DataFrame) -> DataFrame:
+    SnapshotTable(folder / "quarantine").replace(pay.malformed_amounts(tables))
+    file = SnapshotTable(folder / "journal", CSV_KEEPING_EMPTY_TEXT)
+    file.replace(journal)
+    return file.read()
+
+
+def _journal_by_name(
+    tables: Tables, folder: StoragePath, run_date: date, names: Sequence[str]
+) -> DataFrame:
+    """Quarantine the periods' unreadable values, and return their journal."""
+    chosen = named_periods(tables, names)
+    journal = journal_of(chosen, run_date, by=["period_name"])
+    quarantine = PartitionedTable(folder / "quarantine", "period_name")
+    quarantine.replace(pay.malformed_amounts(chosen, "period_name"), names)
+    return journal

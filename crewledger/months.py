@@ -13,3 +13,14 @@ def month_starts(first: date, last: date) -> list[date]:
     """The first day of each month from that of ``first`` to that of ``last``."""
     low, high = (day.year * 12 + day.month - 1 for day in (first, last))
     return [date(number // 12, number % 12 + 1, 1) for number in range(low, high + 1)]
+
+
+def add_months(day: date, months: int) -> date:
+    """The same day in another month, or that month's last if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
+def period_name(day: date) -> str:
+    """The name of the monthly pay periods in which a day lies."""
+    return f"{day:%Y-%m}"

@@ -1,13 +1,12 @@
-"""Size checks that stand before every broadcast and every use of rows as literals."""
+"""Size checks that stand before every broadcast, and lists taken from the setup tables."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_IDS = 2_000_000
-MAX_SETUP_VALUES = 10_000
 MAX_ROWS_PER_GROUP = 100_000
 
 
@@ -23,12 +22,11 @@ def has_large_group(
     return not rows.groupBy(*keys).count().where(F.col("count") > max_rows).isEmpty()
 
 
-def setup_values(rows: DataFrame, column: str, limit: int = MAX_SETUP_VALUES) -> list:
-    """The sorted, distinct, non-null values of a setup list, such as the names of the balances.
+def setup_list(rows: DataFrame, column: str) -> Column:
+    """The distinct, non-null values in a setup table as one sorted array, for any row to use."""
+    return rows.select(F.sort_array(F.collect_set(column))).scalar()
 
-    More than ``limit`` values mean that this is not a setup list, which is an error.
-    """
-    found = rows.select(column).dropna().distinct().limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"expected at most {limit} different values of {column}")
-    return sorted(row[0] for row in found)
+
+def partition_names(rows: DataFrame, column: str) -> list:
+    """The sorted, distinct, non-null values in a setup table that name a job's partitions."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())

@@ -29,7 +29,7 @@ def benefit_bundles(
     """
     tables = open_tables(spark, source)
     entries = as_of_snapshot(tables.element_entries, run_date)
-    baskets = materialize(benefit_baskets(entries, tables.pay_inputs).select("basket"))
+    baskets = materialize(benefit_baskets(entries, tables).select("basket"))
     people = baskets.count()
     needed = max(min_holders, math.ceil(Fraction(str(min_support)) * people))
 

@@ -6,46 +6,47 @@ from pyspark.sql import functions as F
 from crewledger.functions import named
 from crewledger.functions.text import replace_text
 from crewledger.operators.lookups import lookup_rows
-from crewledger.settings import BENEFIT_LOOKUP, GROUP_MARKER
+from crewledger.sources.tables import Tables
 
 # The input that holds what an employee pays for a benefit.
 COST_INPUT = "Pay Value"
 
 
-def benefit_items(lookups: DataFrame) -> DataFrame:
+def benefit_items(tables: Tables) -> DataFrame:
     """The lookup rows that name benefits, in every language, enabled or not."""
-    return lookup_rows(lookups, BENEFIT_LOOKUP)
+    return lookup_rows(tables.lookup_values, tables.site.benefit_lookup)
 
 
-def input_groups(inputs: DataFrame) -> DataFrame:
+def input_groups(tables: Tables) -> DataFrame:
     """One row per input and group that it lists, with the ``lookup_code`` that the name gives.
 
     Groups have no id, so ``group_key`` is made of the name and the description.
     """
-    groups = inputs.withColumn("group", F.explode(F.array_distinct("element_groups")))
+    groups = tables.pay_inputs.withColumn("group", F.explode(F.array_distinct("element_groups")))
     return groups.where(F.col("group.group_name").isNotNull()).select(
         "input_value_id",
         "element_type_id",
         *named(
             group_key=F.to_json("group"),
             group_description="group.description",
-            lookup_code=replace_text("group.group_name", GROUP_MARKER),
+            lookup_code=replace_text("group.group_name", tables.site.group_marker),
         ),
     )
 
 
-def lists_marked_group() -> Column:
+def lists_marked_group(marker: str) -> Column:
     """Whether an input lists a group whose name begins with the marker."""
-    return F.exists("element_groups", lambda group: group["group_name"].startswith(GROUP_MARKER))
+    return F.exists("element_groups", lambda group: group["group_name"].startswith(marker))
 
 
-def benefit_elements(inputs: DataFrame) -> DataFrame:
+def benefit_elements(tables: Tables) -> DataFrame:
     """The ``element_type_id`` of each input that lists a marked group, for use in semi joins."""
-    return inputs.where(lists_marked_group()).select("element_type_id")
+    marked = lists_marked_group(tables.site.group_marker)
+    return tables.pay_inputs.where(marked).select("element_type_id")
 
 
-def benefit_baskets(entries: DataFrame, inputs: DataFrame) -> DataFrame:
+def benefit_baskets(entries: DataFrame, tables: Tables) -> DataFrame:
     """Each person's ``basket``: the benefit elements among their entries, as a sorted set."""
-    held = entries.join(benefit_elements(inputs), "element_type_id", "semi")
+    held = entries.join(benefit_elements(tables), "element_type_id", "semi")
     basket = F.sort_array(F.collect_set("element_type_id"))
     return held.groupBy("person_id").agg(basket.alias("basket"))

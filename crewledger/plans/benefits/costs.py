@@ -17,14 +17,14 @@ from crewledger.functions.numbers import format_minimal, total
 from crewledger.operators.joins import null_safe_join, union_all, wildcard_patterns
 from crewledger.operators.lookups import in_language
 from crewledger.operators.ranking import greatest_per_key
-from crewledger.operators.sizing import broadcast_if_small, setup_values
+from crewledger.operators.sizing import broadcast_if_small, setup_list
 from crewledger.operators.temporal import END, START, counted_spans, temporal_join, valid_on
 from crewledger.operators.timelines import merge_spans
 from crewledger.plans import pay
 from crewledger.plans.benefits.catalogue import COST_INPUT, benefit_items, input_groups
 from crewledger.plans.pay import JOB_IDS, OWNER_KEY, PAY_DAY, RELATIONSHIP
 from crewledger.plans.staff import LEAVE_DATE, SERVICE_KEY, VERSION_KEY, main_versions
-from crewledger.settings import LANGUAGE, RUN_DATE
+from crewledger.settings import RUN_DATE
 from crewledger.sources.tables import Source, Tables, open_tables
 
 MONTH = "report_month"
@@ -35,7 +35,7 @@ def benefit_costs(
     spark: SparkSession,
     source: Source,
     run_date: date = RUN_DATE,
-    language: str = LANGUAGE,
+    language: str | None = None,
     dedupe: bool = False,
 ) -> DataFrame:
     """The cost per employee and benefit in the month of ``run_date``, ordered by employee number.
@@ -43,28 +43,28 @@ def benefit_costs(
     As the provider receives it, an amount counts once per version of its person, concurrent entry,
     copy of its job version and translation of its benefit. ``dedupe`` counts it once instead.
     """
-    tables = processed_in(open_tables(spark, source), [run_date])
-    return monthly_costs(tables, [run_date], language, dedupe).drop(MONTH)
+    tables = processed_in(open_tables(spark, source, language=language), [run_date])
+    return monthly_costs(tables, [run_date], dedupe).drop(MONTH)
 
 
 def processed_in(tables: Tables, run_dates: Sequence[date]) -> Tables:
     """The tables cut down to the periods that were processed in the months of the run dates."""
     months = [day.replace(day=1) for day in run_dates]
-    return pay.for_periods(tables, month_start(PAY_DAY).isin(months))
+    relevant = pay.is_money_input() | (F.size("element_groups") > 0)
+    return pay.for_periods(tables, month_start(PAY_DAY).isin(months), relevant)
 
 
-def monthly_costs(
-    tables: Tables, run_dates: Sequence[date], language: str, dedupe: bool = False
-) -> DataFrame:
+def monthly_costs(tables: Tables, run_dates: Sequence[date], dedupe: bool = False) -> DataFrame:
     """The report for several months at once, one run date in each, from ``processed_in`` tables."""
     # An actual names its group. A job stands for a zero in every group in which it has no result.
     facts = union_all([_actual_costs(tables, dedupe), _jobs_with_results(tables, run_dates)])
     is_actual = F.col("groups_with_results").isNull()
-    every_group = F.lit(setup_values(input_groups(tables.pay_inputs), "group_key"))
+    every_group = setup_list(input_groups(tables), "group_key")
     groups = F.when(is_actual, F.array("group_key")).otherwise(
-        F.array_except(every_group.cast("array<string>"), "groups_with_results")
+        F.array_except(every_group, "groups_with_results")
     )
-    reported = in_language(language, match_source=True) | (is_actual & F.lit(not dedupe))
+    translated = in_language(tables.site.language, match_source=True)
+    reported = translated | (is_actual & F.lit(not dedupe))
 
     # The facts are put in order before the zeros are spelled out. Summing and sorting then happen
     # in place, and the grid of employees and benefits is never shuffled.
@@ -89,14 +89,14 @@ def active_or_left_in_period() -> Column:
 
 
 def _benefits(tables: Tables) -> DataFrame:
-    groups = input_groups(tables.pay_inputs).drop("input_value_id", "element_type_id").distinct()
+    groups = input_groups(tables).drop("input_value_id", "element_type_id").distinct()
     columns = named(
         CategoryKey="description",
         ItemExternalID="lookup_code",
         ItemName="meaning",
         Type="group_description",
     )
-    benefits = groups.join(benefit_items(tables.lookup_values), "lookup_code")
+    benefits = groups.join(benefit_items(tables), "lookup_code")
     return broadcast_if_small(benefits.select("group_key", "language", "source_lang", *columns))
 
 
@@ -151,7 +151,7 @@ def _actual_costs(tables: Tables, dedupe: bool) -> DataFrame:
         entries = merge_spans(entries, enrolment).withColumn("copies", F.lit(1))
     return (
         temporal_join(owned, entries, enrolment, PAY_DAY)
-        .join(input_groups(tables.pay_inputs), "input_value_id")
+        .join(input_groups(tables), "input_value_id")
         .withColumns({MONTH: month_start(PAY_DAY), "amount": F.col("amount") * F.col("copies")})
         .select(MONTH, "person_id", "group_key", "amount")
     )
@@ -163,7 +163,7 @@ def _jobs_with_results(tables: Tables, run_dates: Sequence[date]) -> DataFrame:
     jobs = _on_run_dates(main_versions(tables.assignments), run_dates).select(*job).distinct()
 
     claim = (MONTH, RELATIONSHIP, *JOB_IDS)
-    grouped_results = pay.results(tables).join(input_groups(tables.pay_inputs), "input_value_id")
+    grouped_results = pay.results(tables).join(input_groups(tables), "input_value_id")
     claimed_groups = (
         pay.with_earnings_action(grouped_results, tables)
         .withColumn(MONTH, month_start(PAY_DAY))

@@ -39,8 +39,8 @@ def benefit_uptake(
 ) -> DataFrame:
     """Each benefit's holders at every month end, and how many started or stopped since the last."""
     tables = open_tables(spark, source)
-    codes = benefit_items(tables.lookup_values).select("lookup_code").distinct()
-    members = input_groups(tables.pay_inputs).select("element_type_id", "lookup_code").distinct()
+    codes = benefit_items(tables).select("lookup_code").distinct()
+    members = input_groups(tables).select("element_type_id", "lookup_code").distinct()
     members = broadcast_if_small(members.join(codes, "lookup_code", "semi"))
 
     day_before = first_month.replace(day=1) - timedelta(1)
@@ -74,7 +74,8 @@ def benefit_uptake(
 def enrolment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Benefits deducted with no entry or with several, and entries that were not deducted."""
     tables = open_tables(spark, source)
-    elements = benefit_elements(tables.pay_inputs.where(F.col("input_name") == COST_INPUT))
+    cost_inputs = tables.pay_inputs.where(F.col("input_name") == COST_INPUT)
+    elements = benefit_elements(tables.replace(pay_inputs=cost_inputs))
     regular_actions = pay.completed_actions(tables).where(~pay.is_retroactive())
     payslips = regular_actions.select(*PAYSLIP_KEY, PAY_DAY).distinct()
 

@@ -68,13 +68,14 @@ def unreported_benefit_costs(
 def _benefit_inputs(tables: Tables) -> DataFrame:
     """The cost inputs in a group that is a benefit, or is at least marked as one."""
     known = (
-        input_groups(tables.pay_inputs)
-        .join(benefit_items(tables.lookup_values), "lookup_code", "semi")
+        input_groups(tables)
+        .join(benefit_items(tables), "lookup_code", "semi")
         .select("input_value_id", F.lit(True).alias("known_benefit"))
     )
     inputs = tables.pay_inputs.where(F.col("input_name") == COST_INPUT)
     inputs = inputs.join(known.distinct(), "input_value_id", "left")
-    return broadcast_if_small(inputs.where(F.col("known_benefit") | lists_marked_group()))
+    marked = lists_marked_group(tables.site.group_marker)
+    return broadcast_if_small(inputs.where(F.col("known_benefit") | marked))
 
 
 def _holders(tables: Tables) -> DataFrame:

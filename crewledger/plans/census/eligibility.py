@@ -16,7 +16,8 @@ from crewledger.plans.staff import (
     latest_changes,
     person_types,
 )
-from crewledger.settings import CENSUS_EMPLOYERS, RUN_DATE
+from crewledger.settings import RUN_DATE
+from crewledger.sites import Site
 from crewledger.sources.tables import Source, Tables, open_tables
 
 EMPLOYEE_TYPES = ("EMP", "EX_EMP")
@@ -33,14 +34,15 @@ OUTCOMES = (
 )
 
 
-def leaver_window(run_date: date, days_back: int = 30, days_ahead: int = 180) -> Column:
+def leaver_window(run_date: date, site: Site) -> Column:
     """Whether a job's status and leave date let it into the census.
 
-    An active job is in unless its leave date is further off than ``days_ahead``. Any other job is
+    An active job is in unless its leave date is beyond the site's window. Any other job is
     in only while its leave date is near, so that the provider learns of each leaver.
     """
     leave_date = F.col(LEAVE_DATE)
-    earliest, latest = run_date - timedelta(days_back), run_date + timedelta(days_ahead)
+    earliest = run_date - timedelta(site.leaver_days_back)
+    latest = run_date + timedelta(site.leaver_days_ahead)
     return F.when(is_active(), leave_date.isNull() | (leave_date <= latest)).otherwise(
         leave_date.between(earliest, latest)
     )
@@ -54,25 +56,38 @@ def employee_jobs(tables: Tables, run_date: date) -> DataFrame:
     return versions.join(tables.service_periods, list(SERVICE_KEY), "left")
 
 
-def employer_ids(org_units: DataFrame, run_date: date, employers: Sequence[str]) -> DataFrame:
-    """The ``legal_entity_id`` of the named employers, once per language that uses the name."""
-    units = as_of_snapshot(org_units, run_date).where(F.col("name").isin(*employers))
+def employer_ids(tables: Tables, run_date: date) -> DataFrame:
+    """The ``legal_entity_id`` of the site's employers, once per language that uses the name."""
+    is_employer = F.col("name").isin(*tables.site.employers)
+    units = as_of_snapshot(tables.org_units, run_date).where(is_employer)
     return units.select(F.col("unit_id").alias("legal_entity_id"))
 
 
+def census_jobs(tables: Tables, run_date: date) -> DataFrame:
+    """The job versions that pass every test of the census."""
+    is_employee = F.size(person_types(EMPLOYEE_TYPES, run_date)) > 0
+    return (
+        employee_jobs(tables, run_date)
+        .where(leaver_window(run_date, tables.site) & (F.size(fte_measures()) > 0))
+        .join(employer_ids(tables, run_date), "legal_entity_id", "semi")
+        .join(as_of_snapshot(tables.people, run_date).where(is_employee), "person_id", "semi")
+    )
+
+
 def census_exclusions(
     spark: SparkSession,
     source: Source,
     run_date: date = RUN_DATE,
-    employers: Sequence[str] = CENSUS_EMPLOYERS,
+    employers: Sequence[str] | None = None,
 ) -> DataFrame:
     """For every person, the first test of the census that drops them, or ``included``."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, employers=employers)
     person_tests = [valid_on(run_date), F.size(person_types(EMPLOYEE_TYPES, run_date)) > 0]
     people = tables.people.groupBy("person_id").agg(_most_passed(person_tests).alias("as_person"))
 
-    chosen = employer_ids(tables.org_units, run_date, employers).withColumn("chosen", F.lit(True))
-    job_tests = [F.lit(True), F.size(fte_measures()) > 0, F.col("chosen"), leaver_window(run_date)]
+    chosen = employer_ids(tables, run_date).withColumn("chosen", F.lit(True))
+    in_window = leaver_window(run_date, tables.site)
+    job_tests = [F.lit(True), F.size(fte_measures()) > 0, F.col("chosen"), in_window]
     jobs = (
         employee_jobs(tables, run_date)
         .join(chosen, "legal_entity_id", "left")

@@ -13,10 +13,12 @@ from crewledger.functions.rates import (
     holiday_cost_per_day,
     hours_per_day,
 )
-from crewledger.operators.temporal import START, as_of_snapshot
+from crewledger.operators.temporal import START
 from crewledger.operators.timelines import as_of_join
+from crewledger.plans.census.eligibility import census_jobs
 from crewledger.plans.staff import VERSION_KEY, latest_changes, salary_timeline, with_unit_names
-from crewledger.settings import HOME_COUNTRY, LANGUAGE, OFFICE_COUNTRIES, RUN_DATE
+from crewledger.settings import RUN_DATE
+from crewledger.sites import Site
 from crewledger.sources.tables import Source, open_tables
 
 # The provider's names for a job's units. It calls a department a company.
@@ -26,7 +28,7 @@ _HOURS, _DAYS = "normal_hours", "ass_attribute_number1"
 RATE_INPUTS = ("full_part_time", _HOURS, _DAYS)
 
 
-def rate_columns(salary: str) -> list[Column]:
+def rate_columns(salary: str, site: Site) -> list[Column]:
     """Hours and pay rates of a job version. Figures per day are given for part-time staff only."""
     part_time = F.col("full_part_time") == "PART_TIME"
     return named(
@@ -34,16 +36,16 @@ def rate_columns(salary: str) -> list[Column]:
         DaysPerWeek=F.when(part_time, F.col(_DAYS)),
         AverageHoursPerDay=F.when(part_time, hours_per_day(_HOURS, _DAYS)),
         HolidayCostPerDay=F.when(part_time, holiday_cost_per_day(salary, _HOURS, _DAYS)),
-        FTESalary=fte_salary(salary, _HOURS),
+        FTESalary=fte_salary(salary, _HOURS, site.full_week_hours),
     )
 
 
-def label_columns() -> list[Column]:
+def label_columns(site: Site) -> list[Column]:
     """The codes of a job version as labels. The row must already have its ``Location``."""
     return named(
         EmploymentType=humanize_code("full_part_time"),
         EmployeeStatus=case_label("assignment_status_type", {"ACTIVE": "Active"}, "Inactive"),
-        CountryIdentifier=case_label("Location", OFFICE_COUNTRIES, HOME_COUNTRY),
+        CountryIdentifier=case_label("Location", site.office_countries, site.home_country),
         PMIBenefitsDay1=flag_label("ass_attribute5"),
         DentalBenefitsDay1=flag_label("ass_attribute6"),
     )
@@ -54,14 +56,17 @@ def pay_rates(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     versions = latest_changes(tables.assignments).select(*VERSION_KEY, "person_id", *RATE_INPUTS)
     salaries = salary_timeline(tables.salaries.dropna(subset=["salary_amount"]))
-    return as_of_join(versions.distinct(), salaries, ["person_id"], START).select(
-        *VERSION_KEY, *named(SalaryAmount="salary_amount"), *rate_columns("salary_amount")
-    )
+    paid = as_of_join(versions.distinct(), salaries, ["person_id"], START)
+    rates = rate_columns("salary_amount", tables.site)
+    return paid.select(*VERSION_KEY, *named(SalaryAmount="salary_amount"), *rates)
 
 
-def assignment_labels(spark: SparkSession, source: Source, language: str = LANGUAGE) -> DataFrame:
+def assignment_labels(
+    spark: SparkSession, source: Source, language: str | None = None
+) -> DataFrame:
     """A readable job history. Units keep the names they had when each version began."""
     tables = open_tables(spark, source)
+    language = language or tables.site.language
     codes = ("full_part_time", "assignment_status_type", "ass_attribute5", "ass_attribute6")
     versions = (
         latest_changes(tables.assignments)
@@ -69,20 +74,21 @@ def assignment_labels(spark: SparkSession, source: Source, language: str = LANGU
         .distinct()
     )
     with_names = with_unit_names(versions, tables.org_units, START, language, **UNIT_COLUMNS)
-    return with_names.select(*VERSION_KEY, *UNIT_COLUMNS, *label_columns())
+    return with_names.select(*VERSION_KEY, *UNIT_COLUMNS, *label_columns(tables.site))
 
 
 def stale_unit_names(
-    spark: SparkSession, source: Source, run_date: date = RUN_DATE, language: str = LANGUAGE
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE, language: str | None = None
 ) -> DataFrame:
-    """Units that jobs in force still show under an earlier name, or none, and for how many people.
+    """Units that the census still shows under an earlier name, or none, and for how many people.
 
     A job keeps the names from the day its version began, so a renamed unit reaches the provider
     under two names until every job in it has changed.
     """
     tables = open_tables(spark, source)
+    language = language or tables.site.language
     units = (
-        as_of_snapshot(latest_changes(tables.assignments), run_date)
+        census_jobs(tables, run_date)
         .select("person_id", START, *named(**UNIT_COLUMNS))
         .unpivot(["person_id", START], list(UNIT_COLUMNS), "census_column", "unit")
         .withColumn("today", F.lit(run_date))

@@ -20,7 +20,8 @@ from crewledger.plans.census.eligibility import (
 )
 from crewledger.plans.census.job_terms import RATE_INPUTS, UNIT_COLUMNS, label_columns, rate_columns
 from crewledger.plans.staff import LEAVE_DATE, email_addresses, fte_measures, person_types
-from crewledger.settings import CENSUS_EMPLOYERS, COUNTRY_LOOKUP, LANGUAGE, RUN_DATE, SEX_LOOKUP
+from crewledger.settings import RUN_DATE
+from crewledger.sites import Site
 from crewledger.sources.tables import Source, Tables, open_tables
 
 # The columns of the provider's file, in its order.
@@ -65,39 +66,41 @@ def employee_census(
     spark: SparkSession,
     source: Source,
     run_date: date = RUN_DATE,
-    employers: Sequence[str] = CENSUS_EMPLOYERS,
-    language: str = LANGUAGE,
+    employers: Sequence[str] | None = None,
+    language: str | None = None,
 ) -> DataFrame:
     """The census as the provider receives it.
 
     A person has one row per combination of their current types, work emails, jobs, FTE measures,
-    salaries and addresses, and of the languages in which their units are named.
+    salaries and addresses, and of the languages in which their units are named. ``employers`` and
+    ``language`` default to the site's.
     """
-    tables = open_tables(spark, source)
-    return _combine(*_parts(tables, run_date, employers, language)).drop("person_id")
+    tables = open_tables(spark, source, employers=employers, language=language)
+    return _combine(tables.site, *_parts(tables, run_date)).drop("person_id")
 
 
 def employee_census_deduped(
     spark: SparkSession,
     source: Source,
     run_date: date = RUN_DATE,
-    employers: Sequence[str] = CENSUS_EMPLOYERS,
-    language: str = LANGUAGE,
+    employers: Sequence[str] | None = None,
+    language: str | None = None,
 ) -> DataFrame:
     """The census in one language with one row per ``person_id``: their first in column order."""
-    tables = open_tables(spark, source)
-    tables = tables.replace(org_units=tables.org_units.where(in_language(language)))
-    people, jobs, salaries, addresses = _parts(tables, run_date, employers, language)
+    tables = open_tables(spark, source, employers=employers, language=language)
+    tables = tables.replace(org_units=tables.org_units.where(in_language(tables.site.language)))
+    people, jobs, salaries, addresses = _parts(tables, run_date)
     # The parts vary independently, so the first combination is made of the first of each part and
     # the others need not be built. Jobs wait for the salary, on which their rates depend.
-    return _first(_combine(_first(people), jobs.distinct(), _first(salaries), _first(addresses)))
+    parts = _first(people), jobs.distinct(), _first(salaries), _first(addresses)
+    return _first(_combine(tables.site, *parts))
 
 
 def census_repeats(
     spark: SparkSession,
     source: Source,
     run_date: date = RUN_DATE,
-    employers: Sequence[str] = CENSUS_EMPLOYERS,
+    employers: Sequence[str] | None = None,
 ) -> DataFrame:
     """The people who appear in the census more than once, and which of their records cause it.
 
@@ -106,7 +109,7 @@ def census_repeats(
     from counts, so it can be checked before a census with very many repeats is built.
     """
     factors = ["person_rows", "job_rows", "salary_rows", "address_rows"]
-    parts = _parts(open_tables(spark, source), run_date, employers, LANGUAGE)
+    parts = _parts(open_tables(spark, source, employers=employers), run_date)
     people, jobs, salaries, addresses = (
         part.groupBy("person_id").agg(F.count("*").alias(factor))
         for part, factor in zip(parts, factors)
@@ -121,8 +124,8 @@ def _first(part: DataFrame) -> DataFrame:
     return top_per_key(part, ["person_id"], order)
 
 
-def _combine(*parts: DataFrame) -> DataFrame:
-    with_rates = _joined(*parts).select("*", *rate_columns("SalaryAmount"))
+def _combine(site: Site, *parts: DataFrame) -> DataFrame:
+    with_rates = _joined(*parts).select("*", *rate_columns("SalaryAmount", site))
     return with_rates.select("person_id", *CENSUS_COLUMNS)
 
 
@@ -136,26 +139,24 @@ def _joined(
     )
 
 
-def _parts(
-    tables: Tables, run_date: date, employers: Sequence[str], language: str
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def _parts(tables: Tables, run_date: date) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     salaries = as_of_snapshot(tables.salaries, run_date, "date_from", "date_to")
     return (
-        _people(tables, run_date, language),
-        _jobs(tables, run_date, employers),
+        _people(tables, run_date),
+        _jobs(tables, run_date),
         salaries.select("person_id", *named(SalaryAmount="salary_amount")),
-        _addresses(tables, run_date, language),
+        _addresses(tables, run_date),
     )
 
 
-def _people(tables: Tables, run_date: date, language: str) -> DataFrame:
+def _people(tables: Tables, run_date: date) -> DataFrame:
     columns = named(
         EmployeeNumber="person_number",
         Title="title",
         FirstName="first_name",
         Surname="last_name",
         PreferredName="nam_information15",
-        Gender=decoded("sex", tables.lookup_values, SEX_LOOKUP, language),
+        Gender=decoded("sex", tables.lookup_values, tables.site.sex_lookup, tables.site.language),
         Birthdate=format_date("date_of_birth"),
     )
     return (
@@ -166,11 +167,11 @@ def _people(tables: Tables, run_date: date, language: str) -> DataFrame:
     )
 
 
-def _jobs(tables: Tables, run_date: date, employers: Sequence[str]) -> DataFrame:
+def _jobs(tables: Tables, run_date: date) -> DataFrame:
     jobs = (
         employee_jobs(tables, run_date)
-        .where(leaver_window(run_date))
-        .join(employer_ids(tables.org_units, run_date, employers), "legal_entity_id")
+        .where(leaver_window(run_date, tables.site))
+        .join(employer_ids(tables, run_date), "legal_entity_id")
         .withColumn("FTE", F.explode(fte_measures()))
     )
     for output, id_column in UNIT_COLUMNS.items():
@@ -182,16 +183,18 @@ def _jobs(tables: Tables, run_date: date, employers: Sequence[str]) -> DataFrame
         LeaveDate=format_date(LEAVE_DATE),
         Department="ass_attribute1",
     )
-    return jobs.select("person_id", "FTE", *UNIT_COLUMNS, *RATE_INPUTS, *columns, *label_columns())
+    labels = label_columns(tables.site)
+    return jobs.select("person_id", "FTE", *UNIT_COLUMNS, *RATE_INPUTS, *columns, *labels)
 
 
-def _addresses(tables: Tables, run_date: date, language: str) -> DataFrame:
+def _addresses(tables: Tables, run_date: date) -> DataFrame:
+    site = tables.site
     columns = named(
         Address1="address_line_1",
         Address2="address_line_2",
         City="town_or_city",
         County="region_2",
-        Country=decoded("country", tables.lookup_values, COUNTRY_LOOKUP, language),
+        Country=decoded("country", tables.lookup_values, site.country_lookup, site.language),
         Postcode="postal_code",
     )
     return as_of_snapshot(tables.addresses, run_date).select("person_id", *columns)

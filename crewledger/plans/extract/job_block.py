@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import named
 from crewledger.operators.ranking import latest_then_filter
+from crewledger.operators.skew import salted_lookup
 from crewledger.operators.temporal import END, START, as_spans, latest_valid_join, not_ended
 from crewledger.plans.extract.layout import HIRE, JOB
 from crewledger.plans.staff import (
@@ -57,6 +58,7 @@ def latest_jobs(tables: Tables, own_versions: DataFrame, effective_date: date) -
         manager_enrich(jobs, tables, effective_date),
         tables.org_units,
         "day",
+        tables.site.language,
         Position_Name="Position_ID",
         Department_Name="Department_ID",
         Location_Name="Location_ID",
@@ -80,7 +82,8 @@ def latest_jobs(tables: Tables, own_versions: DataFrame, effective_date: date) -
 def manager_enrich(jobs: DataFrame, tables: Tables, earliest_day: date) -> DataFrame:
     """Add the direct manager's details on each job's ``day``, which is ``earliest_day`` or later.
 
-    A manager is looked up once per day, however many people report to them.
+    A manager is looked up once per day, however many people report to them. Their reports, and
+    the jobs without a manager, are spread over many tasks.
     """
     wanted = ["manager_assignment_id", "day"]
     manager_jobs = as_spans(
@@ -102,15 +105,13 @@ def manager_enrich(jobs: DataFrame, tables: Tables, earliest_day: date) -> DataF
             Manager_Email_Address=F.array_min(email_addresses("W1")),
         ),
     )
-    with_job = latest_valid_join(
-        jobs.select(wanted).distinct(),
-        wanted,
-        manager_jobs,
-        ["manager_assignment_id"],
-        "day",
-        tie_break=["effective_sequence"],
-    )
-    managers = latest_valid_join(
-        with_job, wanted, manager_people, ["manager_person_id"], "day", "left"
-    )
-    return jobs.join(managers, wanted, "left")
+
+    def look_up(days: DataFrame) -> DataFrame:
+        with_job = latest_valid_join(
+            days, wanted, manager_jobs, wanted[:1], "day", tie_break=["effective_sequence"]
+        )
+        return latest_valid_join(
+            with_job, wanted, manager_people, ["manager_person_id"], "day", "left"
+        )
+
+    return salted_lookup(jobs, wanted, VERSION_KEY, look_up, "left")

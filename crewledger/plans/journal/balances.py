@@ -1,15 +1,18 @@
-"""Payroll balances: signed sums of the amounts that feed them, accumulated action by action."""
+"""Payroll balances: signed sums of the amounts that feed them, accumulated action by action.
 
-from collections.abc import Mapping, Sequence
+Only the balances that an action really feeds are shuffled, as one map per action. The zeros of all
+other balances are spelled out afterwards, in the task that accumulates them.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from crewledger.functions.dates import fiscal_year
 from crewledger.functions.numbers import TOTAL, total_of_multiples
 from crewledger.operators.ordered import running_totals
-from crewledger.operators.sizing import has_large_group, setup_values
+from crewledger.operators.sizing import broadcast_if_small, has_large_group, setup_list
 from crewledger.plans import pay
 from crewledger.plans.pay import ACTION, PERIOD, RELATIONSHIP
 from crewledger.sources.tables import Source, Tables, open_tables
@@ -30,69 +33,88 @@ def balance_feeds(inputs: DataFrame) -> DataFrame:
     return inputs.select("input_value_id", F.inline("balance_feeds"))
 
 
-def action_balances(
-    tables: Tables, names: Sequence[str] | None = None, to_date: Sequence[str] = ("ptd_value",)
+def computed_balances(
+    tables: Tables, actions: DataFrame, names: DataFrame, to_date: Sequence[str] = ("ptd_value",)
 ) -> DataFrame:
-    """Every earnings action with the list ``balances``: one item per name, by default all.
+    """Each of the earnings ``actions`` once per ``balance_name`` that occurs in ``names``.
 
-    An item holds ``balance_name``, the action's own ``run_value`` and the ``to_date`` values. Until
-    the end each balance is a column, so all of them are shuffled and sorted as one row per action.
+    The rows have the action's own ``run_value`` and the ``to_date`` values, the longest span first.
     """
-    if names is None:
-        names = setup_values(balance_feeds(tables.pay_inputs), "balance_name")
-    columns = {
-        value: [f"{value}_{position}" for position in range(len(names))]
-        for value in ("run_value", *to_date)
-    }
-    rows = actions = pay.earnings_actions(tables).withColumn("fiscal_year", fiscal_year("end_date"))
-    if names:
-        rows = _with_run_values(actions, tables, dict(zip(columns["run_value"], names)))
-        split = has_large_group(tables.pay_actions, [RELATIONSHIP])
-        for value in to_date:
-            keys, totals = _ACCUMULATED_WITHIN[value], zip(columns[value], columns["run_value"])
-            rows = running_totals(rows, keys, ["action_sequence"], dict(totals), split)
-
-    balances = F.arrays_zip(
-        F.lit(list(names)).cast("array<string>").alias("balance_name"),
-        *[F.array(*columns[value]).cast(ArrayType(TOTAL)).alias(value) for value in columns],
-    )
-    return rows.select(*actions.columns, balances.alias("balances"))
-
-
-def _with_run_values(actions: DataFrame, tables: Tables, balances: Mapping[str, str]) -> DataFrame:
-    """Add what each action itself feeds to the balances, which are given by output column."""
-    scales = [
-        F.sum(F.when(F.col("balance_name") == name, F.col("scale"))).alias(column)
-        for column, name in balances.items()
-    ]
-    feeds = balance_feeds(tables.pay_inputs).where(F.col("balance_name").isin(*balances.values()))
+    feeds = balance_feeds(tables.pay_inputs).join(names, "balance_name", "semi")
     fed = (
-        pay.amounts_of(tables, feeds.groupBy("input_value_id").agg(*scales))
-        .groupBy(ACTION)
-        .agg(*[total_of_multiples("amount", column).alias(column) for column in balances])
+        pay.amounts_of(tables, broadcast_if_small(feeds))
+        .groupBy(ACTION, "balance_name")
+        .agg(total_of_multiples("amount", "scale").alias("run_value"))
+    )
+    year = fiscal_year("end_date", tables.site.fiscal_year_first_month)
+    widest = _ACCUMULATED_WITHIN[to_date[0]]
+    split = has_large_group(pay.earnings_actions(tables).withColumn("fiscal_year", year), widest)
+    rows = _with_value_maps(actions.withColumn("fiscal_year", year), fed, "run_value")
+    if not split:
+        # A fixed number, since adaptive execution would size the tasks without the zeros.
+        rows = rows.repartition(int(tables.spark.conf.get("spark.sql.shuffle.partitions")), *widest)
+    rows = _spelled_out(rows, names, "run_value")
+    for value in to_date:
+        keys = [*_ACCUMULATED_WITHIN[value], "balance_name"]
+        rows = running_totals(rows, keys, ["action_sequence"], {value: "run_value"}, split)
+    return rows.withColumns({value: F.col(value).cast(TOTAL) for value in to_date})
+
+
+def stored_balances(balances: DataFrame, actions: DataFrame, names: DataFrame) -> DataFrame:
+    """As ``computed_balances``, but with just the ``ptd_value`` that a stored table gives."""
+    with_maps = _with_value_maps(actions, stored_values(balances, "ptd_value"), "ptd_value")
+    return _spelled_out(with_maps, names, "ptd_value")
+
+
+def stored_values(balances: DataFrame, value: str) -> DataFrame:
+    """One of the ``DIMENSIONS`` of a table like ``balance_dimensions``, per action and balance."""
+    return (
+        balances.where((F.col("dimension") == DIMENSIONS[value]) & F.isnotnull("balance_name"))
+        .groupBy(ACTION, "balance_name")
+        .agg(F.sum("balance_value").cast(TOTAL).alias(value))
     )
-    zero_if_unfed = {column: F.zeroifnull(column) for column in balances}
-    return actions.join(fed, ACTION, "left").withColumns(zero_if_unfed)
 
 
 def period_to_date_balance(
     spark: SparkSession, source: Source, balances: Sequence[str] | None = None
 ) -> DataFrame:
     """Every balance after every action, accumulated from the start of the action's period."""
-    actions = action_balances(open_tables(spark, source), balances)
-    return actions.select(ACTION, F.inline("balances"))
+    rows = _of_all_actions(open_tables(spark, source), balances, ["ptd_value"])
+    return rows.select(ACTION, "balance_name", "run_value", "ptd_value")
 
 
 def balance_dimensions(
     spark: SparkSession, source: Source, balances: Sequence[str] | None = None
 ) -> DataFrame:
     """The balances that are not zero, by action and dimension, with the action's period."""
-    actions = action_balances(open_tables(spark, source), balances, ("ytd_value", "ptd_value"))
+    rows = _of_all_actions(open_tables(spark, source), balances, ["ytd_value", "ptd_value"])
     keys = [PERIOD, ACTION, "balance_name"]
     return (
-        actions.hint("rebalance", PERIOD)
-        .select(PERIOD, ACTION, F.inline("balances"))
+        rows.where(F.greatest(*map(F.abs, DIMENSIONS)) != 0)
+        .hint("rebalance", PERIOD)
         .withColumnsRenamed(DIMENSIONS)
         .unpivot(keys, list(DIMENSIONS.values()), "dimension", "balance_value")
         .where(F.col("balance_value") != 0)
     )
+
+
+def _of_all_actions(
+    tables: Tables, balances: Sequence[str] | None, to_date: Sequence[str]
+) -> DataFrame:
+    if balances is None:
+        names = balance_feeds(tables.pay_inputs)
+    else:
+        listed = F.lit(list(balances)).cast("array<string>")
+        names = tables.spark.range(1).select(F.explode(listed).alias("balance_name"))
+    return computed_balances(tables, pay.earnings_actions(tables), names, to_date)
+
+
+def _with_value_maps(actions: DataFrame, values: DataFrame, value: str) -> DataFrame:
+    by_name = F.map_from_entries(F.collect_list(F.struct("balance_name", value)))
+    return actions.join(values.groupBy(ACTION).agg(by_name.alias(value)), ACTION, "left")
+
+
+def _spelled_out(actions: DataFrame, names: DataFrame, value: str) -> DataFrame:
+    every_name = actions.withColumn("balance_name", F.explode(setup_list(names, "balance_name")))
+    own = F.try_element_at(value, F.col("balance_name"))
+    return every_name.withColumn(value, F.zeroifnull(own).cast(TOTAL))

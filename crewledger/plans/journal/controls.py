@@ -76,16 +76,16 @@ def unmapped_pay(spark: SparkSession, source: Source) -> DataFrame:
     tag is unusable.
     """
     tables = open_tables(spark, source)
-    lookups, usable = tables.lookup_values, F.col("tag").isin(DEBIT_TAG, CREDIT_TAG)
+    usable = F.col("tag").isin(DEBIT_TAG, CREDIT_TAG)
     through_balance = balance_feeds(tables.pay_inputs).join(
-        balance_mappings(lookups).where(usable), "balance_name"
+        balance_mappings(tables).where(usable), "balance_name"
     )
-    spellings = ledger_mappings(lookups).select(
+    spellings = ledger_mappings(tables).select(
         *named(spelling=fold_text("header_memo"), near_match=F.lit(True))
     )
     uncovered = (
         tables.pay_inputs.where(pay.is_money_input())
-        .join(element_mappings(lookups).where(usable), "element_name", "anti")
+        .join(element_mappings(tables).where(usable), "element_name", "anti")
         .join(through_balance, "input_value_id", "anti")
         .select("input_value_id", "element_name", fold_text("element_name").alias("spelling"))
         .join(spellings.distinct(), "spelling", "left")

@@ -7,14 +7,13 @@ that number in ``repeats``, so that totals can multiply where a join would repea
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.ledger import debit_credit
 from crewledger.functions.numbers import to_cents
 from crewledger.operators.joins import null_safe_join, repeat_rows
 from crewledger.operators.ranking import greatest_per_key
-from crewledger.operators.sizing import setup_values
 from crewledger.operators.temporal import (
     as_spans,
     counted_spans,
@@ -23,7 +22,7 @@ from crewledger.operators.temporal import (
     valid_on,
 )
 from crewledger.plans import pay
-from crewledger.plans.journal.balances import action_balances
+from crewledger.plans.journal.balances import computed_balances, stored_balances
 from crewledger.plans.journal.mappings import balance_mappings, element_mappings
 from crewledger.plans.pay import (
     ACTION,
@@ -35,7 +34,7 @@ from crewledger.plans.pay import (
     RESULT_KEY,
 )
 from crewledger.plans.staff import is_active_employee, main_versions
-from crewledger.settings import JOURNAL_PERIODS, LEGISLATION, RUN_DATE
+from crewledger.settings import JOURNAL_PERIODS, RUN_DATE
 from crewledger.sources.tables import Source, Tables, open_tables
 
 LINE_KEY = ("period_end", "account", "account_internal_id", "header_memo")
@@ -43,7 +42,8 @@ LINE_KEY = ("period_end", "account", "account_internal_id", "header_memo")
 
 def named_periods(tables: Tables, period_names: Sequence[str]) -> Tables:
     """The tables cut down to the earnings periods with these names, of any payroll."""
-    return pay.for_periods(tables, F.col("period_name").isin(*period_names))
+    relevant = pay.is_money_input() | _is_entered_amount() | (F.size("balance_feeds") > 0)
+    return pay.for_periods(tables, F.col("period_name").isin(*period_names), relevant)
 
 
 def journal_element_lines(
@@ -82,34 +82,31 @@ def element_postings(tables: Tables) -> DataFrame:
     amounts = pay.earnings_amounts(tables).where(~pay.is_retroactive() & valid_on(PAY_DAY))
     return (
         null_safe_join(amounts, owners, OWNER_KEY)
-        .join(element_mappings(tables.lookup_values), "element_name")
+        .join(element_mappings(tables), "element_name")
         .withColumnRenamed("end_date", "period_end")
         .select(*RESULT_KEY, "period_name", *LINE_KEY, *debit_credit("amount", "tag"), "repeats")
     )
 
 
-def balance_postings(tables: Tables, run_date: date, dedupe: bool = False) -> DataFrame:
+def balance_postings(
+    tables: Tables, run_date: date, dedupe: bool = False, balances: DataFrame | None = None
+) -> DataFrame:
     """Postings of period-to-date balances, each rounded to cents. A zero balance posts null.
 
     Every run of a period posts all that has accumulated, and mappings that share a name each count
     as often as there are of them. ``dedupe`` posts only a relationship's last run, and only once.
+    The balances are worked out from the results, unless a table of stored ``balances`` is given.
     """
-    mappings = balance_mappings(tables.lookup_values)
-    entered_amounts = tables.pay_inputs.where(F.upper("base_name") == "AMOUNT")
-    with_entered_amount = pay.results(tables).join(entered_amounts, "input_value_id", "semi")
-    actions = (
-        action_balances(tables, setup_values(mappings, "balance_name"))
-        .where(pay.is_completed())
-        .join(with_entered_amount.select(ACTION).distinct(), ACTION, "semi")
-        .join(_version_counts(tables, run_date), list(PAYSLIP_KEY))
-    )
-    if dedupe:
-        actions = greatest_per_key(actions, [RELATIONSHIP, PERIOD], ["action_sequence", ACTION])
+    mappings, actions = balance_mappings(tables), _with_versions(tables, run_date, dedupe)
+    if balances is None:
+        valued = computed_balances(tables, actions, mappings)
+    else:
+        valued = stored_balances(balances, actions, mappings)
     repeats = F.lit(1) if dedupe else F.col("versions") * F.col("namesakes")
     namesakes = F.count("*").over(Window.partitionBy("balance_name"))
     sides = debit_credit("balance", "tag")
     return (
-        actions.select("*", F.inline("balances"))
+        valued.where(F.col("versions").isNotNull())
         .join(mappings.withColumn("namesakes", namesakes), "balance_name")
         .withColumns({"balance": to_cents(F.nullifzero("ptd_value")), "repeats": repeats})
         .withColumnRenamed("end_date", "period_end")
@@ -117,9 +114,32 @@ def balance_postings(tables: Tables, run_date: date, dedupe: bool = False) -> Da
     )
 
 
-def posted_jobs(tables: Tables, legislation: str = LEGISLATION) -> DataFrame:
+def _is_entered_amount() -> Column:
+    return F.upper("base_name") == "AMOUNT"
+
+
+def _with_versions(tables: Tables, run_date: date, dedupe: bool) -> DataFrame:
+    """All earnings actions, with the ``versions`` that post their balances; null if none does."""
+    entered_amounts = tables.pay_inputs.where(_is_entered_amount())
+    entered = pay.results(tables).join(entered_amounts, "input_value_id", "semi")
+    has_entry = entered.select(ACTION).distinct().withColumn("has_entry", F.lit(True))
+    posts = pay.is_completed() & F.col("has_entry")
+    actions = (
+        pay.earnings_actions(tables)
+        .join(_version_counts(tables, run_date), list(PAYSLIP_KEY), "left")
+        .join(has_entry, ACTION, "left")
+        .withColumn("versions", F.when(posts, F.col("versions")))
+    )
+    if not dedupe:
+        return actions
+    posting = actions.dropna(subset="versions")
+    last = greatest_per_key(posting, [RELATIONSHIP, PERIOD], ["action_sequence", ACTION])
+    return pay.earnings_actions(tables).join(last.select(ACTION, "versions"), ACTION, "left")
+
+
+def posted_jobs(tables: Tables) -> DataFrame:
     """The ``counted_spans`` in which a person's balances are posted: active main employee jobs."""
-    in_scope = is_active_employee() & (F.col("legislation_code") == legislation)
+    in_scope = is_active_employee() & (F.col("legislation_code") == tables.site.legislation)
     versions = pay.since_first_period(tables, main_versions(tables.assignments))
     return counted_spans(versions.where(in_scope), "person_id")
 

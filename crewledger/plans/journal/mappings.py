@@ -5,27 +5,28 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.ledger import split_account
 from crewledger.operators.lookups import lookup_rows
-from crewledger.settings import BALANCE_CODES, LEDGER_LOOKUP
+from crewledger.sources.tables import Tables
 
 
-def ledger_mappings(lookups: DataFrame) -> DataFrame:
+def ledger_mappings(tables: Tables) -> DataFrame:
     """All mappings, in every language, enabled or not. ``header_memo`` is the name they map."""
-    return lookup_rows(lookups, LEDGER_LOOKUP).select(
+    return lookup_rows(tables.lookup_values, tables.site.ledger_lookup).select(
         "lookup_code",
         "language",
         F.col("meaning").alias("header_memo"),
+        F.col("description").alias("account_text"),
         *split_account("description"),
         "tag",
     )
 
 
-def balance_mappings(lookups: DataFrame) -> DataFrame:
+def balance_mappings(tables: Tables) -> DataFrame:
     """The mappings of balances, by ``balance_name``."""
-    mappings = ledger_mappings(lookups).where(F.col("lookup_code").like(BALANCE_CODES))
+    mappings = ledger_mappings(tables).where(F.col("lookup_code").like(tables.site.balance_codes))
     return mappings.withColumn("balance_name", F.col("header_memo"))
 
 
-def element_mappings(lookups: DataFrame) -> DataFrame:
+def element_mappings(tables: Tables) -> DataFrame:
     """The mappings of pay elements, by ``element_name``."""
-    mappings = ledger_mappings(lookups).where(~F.col("lookup_code").like(BALANCE_CODES))
+    mappings = ledger_mappings(tables).where(~F.col("lookup_code").like(tables.site.balance_codes))
     return mappings.withColumn("element_name", F.col("header_memo"))

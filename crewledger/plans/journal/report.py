@@ -1,10 +1,9 @@
 """The payroll journal in the layout that the general ledger imports."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions import named
@@ -19,70 +18,37 @@ from crewledger.plans.journal.lines import (
     named_periods,
 )
 from crewledger.settings import CLOSED_PERIODS, JOURNAL_PERIODS, LAST_MONTH_END, RUN_DATE
+from crewledger.sites import Site
 from crewledger.sources.tables import Source, Tables, open_tables
 
 
-@dataclass(frozen=True)
-class JournalLayout:
-    """The fixed values of the ledger's import file."""
-
-    subsidiary: str = "2"
-    currency: str = "GBP"
-    id_suffix: str = "99"
-    memo_label: str = "UK Payroll"
-    # What the import expects in the segments that payroll does not use.
-    filler: str = " "
-
-    def columns(self) -> list[Column]:
-        """The file's columns, from a row with ``LINE_KEY``, ``debit`` and ``credit``."""
-        filler = F.lit(self.filler)
-        return named(
-            External_Id=journal_id("period_end", self.id_suffix),
-            Subsidiary=F.lit(self.subsidiary),
-            Date=format_date("period_end"),
-            Currency=F.lit(self.currency),
-            Account="account",
-            Account_Internal_ID="account_internal_id",
-            Sales_Organisation=filler,
-            Item_Class=filler,
-            Item_class_Internal_id=filler,
-            Location=filler,
-            Business_Line=filler,
-            Debit=format_money("debit"),
-            Credit=format_money("credit"),
-            Header_Memo="header_memo",
-            Line_Memo=journal_memo("period_end", self.memo_label),
-        )
-
-
-STANDARD_LAYOUT = JournalLayout()
-
-
 def payroll_journal(
     spark: SparkSession,
     source: Source,
     period_names: Sequence[str] = JOURNAL_PERIODS,
     run_date: date = RUN_DATE,
     dedupe: bool = False,
-    layout: JournalLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Debit and credit totals of the named periods per period end, account and memo.
 
     Rows are ordered by memo, and the two sides are never netted. ``dedupe`` counts a balance once.
     """
     tables = named_periods(open_tables(spark, source), period_names)
-    return journal_of(tables, run_date, dedupe, layout)
+    return journal_of(tables, run_date, dedupe)
 
 
 def journal_of(
     tables: Tables,
     run_date: date,
     dedupe: bool = False,
-    layout: JournalLayout = STANDARD_LAYOUT,
     by: Sequence[str] = (),
+    balances: DataFrame | None = None,
 ) -> DataFrame:
-    """The journal of all periods in ``tables``. ``by=["period_name"]`` keeps the names apart."""
-    return _laid_out(_totals(tables, run_date, dedupe, by), layout, by)
+    """The journal of all periods in ``tables``. ``by=["period_name"]`` keeps the names apart.
+
+    Given a table of stored ``balances``, it posts those as they stand and works none out.
+    """
+    return _laid_out(_totals(tables, run_date, dedupe, by, balances), tables.site, by)
 
 
 def journal_adjustments(
@@ -91,17 +57,18 @@ def journal_adjustments(
     period_names: Sequence[str] = CLOSED_PERIODS,
     posted_on: date = LAST_MONTH_END,
     dedupe: bool = False,
-    layout: JournalLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
     """The lines that bring a journal posted on an earlier day up to date with late entries.
 
     The journal is worked out as it stood on ``posted_on`` and as it stands now. Each line whose net
     has moved gets that movement as a debit or a credit, so a closed period need not be reposted.
     """
-    tables = named_periods(open_tables(spark, source), period_names)
+    tables = open_tables(spark, source)
     net = F.zeroifnull(to_cents("debit")) - F.zeroifnull(to_cents("credit"))
-    now = _totals(tables, posted_on, dedupe)
-    posted = _totals(tables.as_entered_by(posted_on), posted_on, dedupe)
+    now, posted = (
+        _totals(named_periods(state, period_names), posted_on, dedupe)
+        for state in (tables, tables.as_entered_by(posted_on))
+    )
     adjustments = (
         union_all([now.withColumn("movement", net), posted.withColumn("movement", -net)])
         .groupBy(*LINE_KEY)
@@ -109,7 +76,7 @@ def journal_adjustments(
         .where(F.col("movement") != 0)
         .select(*LINE_KEY, *sides_of(F.col("movement")))
     )
-    return _laid_out(adjustments, layout)
+    return _laid_out(adjustments, tables.site)
 
 
 def debit_credit_totals(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,11 +85,35 @@ def debit_credit_totals(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return postings.groupBy(*keys).agg(*sides)
 
 
-def _totals(tables: Tables, run_date: date, dedupe: bool, by: Sequence[str] = ()) -> DataFrame:
-    postings = union_all([element_postings(tables), balance_postings(tables, run_date, dedupe)])
-    return debit_credit_totals(postings, [*by, *LINE_KEY])
-
-
-def _laid_out(totals: DataFrame, layout: JournalLayout, by: Sequence[str] = ()) -> DataFrame:
+def _totals(
+    tables: Tables,
+    run_date: date,
+    dedupe: bool,
+    by: Sequence[str] = (),
+    balances: DataFrame | None = None,
+) -> DataFrame:
+    postings = [element_postings(tables), balance_postings(tables, run_date, dedupe, balances)]
+    return debit_credit_totals(union_all(postings), [*by, *LINE_KEY])
+
+
+def _laid_out(totals: DataFrame, site: Site, by: Sequence[str] = ()) -> DataFrame:
+    unused = F.lit(site.unused_segment)
+    columns = named(
+        External_Id=journal_id("period_end", site.journal_id_suffix, site.fiscal_year_first_month),
+        Subsidiary=F.lit(site.subsidiary),
+        Date=format_date("period_end"),
+        Currency=F.lit(site.currency),
+        Account="account",
+        Account_Internal_ID="account_internal_id",
+        Sales_Organisation=unused,
+        Item_Class=unused,
+        Item_class_Internal_id=unused,
+        Location=unused,
+        Business_Line=unused,
+        Debit=format_money("debit"),
+        Credit=format_money("credit"),
+        Header_Memo="header_memo",
+        Line_Memo=journal_memo("period_end", site.memo_label),
+    )
     in_order = totals.orderBy(*by, "header_memo", "period_end", "account", "account_internal_id")
-    return in_order.select(*by, *layout.columns())
+    return in_order.select(*by, *columns)

@@ -1,30 +1,29 @@
 """Patterns in the benefits that people choose.
 
 Both models work on the distinct baskets, each weighted by the people who hold it. There are far
-fewer of those than people, and everyone with the same basket gets the same answer.
+fewer of those than people, and everyone with the same basket gets the same answer. Baskets stay
+sparse, so the cost follows what is held and not how many elements there are.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.operators.joins import union_all
 from crewledger.operators.ranking import top_per_key
-from crewledger.operators.sizing import setup_values
+from crewledger.operators.sizing import broadcast_if_small
+from crewledger.operators.skew import salted_join
 from crewledger.operators.temporal import START, as_of_snapshot
 from crewledger.plans.benefits.catalogue import benefit_baskets
+from crewledger.plans.models.features import fit_encoder
 from crewledger.settings import RUN_DATE, YEAR_BEFORE_RUN
 from crewledger.sources.tables import Source, open_tables
 from crewledger.storage.workspace import materialize
 
-# The models have one parameter per benefit element or pair of them.
-MAX_ELEMENTS = 1000
+_ELEMENT = "element_type_id"
+_SCORE_UNITS = 1e9
 
 
 def benefit_segments(
@@ -39,81 +38,88 @@ def benefit_segments(
     ``distance`` is the squared distance of a person's choices from the mean of their segment.
     """
     tables = open_tables(spark, source)
-    entries = as_of_snapshot(tables.element_entries, run_date)
-    people = materialize(benefit_baskets(entries, tables.pay_inputs))
-    elements = _elements_held(people)
+    people = materialize(benefit_baskets(as_of_snapshot(tables.element_entries, run_date), tables))
     columns = ("person_id", F.size("basket").alias("benefits_held"), "segment", "distance")
-    if not elements:
+    if people.isEmpty():
         return people.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)}).select(*columns)
 
+    baskets = _weighted_baskets(people).withColumn("traits", F.col("basket").cast("array<string>"))
     # In a fixed order, so that the seeds choose the same starting points in every run.
-    points = materialize(_weighted_baskets(people, elements).orderBy("basket"))
+    points = materialize(fit_encoder(baskets, []).transform(baskets).orderBy("basket"))
     k_means = KMeans(k=segments, weightCol="people", predictionCol="segment")
     models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-
-    mean = Summarizer.mean(F.col("features"), F.col("people"))
-    centres = assigned.groupBy("segment").agg(vector_to_array(mean).alias("centre"))
-    offsets = F.zip_with(vector_to_array(F.col("features")), "centre", lambda a, b: a - b)
-    distance = F.aggregate(offsets, F.lit(0.0), lambda so_far, offset: so_far + offset * offset)
-    measured = assigned.join(centres, "segment").withColumn("distance", distance)
-    return people.join(measured, "basket").select(*columns)
+    measured = _distances(materialize(assigned.select("basket", "people", "segment")))
+    return salted_join(people, measured, ["basket"], ["person_id"]).select(*columns)
 
 
 def benefit_suggestions(
-    spark: SparkSession,
-    source: Source,
-    cut_off: date = YEAR_BEFORE_RUN,
-    count: int = 3,
-    shrinkage: float = 0.05,
+    spark: SparkSession, source: Source, cut_off: date = YEAR_BEFORE_RUN, count: int = 3
 ) -> DataFrame:
     """The ``count`` benefits that each person is most likely to add to those taken by the cut-off.
 
-    Holding each element is predicted from holding the others by ridge regression, all at once in
-    closed form (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). ``shrinkage``
-    is the penalty per person.
+    An element scores its share of all people, and for each element already held, how much more or
+    less often its holders take it. Elements never held with any of those follow by popularity.
     """
     tables = open_tables(spark, source)
     taken = tables.element_entries.where(F.col(START) <= cut_off)
-    people = materialize(benefit_baskets(taken, tables.pay_inputs))
-    elements = _elements_held(people)
-    holdings = _weighted_baskets(people, elements).withColumn("held", F.explode("basket"))
+    people = materialize(benefit_baskets(taken, tables))
+    everyone, largest = people.select(F.count("*"), F.max(F.size("basket"))).first()
+    baskets = _weighted_baskets(people)
+    holdings = baskets.withColumn("held", F.explode("basket"))
+    holders = materialize(holdings.groupBy("held").agg(F.sum("people").alias("holders")))
+    popularity = holders.select(
+        F.col("held").alias(_ELEMENT), _in_units(F.col("holders") / everyone).alias("share")
+    )
+    chances = (
+        holdings.withColumn(_ELEMENT, F.explode("basket"))
+        .groupBy("held", _ELEMENT)
+        .agg(F.sum("people").alias("together"))
+        .join(holders, "held")
+        .select("held", _ELEMENT, _in_units(F.col("together") / F.col("holders")).alias("chance"))
+    )
 
+    # However many of these a basket holds already, enough are left to suggest.
+    favourites = popularity.orderBy(F.desc("share"), _ELEMENT).limit(count + (largest or 0))
+    fallbacks = F.explode(favourites.select(F.collect_list(_ELEMENT)).scalar())
+    related = holdings.join(broadcast_if_small(materialize(chances)), "held")
+    score = F.sum("chance") - (F.size("basket") - 1) * F.max("share")
     scores = (
-        holdings.join(_fit_weights(holdings, elements, shrinkage * people.count()), "held")
-        .where(~F.array_contains("basket", F.col("element_type_id")))
-        .groupBy("basket", "element_type_id")
-        .agg(F.sum("weight").alias("score"))
+        union_all([related, baskets.withColumn(_ELEMENT, fallbacks)])
+        .where(~F.array_contains("basket", F.col(_ELEMENT)))
+        .join(broadcast_if_small(popularity), _ELEMENT)
+        .groupBy("basket", _ELEMENT)
+        .agg(score.alias("score"), F.max("share").alias("share"))
     )
-    best_first = [F.desc("score"), "element_type_id"]
+    best_first = [F.desc("score"), F.desc("share"), _ELEMENT]
     best = top_per_key(scores, ["basket"], best_first, count, "suggestion_rank")
-    return people.join(best, "basket").select("person_id", "suggestion_rank", "element_type_id")
+    suggested = salted_join(people, best, ["basket"], ["person_id"])
+    return suggested.select("person_id", "suggestion_rank", _ELEMENT)
 
 
-def _elements_held(people: DataFrame) -> list[int]:
-    return setup_values(people.select(F.explode("basket").alias("held")), "held", MAX_ELEMENTS)
+def _weighted_baskets(people: DataFrame) -> DataFrame:
+    return people.groupBy("basket").agg(F.count("*").alias("people"))
 
 
-def _weighted_baskets(people: DataFrame, elements: Sequence[int]) -> DataFrame:
-    """Each distinct basket with its number of ``people``, and as 0/1 ``features`` per element."""
-    listed = F.lit(list(elements)).cast("array<long>")
-    held = F.transform(listed, lambda element: F.array_contains("basket", element).cast("double"))
-    baskets = people.groupBy("basket").agg(F.count("*").cast("double").alias("people"))
-    return baskets.withColumn("features", array_to_vector(held))
+def _in_units(share: Column) -> Column:
+    """As whole numbers, shares add up to the same score in any order."""
+    return F.round(share * _SCORE_UNITS).cast("long")
 
 
-def _fit_weights(holdings: DataFrame, elements: Sequence[int], penalty: float) -> DataFrame:
-    """The ``weight`` that each ``held`` element lends to each ``element_type_id``.
-
-    Spark sums how often elements are held together; only that small matrix is inverted locally.
-    """
-    together = np.zeros((len(elements), len(elements)))
-    sums = holdings.groupBy("held").agg(Summarizer.sum(F.col("features"), F.col("people")))
-    for element, counts in sums.collect():
-        together[elements.index(element)] = counts.toArray().round()
-    precision = np.linalg.inv(together + penalty * np.eye(len(elements)))
-    # As whole numbers, weights add up to the same score in any order.
-    weights = (-precision / np.diag(precision) * 1e9).round().astype("int64").ravel()
-    held, other = np.meshgrid(*[np.array(elements, "int64")] * 2, indexing="ij")
-    table = pa.table({"held": held.ravel(), "element_type_id": other.ravel(), "weight": weights})
-    return holdings.sparkSession.createDataFrame(table)
+def _distances(assigned: DataFrame) -> DataFrame:
+    """Each basket's squared ``distance`` from its segment's mean, from just the elements held."""
+    holdings = assigned.withColumn("held", F.explode("basket"))
+    sizes = assigned.groupBy("segment").agg(F.sum("people").alias("size"))
+    means = (
+        holdings.groupBy("segment", "held")
+        .agg(F.sum("people").alias("holders"))
+        .join(sizes, "segment")
+        .select("segment", "held", (F.col("holders") / F.col("size")).alias("mean"))
+    )
+    means, mean = materialize(means), F.col("mean")
+    from_nothing = means.groupBy("segment").agg(F.sum(mean * mean).alias("if_empty"))
+    return (
+        holdings.join(broadcast_if_small(means.join(from_nothing, "segment")), ["segment", "held"])
+        .groupBy("basket", "segment")
+        .agg(F.greatest(F.max("if_empty") + F.sum(1 - 2 * mean), F.lit(0.0)).alias("distance"))
+    )

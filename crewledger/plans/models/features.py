@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
 
-# The rarest traits beyond this many get no indicator, which keeps models of a fixed size.
-MAX_TRAITS = 2000
+# The most that a Spark vector can index. By default the rarest traits would get no indicator.
+_EVERY_TRAIT = 2**31 - 1
 
 
 def traits(*columns: str) -> Column:
@@ -26,7 +26,7 @@ def years_since(start: ColumnOrName, day: Column) -> Column:
 def fit_encoder(rows: DataFrame, numbers: Sequence[str]) -> PipelineModel:
     """Learn to turn the list ``traits`` and the columns ``numbers`` into a vector ``features``."""
     indicators = CountVectorizer(
-        inputCol="traits", outputCol="indicators", vocabSize=MAX_TRAITS, binary=True
+        inputCol="traits", outputCol="indicators", vocabSize=_EVERY_TRAIT, binary=True
     )
     assembler = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features")
     return Pipeline(stages=[indicators, assembler]).fit(rows)

@@ -17,16 +17,12 @@ _MIN_MONTHS_FOR_TREND = 4
 
 
 def payroll_cost_forecast(
-    spark: SparkSession,
-    source: Source,
-    first_month: date = FORECAST_START,
-    months: int = 3,
-    history_months: int = 12,
+    spark: SparkSession, source: Source, first_month: date = FORECAST_START, months: int = 3
 ) -> DataFrame:
     """Each element's ``forecast`` cost for the months from ``first_month``, beside the ``actual``.
 
-    The forecast continues the straight-line trend of the ``history_months`` before, leaving out
-    one-off months. Retroactive pay is not part of either figure.
+    The forecast continues the straight-line trend of all earlier months, leaving out
+    one-off ones. Retroactive pay is not part of either figure.
     """
     offset = month_number(pay.PAY_DAY) - month_number(F.lit(first_month))
     monthly = (
@@ -37,7 +33,7 @@ def payroll_cost_forecast(
     )
     offset = F.col("offset")
     # From its first payment on, a month in which an element was not paid cost nothing.
-    calendar = F.sequence(F.greatest("first_paid", F.lit(-history_months)), F.lit(months - 1))
+    calendar = F.sequence("first_paid", F.lit(months - 1))
     series = (
         monthly.groupBy("element_name")
         .agg(

@@ -33,8 +33,8 @@ def leaver_risk(
 ) -> DataFrame:
     """Each employee's ``risk`` of leaving in the year after ``cut_off``, and whether they did.
 
-    A logistic regression learns from the staff on the same day of earlier years, whose following
-    year was over by the cut-off. Nothing that happened after the cut-off informs a risk.
+    A logistic regression learns from the staff on the same day of the ``training_years`` before,
+    whose following year was over by the cut-off. Nothing that happened after it informs a risk.
     """
     tables = open_tables(spark, source)
     staff = materialize(_staff_by_year(tables, cut_off, range(training_years + 1)))
@@ -70,7 +70,8 @@ def _staff_by_year(tables: Tables, cut_off: date, years_back: Sequence[int]) ->
         .where(F.col(LEAVE_DATE).isNull() | (F.col(LEAVE_DATE) > day))
     )
     born = F.col("date_of_birth")
-    employees = with_unit_names(employees, tables.org_units, "day", title="position_id")
+    language = tables.site.language
+    employees = with_unit_names(employees, tables.org_units, "day", language, title="position_id")
     described = employees.withColumns(
         {
             # Position titles begin with their grade, such as Trainee or Senior.

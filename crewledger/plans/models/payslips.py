@@ -10,6 +10,7 @@ from crewledger.functions import named
 from crewledger.functions.dates import month_number
 from crewledger.operators.joins import null_safe_join, union_all
 from crewledger.operators.ordered import running_totals
+from crewledger.operators.sizing import broadcast_if_small
 from crewledger.plans import pay
 from crewledger.plans.pay import PAYSLIP_KEY, PERIOD
 from crewledger.plans.staff import posts_on
@@ -18,6 +19,7 @@ from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.workspace import materialize
 
 _PERSON = ("payroll_id", "position_id", "person_id")
+_PEERS = (("payroll_id",), ("payroll_id", "position_id"))
 _PAYSLIP = (*_PERSON, PERIOD, "period_name")
 
 # What the wider circles say counts as much as this many payslips of the narrower one.
@@ -27,25 +29,28 @@ _MATERIALITY = 0.02
 
 
 def payslip_anomaly_scores(
-    spark: SparkSession, source: Source, run_date: date = RUN_DATE, history_months: int = 12
+    spark: SparkSession, source: Source, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Score and rank the payslips processed in the month of ``run_date``, most unusual first.
 
     Each element has an expected amount and a spread. They are learned from the person's earlier
     payslips and, the fewer those are, from their position and then their whole payroll.
     ``anomaly_score`` is the length of the vector of deviations measured in spreads; an element that
-    is usually there but missing deviates too. ``review_rank`` counts from 1 in each period, and the
-    ``main_`` columns describe the element that deviates most.
+    the person has had, or that most of their peers have, deviates too if it is missing.
+    ``review_rank`` counts from 1 in each period, and the ``main_`` columns describe the element
+    that deviates most.
     """
-    lines = materialize(_lines(open_tables(spark, source), run_date, history_months))
+    lines = materialize(_lines(open_tables(spark, source), run_date))
     profiles = materialize(_profiles(lines))
     history, current = profiles.where(~F.col("is_current")), lines.where("is_current")
     amount = F.col("amount")
-    had_before = null_safe_join(
-        current.select(*_PAYSLIP).distinct(), history.dropna(subset=["element_name"]), _PERSON
-    )
+    payslips = current.select(*_PAYSLIP).distinct()
+    had_before = null_safe_join(payslips, history.dropna(subset=["element_name"]), _PERSON)
+    peers_have = [
+        null_safe_join(payslips, _usual_elements(profiles, circle), circle) for circle in _PEERS
+    ]
     compared = (
-        union_all([current, had_before])
+        union_all([current, had_before, *peers_have])
         .groupBy(*_PAYSLIP, "element_name")
         .agg(F.zeroifnull(F.sum(amount)).alias("amount"))
         .withColumns(dict.fromkeys(("expected", "spread", "size"), F.lit(None).cast("double")))
@@ -70,13 +75,13 @@ def payslip_anomaly_scores(
     return running_totals(scores, [PERIOD], most_unusual_first, {"review_rank": F.lit(1)})
 
 
-def _lines(tables: Tables, run_date: date, history_months: int) -> DataFrame:
+def _lines(tables: Tables, run_date: date) -> DataFrame:
     """The regular ``amount`` per payslip and element, this month and in the months before."""
     age = month_number(F.lit(run_date)) - month_number(pay.PAY_DAY)
     positions = posts_on(tables.assignments, run_date).select("person_id", "position_id")
     return (
         pay.paid_amounts(tables)
-        .where(~pay.is_retroactive() & age.between(0, history_months))
+        .where(~pay.is_retroactive() & (age >= 0))
         .withColumn("is_current", age == 0)
         .groupBy(*PAYSLIP_KEY, "period_name", "payroll_id", "is_current", "element_name")
         .agg(F.sum("amount").cast("double").alias("amount"))
@@ -95,6 +100,16 @@ def _profiles(lines: DataFrame) -> DataFrame:
     return union_all([lines, sizes]).groupBy(*_PERSON, "is_current", "element_name").agg(*moments)
 
 
+def _usual_elements(profiles: DataFrame, circle: Sequence[str]) -> DataFrame:
+    """The elements that are on more than half of a circle's payslips."""
+    counts = profiles.groupBy(*circle, "element_name").agg(F.sum("count").alias("count"))
+    of_element = F.col("element_name").isNotNull()
+    payslips = counts.where(~of_element).select(*circle, F.col("count").alias("payslips"))
+    shares = null_safe_join(counts.where(of_element), payslips, circle)
+    usual = shares.where(2 * F.col("count") > F.col("payslips")).select(*circle, "element_name")
+    return broadcast_if_small(materialize(usual))
+
+
 def _refined(compared: DataFrame, profiles: DataFrame, circle: Sequence[str]) -> DataFrame:
     """Move ``expected``, ``spread`` and ``size`` toward what the profiles of one circle show.
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions import named
-from crewledger.functions.rates import FULL_WEEK_HOURS
 from crewledger.operators.joins import union_all
 from crewledger.plans.models.features import fit_encoder, traits, years_since
 from crewledger.plans.staff import SERVICE_KEY, salaried_employees, with_unit_names
@@ -19,8 +18,6 @@ from crewledger.storage.workspace import materialize
 _NUMBERS = ("service", "log_service")
 # A salary this many times above or below the typical one is taken for a keying error.
 _IMPLAUSIBLE_FACTOR = 15
-# The estimate where there is nobody else to learn from.
-_FALLBACK_SALARY = 35_000.0
 
 
 def expected_salary_model(
@@ -29,7 +26,8 @@ def expected_salary_model(
     """Each employee's full-time salary beside the one expected from their job, place and service.
 
     The staff is divided into ``folds``, and each is predicted by a ridge regression on the log
-    salaries of the others, so nobody's own salary shapes their estimate.
+    salaries of the others, so nobody's own salary shapes their estimate. A sole employee has
+    nobody to learn from, and gets the 1 of an untrained model.
     """
     staff = _described_staff(open_tables(spark, source), run_date)
     staff = materialize(staff.withColumn("fold", F.pmod(F.xxhash64("person_id"), F.lit(folds))))
@@ -41,18 +39,23 @@ def expected_salary_model(
 
 
 def _predict(employees: DataFrame, others: DataFrame) -> DataFrame:
-    others = others.withColumn("label", F.log("full_time_salary"))
+    salary = F.col("full_time_salary")
+    others = others.withColumn("label", F.log(salary))
     typical = others.approxQuantile("label", [0.5], 0.001)
     if typical:
         plausible = F.abs(F.col("label") - typical[0]) < math.log(_IMPLAUSIBLE_FACTOR)
-        model = LinearRegression(regParam=0.001, solver="normal").fit(others.where(plausible))
-        employees, estimate = model.transform(employees), F.exp("prediction")
+        regression = LinearRegression(regParam=0.001, solver="l-bfgs", tol=1e-4, maxIter=40)
+        employees = regression.fit(others.where(plausible)).transform(employees)
+        estimate = F.exp("prediction")
     else:
-        estimate = F.lit(_FALLBACK_SALARY)
-    return employees.select("person_id", "full_time_salary", estimate.alias("predicted_salary"))
+        # Everyone is in this fold, so each gets the mean of all the others.
+        count, total = employees.select(F.count("*"), F.sum(salary)).first()
+        estimate = (total - salary) / (count - 1) if count > 1 else F.lit(1.0)
+    return employees.select("person_id", salary, estimate.alias("predicted_salary"))
 
 
 def _described_staff(tables: Tables, run_date: date) -> DataFrame:
+    site = tables.site
     employees = (
         salaried_employees(tables, run_date)
         .join(tables.service_periods, list(SERVICE_KEY), "left")
@@ -62,8 +65,9 @@ def _described_staff(tables: Tables, run_date: date) -> DataFrame:
     # The words of the title let a rare position borrow from others of its grade and trade.
     title_words = F.regexp_extract_all(F.coalesce("title", F.lit("")), F.lit(r"\p{L}+"), 0)
     service = years_since("date_start", F.col("day"))
-    full_week_salary = (F.col("salary_amount") * FULL_WEEK_HOURS).cast("double")
-    return with_unit_names(employees, tables.org_units, "day", title="position_id").select(
+    full_week_salary = (F.col("salary_amount") * site.full_week_hours).cast("double")
+    titled = with_unit_names(employees, tables.org_units, "day", site.language, title="position_id")
+    return titled.select(
         "person_id",
         *named(
             full_time_salary=full_week_salary / F.col("normal_hours"),

@@ -7,10 +7,10 @@ it meets the actions, and that join is the only one in which all its amounts are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions import ColumnOrName
 from crewledger.functions.dates import month_number
 from crewledger.functions.numbers import AMOUNT, is_amount, total
 from crewledger.operators.joins import wildcard_patterns
-from crewledger.operators.sizing import MAX_BROADCAST_IDS, setup_values
 from crewledger.operators.temporal import END, counted_spans, not_ended, temporal_join
 from crewledger.operators.timelines import by_month
 from crewledger.sources.schemas import SCHEMAS
@@ -31,6 +31,13 @@ OWNER_KEY = (RELATIONSHIP, PERIOD, *JOB_IDS)
 # The names of the inputs whose values are money.
 MONEY_INPUTS = ("Pay Value", "Contribution Amount", "Amount Deducted", "Net Pay")
 
+RESULT_COLUMNS = SCHEMAS["pay_results"].names
+
+# The struct in which a result carries the columns of its action, once for_periods has joined it.
+_ATTACHED = "attached_action"
+_OWN_PERIOD = "earn_time_period_id"
+_MAX_BROADCAST_ACTIONS = 500_000
+
 
 def is_money_input() -> Column:
     """Whether an input's values are money, as opposed to hours, codes or notes."""
@@ -64,7 +71,8 @@ def is_retroactive() -> Column:
 
 def results(tables: Tables) -> DataFrame:
     """The payroll results, without the further columns of a loaded copy."""
-    return tables.pay_results.select(SCHEMAS["pay_results"].names)
+    stored = tables.pay_results
+    return stored.select(*RESULT_COLUMNS, *[name for name in stored.columns if name == _ATTACHED])
 
 
 def earnings_periods(tables: Tables) -> DataFrame:
@@ -82,12 +90,16 @@ def with_earnings_action(rows: DataFrame, tables: Tables) -> DataFrame:
 
     The period is added last, so its columns stay out of the shuffle.
     """
-    return rows.join(_actions(tables), ACTION).join(earnings_periods(tables), PERIOD)
+    if _ATTACHED in rows.columns:
+        with_action = rows.select("*", f"{_ATTACHED}.*").drop(_ATTACHED)
+    else:
+        with_action = rows.join(_actions(tables), ACTION)
+    return with_action.join(earnings_periods(tables), PERIOD)
 
 
 def _actions(tables: Tables) -> DataFrame:
     return tables.pay_actions.withColumnsRenamed(
-        {"earn_time_period_id": PERIOD, "creation_date": "action_created"}
+        {_OWN_PERIOD: PERIOD, "creation_date": "action_created"}
     )
 
 
@@ -130,34 +142,44 @@ def action_totals(tables: Tables, where: Column) -> DataFrame:
     return money_amounts(tables).where(where).groupBy(ACTION).agg(total("amount").alias("amount"))
 
 
-def malformed_amounts(tables: Tables) -> DataFrame:
-    """The results of money inputs whose value is neither null nor an amount, unchanged."""
-    return (
-        results(tables)
-        .join(tables.pay_inputs.where(is_money_input()), "input_value_id", "semi")
-        .where(~is_amount("result_value"))
-        .select(SCHEMAS["pay_results"].names)
-    )
+def malformed_amounts(tables: Tables, *added: ColumnOrName) -> DataFrame:
+    """The results of money inputs whose value is neither null nor an amount, unchanged.
+
+    Any ``added`` columns are taken from the result's earnings action and period.
+    """
+    inputs = tables.pay_inputs.where(is_money_input())
+    money = results(tables).join(inputs, "input_value_id", "semi")
+    malformed = money.where(~is_amount("result_value"))
+    if added:
+        malformed = with_earnings_action(malformed, tables)
+    return malformed.select(*RESULT_COLUMNS, *added)
 
 
-def for_periods(tables: Tables, chosen: Column) -> Tables:
-    """The tables cut down to the earnings periods that meet ``chosen``, and to their results.
+def for_periods(tables: Tables, chosen: Column, inputs: Column | None = None) -> Tables:
+    """The tables cut down to the earnings periods that meet ``chosen``, with their payroll.
 
-    Reports on a few periods read the results several times. The history is therefore scanned once
-    and the part that they need is stored, unless it is already partitioned by period.
+    Reports on a few periods read the actions and results several times. The history is therefore
+    scanned once and the part that they need is stored: the actions, and their results with those
+    actions attached. Only the results of ``inputs`` that meet that condition are kept. Results that
+    are already partitioned by period are read where they lie.
     """
     tables = tables.replace(pay_periods=earnings_periods(tables).where(chosen))
+    periods = tables.pay_periods.select(PERIOD)
+    in_periods = tables.pay_actions.join(periods, F.col(_OWN_PERIOD) == F.col(PERIOD), "semi")
+    tables = tables.replace(pay_actions=materialize(in_periods))
     if PERIOD in tables.pay_results.columns:
-        in_periods = F.col(PERIOD).isin(setup_values(tables.pay_periods, PERIOD))
-        return tables.replace(pay_results=tables.pay_results.where(in_periods))
+        return tables.replace(pay_results=tables.pay_results.join(periods, PERIOD, "semi"))
 
-    actions = earnings_actions(tables).select(ACTION)
+    actions = _actions(tables)
     count, lowest, highest = actions.select(F.count("*"), F.min(ACTION), F.max(ACTION)).first()
-    if count <= MAX_BROADCAST_IDS:
+    actions = actions.select(ACTION, F.struct(actions.drop(ACTION).columns).alias(_ATTACHED))
+    if count <= _MAX_BROADCAST_ACTIONS:
         actions = F.broadcast(actions)
     # Ids mostly rise with time, so their range lets the scan skip the files of other periods.
-    in_range = results(tables).where(F.col(ACTION).between(lowest, highest))
-    return tables.replace(pay_results=materialize(in_range.join(actions, ACTION, "semi")))
+    wanted = results(tables).where(F.col(ACTION).between(lowest, highest))
+    if inputs is not None:
+        wanted = wanted.join(tables.pay_inputs.where(inputs), "input_value_id", "semi")
+    return tables.replace(pay_results=materialize(wanted.drop(_ATTACHED).join(actions, ACTION)))
 
 
 def since_first_period(tables: Tables, history: DataFrame, end: str = END) -> DataFrame:

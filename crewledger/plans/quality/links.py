@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from crewledger.functions import named
 from crewledger.operators.joins import union_all
 from crewledger.operators.lookups import is_enabled
-from crewledger.settings import COUNTRY_LOOKUP, SEX_LOOKUP
 from crewledger.sources.tables import Source, Tables, open_tables
 
 # For each table, its columns that refer to a row of another table.
@@ -37,9 +36,6 @@ ID_COLUMNS = {
     "pay_inputs": "input_value_id",
 }
 
-# For each lookup type, the table and column that use its codes.
-CODED_COLUMNS = {SEX_LOOKUP: ("people", "sex"), COUNTRY_LOOKUP: ("addresses", "country")}
-
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Per link between tables: the rows with no id, and those whose id is in no target row.
@@ -87,11 +83,15 @@ def lookup_decode(spark: SparkSession, source: Source) -> DataFrame:
     """Every sex and country code in use, with its meaning or the reason why it has none."""
     tables = open_tables(spark, source)
     code = ["lookup_type", "lookup_code"]
+    coded_columns = {
+        tables.site.sex_lookup: ("people", "sex"),
+        tables.site.country_lookup: ("addresses", "country"),
+    }
     in_use = union_all(
         tables[table].select(
             "person_id", *named(lookup_type=F.lit(lookup_type), lookup_code=column)
         )
-        for lookup_type, (table, column) in CODED_COLUMNS.items()
+        for lookup_type, (table, column) in coded_columns.items()
     )
     usage = in_use.groupBy(*code).agg(
         F.count("*").alias("source_rows"), F.count_distinct("person_id").alias("people")

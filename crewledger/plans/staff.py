@@ -10,7 +10,6 @@ from crewledger.operators.lookups import in_language
 from crewledger.operators.ranking import greatest_per_key
 from crewledger.operators.temporal import END, START, as_of_snapshot, as_spans, valid_on
 from crewledger.operators.timelines import resolve_overlaps
-from crewledger.settings import LANGUAGE
 from crewledger.sources.tables import Tables
 
 # Rows of assignments that agree in these columns are copies of one version.
@@ -120,7 +119,7 @@ def salaried_employees(tables: Tables, day: date) -> DataFrame:
 
 
 def with_unit_names(
-    rows: DataFrame, org_units: DataFrame, day: str, language: str = LANGUAGE, **id_columns: str
+    rows: DataFrame, org_units: DataFrame, day: str, language: str, **id_columns: str
 ) -> DataFrame:
     """Add the names that units had on each row's ``day``: ``JobTitle="position_id"`` adds JobTitle.
 

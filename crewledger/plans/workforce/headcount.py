@@ -49,9 +49,8 @@ def monthly_headcount(
     employed = month_end_spans(timeline.where(is_active_employee()), first_month, last_month)
     departments = stack_spans(employed, ["organization_id"], measures).where(F.col("headcount") > 0)
     months = expand_spans(departments, "month").withColumn("month_end", numbered_month_end("month"))
-    months = with_unit_names(
-        months, tables.org_units, "month_end", department_name="organization_id"
-    )
+    unit = {"department_name": "organization_id"}
+    months = with_unit_names(months, tables.org_units, "month_end", tables.site.language, **unit)
     return months.select(
         "month_end",
         "organization_id",

@@ -1,38 +1,24 @@
-"""The values that differ from one site to another, and the default reporting calendar."""
+"""Conventions of the source system, and the default reporting calendar."""
 
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
+
+from crewledger.months import add_months, period_name
 
 # The end date that the source system gives to rows that are still in force.
 OPEN_END = date(4712, 12, 31)
 
+# What holds unless a site says otherwise.
 LANGUAGE = "US"
-LEGISLATION = "GB"
 FISCAL_YEAR_FIRST_MONTH = 8
-
-# The employers whose staff are sent to the benefits provider.
-CENSUS_EMPLOYERS = ("Quorvane UK", "Quorvane Ireland")
-
-# The country of each office abroad, and of all the others.
-OFFICE_COUNTRIES = {"Dublin": "IRL"}
-HOME_COUNTRY = "GBR"
-
-# The types under which lookup_values holds each list of codes.
-SEX_LOOKUP = "SEX"
-COUNTRY_LOOKUP = "COUNTRY"
-BENEFIT_LOOKUP = "BENEFIT_ITEM"
-LEDGER_LOOKUP = "LEDGER"
-
-# A benefit's element group is named by the benefit's lookup code, usually behind this marker.
-GROUP_MARKER = "Benefit_"
-
-# The ledger codes that map balances. The underscore is a wildcard: BALANCE matches, BAL does not.
-BALANCE_CODES = "BAL_%"
+FULL_WEEK_HOURS = Decimal("37.5")
 
 # Values that clerks enter when they do not know the real one.
 STAND_IN_BIRTH_DATE = date(1951, 1, 1)
 STAND_IN_EMAIL = "none@unknown.example"
 
-# The reporting calendar. Reports take these as arguments; they apply when a caller passes none.
+# The reporting calendar. Reports take these as arguments; they apply when a caller passes none, so
+# that a call can always be repeated. The command line moves them to today by ``calendar_on``.
 RUN_DATE = date(2025, 8, 28)
 RUN_MONTH_START = date(2025, 8, 1)
 YEAR_BEFORE_RUN = date(2024, 8, 28)
@@ -45,3 +31,20 @@ MOVEMENT_HISTORY_START = date(2015, 1, 1)
 PAYROLL_HISTORY_START = date(2024, 8, 1)
 FORECAST_START = date(2025, 6, 1)
 HISTORY_LOAD_DATES = (date(2025, 1, 1), date(2025, 7, 1))
+RETENTION_CUT_OFF = date(2025, 3, 1)
+
+
+def calendar_on(today: date) -> dict:
+    """What each default of the reporting calendar that moves with time stands for on a day."""
+    month_start = today.replace(day=1)
+    months = tuple(period_name(add_months(today, -back)) for back in (2, 1, 0))
+    return {
+        RUN_DATE: today,
+        RUN_MONTH_START: today,
+        FIRST_EXTRACT_DATE: today,
+        YEAR_BEFORE_RUN: add_months(today, -12),
+        LAST_MONTH_END: month_start - timedelta(1),
+        FORECAST_START: month_start,
+        JOURNAL_PERIODS: months[1:],
+        CLOSED_PERIODS: months[:2],
+    }

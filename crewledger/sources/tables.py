@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 from datetime import date, timedelta
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
 
+from crewledger.sites import Site
+from crewledger.sources.conformance import check_files, check_schema
 from crewledger.sources.schemas import SCHEMAS, SETUP_TABLES, TIME
 from crewledger.storage.paths import StoragePath
 
@@ -18,14 +18,11 @@ from crewledger.storage.paths import StoragePath
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column, or holds it with another type."""
-
-
 class Tables:
     """The source tables as attributes, such as ``tables.people``, each opened on first use.
 
-    ``paths`` says where the tables lie that are read straight from Parquet files.
+    ``paths`` says where the tables lie that are read straight from Parquet files. ``site`` holds
+    the settings by which reports interpret them.
     """
 
     def __init__(
@@ -33,8 +30,10 @@ class Tables:
         spark: SparkSession,
         load: Callable[[str], DataFrame],
         paths: Mapping[str, StoragePath] | None = None,
+        site: Site = Site(),
     ):
         self.spark = spark
+        self.site = site
         self.paths = dict(paths or {})
         self._load = load
         self._opened: dict[str, DataFrame] = {}
@@ -59,7 +58,19 @@ class Tables:
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables, with the given DataFrames in place of some."""
         kept = {name: path for name, path in self.paths.items() if name not in frames}
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name], kept)
+
+        def load(name: str) -> DataFrame:
+            return frames[name] if name in frames else self[name]
+
+        return Tables(self.spark, load, kept, self.site)
+
+    def for_site(self, site: Site) -> Tables:
+        """The same tables under another site's settings."""
+        return Tables(self.spark, self.__getitem__, self.paths, site)
+
+    def open_all(self) -> None:
+        """Open every table now, so that a faulty one stops a job before it writes anything."""
+        self._opened = {name: self[name] for name in SCHEMAS}
 
     def as_entered_by(self, day: date) -> Tables:
         """The tables without the rows that were entered after a day, to repeat an earlier run."""
@@ -69,7 +80,7 @@ class Tables:
             table = self[name]
             return table.where(entered) if "creation_date" in SCHEMAS[name].names else table
 
-        return Tables(self.spark, load)
+        return Tables(self.spark, load, site=self.site)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -85,40 +96,18 @@ class Tables:
 Source = Tables | str | os.PathLike
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of a report's ``source`` argument: a folder of Parquet tables, or ``Tables``."""
-    return source if isinstance(source, Tables) else Tables.from_folder(spark, source)
-
+def open_tables(spark: SparkSession, source: Source, **settings: object) -> Tables:
+    """The tables of a report's ``source`` argument: a folder of Parquet tables, or ``Tables``.
 
-def check_schema(name: str, found: StructType) -> None:
-    """Raise unless every declared column of the table is there. Further columns are allowed."""
-    types = {field.name.lower(): field.dataType.simpleString() for field in found}
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} "
-        f"but is {types.get(field.name, 'missing')}"
-        for field in SCHEMAS[name]
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"table {name}: {'; '.join(problems)}")
+    Any ``settings`` that are not None take the place of the site's own.
+    """
+    tables = source if isinstance(source, Tables) else Tables.from_folder(spark, source)
+    return tables.for_site(tables.site.overridden(**settings)) if settings else tables
 
 
 def _read_parquet(name: str, path: StoragePath) -> DataFrame:
-    # Spark would read a missing column as nulls, so the stored schema is compared first.
-    check_schema(name, _stored_schema(path.spark, str(path), path.stamp()))
+    check_files(name, path)
     table = path.spark.read.schema(SCHEMAS[name]).parquet(str(path))
     if name in SETUP_TABLES and path.size() <= MAX_BROADCAST_BYTES:
         return F.broadcast(table)
     return table
-
-
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
-    """Reading a footer takes a Spark job, so it is done again only when the ``stamp`` changes."""
-    # Whether Parquet times are inferred with a zone depends on the session, not only on the file.
-    return StructType(
-        [
-            StructField(field.name, TIME) if field.dataType == TimestampType() else field
-            for field in spark.read.parquet(path).schema
-        ]
-    )

@@ -2,5 +2,6 @@
 
 Staff and payroll rows can arrive months late and must still count, so no stream has a watermark
 and none drops a row. Each ``*_job`` function takes streaming DataFrames and returns a
-``StreamJob``. Each ``*_stream`` function feeds one with the stored history and returns its table.
+``StreamJob``. Each ``*_stream`` function feeds one with the files that have arrived since it last
+ran, and returns its table.
 """

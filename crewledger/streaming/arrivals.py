@@ -1,41 +1,38 @@
-"""Source tables as streams of files."""
+"""Source tables as streams of files. A file must not change once it has landed."""
 
-import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.sources.formats import FileFormat
+from crewledger.sources.conformance import check_files, with_checked_files
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.sources.tables import Tables
-from crewledger.storage.paths import Location, StoragePath
-from crewledger.storage.versioned import SnapshotTable
+from crewledger.storage.paths import Location
 
-REPLAY_BATCHES = 3
-
-_DATA_FILES = "*.parquet"
+BATCH_BYTES = 16 << 30
 
 
 def arriving_rows(
-    spark: SparkSession, table: str, folder: Location, files_per_batch: int
+    spark: SparkSession, table: str, folder: Location, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, with the table's declared schema."""
-    # By default Spark passes over a new file that is a week older than the newest it has seen.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(str(folder))
-
+    """The rows of the Parquet files that land in a folder, with the table's declared schema.
 
-def replay(tables: Tables, table: str, folder: StoragePath, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
-
-    Files are the unit of a batch. A folder of enough files is read where it lies, so a resumed job
-    also picks up files added since. Any other table is first copied in parts under ``folder``.
+    A batch takes at most ``batch_bytes``, but always a whole file. One with another schema stops
+    the stream.
     """
-    rows = tables[table].select(SCHEMAS[table].names)
-    location, copy = tables.paths.get(table), SnapshotTable(folder / "arrivals" / table)
-    if not copy.exists() and (location is None or location.count(_DATA_FILES) < batches):
-        in_parts = {"maxRecordsPerFile": str(math.ceil(rows.count() / batches))}
-        SnapshotTable(copy.folder, FileFormat("parquet", in_parts)).replace(rows)
-    if copy.exists():
-        location = copy.location()
-    files_per_batch = max(1, location.count(_DATA_FILES) // batches)
-    return arriving_rows(tables.spark, table, location, files_per_batch)
+    # By default Spark passes over a new file that is a week older than the newest it has seen.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    scan = spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(str(folder))
+    return with_checked_files(table, scan).select(SCHEMAS[table].names)
+
+
+def follow(tables: Tables, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stored table as a stream, read where it lies, so a resumed job gets the newer files."""
+    if table not in tables.paths:
+        raise ValueError(f"{table} cannot be followed: it is not read from Parquet files")
+    path = tables.paths[table]
+    # Found now, a faulty file can still be taken away. Found by the stream, it has to be repaired.
+    check_files(table, path)
+    # A stream takes a single file only as a pattern that matches it.
+    location = path if path.is_folder() else re.sub(r"(.)$", r"[\1]", str(path))
+    return arriving_rows(tables.spark, table, location, batch_bytes)

@@ -15,7 +15,7 @@ from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.incremental import AppendTable, KeyedTable
 from crewledger.storage.paths import Location, StoragePath
 from crewledger.storage.workspace import materialized, output_folder
-from crewledger.streaming.arrivals import REPLAY_BATCHES, replay
+from crewledger.streaming.arrivals import BATCH_BYTES, follow
 from crewledger.streaming.job import StreamJob
 
 STREAMED_TABLES = ("people", "assignments", "addresses")
@@ -57,11 +57,11 @@ def person_extract_stream(
     source: Source,
     output: Location | None = None,
     effective_date: date = RUN_DATE,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream people, jobs and addresses into a stored table of person documents."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "person-documents")
-    streams = {name: replay(tables, name, folder, batches) for name in STREAMED_TABLES}
+    streams = {name: follow(tables, name, batch_bytes) for name in STREAMED_TABLES}
     documents = person_documents_job(streams, tables, folder, effective_date).catch_up()
     return with_aligned_jobs(documents)
 

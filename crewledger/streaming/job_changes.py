@@ -17,7 +17,7 @@ from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.incremental import KeyedTable
 from crewledger.storage.paths import Location, StoragePath
 from crewledger.storage.workspace import materialize, materialized, output_folder
-from crewledger.streaming.arrivals import REPLAY_BATCHES, replay
+from crewledger.streaming.arrivals import BATCH_BYTES, follow
 from crewledger.streaming.job import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -53,11 +53,11 @@ def assignment_change_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the job changes into a table of each job's newest version."""
     folder = output_folder(spark, output, "newest-versions")
-    assignments = replay(open_tables(spark, source), "assignments", folder, batches)
+    assignments = follow(open_tables(spark, source), "assignments", batch_bytes)
     return newest_version_job(assignments, folder / "versions").catch_up()
 
 
@@ -98,11 +98,11 @@ def edit_sessions_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the job changes into bursts of edits per person, so that each needs one notice."""
     folder = output_folder(spark, output, "edit-sessions")
-    assignments = replay(open_tables(spark, source), "assignments", folder, batches)
+    assignments = follow(open_tables(spark, source), "assignments", batch_bytes)
     return edit_sessions_job(assignments, folder / "sessions").catch_up()
 
 
@@ -144,9 +144,9 @@ def backdated_changes_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the job changes and alert on those that reach back into periods already paid."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "backdated-changes")
-    assignments = replay(tables, "assignments", folder, batches)
+    assignments = follow(tables, "assignments", batch_bytes)
     return backdating_alerts_job(assignments, tables, folder / "alerts").catch_up()

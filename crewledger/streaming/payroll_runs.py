@@ -15,7 +15,7 @@ from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.incremental import KeyedTable
 from crewledger.storage.paths import Location, StoragePath
 from crewledger.storage.workspace import materialized, output_folder
-from crewledger.streaming.arrivals import REPLAY_BATCHES, replay
+from crewledger.streaming.arrivals import BATCH_BYTES, follow
 from crewledger.streaming.job import StreamJob
 
 NET_PAY_DEADLINE = timedelta(hours=1)
@@ -44,11 +44,11 @@ def run_progress_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the actions into each run's throughput and failures per quarter of an hour."""
     folder = output_folder(spark, output, "run-progress")
-    actions = replay(open_tables(spark, source), "pay_actions", folder, batches)
+    actions = follow(open_tables(spark, source), "pay_actions", batch_bytes)
     return run_progress_job(actions, folder / "progress").catch_up()
 
 
@@ -99,7 +99,7 @@ def missing_net_pay_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     due_by: datetime | None = None,
 ) -> DataFrame:
     """Stream actions and results, and list completed actions with no net pay within the hour.
@@ -107,8 +107,8 @@ def missing_net_pay_stream(
     While a run is still under way, ``due_by`` leaves out the actions that have time left.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output, "missing-net-pay")
-    actions = replay(tables, "pay_actions", folder, batches)
-    results = replay(tables, "pay_results", folder, batches)
+    actions = follow(tables, "pay_actions", batch_bytes)
+    results = follow(tables, "pay_results", batch_bytes)
     still_open = net_pay_watch_job(actions, results, tables, folder / "open").catch_up()
     unsettled = still_open.where("is_action")
     if due_by is not None:

@@ -12,13 +12,12 @@ from crewledger.operators.lookups import in_language
 from crewledger.plans import pay
 from crewledger.plans.journal.balances import balance_feeds
 from crewledger.plans.journal.mappings import element_mappings
-from crewledger.settings import LANGUAGE
 from crewledger.sources.schemas import ID, SCHEMAS, TEXT, record
 from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.incremental import AppendTable, KeyedTable
 from crewledger.storage.paths import Location, StoragePath
 from crewledger.storage.workspace import output_folder
-from crewledger.streaming.arrivals import REPLAY_BATCHES, replay
+from crewledger.streaming.arrivals import BATCH_BYTES, follow
 from crewledger.streaming.job import StreamJob
 
 _LEDGER_TOTAL = record(
@@ -33,16 +32,14 @@ _YEAR_BALANCE = record(
 )
 
 
-def ledger_totals_job(
-    results: DataFrame, tables: Tables, folder: StoragePath, language: str = LANGUAGE
-) -> StreamJob:
+def ledger_totals_job(results: DataFrame, tables: Tables, folder: StoragePath) -> StreamJob:
     """Add each batch's regular amounts to the ``totals`` per period name and element mapping.
 
     Money values that are not amounts go to the table ``quarantine`` beside it.
     """
     table = KeyedTable(folder / "totals", _LEDGER_TOTAL, ["period_name", "lookup_code"])
     quarantine = AppendTable(folder / "quarantine", SCHEMAS["pay_results"])
-    mappings = element_mappings(tables.lookup_values).where(in_language(language))
+    mappings = element_mappings(tables).where(in_language(tables.site.language))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = tables.replace(pay_results=batch)
@@ -62,11 +59,11 @@ def ledger_totals_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the payroll results into debit and credit totals per period and element mapping."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "ledger-totals")
-    results = replay(tables, "pay_results", folder, batches)
+    results = follow(tables, "pay_results", batch_bytes)
     return ledger_totals_job(results, tables, folder).catch_up()
 
 
@@ -75,7 +72,7 @@ def year_balances_job(results: DataFrame, tables: Tables, folder: StoragePath) -
     table = KeyedTable(folder, _YEAR_BALANCE, [pay.RELATIONSHIP, "fiscal_year", "balance_name"])
     feeding_inputs = tables.pay_inputs.where(F.size("balance_feeds") > 0)
     columns = named(
-        fiscal_year=fiscal_year("end_date"),
+        fiscal_year=fiscal_year("end_date", tables.site.fiscal_year_first_month),
         balance_value=F.col("amount") * F.col("scale"),
         last_action_sequence="action_sequence",
     )
@@ -97,9 +94,9 @@ def year_balances_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the payroll results into each payroll relationship's fiscal-year balances."""
     tables, folder = open_tables(spark, source), output_folder(spark, output, "year-balances")
-    results = replay(tables, "pay_results", folder, batches)
+    results = follow(tables, "pay_results", batch_bytes)
     return year_balances_job(results, tables, folder / "balances").catch_up()

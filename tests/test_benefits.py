@@ -97,7 +97,7 @@ def test_backfill_resumes_and_a_rerun_replaces_one_month(spark, scheme, output):
         return scheme(pay_actions=[action(1, month=7), action(2, month=8)], pay_results=results)
 
     def gym_costs():
-        stored = PartitionedTable(output / "costs", "report_month").read()
+        stored = spark.read.parquet(str(output / "costs"))
         return values(stored.where("ItemExternalID = 'GYM'"), "report_month", "EmployeeCost")
 
     with stopped_at("costs/_log/00000001.json"):

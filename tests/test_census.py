@@ -8,7 +8,6 @@ from crewledger.plans.census.eligibility import census_exclusions
 from crewledger.plans.census.report import employee_census, employee_census_deduped
 from crewledger.settings import RUN_DATE
 from crewledger.storage.incremental import KeyedTable
-from crewledger.storage.versioned import PartitionedTable
 from tests.support.compare import assert_same_rows, values
 from tests.support.rows import address, email, job, person, person_type, salary, service, unit
 
@@ -96,7 +95,7 @@ def test_a_rerun_replaces_only_its_own_date(spark, source, output):
     yesterday = RUN_DATE - timedelta(1)
     for number, day in [(1, yesterday), (2, RUN_DATE), (3, RUN_DATE)]:
         publish_census(spark, staff(number), output, day)
-    stored = PartitionedTable(output, "run_date").read()
+    stored = spark.read.parquet(str(output))
     assert values(stored, "run_date", "EmployeeNumber") == [(yesterday, "1"), (RUN_DATE, "3")]
 
 

@@ -29,11 +29,22 @@ def test_options_take_the_types_of_the_arguments():
     assert options.deliveries == [CsvDelivery(), FieldDelivery(FieldMode.CHANGED_FIELDS)]
 
 
-def test_every_argument_but_the_journal_layout_is_an_option():
+def test_every_argument_is_an_option():
     parser = cli.build_parser()
     for name, function in cli.commands().items():
-        options = vars(parser.parse_args([name, "--source", "a", "--output", "b"]))
-        assert set(inspect.signature(function).parameters) - set(options) <= {"spark", "layout"}
+        required = ["--cut-off", "2020-01-01"] if name == "purge-leavers" else []
+        options = vars(parser.parse_args([name, "--source", "a", "--output", "b", *required]))
+        assert set(inspect.signature(function).parameters) - set(options) == {"spark"}
+
+
+def test_dates_that_are_left_out_follow_today():
+    def options(command, today=None):
+        return cli.build_parser(today).parse_args([command, "--source", "a", "--output", "b"])
+
+    assert options("publish-census").run_date == date.today()
+    journal = options("post-journal", date(2028, 1, 31))
+    assert (journal.run_date, journal.period_names) == (date(2028, 1, 31), ("2027-12", "2028-01"))
+    assert options("leaver-risk", date(2028, 2, 29)).cut_off == date(2027, 2, 28)
 
 
 def test_a_job_writes_to_its_output(spark, source, output):
@@ -49,4 +60,4 @@ def test_a_report_is_shown_or_stored(spark, source, output, capsys):
     cli.main(line, spark)
     assert "spell_number" in capsys.readouterr().out
     cli.main([*line, "--output", str(output)], spark)
-    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 1
+    assert spark.read.parquet(str(output)).count() == 1

@@ -1,5 +1,7 @@
 """Person documents, their deliveries, and the state between runs."""
 
+import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime
 from pathlib import Path
@@ -9,7 +11,12 @@ import pytest
 
 from crewledger import Tables
 from crewledger.jobs.deliveries import CsvDelivery, FieldDelivery, FieldMode, XmlDelivery
-from crewledger.jobs.extract import deliver_changed_fields, deliver_xml, run_extract
+from crewledger.jobs.extract import (
+    deliver_changed_fields,
+    deliver_xml,
+    record_baseline,
+    run_extract,
+)
 from crewledger.jobs.extract_runs import ExtractRuns
 from crewledger.plans.extract.documents import person_documents
 from crewledger.plans.extract.layout import HIRE, JOB, PERSON, VALUE_BLOCKS
@@ -43,6 +50,16 @@ def fields_by_person(documents) -> dict:
     return {row["Person_Id"]: fields_of(row) for row in documents.toArrow().to_pylist()}
 
 
+def in_any_order(people: dict) -> Counter:
+    """Every record and list item of every person, whatever its place in its list."""
+    items = defaultdict(set)
+    for person_id, fields in people.items():
+        for path, value in fields.items():
+            place = re.match(r"(\w+\[\d+\])?", path)[0]
+            items[person_id, place].add((re.sub(r"\[\d+\]", "", path), value))
+    return Counter((person_id, frozenset(item)) for (person_id, _), item in items.items())
+
+
 def parsed(element: ElementTree.Element) -> dict:
     """A Person element as a document."""
 
@@ -186,7 +203,8 @@ def test_changed_fields_turn_the_baseline_into_the_current_extract(spark, sample
             del patched[row.Person_Id][row.field]
         else:
             patched.setdefault(row.Person_Id, {})[row.field] = row.new_value
-    assert {person_id: found for person_id, found in patched.items() if found} == new != old
+    remaining = {person_id: found for person_id, found in patched.items() if found}
+    assert in_any_order(remaining) == in_any_order(new) != in_any_order(old)
 
     marked = [row for row in fields if row.mode == FieldMode.MARKED_WITH_OLD_VALUES]
     assert {row.field_change for row in marked} == {"added", "changed", "removed", "unchanged"}
@@ -195,6 +213,28 @@ def test_changed_fields_turn_the_baseline_into_the_current_extract(spark, sample
         assert before == old.get(row.Person_Id, {}).get(row.field)
 
 
+def test_equal_list_items_are_not_sent_as_changes(staff, output):
+    def people(*lists):
+        return [person(n, emails=list(map(email, own))) for n, own in enumerate(lists)]
+
+    runs, delivery = ExtractRuns(output), FieldDelivery(FieldMode.CHANGED_FIELDS)
+    runs.run(staff(people=people("mz", "mmz", "mz")), "first", RUN_DATE, baseline_only=True)
+    later = staff(people=people("amz", "mz", "am"))
+    sent = runs.run(later, "second", RUN_DATE, [delivery], changes_only=True).received_by(delivery)
+    assert values(sent, "Person_Id", "field", "field_change", "new_value") == [
+        (0, "Email[2].Work_Email_Address", "added", "a"),
+        (1, "Email[1].Work_Email_Address", "removed", None),
+        (2, "Email[1].Work_Email_Address", "changed", "a"),
+    ]
+
+
+def test_baselines_of_later_days_get_ids_of_their_own(spark, source, output):
+    folder = source(people=[person()])
+    for number, day in enumerate([date(2025, 1, 1), date(2025, 1, 2)], start=1):
+        stored = record_baseline(spark, folder, output, day)
+        assert values(stored, "run_id", "as_of") == [(f"run_{number}", day)]
+
+
 def test_fields_can_only_be_delivered_as_changes(staff, output):
     with pytest.raises(ValueError, match="changes-only"):
         ExtractRuns(output).run(

@@ -8,7 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from crewledger.jobs.journal import backfill_journal, post_journal, store_balance_dimensions
+from crewledger.jobs.journal import (
+    backfill_journal,
+    close_payroll,
+    post_journal,
+    store_balance_dimensions,
+)
 from crewledger.plans.journal import balances
 from crewledger.plans.journal.lines import journal_element_lines
 from crewledger.plans.journal.report import journal_adjustments, payroll_journal
@@ -130,7 +135,7 @@ def test_posted_file_is_ordered_keeps_fillers_and_is_replaced_by_a_rerun(spark,
     # The second value is malformed on purpose.
     post_journal(spark, payroll(pay_results=[result(1, "-7"), result(2, "n/a")]), output)
 
-    files = sorted(Path(str(SnapshotTable(output / "journal").location())).glob("*.csv"))
+    files = sorted(Path(str(output / "journal")).glob("*.csv"))
     rows = [row for file in files for row in list(csv.reader(file.read_text().splitlines()))[1:]]
     head, fillers = ["01202599", "2", "31/08/2025", "GBP"], [" "] * 5
     assert rows == [
@@ -151,3 +156,30 @@ def test_backfill_resumes_and_reposts_single_periods(spark, payroll, output):
         debits("1")
     assert debits("2") == [("2025-07", "1.00"), ("2025-08", "2.00")]
     assert debits("3", repost=["2025-07"]) == [("2025-07", "3.00"), ("2025-08", "2.00")]
+
+
+def test_five_hundred_balances_accumulate_side_by_side(spark, payroll):
+    names = [f"B{number:03d}" for number in range(500)]
+    folder = payroll(
+        pay_inputs=[pay_input(1, feeds=names[::2]), pay_input(2, feeds=names)],
+        pay_actions=[action(1), action(2)],
+    )
+    second = balances.period_to_date_balance(spark, folder).where("payroll_rel_action_id = 2")
+    expected = [(name, 0, 0 if number % 2 else 100) for number, name in enumerate(names)]
+    assert values(second, "balance_name", "run_value", "ptd_value") == expected
+
+
+def test_the_close_posts_supplied_balances_as_they_stand(spark, payroll, tmp_path, output):
+    folder = payroll(assignments=[job(), job()])
+    figures = ("header_memo", "posted", "due", "difference")
+    expected = [("Basic Salary", 200, 100, 100), ("Due", -200, -100, -100)]
+    assert values(close_payroll(spark, folder, output), *figures) == expected
+
+    supplied = [(1, "Due", "_REL_PTD", Decimal(7)), (1, "Due", "_REL_RUN", Decimal("0.005"))]
+    columns = ["payroll_rel_action_id", "balance_name", "dimension", "balance_value"]
+    spark.createDataFrame(supplied, columns).write.parquet(str(tmp_path / "supplied"))
+    close_payroll(spark, folder, output, balances=str(tmp_path / "supplied"))
+    written = spark.read.parquet(str(output / "reconciliation"))
+    expected[1] = ("Due", -14, Decimal("-0.01"), Decimal("-13.99"))
+    assert values(written, *figures) == expected
+    assert spark.read.csv(str(output / "journal"), header=True).count() == 2

@@ -1,8 +1,8 @@
 """Loading raw exports, and merging batches into a stored history."""
 
 import random
+import re
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -39,7 +39,7 @@ def test_every_result_is_loaded_or_quarantined_once(spark, source, output):
     )
     assert values(loads.load_pay_results(spark, folder, output), "results") == [1] * 7
     loads.load_pay_results(spark, folder, output)
-    stored = SnapshotTable(output).read()
+    stored = spark.read.parquet(str(output))
     assert values(stored, "run_result_id", "destination", "outcome", "result_value", "amount") == [
         (1, "loaded", "amount", " +1.5", 1.5),
         (2, "loaded", "text", "n/a", None),
@@ -56,7 +56,7 @@ def test_the_journal_reads_only_its_own_periods_of_loaded_results(spark, messy,
     journal = payroll_journal(
         spark, loads.with_loaded_results(Tables.from_folder(spark, messy), output)
     )
-    assert "PartitionFilters: [time_period_id" in plan_of(journal)
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(time_per", plan_of(journal))
     assert_same_rows(journal, run_sql(messy, sql_definition("payroll_journal")))
 
 
@@ -84,7 +84,7 @@ def test_a_malformed_record_is_quarantined_with_its_text(spark, tmp_path, output
         (2, 'Flat "B",\n2 Road', None, None, "rejected"),
         (3, None, None, None, "rejected"),
     ]
-    quarantine = Path(str(SnapshotTable(output).location())) / "destination=quarantine"
+    quarantine = output / "destination=quarantine"
     raw_records = values(spark.read.parquet(str(quarantine)), "raw_record")
     assert [text.rstrip("\n") for text in raw_records] == [bad, short]
 

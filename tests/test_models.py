@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger import Tables
+from crewledger.months import add_months
 from crewledger.plans.models.benefit_choices import benefit_segments, benefit_suggestions
+from crewledger.plans.models.features import fit_encoder
 from crewledger.plans.models.forecast import payroll_cost_forecast
 from crewledger.plans.models.leavers import leaver_risk
 from crewledger.plans.models.payslips import payslip_anomaly_scores
@@ -233,3 +235,71 @@ def test_planted_errors_are_reviewed_first(spark, source):
     assert {row[1:] for row in ranked[:4]} == {
         (person, elements[element]) for person, element in planted
     }
+
+
+def test_a_starter_without_the_tax_that_all_peers_pay_is_reviewed_first(spark, source):
+    actions, results = [], []
+    for person in range(50):
+        for month in range(8 if person < 2 else 5, 9):
+            actions.append(rows.action(len(actions), person, month))
+            for element, amount in [(1, 2000 + person), (2, 500 + person)][: 2 if person else 1]:
+                results.append(rows.result(len(results), str(amount), len(actions) - 1, element))
+    folder = source(
+        pay_inputs=[rows.pay_input(1), rows.pay_input(2, "Tax")],
+        pay_periods=[rows.period(month) for month in range(5, 9)],
+        pay_actions=actions,
+        pay_results=results,
+    )
+    ranked = payslip_anomaly_scores(spark, folder)
+    assert values(ranked, "review_rank", "person_id", "main_element")[0] == (1, 0, "Tax")
+
+
+def test_pay_from_two_years_ago_informs_forecasts_and_payslips(spark, source):
+    pay_days = [add_months(date(2025, 8, 25), -back) for back in range(27)]
+    folder = source(
+        pay_inputs=[rows.pay_input(1), rows.pay_input(2, "Ended long ago")],
+        pay_periods=[
+            rows.period(time_period_id=n, process_sub_date=day) for n, day in enumerate(pay_days)
+        ],
+        pay_actions=[rows.action(n, month=n) for n in range(27)],
+        pay_results=[rows.result(n, "100", n, 1 if n < 15 else 2) for n in range(27)],
+    )
+    june = payroll_cost_forecast(spark, folder).where("pay_month = '2025-06-01'")
+    # The straight line through twelve months of 100 and then twelve of nothing.
+    assert values(june, "forecast") == [pytest.approx(50 - 12.5 * 7200 / 1150), pytest.approx(100)]
+    [expected] = values(payslip_anomaly_scores(spark, folder), "main_expected")
+    assert 40 < expected < 60
+
+
+def test_every_trait_gets_a_feature(spark):
+    described = spark.range(5000).select(F.array(F.col("id").cast("string")).alias("traits"))
+    assert fit_encoder(described, []).transform(described).first().features.size == 5000
+
+
+def test_salaries_are_learned_for_five_thousand_positions(spark, source):
+    folder = source(
+        assignments=[rows.job(n, position_id=n // 5) for n in range(25_000)],
+        salaries=[rows.salary(n, "20000" if n // 5 % 2 else "80000") for n in range(25_000)],
+    )
+    error = F.abs(F.col("predicted_salary") / F.col("full_time_salary") - 1)
+    assert expected_salary_model(spark, folder).where(error < 0.05).count() > 24_000
+
+
+def test_people_in_a_single_fold_get_the_mean_of_the_others(spark, source):
+    folder = source(
+        assignments=[rows.job(n) for n in (1, 2, 3)],
+        salaries=[rows.salary(n, f"{n}0000") for n in (1, 2, 3)],
+    )
+    found = values(expected_salary_model(spark, folder, folds=1), "person_id", "predicted_salary")
+    assert found == [(1, 25_000), (2, 20_000), (3, 15_000)]
+
+
+def test_benefit_models_use_all_of_twelve_hundred_elements(spark, source):
+    held = [(n, 2 * n + half) for n in range(600) for half in (0, 1)]
+    folder = source(
+        pay_inputs=[rows.pay_input(n, groups=["Benefit_X"]) for n in range(1200)],
+        element_entries=[rows.entry(*pair) for pair in [*held, (600, 1198)]],
+    )
+    suggested = benefit_suggestions(spark, folder).where("person_id = 600")
+    assert values(suggested, "suggestion_rank", "element_type_id") == [(1, 1199), (2, 0), (3, 1)]
+    assert benefit_segments(spark, folder, attempts=1).count() == 601

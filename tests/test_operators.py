@@ -86,6 +86,10 @@ def test_size_checks(spark):
     table = spark.range(10).select((F.col("id") % 3).alias("key"))
     assert sizing.has_large_group(table, ["key"], max_rows=3)
     assert not sizing.has_large_group(table, ["key"], max_rows=4)
-    assert sizing.setup_values(table, "key", limit=3) == [0, 1, 2]
-    with pytest.raises(ValueError, match="at most 2"):
-        sizing.setup_values(table, "key", limit=2)
+
+
+def test_setup_lists_are_complete_however_long(spark):
+    table = spark.range(40_000).select(F.nullifzero(F.col("id") % 20_000).alias("key"))
+    assert sizing.partition_names(table, "key") == list(range(1, 20_000))
+    [listed] = spark.range(1).select(sizing.setup_list(table, "key")).first()
+    assert listed == list(range(1, 20_000))

@@ -61,3 +61,11 @@ def test_the_register_reads_three_columns_of_results_and_broadcasts_only_setup(p
 
 def test_largest_payments_are_cut_down_before_the_shuffle(plan):
     assert any("Partial" in step for step in steps(plan(largest_payments), "WindowGroupLimit"))
+
+
+@pytest.mark.parametrize("report", [benefit_costs, payroll_journal])
+def test_reports_on_a_few_periods_never_go_back_to_the_whole_payroll(plan, report):
+    whole_plan = plan(report)
+    assert not re.search("pay_results.parquet|pay_actions.parquet", whole_plan)
+    main_plan, _, _ = whole_plan.partition("===== Subqueries")
+    assert len(steps(main_plan, "Exchange")) <= 25

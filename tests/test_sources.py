@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from crewledger import SchemaMismatch, Tables
+from crewledger.jobs.journal import post_journal
 from crewledger.plans.workforce.service import continuous_service
 from crewledger.sources import formats, tables
+from crewledger.sources.schemas import SCHEMAS
 from tests.support.compare import assert_same_rows, values
 from tests.support.plans import plan_of
-from tests.support.rows import period, service
+from tests.support.rows import period, result, service, write_rows
 
 # Text that tends to break file formats, made up for the test.
 AWKWARD = [
@@ -47,6 +49,30 @@ def test_a_table_that_differs_from_its_schema_stops_the_report(spark, source, da
         continuous_service(spark, folder)
 
 
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda table: table.rename_columns({"result_value": "value"}),
+        lambda table: table.set_column(0, "run_result_id", table["run_result_id"].cast("int32")),
+    ],
+    ids=["renamed", "retyped"],
+)
+def test_one_faulty_file_among_many_stops_the_job_before_it_publishes(
+    spark, tmp_path, output, damage
+):
+    exports = tmp_path / "exports"
+    for name in SCHEMAS.keys() - {"pay_results"}:
+        write_rows(exports / f"{name}.parquet", name, [])
+    for number in range(20):
+        file = exports / "pay_results.parquet" / f"{number:02d}.parquet"
+        write_rows(file, "pay_results", [result(number)])
+    assert Tables.from_folder(spark, exports).pay_results.count() == 20
+    pq.write_table(damage(pq.read_table(file)), file)
+    with pytest.raises(SchemaMismatch, match="19.parquet"):
+        post_journal(spark, exports, output)
+    assert not output.exists()
+
+
 def test_a_missing_table_stops_the_report(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="service_periods"):
         continuous_service(spark, tmp_path)

@@ -23,7 +23,7 @@ REPORTS = """
     current_and_future job_salary_timeline assignment_field_changes salary_changes
     monthly_headcount daily_headcount workforce_movements continuous_service cohort_retention
     tenure_survival salary_benchmarks pay_gap reporting_chains manager_rollup acting_managers
-    history_defects orphan_references lookup_decode duplicate_people
+    history_defects orphan_references lookup_decode duplicate_people feed_reconciliation
     assignment_change_stream edit_sessions_stream backdated_changes_stream person_extract_stream
     ledger_totals_stream year_balances_stream run_progress_stream missing_net_pay_stream
 """.split()
@@ -43,7 +43,8 @@ JOBS = {
     "extract_csv_delivery": "deliver_csv",
     "extract_baseline_only": "record_baseline",
     "extract_changes_only": "deliver_changed_documents",
-    "extract_since_last_success": "rehearse_failed_run",
+    "payroll_close": "close_payroll",
+    "leaver_data_purge": "purge_leavers",
     "month_end_snapshots": "store_month_end_snapshots",
     "assignment_history_merge": "merge_assignment_history",
     "load_pay_results": "load_pay_results",

@@ -4,6 +4,7 @@ import itertools
 import os
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from crewledger import Tables
@@ -16,8 +17,18 @@ from crewledger.streaming.arrivals import arriving_rows
 from tests.support import rows
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.failures import stopped_at
+from tests.support.messy import messy_tables
 from tests.support.rows import ENTERED, PAID, action, address, job, person, result
 
+# The source tables that are streamed into each stored table.
+STREAMED = {
+    **dict.fromkeys(("versions", "sessions", "alerts"), ["assignments"]),
+    **dict.fromkeys(("totals", "balances"), ["pay_results"]),
+    "documents": documents.STREAMED_TABLES,
+    "progress": ["pay_actions"],
+    "open": ["pay_actions", "pay_results"],
+}
+
 
 class Landing:
     """Folders in which source rows arrive as files."""
@@ -27,7 +38,7 @@ class Landing:
 
     def stream(self, table):
         (self._folder / table).mkdir(parents=True)
-        return arriving_rows(self._spark, table, self._folder / table, files_per_batch=1)
+        return arriving_rows(self._spark, table, self._folder / table, batch_bytes=1)
 
     def deliver(self, stream_job, **tables):
         """Let rows arrive, run the job until it has caught up, and return its table."""
@@ -56,14 +67,38 @@ def landing(spark, tmp_path):
         (payroll_runs.missing_net_pay_stream, "open"),
     ],
 )
-def test_a_stop_just_before_or_after_a_write_loses_and_doubles_nothing(
-    spark, messy, output, stream, table
-):
+def test_stops_and_later_files_lose_and_double_nothing(spark, tmp_path, output, stream, table):
+    made, streamed = messy_tables(seed=1), STREAMED[table]
+    exports = tmp_path / "exports"
+    for name in SCHEMAS:
+        if name in streamed:
+            (exports / f"{name}.parquet").mkdir(parents=True)
+        else:
+            rows.write_rows(exports / f"{name}.parquet", name, made[name])
+
+    def export(half):
+        for name in streamed:
+            rows.write_rows(exports / f"{name}.parquet/{half}.parquet", name, made[name][half::2])
+
+    assert stream(spark, exports, output).isEmpty()
+    export(0)
     for after in (False, True):
         with stopped_at(f"{table}/_log/00000000.json", after):
-            stream(spark, messy, output, batches=2)
-    expected = run_sql(messy, sql_definition(stream.__name__))
-    assert_same_rows(stream(spark, messy, output, batches=2), expected)
+            stream(spark, exports, output)
+    export(1)
+    expected = run_sql(exports, sql_definition(stream.__name__))
+    assert_same_rows(stream(spark, exports, output), expected)
+
+
+def test_a_file_with_another_schema_stops_a_running_stream(landing, tmp_path, output):
+    progress = payroll_runs.run_progress_job(landing.stream("pay_actions"), output)
+    landing.deliver(progress, pay_actions=[action()])
+    folder = tmp_path / "landing" / "pay_actions"
+    lacking = pq.read_table(folder / "0.parquet").drop_columns("action_status")
+    pq.write_table(lacking, folder / "late arrival.parquet")
+    with pytest.raises(Exception, match="action_status should be string but is missing"):
+        progress.catch_up()
+    assert values(progress.table.read(), "actions") == [1]
 
 
 def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, tmp_path, output):
@@ -79,11 +114,10 @@ def test_a_folder_of_files_is_streamed_in_place_and_followed(spark, tmp_path, ou
 
     for number in range(3):
         export(number)
-    assert actions_counted() == [3]
+        assert actions_counted() == [number + 1]
     # A file that is moved in keeps the time at which it was written.
     os.utime(export(3), (0, 0))
     assert actions_counted() == [4]
-    assert not (output / "arrivals").exists()
 
 
 def test_only_real_differences_of_a_job_are_emitted(landing, output):
