@@ -2,7 +2,7 @@
 
 All nodes of a level are split together. A node is cut along the dimension in which it is widest,
 relative to the whole corpus, at the median weighted by bytes. The median is exact and comes from
-running totals over range slices, so neither a task nor the driver ever holds a node.
+running totals over range slices, so no single process ever holds a node.
 """
 
 import math

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
@@ -23,6 +24,9 @@ _LOWER_CASE = {"type": "Lowercase"}
 _SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _COMPOSE = {"type": "NFC"}
 
+# The settings with which a special token depends on the text around it.
+_CONTEXT_FLAGS = ("normalized", "single_word", "lstrip", "rstrip")
+
 _ASCII_LETTER, _ASCII_SPACE, _ASCII_SIGN, _ASCII_CONTROL, _NOT_ASCII = range(5)
 _BYTE_KINDS = np.full(256, _NOT_ASCII, np.uint8)
 _BYTE_KINDS[:128] = _ASCII_CONTROL
@@ -43,8 +47,8 @@ class Encoder:
     """Gives exactly the ids of a tokenizer, without added tokens, truncation or padding.
 
     Where the tokenizer's settings prove that it treats the pieces of a text independently, each
-    distinct piece is encoded once and remembered. Any other tokenizer gets every text whole, and so
-    does a text that spells out a special token. Bytes that are not UTF-8 are read as U+FFFD.
+    distinct piece is encoded once and remembered. Any other tokenizer gets every text whole. Bytes
+    that are not UTF-8 are read as U+FFFD.
     """
 
     def __init__(self, definition: str):
@@ -59,12 +63,12 @@ class Encoder:
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number in each text."""
-        prepared, whole = zip(*map(self._prepared, texts))
-        content = b"".join(prepared)
+        content = b"".join(map(self._folded, texts) if self._splits else texts)
         first_byte = offsets_of(np.array([len(text) for text in texts]))
-        is_bound = _piece_bounds(content)
-        for text in np.flatnonzero(whole):
-            is_bound[first_byte[text] : first_byte[text + 1]] = False
+        is_bound = _piece_bounds(content) if self._splits else np.zeros(len(content) + 1, bool)
+        for token in filter(content.__contains__, self.added_tokens):
+            for found in re.finditer(b"(?=%b)" % re.escape(token), content):
+                is_bound[found.start() + 1 : found.start() + len(token)] = False
         is_bound[first_byte] = True
         bounds = np.flatnonzero(is_bound)
         pieces = binary_array(content, bounds).dictionary_encode()
@@ -73,15 +77,13 @@ class Encoder:
         first_id = np.frombuffer(ends, np.int64)[np.searchsorted(bounds, first_byte)] // 4
         return np.frombuffer(ids, np.uint32, first_id[-1]), np.diff(first_id)
 
-    def _prepared(self, text: bytes) -> tuple[bytes, bool]:
-        """The text to encode, and whether it has to stay whole."""
-        # Doing the ASCII part of the normalizer's work first makes more pieces equal.
+    def _folded(self, text: bytes) -> bytes:
+        """Do the ASCII part of the normalizer's work first, so that more pieces are equal."""
         folded = text.lower() if _LOWER_CASE in self._normalizers else text
         if _SINGLE_SPACES in self._normalizers:
             folded = folded.replace(b"\n", b" ")
-        if self._splits and not any(t in text or t in folded for t in self.added_tokens):
-            return folded, False
-        return text, True
+        # Special tokens are matched before normalizing, so folding must not make or break one.
+        return text if any(t in text or t in folded for t in self.added_tokens) else folded
 
     def _piece_ids(self, pieces: np.ndarray) -> list[bytes]:
         if len(self._remembered) > _MAX_REMEMBERED_PIECES:
@@ -129,7 +131,8 @@ def _splits_into_pieces(settings: dict) -> bool:
     normalizers = _steps(settings["normalizer"], "normalizers")
     if any(step not in (_COMPOSE, _SINGLE_SPACES, _LOWER_CASE) for step in normalizers):
         return False
-    if settings["model"].get("dropout") or any(t["normalized"] for t in settings["added_tokens"]):
+    flags = (token[flag] for token in settings["added_tokens"] for flag in _CONTEXT_FLAGS)
+    if settings["model"].get("dropout") or any(flags):
         return False
     match _steps(settings["pre_tokenizer"], "pretokenizers"):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
