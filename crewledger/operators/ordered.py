@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
 from crewledger.operators.joins import null_safe_join
+from crewledger.operators.skew import with_group_values
 from crewledger.storage.workspace import materialize
 
 _SLICE = "_slice"
@@ -87,10 +88,10 @@ def exact_medians(positions: DataFrame, keys: Sequence[str], value: str) -> Data
     ``positions`` comes from ``value_positions``. Spark's own ``median`` would hold all of a key's
     values in the memory of one task.
     """
-    sizes = positions.groupBy(*keys).agg(F.sum("count").alias("size"))
+    sized = with_group_values(positions, keys, {"size": F.sum("count")}, [value])
     after, before = F.col("last_position"), F.col("last_position") - F.col("count")
     touches_middle = F.col("size").between(before * 2, after * 2)
-    middle = null_safe_join(positions, sizes, keys).where(touches_middle)
+    middle = sized.where(touches_middle)
     return middle.groupBy(*keys, "size").agg(F.avg(value).alias("median"))
 
 

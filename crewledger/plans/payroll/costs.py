@@ -21,10 +21,11 @@ def payroll_cost_rollup(spark: SparkSession, source: Source) -> DataFrame:
     the four columns a row is grouped by, which tells a subtotal from a group of real nulls.
     """
     tables = open_tables(spark, source)
+    year = fiscal_year("end_date", tables.site.fiscal_year_first_month).alias("fiscal_year")
     costs = (
         pay.paid_amounts(tables)
         .where(pay.is_employment_cost())
-        .groupBy("person_id", PAY_DAY, fiscal_year("end_date").alias("fiscal_year"), "element_name")
+        .groupBy("person_id", PAY_DAY, year, "element_name")
         .agg(total("amount").alias("cost"))
     )
     posts = _posts(tables, "legal_entity_id", "organization_id")

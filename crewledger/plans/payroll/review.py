@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.numbers import TOTAL
 from crewledger.operators.ordered import exact_medians, running_totals, value_positions
 from crewledger.operators.ranking import top_per_key
+from crewledger.operators.skew import salted_join
 from crewledger.plans import pay
 from crewledger.plans.pay import RESULT_KEY
 from crewledger.sources.tables import Source, open_tables
@@ -65,7 +66,7 @@ def pay_outliers(
     centres = exact_medians(values, group, "amount").where(F.col("size") >= min_group_size)
     centred = [*group, "median_amount"]
     distances = (
-        values.join(centres.withColumnRenamed("median", "median_amount"), group)
+        salted_join(values, centres.withColumnRenamed("median", "median_amount"), group, ["amount"])
         .groupBy(*centred, F.abs(deviation).alias("distance"))
         .agg(F.sum("count").alias("count"))
     )

@@ -10,6 +10,7 @@ from crewledger.functions.text import empty_to_null, fold_text
 from crewledger.operators.components import connected_components, links_within_groups
 from crewledger.operators.joins import union_all
 from crewledger.operators.ranking import greatest_per_key
+from crewledger.operators.skew import with_group_values
 from crewledger.operators.temporal import START
 from crewledger.plans.staff import email_addresses
 from crewledger.settings import STAND_IN_EMAIL
@@ -49,8 +50,8 @@ def duplicate_people(
         ]
     )
     clusters = connected_components(links).select(*named(person_id="node", cluster_id="component"))
-    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return clusters.join(sizes, "cluster_id").select("person_id", "cluster_id", "cluster_size")
+    size = {"cluster_size": F.count("*")}
+    return with_group_values(clusters, ["cluster_id"], size, ["person_id"])
 
 
 def _surname_patterns(names: DataFrame) -> DataFrame:
@@ -59,11 +60,9 @@ def _surname_patterns(names: DataFrame) -> DataFrame:
     Two surnames are one insertion, deletion or replacement apart exactly if they share a pattern.
     Only namesakes with more than one spelling take part, each spelling through one person.
     """
-    varied = names.groupBy(*_NAMESAKES).agg(F.count_distinct("surname").alias("spellings"))
-    spellings = (
-        names.join(varied.where(F.col("spellings") > 1), _NAMESAKES, "semi")
-        .groupBy(*_NAMESAKES, "surname")
-        .agg(F.min("person_id").alias("person_id"))
+    distinct = names.groupBy(*_NAMESAKES, "surname").agg(F.min("person_id").alias("person_id"))
+    spellings = with_group_values(
+        distinct, _NAMESAKES, {"spellings": F.count("*")}, ["surname"], F.col("spellings") > 1
     )
     shortened = F.overlay("surname", F.lit(""), "gap", 1)
     return (

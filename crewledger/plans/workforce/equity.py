@@ -11,6 +11,7 @@ from crewledger.functions import named
 from crewledger.functions.rates import WEEKS_PER_YEAR, fte_salary
 from crewledger.operators.joins import null_safe_join, union_all
 from crewledger.operators.ordered import exact_medians, value_positions
+from crewledger.operators.skew import salted_join
 from crewledger.plans.staff import people_on, salaried_employees
 from crewledger.settings import RUN_DATE
 from crewledger.sources.tables import Source, Tables, open_tables
@@ -38,8 +39,9 @@ def salary_benchmarks(spark: SparkSession, source: Source, run_date: date = RUN_
         compa_ratio=F.try_divide(F.col("fte_salary").cast("double"), median),
         pay_rank=F.col("size") - F.col("last_position") + 1,
     )
-    benchmarks = levels.join(medians, "position_id")
-    return employees.join(benchmarks, pay_level).select(*employees.columns, *figures)
+    benchmarks = salted_join(levels, medians, ["position_id"], ["fte_salary"])
+    compared = salted_join(employees, benchmarks, pay_level, ["person_id"])
+    return compared.select(*employees.columns, *figures)
 
 
 def pay_gap(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

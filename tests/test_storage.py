@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from crewledger.sources.schemas import ID, TEXT, record
+from crewledger.storage import files
 from crewledger.storage.incremental import AppendTable, KeyedTable
 from crewledger.storage.log import RecordLog
 from crewledger.storage.paths import StoragePath
@@ -40,6 +41,19 @@ def test_a_small_file_is_never_overwritten(output):
     assert (output / "note").read_text() == "first é"
 
 
+def test_a_task_that_is_lost_and_run_again_leaves_one_complete_file(spark, output):
+    address = f"{files.new_folder(spark, output)}/part é.bin"
+    with pytest.raises(ConnectionError), files.created(address) as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert files.list_files(spark, output, "*").isEmpty()
+    for _ in range(2):
+        with files.created(address) as stream:
+            stream.write(b"whole")
+    [listed] = values(files.list_files(spark, output, "*"), "path")
+    assert files.opened(listed).read() == b"whole"
+
+
 def test_snapshot_shows_only_finished_writes(frame, output):
     table = SnapshotTable(output)
     with pytest.raises(FileNotFoundError):
