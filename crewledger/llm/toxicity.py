@@ -4,7 +4,8 @@ A document is toxic if any sentence is. A sentence is scored from its words and
 which carry what is learned about one word over to its other forms. No word list is built in.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions import ColumnOrName
-from crewledger.llm.arrays import begins_run, owners
+from crewledger.llm.arrays import begins_run, offsets_of, owners
 from crewledger.llm.noisy_or import Bags, chances, fit_noisy_or, hazards
-from crewledger.llm.slices import map_texts, utf8
+from crewledger.llm.slices import bounded_lists, map_texts, rows_of, utf8
 from crewledger.llm.words import NON_ALPHANUMERIC, split_words
 from crewledger.operators.joins import union_all
 from crewledger.storage.workspace import materialized
+from crewledger.tasks import Batches, map_batches
 
 THRESHOLD = 0.7
 
@@ -27,6 +29,10 @@ _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SENTENCE = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 _TOXICITY = pa.struct({"score": pa.float64(), "sentences": pa.list_(_SENTENCE)})
+_FREQUENCIES = pa.schema({"feature": pa.string(), "in_all": pa.int64(), "in_toxic": pa.int64()})
+_OCCURRENCE = pa.struct({"sentence": pa.int32(), "feature": pa.int32()})
+_BAG = pa.struct({"n_sentences": pa.int64(), "occurrences": pa.list_(_OCCURRENCE)})
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -55,10 +61,13 @@ def train_toxicity_model(
     Null labels and ids are left out, and of conflicting labels the toxic one holds. Without
     examples of both classes nothing can be learned, and every text scores 0.
     """
-    texts, toxic, weights = _sample(documents, labels, documents_per_class, bytes_per_class)
-    if toxic.all() or not toxic.any():
-        return ToxicityModel(-np.inf, {})
-    return _fit(texts, toxic, weights, min_evidence, penalty)
+    with _sample(documents, labels, documents_per_class, bytes_per_class) as sample:
+        if not sample.class_weights.all():
+            return ToxicityModel(-np.inf, {})
+        evidence = _leaning_features(sample, min_evidence)
+        penalties = penalty / np.array(list(evidence.values()))
+        bias, weights = fit_noisy_or(_bags(sample, list(evidence)), penalties)
+    return ToxicityModel(bias, {name: w for name, w in zip(evidence, weights.tolist()) if w > 0})
 
 
 def toxicity(
@@ -111,6 +120,11 @@ class _Sentences:
         ]
         return [words, *stems]
 
+    def feature_numbers(self, known: Iterable[str]) -> np.ndarray:
+        """The ``features`` as their places among the ``known`` ones, or -1."""
+        known = pa.array(known, pa.string())
+        return np.array([pc.index_in(values, known).fill_null(-1) for values in self.features()])
+
 
 def _decoded(words: pa.Array) -> pa.Array:
     try:
@@ -122,11 +136,8 @@ def _decoded(words: pa.Array) -> pa.Array:
 def _score(texts: list[bytes], model: ToxicityModel, min_sentence_score: float) -> pa.Array:
     sentences = _Sentences(texts)
     words, text, first_word = sentences.words, sentences.text, sentences.first_word
-    known, weights = pa.array(model.weights, pa.string()), np.array([*model.weights.values(), 0.0])
-    by_word = sum(
-        weights[pc.index_in(values, known).fill_null(-1).to_numpy()]
-        for values in sentences.features()
-    )
+    weights = np.array([*model.weights.values(), 0.0])
+    by_word = weights[sentences.feature_numbers(model.weights)].sum(axis=0)
     evidence = np.add.reduceat(by_word[words.codes], first_word[:-1])
     hazard = hazards(model.bias + evidence)
     own, scores = chances(hazard), chances(np.bincount(text, hazard, len(texts)).astype(float))
@@ -136,87 +147,115 @@ def _score(texts: list[bytes], model: ToxicityModel, min_sentence_score: float)
     listed = np.flatnonzero(own >= needed[text])
     origin = words.first_byte[text[listed]]
     starts, ends = words.starts[first_word[listed]], words.ends[first_word[listed + 1] - 1]
-    offending = pa.ListArray.from_arrays(
-        np.searchsorted(text[listed], np.arange(len(texts) + 1)).astype(np.int32),
-        pa.StructArray.from_arrays([starts - origin, ends - origin, own[listed]], type=_SENTENCE),
-    )
+    columns = [starts - origin, ends - origin, own[listed]]
+    spans = pa.StructArray.from_arrays(columns, type=_SENTENCE)
+    offending = _per_text(spans, text[listed], len(texts))
     return pa.StructArray.from_arrays([scores, offending], type=_TOXICITY)
 
 
+@dataclass(frozen=True)
+class _Sample:
+    """Rows ``(doc_id, toxic, text)``, and how many documents a row of each class stands for."""
+
+    rows: DataFrame
+    class_weights: np.ndarray
+    toxic_share_of_text: float
+
+
+@contextmanager
 def _sample(
     documents: DataFrame, labels: DataFrame, documents_per_class: int, bytes_per_class: int
-) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The sampled texts, their labels, and the weights that restore the share of each class."""
+) -> Iterator[_Sample]:
     toxic, lot = F.col("toxic"), F.xxhash64("doc_id")
     known = labels.select("doc_id", toxic.cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+    class_sizes = np.array(known.select(F.count_if(~toxic), F.count_if(toxic)).first())
     drawn = union_all(
         known.where(toxic == label).orderBy(lot).limit(documents_per_class)
         for label in (False, True)
     )
-    candidates = documents.select("doc_id", utf8("text").alias("text")).join(
-        F.broadcast(drawn), "doc_id"
-    )
-    one_each = candidates.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    with materialized(one_each) as stored:
-        room, chosen = {False: bytes_per_class, True: bytes_per_class}, []
-        for _, doc_id, label, size in sorted(
-            stored.select(lot, "doc_id", toxic, F.length("text")).collect()
-        ):
-            if size <= room[label]:
-                room[label] -= size
+    texts = documents.select("doc_id", utf8("text").alias("text"))
+    labelled = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic")
+    with materialized(labelled.agg(F.max("text").alias("text"))) as stored:
+        chosen, counts, used = [], np.zeros(2), np.zeros(2)
+        sizes = stored.select(lot, "doc_id", toxic.cast("int"), F.length("text")).collect()
+        for _, doc_id, label, size in sorted(sizes):
+            if used[label] + size <= bytes_per_class:
                 chosen.append(doc_id)
-        ids = documents.sparkSession.createDataFrame(
-            pa.table({"doc_id": pa.array(chosen, pa.int64())})
+                counts[label] += 1
+                used[label] += size
+        ids = pa.table({"doc_id": pa.array(chosen, pa.int64())})
+        yield _Sample(
+            rows=stored.join(F.broadcast(stored.sparkSession.createDataFrame(ids)), "doc_id"),
+            class_weights=np.divide(class_sizes, counts, out=np.zeros(2), where=counts > 0),
+            toxic_share_of_text=float((used[1] + 1) / (used.sum() + 2)),
         )
-        sample = stored.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
-    is_toxic = np.array(sample["toxic"].to_pylist(), bool)
-    sizes = np.array(known.select(F.count_if(~toxic), F.count_if(toxic)).first())
-    weights = (sizes / np.maximum(np.bincount(is_toxic, minlength=2), 1))[is_toxic.astype(int)]
-    return sample["text"].to_pylist(), is_toxic, weights
 
 
-def _fit(
-    texts: list[bytes], toxic: np.ndarray, weights: np.ndarray, min_evidence: float, penalty: float
-) -> ToxicityModel:
+def _leaning_features(sample: _Sample, min_evidence: float) -> dict[str, float]:
+    """The features that lean toward toxic documents, in order, each with its G statistic."""
+    share, in_all, in_toxic = sample.toxic_share_of_text, F.sum("in_all"), F.sum("in_toxic")
+    statistic = sum(
+        F.zeroifnull(2 * seen * F.log(seen / (in_all * expected)))
+        for seen, expected in ((in_toxic, share), (in_all - in_toxic, 1 - share))
+    )
+    tested = (
+        map_batches(sample.rows, _document_frequencies, _FREQUENCIES)
+        .groupBy("feature")
+        .agg(F.when(in_toxic > in_all * share, statistic).alias("evidence"))
+    )
+    return dict(sorted(tested.where(F.col("evidence") >= min_evidence).collect()))
+
+
+def _document_frequencies(batches: Batches) -> Batches:
+    for rows in bounded_lists(rows_of(batches), lambda row: len(row["text"]), _SLICE_BYTES):
+        sentences = _Sentences([row["text"] for row in rows])
+        toxic = np.array([row["toxic"] for row in rows])
+        text_of_word = np.repeat(np.arange(len(rows)), sentences.words.counts)
+        for values in sentences.features():
+            encoded = values.dictionary_encode("encode")
+            codes = encoded.indices.to_numpy().astype(np.int64)[sentences.words.codes]
+            pairs = np.sort(codes * len(rows) + text_of_word)
+            feature, text = np.divmod(pairs[begins_run(pairs)], len(rows))
+            counts = [np.bincount(feature), np.bincount(feature, toxic[text]).astype(np.int64)]
+            yield pa.record_batch([encoded.dictionary, *counts], schema=_FREQUENCIES).drop_null()
+
+
+def _occurrences(texts: list[bytes], features: Sequence[str]) -> pa.Array:
+    """For each text, how many sentences it has, and in which of them each feature occurs."""
     sentences = _Sentences(texts)
-    words = sentences.words
-    text_of_word = np.repeat(np.arange(len(texts), dtype=np.int32), words.counts)
-    names, evidence, positions, features = [], [], [], []
-    for values in sentences.features():
-        encoded = values.dictionary_encode("encode")
-        codes = encoded.indices.to_numpy()[words.codes]
-        lean = _lean_toward_toxic(codes, text_of_word, toxic)
-        useful = (lean >= min_evidence) & np.array(encoded.dictionary.is_valid())
-        positions.append(np.flatnonzero(useful[codes]))
-        features.append(len(names) + np.cumsum(useful)[codes[positions[-1]]] - 1)
-        names += encoded.dictionary.filter(useful).to_pylist()
-        evidence.append(lean[useful])
-    holder = owners(sentences.first_word, np.concatenate(positions))
+    numbers = sentences.feature_numbers(features).T[sentences.words.codes]
+    word, kind = np.nonzero(numbers >= 0)
+    sentence = owners(sentences.first_word, word)
+    counts, text = np.bincount(sentences.text, minlength=len(texts)), sentences.text[sentence]
+    columns = [(sentence - offsets_of(counts)[text]).astype(np.int32), numbers[word, kind]]
+    found = _per_text(pa.StructArray.from_arrays(columns, type=_OCCURRENCE), text, len(texts))
+    return pa.StructArray.from_arrays([counts, found], type=_BAG)
+
+
+def _per_text(values: pa.Array, text: np.ndarray, n_texts: int) -> pa.ListArray:
+    bounds = np.searchsorted(text, np.arange(n_texts + 1))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def _bags(sample: _Sample, features: Sequence[str]) -> Bags:
+    """The sample reduced by the executors to where the features occur, which is all a fit needs."""
+    spark = sample.rows.sparkSession
+    bag = map_texts(spark, "text", lambda texts: _occurrences(texts, features), _BAG).alias("bag")
+    table = sample.rows.select("doc_id", "toxic", bag).toArrow().sort_by("doc_id").flatten()
+    toxic, n_sentences = table["toxic"].to_numpy(), table["bag.n_sentences"].to_numpy()
+    lists = table["bag.occurrences"].combine_chunks()
+    sentence, feature = (column.to_numpy() for column in lists.flatten().flatten())
+    text = lists.value_parent_indices().to_numpy()
+    begins = begins_run(text, sentence)
     # The sentences of a text that have none of the features are alike, and become one instance.
-    kinds = -1 - sentences.text
-    kinds[holder] = holder
-    _, first, instance, repeats = np.unique(kinds, True, True, True)
-    bags = Bags(
+    plain = n_sentences - np.bincount(text[begins], minlength=len(toxic))
+    weights = sample.class_weights[toxic.astype(int)]
+    return Bags(
         labels=toxic,
         weights=weights / weights.mean(),
-        bag=sentences.text[first],
-        repeats=repeats,
-        instance=instance[holder],
-        feature=np.concatenate(features),
-    )
-    bias, fitted = fit_noisy_or(bags, penalty / np.concatenate(evidence))
-    return ToxicityModel(bias, {name: w for name, w in zip(names, fitted.tolist()) if w > 0})
-
-
-def _lean_toward_toxic(codes: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The G statistic of the documents that have each feature; 0 if it leans toward clean ones."""
-    pairs = np.sort(codes.astype(np.int64) * len(toxic) + texts)
-    feature, text = np.divmod(pairs[begins_run(pairs)], len(toxic))
-    total, in_toxic = np.bincount(feature), np.bincount(feature, toxic[text])
-    share = (in_toxic.sum() + 0.5) / (total.sum() + 1)
-    statistic = sum(
-        2 * seen * np.log(np.maximum(seen, 1e-9) / (total * expected))
-        for seen, expected in ((in_toxic, share), (total - in_toxic, 1 - share))
+        bag=np.concatenate((text[begins], np.arange(len(toxic)))),
+        repeats=np.concatenate((np.ones(begins.sum()), plain)),
+        instance=np.cumsum(begins) - 1,
+        feature=feature,
     )
-    return np.where(in_toxic > total * share, statistic, 0)

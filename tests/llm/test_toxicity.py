@@ -68,9 +68,9 @@ def test_nothing_is_toxic_if_no_example_has_words(spark):
 def test_the_sample_is_bounded_and_weighted_back(spark):
     table = documents(spark, [(n, "x" * (10 if n % 10 else 100)) for n in range(1000)])
     labels = documents(spark, [(n, int(n % 10 == 0)) for n in range(1000)], LABELS)
-    _, toxic, weights = _sample(table, labels, documents_per_class=30, bytes_per_class=500)
-    assert ((~toxic).sum(), toxic.sum()) == (30, 5)
-    assert (weights[~toxic].sum(), weights[toxic].sum()) == (900, 100)
+    with _sample(table, labels, documents_per_class=30, bytes_per_class=500) as sample:
+        assert dict(sample.rows.groupBy("toxic").count().collect()) == {False: 30, True: 5}
+        assert sample.class_weights.tolist() == [900 / 30, 100 / 5]
 
 
 def test_held_out_precision_and_recall(spark, sample_data):
