@@ -13,13 +13,13 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger.llm.arrays import begins_run
 from crewledger.llm.slices import rows_of, utf8
-from crewledger.llm.texts import with_both_texts
+from crewledger.llm.texts import filter_by_id
 from crewledger.operators.skew import salted_join
 from crewledger.storage.workspace import materialize
 from crewledger.tasks import Batches, map_batches
@@ -42,15 +42,15 @@ def exact_duplicates(
     """For each row its ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal only if identical, and null equals empty. Of equal texts the one with the
-    smallest or largest id stays. Every text that goes is also compared byte for byte with the one
-    that stays; a difference, which would take a collision of SHA-256, stops the job.
+    smallest or largest id stays. In the end the texts of each group are also compared byte for
+    byte; a difference, which would take a collision of SHA-256, stops the job.
 
     Repeated rows all count toward the group and share one verdict. A row with a null id cannot be
     referred to: it is kept, as a group of its own. An empty table gives an empty result.
     """
     content = utf8("text")
     witnesses = [F.unhex(F.lpad(F.hex(f(content)), 16, "0")) for f in (F.length, F.xxhash64)]
-    key = F.concat(F.unhex(F.sha2(content, 256)), *witnesses)
+    key = F.concat(_sha256(content), *witnesses)
     keyed = materialize(documents.select(F.col("doc_id").cast("long"), key.alias("key")))
 
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -69,16 +69,21 @@ def exact_duplicates(
             F.lower(F.hex(F.substring("key", 1, 32))).alias("text_sha256"),
         )
     )
-    _confirm(verdicts.where(~F.col("kept")), documents)
+    _confirm(filter_by_id(documents.select("doc_id", "text"), verdicts.where("group_size > 1")))
     return verdicts
 
 
-def _confirm(dropped: DataFrame, documents: DataFrame) -> None:
-    pairs = dropped.select("doc_id", F.col("keep_id").alias("other_id")).distinct()
-    text, other = F.col("text"), F.col("other_text")
-    # Rows that share an id can have different texts, and those are told apart by their digests.
-    collision = (text != other) & (F.sha2(text, 256) == F.sha2(other, 256))
-    [doc_id] = with_both_texts(pairs, documents).where(collision).select(F.max("doc_id")).first()
+def _sha256(content: Column) -> Column:
+    return F.unhex(F.sha2(content, 256))
+
+
+def _confirm(members: DataFrame) -> None:
+    """Raise unless the texts with one digest are all the same, as their least and greatest show."""
+    content = utf8("text")
+    groups = members.groupBy(_sha256(content)).agg(
+        F.when(F.min(content) != F.max(content), F.min("doc_id")).alias("doc_id")
+    )
+    [doc_id] = groups.select(F.min("doc_id")).first()
     if doc_id is not None:
         raise RuntimeError(f"document {doc_id} shares its digest with a different text")
 

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.slices import utf8
 from crewledger.operators.sizing import MAX_BROADCAST_IDS, broadcast_if_small
-from crewledger.operators.skew import salted_join
 
 
 def with_id_values(rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
@@ -20,14 +18,3 @@ def with_id_values(rows: DataFrame, values: DataFrame, how: str = "inner") -> Da
 def filter_by_id(rows: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
     """The rows whose ``doc_id`` is among the ids, or with ``how="anti"`` the others."""
     return with_id_values(rows, ids.select("doc_id"), how).select("row.*")
-
-
-def with_both_texts(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add ``text`` and ``other_text``, in UTF-8, to pairs ``(doc_id, other_id)``.
-
-    Any number of pairs may have the same ``other_id``.
-    """
-    ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-    texts = filter_by_id(documents.select("doc_id", utf8("text").alias("text")), ends).distinct()
-    others = texts.toDF("other_id", "other_text")
-    return salted_join(pairs.join(texts, "doc_id"), others, ["other_id"], ["doc_id"])

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.llm.exact_duplicates import exact_duplicates
 from crewledger.llm.queries import exact_duplicate_groups
@@ -37,6 +38,13 @@ def test_repeated_rows_and_null_ids(spark):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_a_collision_of_digests_stops_the_job(spark, monkeypatch):
+    monkeypatch.setattr("crewledger.llm.exact_duplicates._sha256", lambda _: F.lit(bytes(32)))
+    assert exact_duplicates(documents(spark, enumerate("ab"))).where("kept").count() == 2
+    with pytest.raises(RuntimeError, match="shares its digest"):
+        exact_duplicates(documents(spark, enumerate("aabb")))
+
+
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
