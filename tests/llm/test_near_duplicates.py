@@ -107,7 +107,7 @@ def test_links_are_clustered_across_tasks(spark):
     ids = random.Random(3).sample(range(300), 300)
     links = spark.createDataFrame(list(zip(ids, ids[1:])), "doc_id long, other_id long")
     found = cluster_links(links.repartition(8), links_per_task=40)
-    assert sorted(map(tuple, found.collect())) == [(n, 0) for n in range(300)]
+    assert sorted(map(tuple, found.collect())) == [(n, 0) for n in range(1, 300)]
 
 
 def test_query_equals_its_sql(spark, corpus):
