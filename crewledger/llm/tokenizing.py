@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -34,8 +35,9 @@ _BYTE_KINDS[ord("!") : ord("~") + 1] = _ASCII_SIGN
 _BYTE_KINDS[[byte for byte in range(128) if chr(byte).isalpha()]] = _ASCII_LETTER
 _BYTE_KINDS[list(b" \t\r\n")] = _ASCII_SPACE
 
-_MAX_REMEMBERED_PIECES = 1_000_000
-_MAX_REMEMBERED_BYTES = 40
+_REMEMBERED = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+_MAX_REMEMBERED_BYTES = 48 << 20
+_MAX_REMEMBERED_CHUNKS = 500
 
 
 def share_tokenizer(spark: SparkSession, path: str | os.PathLike) -> Broadcast:
@@ -59,7 +61,7 @@ class Encoder:
         self.added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
         self._normalizers = _steps(settings["normalizer"], "normalizers")
         self._splits = _splits_into_pieces(settings)
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _REMEMBERED.empty_table()
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number in each text."""
@@ -72,8 +74,7 @@ class Encoder:
         is_bound[first_byte] = True
         bounds = np.flatnonzero(is_bound)
         pieces = binary_array(content, bounds).dictionary_encode()
-        known = self._piece_ids(pieces.dictionary.to_numpy(zero_copy_only=False))
-        _, ends, ids = pa.array(known, pa.large_binary()).take(pieces.indices).buffers()
+        _, ends, ids = self._piece_ids(pieces.dictionary).take(pieces.indices).buffers()
         first_id = np.frombuffer(ends, np.int64)[np.searchsorted(bounds, first_byte)] // 4
         return np.frombuffer(ids, np.uint32, first_id[-1]), np.diff(first_id)
 
@@ -85,18 +86,23 @@ class Encoder:
         # Special tokens are matched before normalizing, so folding must not make or break one.
         return text if any(t in text or t in folded for t in self.added_tokens) else folded
 
-    def _piece_ids(self, pieces: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _MAX_REMEMBERED_PIECES:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, pieces))
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            piece = pieces[index]
-            text = piece.decode("utf-8", "replace")
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            found[index] = array("I", ids).tobytes()
-            if len(piece) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[piece] = found[index]
-        return found
+    def _piece_ids(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        if self._remembered.nbytes > _MAX_REMEMBERED_BYTES:
+            self._remembered = _REMEMBERED.empty_table()
+        # Hashing the few pieces at hand and probing with the many is the cheaper way round.
+        known = self._remembered.filter(pc.is_in(self._remembered["piece"], pieces))
+        new = pieces.filter(pc.invert(pc.is_in(pieces, known["piece"])))
+        if len(new):
+            learned = pa.table([new, list(map(self._ids, new.to_pylist()))], schema=_REMEMBERED)
+            self._remembered = pa.concat_tables([self._remembered, learned])
+            known = pa.concat_tables([known, learned])
+        if self._remembered["piece"].num_chunks > _MAX_REMEMBERED_CHUNKS:
+            self._remembered = self._remembered.combine_chunks()
+        return known["ids"].take(pc.index_in(pieces, known["piece"])).combine_chunks()
+
+    def _ids(self, piece: bytes) -> bytes:
+        encoding = self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
