@@ -38,6 +38,7 @@ MAGIC = b"PFORIDS1"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("has_id", "?")])
 _FOOTER = struct.Struct("<qq8s")
 _MANIFEST = "_manifest"
+_RANGE_KEY_BYTES = 64
 _SLICE_BYTES = 2 << 20
 _WRITTEN = pa.schema({"file": pa.string(), "n_documents": pa.int64(), "n_tokens": pa.int64()})
 _READ = pa.schema(
@@ -72,9 +73,10 @@ def write_token_files(
         tokens_per_file,
     )
     # Texts are sorted before they are encoded, as finding the ranges reads its input a second time.
+    # Their first bytes sort as they do, and so can divide the rows of a null or much repeated id.
     ordered = (
         documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, _RANGE_KEY_BYTES))
         .sortWithinPartitions("doc_id", "text")
     )
     with materialized(map_batches(ordered, write, _WRITTEN)) as written:

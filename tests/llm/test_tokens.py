@@ -123,6 +123,18 @@ def test_files_round_trip_odd_rows_in_order(many_partitions, tokenizer_dir, tmp_
         write_token_files(documents(spark, []), folder, path, 1)
 
 
+def test_rows_without_an_id_are_written_by_many_tasks(many_partitions, tokenizer_dir, tmp_path):
+    spark, path = many_partitions, tokenizer_dir / WORD_LEVEL
+    rows = [(None, text) for text in sorted(prose(n, 30) for n in range(300))]
+    rows += [(n, prose(n, 5)) for n in range(600)]
+    write_token_files(documents(spark, rows[::-1]), tmp_path, path, 1)
+    files = spark.read.parquet(str(tmp_path / "_manifest")).collect()
+    assert max(file.n_documents for file in files) < 150
+    found = sorted(read_token_files(spark, tmp_path).collect(), key=lambda row: row.start)
+    ids = [np.frombuffer(row.ids, "<u4").tolist() for row in found]
+    assert ids == [[*whole_ids(path, text), 1] for _, text in rows]
+
+
 def test_empty_table_and_truncated_file(spark, tokenizer_dir, tmp_path):
     write_token_files(documents(spark, []), tmp_path, tokenizer_dir / WORD_LEVEL, 1)
     assert read_token_files(spark, tmp_path).collect() == []
