@@ -11,6 +11,7 @@ from crewledger.functions.dates import month_number
 from crewledger.operators.joins import null_safe_join, union_all
 from crewledger.operators.ordered import running_totals
 from crewledger.operators.sizing import broadcast_if_small
+from crewledger.operators.skew import salted_lookup
 from crewledger.plans import pay
 from crewledger.plans.pay import PAYSLIP_KEY, PERIOD
 from crewledger.plans.staff import posts_on
@@ -53,12 +54,8 @@ def payslip_anomaly_scores(
         union_all([current, had_before, *peers_have])
         .groupBy(*_PAYSLIP, "element_name")
         .agg(F.zeroifnull(F.sum(amount)).alias("amount"))
-        .withColumns(dict.fromkeys(("expected", "spread", "size"), F.lit(None).cast("double")))
     )
-    # The widest circle includes this month, so that a payroll's first run is compared with itself.
-    compared = _refined(compared, profiles, ["payroll_id"])
-    compared = _refined(compared, history, ["payroll_id", "position_id"])
-    compared = _refined(compared, history, _PERSON)
+    compared = _refined(with_peer_expectations(compared, profiles), history, _PERSON)
 
     tolerance = F.col("spread") + F.greatest(F.col("size") * _MATERIALITY, F.lit(1.0))
     deviation = F.abs(amount - F.col("expected")) / tolerance
@@ -75,6 +72,27 @@ def payslip_anomaly_scores(
     return running_totals(scores, [PERIOD], most_unusual_first, {"review_rank": F.lit(1)})
 
 
+def with_peer_expectations(lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``expected`` amount, ``spread`` and payslip ``size`` that a line's peers suggest.
+
+    They are worked out once per payroll, position and element, and then dealt to the lines under a
+    salt, since most people are on one payroll and have the same few elements.
+    """
+    key = ("payroll_id", "position_id", "element_name")
+    unknown = dict.fromkeys(("expected", "spread", "size"), F.lit(None).cast("double"))
+
+    def look_up(wanted: DataFrame) -> DataFrame:
+        blank = wanted.select("*", "peers.*").withColumns(unknown)
+        # The widest circle includes this month, so a payroll's first run is compared with itself.
+        of_payroll = _refined(blank, profiles, ["payroll_id"])
+        history = profiles.where(~F.col("is_current"))
+        return _refined(of_payroll, history, ["payroll_id", "position_id"]).drop(*key)
+
+    # Inside a struct, a null position joins like any other.
+    keyed = lines.withColumn("peers", F.struct(*key))
+    return salted_lookup(keyed, ["peers"], ["person_id"], look_up).drop("peers")
+
+
 def _lines(tables: Tables, run_date: date) -> DataFrame:
     """The regular ``amount`` per payslip and element, this month and in the months before."""
     age = month_number(F.lit(run_date)) - month_number(pay.PAY_DAY)

@@ -7,6 +7,7 @@ from crewledger import Tables
 from crewledger.operators import components
 from crewledger.operators.skew import salted_join, with_group_values
 from crewledger.plans.extract.job_block import manager_enrich
+from crewledger.plans.models.payslips import with_peer_expectations
 from crewledger.plans.workforce.history import current_and_future
 from crewledger.settings import RUN_DATE
 from tests.support.compare import values
@@ -59,3 +60,18 @@ def test_reports_of_one_manager_or_of_none(many_partitions, source, hot_manager)
 def test_versions_of_one_person(many_partitions, source):
     jobs = [job(n if n % 3 else 0, assignment_id=n) for n in range(ROWS)]
     assert_spread(current_and_future(many_partitions, source(assignments=jobs)))
+
+
+def test_payslip_lines_of_one_payroll_and_element_without_a_position(many_partitions):
+    key = "payroll_id long, position_id long, element_name string"
+    lines = many_partitions.createDataFrame(
+        [(1, n if n % 3 else None, "Tax", n) for n in range(ROWS)], f"{key}, person_id long"
+    )
+    profiles = many_partitions.createDataFrame(
+        [(1, None, "Tax", False, 2, 200.0, 20_200.0), (1, None, None, False, 2, 1000.0, 500_000.0)],
+        f"{key}, is_current boolean, count long, sum double, squares double",
+    )
+    compared = with_peer_expectations(lines, profiles)
+    [found] = compared.groupBy("expected", "spread", "size").count().collect()
+    assert tuple(found) == pytest.approx((100, 10, 500, ROWS))
+    assert_spread(compared)
