@@ -1,6 +1,7 @@
 """Source tables as streams of files. A file must not change once it has landed."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from crewledger.storage.paths import Location
 
 BATCH_BYTES = 16 << 30
 
+# The most bytes that a batch takes of a table: one limit for all, or one under each table's name.
+BatchBytes = int | Mapping[str, int]
+
 
 def arriving_rows(
     spark: SparkSession, table: str, folder: Location, batch_bytes: int = BATCH_BYTES
@@ -26,7 +30,7 @@ def arriving_rows(
     return with_checked_files(table, scan).select(SCHEMAS[table].names)
 
 
-def follow(tables: Tables, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def follow(tables: Tables, table: str, batch_bytes: BatchBytes = BATCH_BYTES) -> DataFrame:
     """A stored table as a stream, read where it lies, so a resumed job gets the newer files."""
     if table not in tables.paths:
         raise ValueError(f"{table} cannot be followed: it is not read from Parquet files")
@@ -35,4 +39,5 @@ def follow(tables: Tables, table: str, batch_bytes: int = BATCH_BYTES) -> DataFr
     check_files(table, path)
     # A stream takes a single file only as a pattern that matches it.
     location = path if path.is_folder() else re.sub(r"(.)$", r"[\1]", str(path))
-    return arriving_rows(tables.spark, table, location, batch_bytes)
+    limit = batch_bytes[table] if isinstance(batch_bytes, Mapping) else batch_bytes
+    return arriving_rows(tables.spark, table, location, limit)

@@ -17,7 +17,7 @@ from crewledger.sources.tables import Source, Tables, open_tables
 from crewledger.storage.incremental import KeyedTable
 from crewledger.storage.paths import Location, StoragePath
 from crewledger.storage.workspace import materialize, materialized, output_folder
-from crewledger.streaming.arrivals import BATCH_BYTES, follow
+from crewledger.streaming.arrivals import BATCH_BYTES, BatchBytes, follow
 from crewledger.streaming.job import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -53,7 +53,7 @@ def assignment_change_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: BatchBytes = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the job changes into a table of each job's newest version."""
     folder = output_folder(spark, output, "newest-versions")
@@ -98,7 +98,7 @@ def edit_sessions_stream(
     spark: SparkSession,
     source: Source,
     output: Location | None = None,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: BatchBytes = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the job changes into bursts of edits per person, so that each needs one notice."""
     folder = output_folder(spark, output, "edit-sessions")
