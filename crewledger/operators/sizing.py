@@ -1,20 +1,35 @@
-"""Size checks that stand before every broadcast, and lists taken from the setup tables."""
+"""Size checks for broadcasts and tasks, and lists taken from the setup tables."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_IDS = 2_000_000
 MAX_ROWS_PER_GROUP = 100_000
 
+# The Spark setting that says about how many bytes of rows one task of a large step should hold.
+TASK_BYTES_SETTING = "spark.crewledger.taskBytes"
+_TASK_BYTES = 128 << 20
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow rows for broadcast if they are few; otherwise leave them to a shuffle join."""
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
+def tasks_for(spark: SparkSession, memory: int) -> int | None:
+    """The tasks for a step that holds ``memory`` bytes in all, or None if one task could do it.
+
+    Adaptive execution goes by compressed shuffle bytes, which say little about the memory that
+    rows take once they are unpacked, multiplied, sorted and grouped.
+    """
+    tasks = math.ceil(memory / int(spark.conf.get(TASK_BYTES_SETTING, None) or _TASK_BYTES))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
 def has_large_group(
     rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_GROUP
 ) -> bool:

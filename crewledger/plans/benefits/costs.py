@@ -17,7 +17,7 @@ from crewledger.functions.numbers import format_minimal, total
 from crewledger.operators.joins import null_safe_join, union_all, wildcard_patterns
 from crewledger.operators.lookups import in_language
 from crewledger.operators.ranking import greatest_per_key
-from crewledger.operators.sizing import broadcast_if_small, setup_list
+from crewledger.operators.sizing import broadcast_if_small, setup_list, tasks_for
 from crewledger.operators.temporal import END, START, counted_spans, temporal_join, valid_on
 from crewledger.operators.timelines import merge_spans
 from crewledger.plans import pay
@@ -29,6 +29,8 @@ from crewledger.sources.tables import Source, Tables, open_tables
 
 MONTH = "report_month"
 _BENEFIT_COLUMNS = ("CategoryKey", "ItemExternalID", "ItemName", "Type")
+# Roughly the memory that one row of the report takes while it is summed and sorted.
+_COST_ROW_BYTES = 500
 
 
 def benefit_costs(
@@ -69,11 +71,16 @@ def monthly_costs(tables: Tables, run_dates: Sequence[date], dedupe: bool = Fals
     # The facts are put in order before the zeros are spelled out. Summing and sorting then happen
     # in place, and the grid of employees and benefits is never shuffled.
     order = (F.col(MONTH), F.asc_nulls_last("EmployeeNumber"))
+    # Only this estimate of the grid can size the tasks, since the shuffle does not show it.
+    group_count = input_groups(tables).select("group_key").distinct().count()
+    grid = tables.people.count() * len(run_dates) * group_count
+    tasks = tasks_for(tables.spark, grid * _COST_ROW_BYTES)
+    ranges = (tasks, *order) if tasks else order
     return (
         _with_employee(facts, tables, run_dates, dedupe)
         .groupBy(MONTH, "EmployeeNumber", "group_key", "groups_with_results")
         .agg(total(F.col("amount") * F.col("person_versions")).alias("cost"))
-        .repartitionByRange(*order)
+        .repartitionByRange(*ranges)
         .withColumn("group_key", F.explode(groups))
         .join(_benefits(tables), "group_key")
         .where(reported)

@@ -37,8 +37,11 @@ def feed_reconciliation(
     documents = person_documents(tables, run_date).withColumns(
         {"EmployeeNumber": F.col("Person_Number"), "Last_Names": F.array("Last_Name")}
     )
-    costs = benefit_costs(spark, tables, run_date).select(
-        "EmployeeNumber", *named(feed=F.lit("costs"), charged=F.col("EmployeeCost") != "0")
+    costs = (
+        benefit_costs(spark, tables, run_date)
+        .groupBy("EmployeeNumber")
+        .agg(F.bool_or(F.col("EmployeeCost") != "0").alias("charged"))
+        .withColumn("feed", F.lit("costs"))
     )
     statements = [
         _statements(census, "census", {name: F.array(name) for name in _COMPARED}),
