@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions import named
 from crewledger.functions.dates import month_start
-from crewledger.functions.numbers import format_minimal, total
+from crewledger.functions.numbers import format_minimal, is_amount, total
 from crewledger.operators.joins import null_safe_join, union_all, wildcard_patterns
 from crewledger.operators.lookups import in_language
 from crewledger.operators.ranking import greatest_per_key
@@ -50,9 +50,12 @@ def benefit_costs(
 
 
 def processed_in(tables: Tables, run_dates: Sequence[date]) -> Tables:
-    """The tables cut down to the periods that were processed in the months of the run dates."""
+    """The tables cut down to the periods that were processed in the months of the run dates.
+
+    Of their results, those of inputs that list a group stay, and money values to be quarantined.
+    """
     months = [day.replace(day=1) for day in run_dates]
-    relevant = pay.is_money_input() | (F.size("element_groups") > 0)
+    relevant = (F.size("element_groups") > 0) | (pay.is_money_input() & ~is_amount("result_value"))
     return pay.for_periods(tables, month_start(PAY_DAY).isin(months), relevant)
 
 

@@ -160,8 +160,8 @@ def for_periods(tables: Tables, chosen: Column, inputs: Column | None = None) ->
 
     Reports on a few periods read the actions and results several times. The history is therefore
     scanned once and the part that they need is stored: the actions, and their results with those
-    actions attached. Only the results of ``inputs`` that meet that condition are kept. Results that
-    are already partitioned by period are read where they lie.
+    actions attached. Only results that meet ``inputs``, a condition on their input and their
+    value, are kept. Results that are already partitioned by period are read where they lie.
     """
     tables = tables.replace(pay_periods=earnings_periods(tables).where(chosen))
     periods = tables.pay_periods.select(PERIOD)
@@ -178,7 +178,9 @@ def for_periods(tables: Tables, chosen: Column, inputs: Column | None = None) ->
     # Ids mostly rise with time, so their range lets the scan skip the files of other periods.
     wanted = results(tables).where(F.col(ACTION).between(lowest, highest))
     if inputs is not None:
-        wanted = wanted.join(tables.pay_inputs.where(inputs), "input_value_id", "semi")
+        known = tables.pay_inputs.withColumnRenamed("input_value_id", "_input")
+        matches = (F.col("input_value_id") == F.col("_input")) & inputs
+        wanted = wanted.join(known.drop("element_type_id"), matches, "semi")
     return tables.replace(pay_results=materialize(wanted.drop(_ATTACHED).join(actions, ACTION)))
 
 
