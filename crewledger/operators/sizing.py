@@ -30,6 +30,12 @@ def tasks_for(spark: SparkSession, memory: int) -> int | None:
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], memory: int) -> DataFrame:
+    """Deal the rows by their keys into ``tasks_for`` the ``memory`` that the next step needs."""
+    tasks = tasks_for(rows.sparkSession, memory)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def has_large_group(
     rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_GROUP
 ) -> bool:

@@ -16,10 +16,13 @@ from pyspark.sql.types import DateType
 from crewledger.functions.dates import month_number
 from crewledger.operators.joins import union_all
 from crewledger.operators.ranking import greatest_per_key
+from crewledger.operators.sizing import in_bounded_tasks
 from crewledger.operators.temporal import FROM, TO
 
 # The powers of two that reach any date, and any 32-bit number.
 _DATE_LEVELS, _NUMBER_LEVELS = 22, 32
+# Roughly the memory that a span takes in a sweep: two sorted boundaries, and the pieces they make.
+_SWEPT_SPAN_BYTES = 1000
 
 
 def resolve_overlaps(spans: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
@@ -151,10 +154,11 @@ def stack_spans(spans: DataFrame, keys: Sequence[str], measures: Mapping[str, Co
     return timeline.where(F.col(TO).isNotNull())
 
 
-def overlay(base: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def overlay(base: DataFrame, other: DataFrame, keys: Sequence[str], spans: int = 0) -> DataFrame:
     """Cut the timeline ``base`` wherever the timeline ``other`` changes, and add its columns.
 
-    They are null on days that ``other`` does not cover. Both are read in one ordered sweep.
+    They are null on days that ``other`` does not cover. Both are read in one ordered sweep. Given
+    about how many ``spans`` the two have, that runs in tasks of bounded size.
     """
     sides = {"_base": base, "_other": other}
     values = {
@@ -173,6 +177,7 @@ def overlay(base: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
         )
         for side, timeline in sides.items()
     )
+    boundaries = in_bounded_tasks(boundaries, keys, spans * _SWEPT_SPAN_BYTES)
     by_start = Window.partitionBy(*keys).orderBy(FROM)
     so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_started = {side: F.last(side, ignorenulls=True).over(so_far) for side in sides}

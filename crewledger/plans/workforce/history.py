@@ -49,7 +49,8 @@ def posts_with_salaries(
     assignments, salaries = tables.assignments, positive_salaries(tables.salaries)
     if since is not None:
         assignments, salaries = not_ended(assignments, since), not_ended(salaries, since, "date_to")
-    return overlay(post_timeline(assignments, *columns), salary_timeline(salaries), ["person_id"])
+    posts, spans = post_timeline(assignments, *columns), assignments.count() + salaries.count()
+    return overlay(posts, salary_timeline(salaries), ["person_id"], spans)
 
 
 def current_and_future(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:

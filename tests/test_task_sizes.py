@@ -5,6 +5,7 @@ import re
 import pytest
 
 from crewledger.plans.quality.feeds import feed_reconciliation
+from crewledger.plans.workforce.history import job_salary_timeline
 from crewledger.sql_definitions import sql_definition
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import plan_of
@@ -31,3 +32,7 @@ def assert_sized_and_right(session, folder, report, key):
 
 def test_the_grid_of_employees_and_benefits(small_tasks, messy):
     assert_sized_and_right(small_tasks, messy, feed_reconciliation, "report_month")
+
+
+def test_the_sweep_over_jobs_and_salaries(small_tasks, messy):
+    assert_sized_and_right(small_tasks, messy, job_salary_timeline, "person_id")
