@@ -9,7 +9,7 @@ from crewledger.functions import named
 from crewledger.functions.dates import month_number, numbered_month_end
 from crewledger.functions.numbers import TOTAL
 from crewledger.operators.joins import union_all
-from crewledger.operators.sizing import broadcast_if_small
+from crewledger.operators.sizing import broadcast_if_small, in_bounded_tasks
 from crewledger.operators.temporal import (
     FROM,
     TO,
@@ -30,6 +30,9 @@ from crewledger.plans.pay import PAY_DAY, PAYSLIP_KEY
 from crewledger.settings import PAYROLL_HISTORY_START, RUN_DATE
 from crewledger.sources.tables import Source, open_tables
 
+# Roughly the memory that one payslip and benefit element take while they are grouped.
+_CASE_BYTES = 64
+
 
 def benefit_uptake(
     spark: SparkSession,
@@ -82,14 +85,22 @@ def enrolment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     case = (*PAYSLIP_KEY, "element_type_id")
     entries = tables.element_entries.join(elements, "element_type_id", "semi")
     entries = counted_spans(pay.since_first_period(tables, entries), "person_id", "element_type_id")
-    enrolled = temporal_join(payslips, entries, ["person_id"], PAY_DAY)
+    # Entries count on every payslip, so they grow to many times the rows that the shuffle shows.
+    cases_at_most = tables.pay_actions.count() * elements.count()
+    memory = cases_at_most * _CASE_BYTES
+    by_person = (in_bounded_tasks(side, ["person_id"], memory) for side in (payslips, entries))
+    enrolled = (
+        temporal_join(*by_person, ["person_id"], PAY_DAY)
+        .groupBy(*case)
+        .agg(F.sum("copies").alias("copies"))
+    )
     deducted = (
         pay.paid_amounts(tables)
         .join(elements, "element_type_id", "semi")
         .join(payslips, list(PAYSLIP_KEY), "semi")
     )
     cases = (
-        union_all([enrolled, deducted.select(*case, "amount")])
+        in_bounded_tasks(union_all([enrolled, deducted.select(*case, "amount")]), case, memory)
         .groupBy(*case)
         .agg(*named(entries=F.zeroifnull(F.sum("copies")), paid=F.sum("amount").cast(TOTAL)))
     )

@@ -11,6 +11,7 @@ from crewledger.functions import ColumnOrName
 from crewledger.functions.dates import month_number
 from crewledger.functions.numbers import AMOUNT, is_amount, total
 from crewledger.operators.joins import wildcard_patterns
+from crewledger.operators.sizing import in_bounded_tasks
 from crewledger.operators.temporal import END, counted_spans, not_ended, temporal_join
 from crewledger.operators.timelines import by_month
 from crewledger.sources.schemas import SCHEMAS
@@ -37,6 +38,8 @@ RESULT_COLUMNS = SCHEMAS["pay_results"].names
 _ATTACHED = "attached_action"
 _OWN_PERIOD = "earn_time_period_id"
 _MAX_BROADCAST_ACTIONS = 500_000
+# Roughly the memory that a result takes while it is sorted or grouped.
+RESULT_BYTES = 100
 
 
 def is_money_input() -> Column:
@@ -133,8 +136,16 @@ def earnings_amounts(tables: Tables) -> DataFrame:
 
 
 def paid_amounts(tables: Tables) -> DataFrame:
-    """The money amounts of completed earnings actions: what people were really paid."""
-    return earnings_amounts(tables).where(is_completed())
+    """The money amounts of completed earnings actions: what people were really paid.
+
+    Many actions meet their amounts in a number of tasks that grows with the results.
+    """
+    amounts = money_amounts(tables)
+    if _ATTACHED not in amounts.columns and tables.pay_actions.count() > _MAX_BROADCAST_ACTIONS:
+        memory = tables.pay_results.count() * RESULT_BYTES
+        amounts = in_bounded_tasks(amounts, [ACTION], memory)
+        tables = tables.replace(pay_actions=in_bounded_tasks(tables.pay_actions, [ACTION], memory))
+    return with_earnings_action(amounts, tables).where(is_completed())
 
 
 def action_totals(tables: Tables, where: Column) -> DataFrame:

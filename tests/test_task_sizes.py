@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from crewledger.plans import pay
+from crewledger.plans.benefits.enrolments import enrolment_reconciliation
 from crewledger.plans.quality.feeds import feed_reconciliation
 from crewledger.plans.workforce.history import job_salary_timeline
 from crewledger.sql_definitions import sql_definition
@@ -19,6 +21,12 @@ def small_tasks(spark):
     return session
 
 
+@pytest.fixture
+def many_actions(monkeypatch):
+    """Any action counts as too many to broadcast."""
+    monkeypatch.setattr(pay, "_MAX_BROADCAST_ACTIONS", 0)
+
+
 def sized_by(rows) -> set[str]:
     """The first key of each shuffle whose number of tasks the library has chosen."""
     return set(re.findall(r"partitioning\((\w+)#.*REPARTITION_BY_NUM", plan_of(rows)))
@@ -36,3 +44,7 @@ def test_the_grid_of_employees_and_benefits(small_tasks, messy):
 
 def test_the_sweep_over_jobs_and_salaries(small_tasks, messy):
     assert_sized_and_right(small_tasks, messy, job_salary_timeline, "person_id")
+
+
+def test_entries_on_every_payslip(small_tasks, many_actions, messy):
+    assert_sized_and_right(small_tasks, messy, enrolment_reconciliation, "person_id")
