@@ -7,6 +7,11 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.sizing import MAX_BROADCAST_IDS
+
+# With four bits set for each key, about one in a hundred other keys passes a word of 64 bits.
+_KEYS_PER_WORD = 5
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
@@ -22,6 +27,22 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def screened(rows: DataFrame, wanted: DataFrame, key: str, count: int) -> DataFrame:
+    """All rows whose key is among the ``count`` rows of ``wanted``, and a few others, unshuffled.
+
+    It goes before an exact join with keys too many to broadcast. They are folded into a Bloom
+    filter of bounded size, which passes more of the other rows once it is full.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(digest, F.lit(min(count // _KEYS_PER_WORD + 1, MAX_BROADCAST_IDS)))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in range(40, 64, 6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def wildcard_patterns(targets: DataFrame, optional_keys: Sequence[str]) -> DataFrame:
     """Repeat each target under every pattern of keys that refers to it, null meaning "any".
 

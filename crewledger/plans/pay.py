@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crewledger.functions import ColumnOrName
 from crewledger.functions.dates import month_number
 from crewledger.functions.numbers import AMOUNT, is_amount, total
-from crewledger.operators.joins import wildcard_patterns
+from crewledger.operators.joins import screened, wildcard_patterns
 from crewledger.operators.sizing import in_bounded_tasks
 from crewledger.operators.temporal import END, counted_spans, not_ended, temporal_join
 from crewledger.operators.timelines import by_month
@@ -188,6 +188,8 @@ def for_periods(tables: Tables, chosen: Column, inputs: Column | None = None) ->
         actions = F.broadcast(actions)
     # Ids mostly rise with time, so their range lets the scan skip the files of other periods.
     wanted = results(tables).where(F.col(ACTION).between(lowest, highest))
+    if count > _MAX_BROADCAST_ACTIONS:
+        wanted = screened(wanted, actions, ACTION, count)
     if inputs is not None:
         known = tables.pay_inputs.withColumnRenamed("input_value_id", "_input")
         matches = (F.col("input_value_id") == F.col("_input")) & inputs

@@ -1,9 +1,17 @@
 """Reports on some periods move and store only the results that they need."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from crewledger import Tables
+from crewledger.operators import joins
+from crewledger.plans import pay
 from crewledger.plans.benefits.costs import processed_in
+from crewledger.plans.journal import report
 from crewledger.settings import RUN_DATE
-from tests.support.compare import values
+from crewledger.sql_definitions import sql_definition
+from tests.support.compare import assert_same_rows, run_sql, values
+from tests.support.plans import plan_of
 from tests.support.rows import action, pay_input, period, result
 
 
@@ -17,3 +25,33 @@ def test_benefit_costs_keep_only_grouped_and_unreadable_results(spark, source):
     )
     kept = processed_in(Tables.from_folder(spark, folder), [RUN_DATE]).pay_results
     assert values(kept, "run_result_id") == [2, 3, 4]
+
+
+def stored_results(monkeypatch) -> list[str]:
+    """From now on no actions are broadcast. The list gets the plan of all results then stored."""
+    plans, materialize = [], pay.materialize
+
+    def note_and_store(rows):
+        if "result_value" in rows.columns:
+            plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(pay, "_MAX_BROADCAST_ACTIONS", 0)
+    monkeypatch.setattr(pay, "materialize", note_and_store)
+    return plans
+
+
+@pytest.mark.parametrize(("words", "most"), [(1000, 1500), (10, 20_000)])
+def test_a_screen_passes_every_wanted_key_even_when_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", words)
+    rows = spark.range(20_000).withColumn("key", F.xxhash64("id"))
+    passed = joins.screened(rows, rows.where("id % 20 = 0"), "key", 1000)
+    assert passed.where("id % 20 = 0").count() == 1000
+    assert passed.count() <= most
+
+
+def test_a_journal_screens_results_before_they_are_shuffled(spark, messy, monkeypatch):
+    plans = stored_results(monkeypatch)
+    expected = run_sql(messy, sql_definition("payroll_journal"))
+    assert_same_rows(report.payroll_journal(spark, messy), expected)
+    assert ["bit_or" in plan for plan in plans] == [True]
