@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger import Tables
+from crewledger.jobs.site_runs import run_irish_month_end
 from crewledger.operators import joins
 from crewledger.plans import pay
 from crewledger.plans.benefits.costs import processed_in
@@ -55,3 +56,10 @@ def test_a_journal_screens_results_before_they_are_shuffled(spark, messy, monkey
     expected = run_sql(messy, sql_definition("payroll_journal"))
     assert_same_rows(report.payroll_journal(spark, messy), expected)
     assert ["bit_or" in plan for plan in plans] == [True]
+
+
+def test_a_site_run_screens_the_results_of_both_payroll_feeds(spark, messy, monkeypatch):
+    expected = values(run_irish_month_end(spark, messy))
+    plans = stored_results(monkeypatch)
+    assert values(run_irish_month_end(spark, messy)) == expected
+    assert ["bit_or" in plan for plan in plans] == [True, True]
