@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.functions import named
 from crewledger.functions.dates import days_spanned
 from crewledger.operators.joins import union_all
+from crewledger.operators.sizing import in_bounded_tasks
 from crewledger.operators.temporal import END, FROM, START, TO
 from crewledger.operators.timelines import stack_spans
 from crewledger.plans.staff import latest_changes
@@ -16,6 +17,8 @@ from crewledger.sources.tables import Source, open_tables
 
 _ENTITY = ("source", "entity_id")
 _DEFECTS = ("repeated_rows", "bad_rows", "gap_days", "overlap_days")
+# Roughly the memory that a whole row of a history takes while its copies are counted.
+_HISTORY_ROW_BYTES = 1500
 
 
 def history_defects(spark: SparkSession, source: Source, run_date: date = RUN_DATE) -> DataFrame:
@@ -62,4 +65,5 @@ def _distinct_rows(
     name: str, history: DataFrame, entity: str, start: str = START, end: str = END
 ) -> DataFrame:
     columns = named(source=F.lit(name), entity_id=entity, **{FROM: start, TO: end})
-    return history.groupBy(*history.columns).count().select(*columns, "count")
+    dealt = in_bounded_tasks(history, [entity, start, end], history.count() * _HISTORY_ROW_BYTES)
+    return dealt.groupBy(*history.columns).count().select(*columns, "count")

@@ -7,6 +7,7 @@ import pytest
 from crewledger.plans import pay
 from crewledger.plans.benefits.enrolments import enrolment_reconciliation
 from crewledger.plans.quality.feeds import feed_reconciliation
+from crewledger.plans.quality.histories import history_defects
 from crewledger.plans.workforce.history import job_salary_timeline
 from crewledger.sql_definitions import sql_definition
 from tests.support.compare import assert_same_rows, run_sql
@@ -48,3 +49,7 @@ def test_the_sweep_over_jobs_and_salaries(small_tasks, messy):
 
 def test_entries_on_every_payslip(small_tasks, many_actions, messy):
     assert_sized_and_right(small_tasks, messy, enrolment_reconciliation, "person_id")
+
+
+def test_copies_of_history_rows(small_tasks, messy):
+    assert_sized_and_right(small_tasks, messy, history_defects, "assignment_id")
