@@ -141,8 +141,7 @@ def store_balance_dimensions(
     """
     tables = open_tables(spark, source)
     if fiscal_years:
-        in_years = _fiscal_year(tables).isin(*fiscal_years)
-        tables = pay.for_periods(tables, in_years, F.size("balance_feeds") > 0)
+        tables = pay.screened_for_periods(tables, _fiscal_year(tables).isin(*fiscal_years))
     periods = partition_names(pay.earnings_periods(tables), pay.PERIOD)
     table = PartitionedTable(output_folder(spark, output, "balances"), pay.PERIOD)
     table.replace(balance_dimensions(spark, tables), periods)

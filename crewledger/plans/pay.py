@@ -174,12 +174,9 @@ def for_periods(tables: Tables, chosen: Column, inputs: Column | None = None) ->
     actions attached. Only results that meet ``inputs``, a condition on their input and their
     value, are kept. Results that are already partitioned by period are read where they lie.
     """
-    tables = tables.replace(pay_periods=earnings_periods(tables).where(chosen))
-    periods = tables.pay_periods.select(PERIOD)
-    in_periods = tables.pay_actions.join(periods, F.col(_OWN_PERIOD) == F.col(PERIOD), "semi")
-    tables = tables.replace(pay_actions=materialize(in_periods))
+    tables = _in_periods(tables, chosen)
     if PERIOD in tables.pay_results.columns:
-        return tables.replace(pay_results=tables.pay_results.join(periods, PERIOD, "semi"))
+        return tables
 
     actions = _actions(tables)
     count, lowest, highest = actions.select(F.count("*"), F.min(ACTION), F.max(ACTION)).first()
@@ -197,6 +194,29 @@ def for_periods(tables: Tables, chosen: Column, inputs: Column | None = None) ->
     return tables.replace(pay_results=materialize(wanted.drop(_ATTACHED).join(actions, ACTION)))
 
 
+def screened_for_periods(tables: Tables, chosen: Column) -> Tables:
+    """``for_periods`` for a report that reads the results once and joins the actions itself.
+
+    The results are neither shuffled nor stored, and a few of other actions remain among them.
+    """
+    tables = _in_periods(tables, chosen)
+    if PERIOD in tables.pay_results.columns:
+        return tables
+    actions = tables.pay_actions
+    return tables.replace(pay_results=screened(results(tables), actions, ACTION, actions.count()))
+
+
+def _in_periods(tables: Tables, chosen: Column) -> Tables:
+    """The chosen periods and their actions. Results are cut down only if they name their period."""
+    tables = tables.replace(pay_periods=earnings_periods(tables).where(chosen))
+    periods = tables.pay_periods.select(PERIOD)
+    in_periods = tables.pay_actions.join(periods, F.col(_OWN_PERIOD) == F.col(PERIOD), "semi")
+    tables = tables.replace(pay_actions=materialize(in_periods))
+    if PERIOD in tables.pay_results.columns:
+        return tables.replace(pay_results=tables.pay_results.join(periods, PERIOD, "semi"))
+    return tables
+
+
 def since_first_period(tables: Tables, history: DataFrame, end: str = END) -> DataFrame:
     """A history without the rows that ended before all periods, and so cannot affect pay."""
     first_day = earnings_periods(tables).select(F.min(F.least("start_date", "end_date", PAY_DAY)))

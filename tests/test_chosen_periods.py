@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewledger import Tables
+from crewledger.jobs.journal import close_payroll
 from crewledger.jobs.site_runs import run_irish_month_end
 from crewledger.operators import joins
 from crewledger.plans import pay
@@ -63,3 +64,9 @@ def test_a_site_run_screens_the_results_of_both_payroll_feeds(spark, messy, monk
     plans = stored_results(monkeypatch)
     assert values(run_irish_month_end(spark, messy)) == expected
     assert ["bit_or" in plan for plan in plans] == [True, True]
+
+
+def test_a_close_stores_the_results_of_its_periods_but_not_of_the_year(spark, messy, monkeypatch):
+    plans = stored_results(monkeypatch)
+    assert_same_rows(close_payroll(spark, messy), run_sql(messy, sql_definition("payroll_close")))
+    assert len(plans) == 1
