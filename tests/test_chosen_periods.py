@@ -70,3 +70,10 @@ def test_a_close_stores_the_results_of_its_periods_but_not_of_the_year(spark, me
     plans = stored_results(monkeypatch)
     assert_same_rows(close_payroll(spark, messy), run_sql(messy, sql_definition("payroll_close")))
     assert len(plans) == 1
+
+
+def test_adjustments_screen_the_results_of_both_states(spark, messy, monkeypatch):
+    expected = values(report.journal_adjustments(spark, messy))
+    plans = stored_results(monkeypatch)
+    assert values(report.journal_adjustments(spark, messy)) == expected
+    assert ["bit_or" in plan for plan in plans] == [True, True]
