@@ -10,7 +10,7 @@ from crewledger.functions import named
 from crewledger.functions.dates import month_number
 from crewledger.operators.joins import null_safe_join, union_all
 from crewledger.operators.ordered import running_totals
-from crewledger.operators.sizing import broadcast_if_small
+from crewledger.operators.sizing import broadcast_if_small, in_bounded_tasks
 from crewledger.operators.skew import salted_lookup
 from crewledger.plans import pay
 from crewledger.plans.pay import PAYSLIP_KEY, PERIOD
@@ -97,13 +97,14 @@ def _lines(tables: Tables, run_date: date) -> DataFrame:
     """The regular ``amount`` per payslip and element, this month and in the months before."""
     age = month_number(F.lit(run_date)) - month_number(pay.PAY_DAY)
     positions = posts_on(tables.assignments, run_date).select("person_id", "position_id")
+    amounts = pay.paid_amounts(tables).where(~pay.is_retroactive() & (age >= 0))
+    # One shuffle by person serves both the sums and the join.
+    memory = tables.pay_results.count() * pay.RESULT_BYTES
     return (
-        pay.paid_amounts(tables)
-        .where(~pay.is_retroactive() & (age >= 0))
-        .withColumn("is_current", age == 0)
+        in_bounded_tasks(amounts.withColumn("is_current", age == 0), ["person_id"], memory)
         .groupBy(*PAYSLIP_KEY, "period_name", "payroll_id", "is_current", "element_name")
         .agg(F.sum("amount").cast("double").alias("amount"))
-        .join(positions, "person_id", "left")
+        .join(in_bounded_tasks(positions, ["person_id"], memory), "person_id", "left")
     )
 
 

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from crewledger import Tables
 from crewledger.plans import pay
 from crewledger.plans.benefits.enrolments import enrolment_reconciliation
+from crewledger.plans.models import payslips
 from crewledger.plans.quality.feeds import feed_reconciliation
 from crewledger.plans.quality.histories import history_defects
 from crewledger.plans.workforce.history import job_salary_timeline
+from crewledger.settings import RUN_DATE
 from crewledger.sql_definitions import sql_definition
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.plans import plan_of
 
 
@@ -53,3 +56,12 @@ def test_entries_on_every_payslip(small_tasks, many_actions, messy):
 
 def test_copies_of_history_rows(small_tasks, messy):
     assert_sized_and_right(small_tasks, messy, history_defects, "assignment_id")
+
+
+def test_payslip_lines(spark, small_tasks, messy):
+    sized, plain = (
+        payslips._lines(Tables.from_folder(session, messy), RUN_DATE)
+        for session in (small_tasks, spark)
+    )
+    assert "person_id" in sized_by(sized)
+    assert values(sized) == values(plain)
