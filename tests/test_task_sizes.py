@@ -8,6 +8,7 @@ from crewledger import Tables
 from crewledger.plans import pay
 from crewledger.plans.benefits.enrolments import enrolment_reconciliation
 from crewledger.plans.models import payslips
+from crewledger.plans.payroll.review import largest_payments
 from crewledger.plans.quality.feeds import feed_reconciliation
 from crewledger.plans.quality.histories import history_defects
 from crewledger.plans.workforce.history import job_salary_timeline
@@ -65,3 +66,7 @@ def test_payslip_lines(spark, small_tasks, messy):
     )
     assert "person_id" in sized_by(sized)
     assert values(sized) == values(plain)
+
+
+def test_the_amounts_behind_the_largest_payments(small_tasks, many_actions, messy):
+    assert_sized_and_right(small_tasks, messy, largest_payments, pay.ACTION)
