@@ -8,6 +8,7 @@ from crewledger import Tables
 from crewledger.plans import pay
 from crewledger.plans.benefits.enrolments import enrolment_reconciliation
 from crewledger.plans.models import payslips
+from crewledger.plans.payroll import estimates
 from crewledger.plans.payroll.review import largest_payments
 from crewledger.plans.quality.feeds import feed_reconciliation
 from crewledger.plans.quality.histories import history_defects
@@ -70,3 +71,9 @@ def test_payslip_lines(spark, small_tasks, messy):
 
 def test_the_amounts_behind_the_largest_payments(small_tasks, many_actions, messy):
     assert_sized_and_right(small_tasks, messy, largest_payments, pay.ACTION)
+
+
+def test_the_amounts_behind_the_people_paid(spark, small_tasks, many_actions, messy):
+    people = estimates.approx_people_paid(small_tasks, messy)
+    assert pay.ACTION in sized_by(people)
+    assert values(people) == values(estimates.approx_people_paid(spark, messy))
