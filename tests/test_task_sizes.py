@@ -77,3 +77,12 @@ def test_the_amounts_behind_the_people_paid(spark, small_tasks, many_actions, me
     people = estimates.approx_people_paid(small_tasks, messy)
     assert pay.ACTION in sized_by(people)
     assert values(people) == values(estimates.approx_people_paid(spark, messy))
+
+
+def test_the_amounts_behind_the_rolling_recipients(spark, small_tasks, many_actions, messy):
+    sized, plain = (
+        estimates.rolling_recipients(estimates.monthly_recipients(Tables.from_folder(each, messy)))
+        for each in (small_tasks, spark)
+    )
+    assert pay.ACTION in sized_by(sized)
+    assert values(sized) == values(plain)
