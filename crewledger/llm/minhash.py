@@ -86,6 +86,11 @@ class Similarity:
         signatures[counts > 0] = _mixed(minima.T.astype(np.uint64)) >> 56
         return sizes, signatures
 
+    def hashed_sets(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The distinct hashes of each text's shingles."""
+        hashes, counts = self._shingle_hashes(texts)
+        return list(map(_distinct, np.split(hashes.view(np.int64), offsets_of(counts)[1:-1])))
+
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
         """For each signature and band one integer, made of the band's bytes and its number."""
         keys = np.empty((len(signatures), self.bands, 8), np.uint8)

@@ -3,9 +3,12 @@
 The groups are the connected components of all similar pairs, but a pair that is already connected
 adds nothing and need not be looked at. Candidates are therefore taken in two waves:
 
-1. every member of a bucket with one pivot, which joins even a huge group in linear time;
+1. every document with a few pivots of its buckets, which joins even a huge group in linear time;
 2. in buckets that still have several components, all pairs other than those within the largest.
 
+Texts that merely share a passage crowd buckets without being similar. Before the second wave, such
+buckets lose the texts that have too many shingles of their own to reach the threshold.
+
 Each step is stored in the shared folder.
 """
 
@@ -29,6 +32,8 @@ from crewledger.tasks import Batches, map_batches
 
 # In a block, a text weighs one more for every so many shingles, which bounds the block's memory.
 _SHINGLES_PER_WEIGHT = 2000
+# The pivots that a document meets in the first wave. Whatever they leave apart, the second joins.
+_PIVOTS = 2
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "signature": pa.binary()})
 _FOLDED = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), *_SKETCH])
@@ -57,7 +62,7 @@ def near_duplicates(
 
     first = TileLinker(similarity, banded=False).links(_pivot_tiles(members), originals, documents)
     labelled = _with_components(members, cluster_links(first, links_per_task))
-    tiles = _bucket_tiles(labelled, block_size)
+    tiles = _bucket_tiles(_thin_crowds(labelled, documents, similarity, block_size), block_size)
     second = TileLinker(similarity, banded=True).links(tiles, originals, documents)
 
     links = folded.select("doc_id", "other_id").dropna().union(first).union(second)
@@ -145,8 +150,14 @@ def _choose_pivots(block_size: int, batches: Batches) -> Batches:
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """One tile per pivot, in which it meets each of its members once, however many bands agree."""
-    pivots = members.groupBy("doc_id").agg(F.collect_set("pivot").alias("pivots"))
+    """One tile per pivot, in which it meets each of its members once, however many bands agree.
+
+    The larger a group, the more pivots its bands offer each member. The smallest are enough, since
+    those in turn meet smaller ones.
+    """
+    smallest = F.slice(F.sort_array(F.collect_set("pivot")), 1, _PIVOTS)
+    own = F.collect_set(F.when(F.col("pivot") == F.col("doc_id"), F.col("pivot")))
+    pivots = members.groupBy("doc_id").agg(F.array_union(smallest, own).alias("pivots"))
     tile = {
         "block": (F.col("doc_id") == F.col("bucket")).cast("int"),
         "low_block": F.lit(0),
@@ -156,17 +167,13 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return pivots.select("doc_id", F.explode("pivots").alias("bucket")).withColumns(tile)
 
 
-def _bucket_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """The tiles of buckets with several components.
-
-    The largest component of a bucket has *inner* blocks, which never meet each other. So a huge
-    group of near copies costs work in proportion to its size and not to its square.
-    """
+def _mixed_buckets(members: DataFrame, block_size: int) -> DataFrame:
+    """The buckets with several components, and the blocks of the ``largest`` and of the others."""
 
     def blocks_for(weight: Column) -> Column:
         return F.ceil(weight / block_size).cast("int")
 
-    mixed = (
+    return (
         members.groupBy("bucket", "component_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
@@ -177,6 +184,66 @@ def _bucket_tiles(members: DataFrame, block_size: int) -> DataFrame:
         )
         .where(F.col("n_outer") > 0)
     )
+
+
+def _thin_crowds(
+    members: DataFrame, documents: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """The members, less those of crowded buckets that no other component there can be similar to.
+
+    A bucket is crowded if it has several outer blocks, so that its tiles grow with its square.
+    """
+    crowded = materialize(_mixed_buckets(members, block_size).where("n_outer > 1").select("bucket"))
+    if crowded.isEmpty():
+        return members
+    crowd = materialize(salted_join(members, crowded, ["bucket"], ["doc_id"], "semi"))
+    components = crowd.select("doc_id", "component_id").distinct()
+    linkable = materialize(_sharing_enough(components, documents, similarity))
+    others = salted_join(members, crowded, ["bucket"], ["doc_id"], "anti")
+    return materialize(others.unionByName(filter_by_id(crowd, linkable)))
+
+
+def _sharing_enough(
+    components: DataFrame, documents: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ids with a text of whose shingles other components hold the threshold's share or more.
+
+    Both texts of a similar pair have that, as their union is no smaller than either set.
+    """
+    hashes = pa.list_(pa.int64())
+
+    def hashed(texts: list[bytes]) -> pa.Array:
+        return pa.array(similarity.hashed_sets(texts), hashes)
+
+    texts = with_id_values(documents.select("doc_id", "text"), components)
+    sets = texts.select("component_id", "row.*").select(
+        "doc_id",
+        "component_id",
+        map_texts(documents.sparkSession, "text", hashed, hashes).alias("shingles"),
+    )
+    sized = materialize(sets).withColumn("size", F.size("shingles"))
+    shingles = sized.select("doc_id", "component_id", "size", F.explode("shingles").alias("hash"))
+    shared = (
+        shingles.groupBy("hash")
+        .agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
+        .where("is_shared")
+    )
+    return (
+        salted_join(shingles, shared, ["hash"], ["doc_id"], "semi")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(similarity.reached(F.col("count"), F.col("size").cast("long")))
+        .select("doc_id")
+    )
+
+
+def _bucket_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """The tiles of buckets with several components.
+
+    The largest component of a bucket has *inner* blocks, which never meet each other. So a huge
+    group of near copies costs work in proportion to its size and not to its square.
+    """
+    mixed = _mixed_buckets(members, block_size)
     inner, outer, lot = F.col("n_inner"), F.col("n_outer"), F.hash("doc_id")
     in_largest = F.col("component_id") == F.col("largest")
     block = F.when(in_largest, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))

@@ -75,6 +75,37 @@ def test_a_large_group_is_verified_in_linear_work(spark, monkeypatch):
     assert tile_rows[0] <= Similarity().bands * 3000 and tile_rows[1] == 0
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows in the tiles of each wave."""
+    counts, links = [], TileLinker.links
+
+    def count_and_link(linker, tiles, *rest):
+        counts.append(tiles.count())
+        return links(linker, tiles, *rest)
+
+    monkeypatch.setattr(TileLinker, "links", count_and_link)
+    return counts
+
+
+def test_a_member_of_a_group_of_many_blocks_meets_few_pivots(spark, tile_rows):
+    rng = random.Random(2)
+    table = documents(spark, [(n, edited(prose(0, 300), 1, rng)) for n in range(600)])
+    found = near_duplicates(table, block_size=32)
+    assert {row.component_id for row in found.collect()} == {0}
+    assert sum(tile_rows) <= 3 * 600
+
+
+def test_texts_that_only_share_a_passage_are_not_paired_and_no_link_is_lost(spark, tile_rows):
+    rng, passage = random.Random(4), " ".join(f"common{n}" for n in range(75))
+    texts = [f"{passage} {' '.join(f'own{n}-{i}' for i in range(25))}" for n in range(400)]
+    texts += [edited(texts[n % 5], rng.randrange(3, 8), rng) for n in range(20)]
+    similarity = Similarity(shingle_words=2)
+    found = near_duplicates(documents(spark, enumerate(texts)), similarity, block_size=8)
+    assert sorted(map(tuple, found.collect())) == all_pairs_groups(texts, 2)
+    assert tile_rows[1] <= similarity.bands * len(texts) / 2
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
