@@ -80,9 +80,12 @@ def element_postings(tables: Tables) -> DataFrame:
     )
     owners = pay.count_owners(held, F.sum("jobs").alias("repeats"))
     amounts = pay.earnings_amounts(tables).where(~pay.is_retroactive() & valid_on(PAY_DAY))
+    mappings = element_mappings(tables)
+    # Unmapped amounts are dropped before the shuffle; several mappings repeat a row only after it.
+    mapped = amounts.join(mappings, "element_name", "semi")
     return (
-        null_safe_join(amounts, owners, OWNER_KEY)
-        .join(element_mappings(tables), "element_name")
+        null_safe_join(mapped, owners, OWNER_KEY)
+        .join(mappings, "element_name")
         .withColumnRenamed("end_date", "period_end")
         .select(*RESULT_KEY, "period_name", *LINE_KEY, *debit_credit("amount", "tag"), "repeats")
     )

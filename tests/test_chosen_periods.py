@@ -9,12 +9,12 @@ from crewledger.jobs.site_runs import run_irish_month_end
 from crewledger.operators import joins
 from crewledger.plans import pay
 from crewledger.plans.benefits.costs import processed_in
-from crewledger.plans.journal import report
+from crewledger.plans.journal import lines, report
 from crewledger.settings import RUN_DATE
 from crewledger.sql_definitions import sql_definition
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.plans import plan_of
-from tests.support.rows import action, pay_input, period, result
+from tests.support.rows import action, job, lookup, pay_input, period, person, result
 
 
 def test_benefit_costs_keep_only_grouped_and_unreadable_results(spark, source):
@@ -77,3 +77,33 @@ def test_adjustments_screen_the_results_of_both_states(spark, messy, monkeypatch
     plans = stored_results(monkeypatch)
     assert values(report.journal_adjustments(spark, messy)) == expected
     assert ["bit_or" in plan for plan in plans] == [True, True]
+
+
+@pytest.fixture
+def two_elements(source):
+    """An employee paid by two elements, of which the first has two mappings and the other none."""
+    return source(
+        people=[person(1)],
+        assignments=[job(1)],
+        pay_periods=[period()],
+        pay_actions=[action()],
+        pay_inputs=[pay_input(1), pay_input(2, "Bonus")],
+        pay_results=[result(1, "10"), result(2, "20", input_id=2)],
+        lookup_values=[
+            lookup("LEDGER", "BASIC_DR", "Basic Salary", description="6000|1", tag="+"),
+            lookup("LEDGER", "BASIC_CR", "Basic Salary", description="2000|2", tag="-"),
+        ],
+    )
+
+
+def test_only_mapped_amounts_are_shuffled_to_their_owners(spark, two_elements, monkeypatch):
+    shuffled = []
+
+    def note_and_join(amounts, owners, keys):
+        shuffled.extend(values(amounts, "run_result_id"))
+        return joins.null_safe_join(amounts, owners, keys)
+
+    monkeypatch.setattr(lines, "null_safe_join", note_and_join)
+    posted = lines.journal_element_lines(spark, two_elements)
+    assert shuffled == [1]
+    assert values(posted, "run_result_id", "account") == [(1, "2000"), (1, "6000")]
