@@ -19,6 +19,7 @@ from crewledger.plans.journal.lines import (
 )
 from crewledger.settings import CLOSED_PERIODS, JOURNAL_PERIODS, LAST_MONTH_END, RUN_DATE
 from crewledger.sites import Site
+from crewledger.sources.schemas import columns_of
 from crewledger.sources.tables import Source, Tables, open_tables
 
 
@@ -66,7 +67,7 @@ def journal_adjustments(
     tables = open_tables(spark, source)
     net = F.zeroifnull(to_cents("debit")) - F.zeroifnull(to_cents("credit"))
     now, posted = (
-        _totals(named_periods(state, period_names), posted_on, dedupe)
+        _totals(named_periods(_untraced(state), period_names), posted_on, dedupe)
         for state in (tables, tables.as_entered_by(posted_on))
     )
     adjustments = (
@@ -85,6 +86,13 @@ def debit_credit_totals(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return postings.groupBy(*keys).agg(*sides)
 
 
+def _untraced(tables: Tables) -> Tables:
+    """Nulls in place of what only traces a result, so that totals neither shuffle nor store it."""
+    fields = columns_of("pay_results", ["run_result_id", "element_type_id", "creation_date"])
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in fields}
+    return tables.replace(pay_results=tables.pay_results.withColumns(nulls))
+
+
 def _totals(
     tables: Tables,
     run_date: date,

@@ -107,3 +107,21 @@ def test_only_mapped_amounts_are_shuffled_to_their_owners(spark, two_elements, m
     posted = lines.journal_element_lines(spark, two_elements)
     assert shuffled == [1]
     assert values(posted, "run_result_id", "account") == [(1, "2000"), (1, "6000")]
+
+
+def test_adjustments_store_nothing_that_only_traces_a_result(spark, two_elements, monkeypatch):
+    traces, materialize = [], pay.materialize
+
+    def store_and_note(rows):
+        stored = materialize(rows)
+        if "result_value" in stored.columns:
+            traces.extend(values(stored, "run_result_id", "element_type_id", "creation_date"))
+        return stored
+
+    monkeypatch.setattr(pay, "materialize", store_and_note)
+    adjustments = report.journal_adjustments(spark, two_elements, ["2025-08"])
+    assert traces == [(None, None, None)] * 2
+    assert values(adjustments, "Account", "Debit", "Credit") == [
+        ("2000", None, "10.00"),
+        ("6000", "10.00", None),
+    ]
