@@ -138,10 +138,11 @@ def earnings_amounts(tables: Tables) -> DataFrame:
 def paid_amounts(tables: Tables) -> DataFrame:
     """The money amounts of completed earnings actions: what people were really paid.
 
-    Many actions meet their amounts in a number of tasks that grows with the results.
+    The amounts are dealt into a number of tasks that grows with the results, however few actions
+    those belong to.
     """
     amounts = money_amounts(tables)
-    if _ATTACHED not in amounts.columns and tables.pay_actions.count() > _MAX_BROADCAST_ACTIONS:
+    if _ATTACHED not in amounts.columns:
         memory = tables.pay_results.count() * RESULT_BYTES
         amounts = in_bounded_tasks(amounts, [ACTION], memory)
         tables = tables.replace(pay_actions=in_bounded_tasks(tables.pay_actions, [ACTION], memory))

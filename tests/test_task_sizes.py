@@ -86,3 +86,7 @@ def test_the_amounts_behind_the_rolling_recipients(spark, small_tasks, many_acti
     )
     assert pay.ACTION in sized_by(sized)
     assert values(sized) == values(plain)
+
+
+def test_the_largest_payments_of_few_actions_with_many_results(small_tasks, messy):
+    assert_sized_and_right(small_tasks, messy, largest_payments, pay.ACTION)
