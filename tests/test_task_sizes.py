@@ -90,3 +90,9 @@ def test_the_amounts_behind_the_rolling_recipients(spark, small_tasks, many_acti
 
 def test_the_largest_payments_of_few_actions_with_many_results(small_tasks, messy):
     assert_sized_and_right(small_tasks, messy, largest_payments, pay.ACTION)
+
+
+def test_the_people_paid_by_few_actions_with_many_results(spark, small_tasks, messy):
+    people = estimates.approx_people_paid(small_tasks, messy)
+    assert pay.ACTION in sized_by(people)
+    assert values(people) == values(estimates.approx_people_paid(spark, messy))
