@@ -99,7 +99,7 @@ def approx_rolling_recipients(
     """
     tables, month = open_tables(spark, source), month_start("end_date")
     if refresh_from is not None:
-        tables = pay.for_periods(tables, month >= refresh_from.replace(day=1))
+        tables = pay.screened_for_periods(tables, month >= refresh_from.replace(day=1))
     calendar = pay.earnings_periods(tables).withColumn("pay_month", month)
     summaries = PartitionedTable(output_folder(spark, output, "recipient-sketches"), "pay_month")
     summaries.replace(monthly_recipients(tables), partition_names(calendar, "pay_month"))

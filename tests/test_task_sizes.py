@@ -5,6 +5,7 @@ import re
 import pytest
 
 from crewledger import Tables
+from crewledger.jobs import history
 from crewledger.plans import pay
 from crewledger.plans.benefits.enrolments import enrolment_reconciliation
 from crewledger.plans.models import payslips
@@ -13,7 +14,7 @@ from crewledger.plans.payroll.review import largest_payments
 from crewledger.plans.quality.feeds import feed_reconciliation
 from crewledger.plans.quality.histories import history_defects
 from crewledger.plans.workforce.history import job_salary_timeline
-from crewledger.settings import RUN_DATE
+from crewledger.settings import RUN_DATE, RUN_MONTH_START
 from crewledger.sql_definitions import sql_definition
 from tests.support.compare import assert_same_rows, run_sql, values
 from tests.support.plans import plan_of
@@ -96,3 +97,19 @@ def test_the_people_paid_by_few_actions_with_many_results(spark, small_tasks, me
     people = estimates.approx_people_paid(small_tasks, messy)
     assert pay.ACTION in sized_by(people)
     assert values(people) == values(estimates.approx_people_paid(spark, messy))
+
+
+def test_the_amounts_behind_refreshed_recipients(spark, small_tasks, messy, monkeypatch):
+    summaries = []
+
+    def summarise_and_note(tables):
+        summaries.append(estimates.monthly_recipients(tables))
+        return summaries[-1]
+
+    monkeypatch.setattr(history, "monthly_recipients", summarise_and_note)
+    refreshed = history.approx_rolling_recipients(small_tasks, messy, refresh_from=RUN_DATE)
+    assert [pay.ACTION in sized_by(summary) for summary in summaries] == [True]
+    every_month = estimates.monthly_recipients(Tables.from_folder(spark, messy))
+    recent = every_month.where(every_month.pay_month >= RUN_MONTH_START)
+    expected = values(estimates.rolling_recipients(recent))
+    assert expected and values(refreshed) == expected
